@@ -1,0 +1,231 @@
+"""Which tickers share their holders, and which clients share their tickers.
+
+All functions start from ``held``: the distinct pairs of a client and a ticker that it holds. They
+read it several times, so it should be materialized.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foliomill.distributed.components import connected_components
+from foliomill.distributed.joins import skew_join, with_keys
+from foliomill.distributed.ordered import numbered
+from foliomill.distributed.tiles import TILE, with_chunks, with_tiles
+from foliomill.operators.exposure import POSITION
+from foliomill.sources.workspace import materialize
+
+FEWEST_COMMON_HOLDERS = 5
+# Tickers are linked if this share of the clients that hold either of them hold both.
+LINK_JACCARD = Fraction(15, 100)
+
+FEWEST_TICKERS_TO_COMPARE = 5
+SIMILAR_JACCARD = Fraction(8, 10)
+
+_CHUNK_SIZE = 256
+# Portfolios up to this size are looked up by two rare tickers together, larger ones by one.
+_LARGEST_WITH_PAIRED_KEYS = 40
+
+
+def held_tickers(holdings: DataFrame) -> DataFrame:
+    """The distinct pairs of a client and a ticker, whatever the units."""
+    return with_keys(holdings, POSITION).select(*POSITION).distinct()
+
+
+def _jaccard(common: str, size_a: str, size_b: str) -> Column:
+    return F.col(common) / (F.col(size_a) + F.col(size_b) - F.col(common))
+
+
+def _jaccard_reaches(threshold: Fraction, common: str, size_a: str, size_b: str) -> Column:
+    either = F.col(size_a) + F.col(size_b) - F.col(common)
+    return F.col(common) * threshold.denominator >= either * threshold.numerator
+
+
+def common_holders(held: DataFrame, fewest: int = FEWEST_COMMON_HOLDERS) -> DataFrame:
+    """Exact ``common_holders``, ``holders_a`` and ``holders_b`` of the tickers often held together.
+
+    Counting is quadratic in the width of a portfolio, so the widest are kept out of it. A pair
+    with ``fewest`` common holders has one outside the ``fewest - 1`` widest portfolios and is
+    found there; those are then added from a short list per ticker. Tickers with too few holders
+    are dropped first, and the remaining portfolios are counted in tiles of bounded size.
+    """
+    widths = held.groupBy("client_id").count().orderBy(F.desc("count"), "client_id")
+    widest = [row.client_id for row in widths.take(fewest - 1)]
+    is_widest = F.col("client_id").isin(widest)
+    tickers = materialize(
+        held.groupBy("ticker", F.when(is_widest, F.col("client_id")).alias("wide_holder"))
+        .count()
+        .groupBy("ticker")
+        .agg(F.sum("count").alias("holders"), F.collect_list("wide_holder").alias("wide_holders"))
+        .where(F.col("holders") >= fewest)
+    )
+    counted = skew_join(held.where(~is_widest), tickers.select("ticker"), "ticker", "left_semi")
+    pairs = _count_pairs(counted)
+    for side in ("a", "b"):
+        sided = tickers.toDF(*(f"{name}_{side}" for name in tickers.columns))
+        pairs = skew_join(pairs, sided, f"ticker_{side}")
+    common = F.col("count") + F.size(F.array_intersect("wide_holders_a", "wide_holders_b"))
+    return pairs.where(common >= fewest).select(
+        "ticker_a", "ticker_b", common.alias("common_holders"), "holders_a", "holders_b"
+    )
+
+
+def _count_pairs(held: DataFrame) -> DataFrame:
+    def side(name: str) -> Column:
+        return F.collect_list(F.when(F.col(f"on_{name}"), F.col("ticker"))).alias(name)
+
+    tiles = (
+        with_tiles(held, ["client_id"], "ticker", _CHUNK_SIZE)
+        .groupBy("client_id", *TILE)
+        .agg(side("left"), side("right"))
+    )
+    return (
+        tiles.withColumn("one", F.explode("left"))
+        .withColumn("other", F.explode("right"))
+        .where("tile_row < tile_column OR one < other")
+        .selectExpr("least(one, other) AS ticker_a", "greatest(one, other) AS ticker_b")
+        .groupBy("ticker_a", "ticker_b")
+        .count()
+    )
+
+
+def co_held_pairs(held: DataFrame) -> DataFrame:
+    """The tickers often held together, with the Jaccard index and the lift of their holders."""
+    clients = held.select("client_id").distinct().agg(F.count("*").cast("double")).scalar()
+    by_chance = F.col("holders_a").cast("double") * F.col("holders_b")
+    return common_holders(held).select(
+        "ticker_a",
+        "ticker_b",
+        "common_holders",
+        _jaccard("common_holders", "holders_a", "holders_b").alias("jaccard"),
+        (F.col("common_holders") * clients / by_chance).alias("lift"),
+    )
+
+
+def co_holding_groups(held: DataFrame) -> DataFrame:
+    """Every held ticker's group: all that chains of links lead to, named by its lowest ticker."""
+    is_link = _jaccard_reaches(LINK_JACCARD, "common_holders", "holders_a", "holders_b")
+    roots = connected_components(common_holders(held).where(is_link), "ticker_a", "ticker_b")
+    rooted = skew_join(held, roots.withColumnRenamed("node", "ticker"), "ticker", "left")
+    grouped = rooted.withColumn("group_ticker", F.coalesce("root", "ticker"))
+
+    def distinct_count(column: str, name: str) -> DataFrame:
+        return grouped.groupBy("group_ticker").agg(F.count_distinct(column).alias(name))
+
+    groups = distinct_count("ticker", "group_size").join(
+        distinct_count("client_id", "group_holders"), "group_ticker"
+    )
+    members = grouped.select("ticker", "group_ticker").distinct()
+    return skew_join(members, groups, "group_ticker").select(
+        "ticker", "group_ticker", "group_size", "group_holders"
+    )
+
+
+def similar_portfolios(held: DataFrame) -> DataFrame:
+    """All pairs of clients whose sets of tickers are nearly the same, with exact figures.
+
+    Clients with identical tickers are represented by one of them, their ``model``. Only models
+    that share their rarest tickers are compared, and the result is then expanded to all clients.
+    """
+    members = materialize(_with_models(held))
+    models = members.where("client_id = model").select("client_id", "size")
+    holders = held.groupBy("ticker").agg(F.count("*").alias("holders"))
+    contents = materialize(
+        skew_join(skew_join(held, models, "client_id"), holders, "ticker").withColumnRenamed(
+            "client_id", "model"
+        )
+    )
+    link = ["model_a", "model_b", "size_a", "size_b"]
+    first_tickers = contents.selectExpr("model AS model_a", "ticker")
+    second_tickers = contents.selectExpr("model AS model_b", "ticker")
+    offered = skew_join(_candidate_models(contents), first_tickers, "model_a")
+    shared = skew_join(offered, second_tickers, ["model_b", "ticker"], "left_semi")
+    alike = (
+        shared.groupBy(*link)
+        .agg(F.count("*").alias("common_tickers"))
+        .where(_jaccard_reaches(SIMILAR_JACCARD, "common_tickers", "size_a", "size_b"))
+    )
+    copied = members.where("client_id != model").select("model", "size").distinct()
+    identical = copied.select("model", "model", "size", "size", "size")
+    return _client_pairs(alike.union(identical), members)
+
+
+def _with_models(held: DataFrame) -> DataFrame:
+    """``(client_id, size, model)``. Sets count as identical if their 128-bit fingerprints are."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "ticker")) for half in (0, 1)]
+    clients = (
+        held.groupBy("client_id")
+        .agg(F.count("*").alias("size"), halves[0].alias("high"), halves[1].alias("low"))
+        .where(F.col("size") >= FEWEST_TICKERS_TO_COMPARE)
+    )
+    fingerprint = ["size", "high", "low"]
+    models = clients.groupBy(*fingerprint).agg(F.min("client_id").alias("model"))
+    return skew_join(clients, models, fingerprint).select("client_id", "size", "model")
+
+
+def _candidate_models(contents: DataFrame) -> DataFrame:
+    """Pairs of models that may be similar, the smaller first. No similar pair is missed.
+
+    This is prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection", 2008). With tickers ordered rarest first, two similar sets must agree on some of
+    their first few, so popular tickers never bring unrelated portfolios together.
+    """
+    ranked = materialize(numbered(contents, ["model"], ["holders", "ticker"], "rank"))
+    threshold = SIMILAR_JACCARD
+    limit = _LARGEST_WITH_PAIRED_KEYS
+    size = F.col("size")
+    # The smaller of two similar sets shares a greater part of itself than the threshold.
+    smaller_share = 2 * threshold / (1 + threshold)
+    smaller = _paired_keys(ranked.where(size <= limit), smaller_share).union(
+        _single_keys(ranked.where(size > limit), smaller_share)
+    )
+    larger = _paired_keys(ranked.where(size <= int(limit / threshold)), threshold).union(
+        _single_keys(ranked.where(size > limit), threshold)
+    )
+    matches = skew_join(
+        smaller.toDF("key", "model_a", "size_a"), larger.toDF("key", "model_b", "size_b"), "key"
+    )
+    is_smaller_first = F.expr("size_a < size_b OR size_a = size_b AND model_a < model_b")
+    sizes_allow = _jaccard_reaches(threshold, "size_a", "size_a", "size_b")
+    return matches.where(is_smaller_first & sizes_allow).drop("key").distinct()
+
+
+def _prefixes(ranked: DataFrame, shared: Fraction, surely_shared: int) -> DataFrame:
+    """The fewest first tickers that include ``surely_shared`` of any ``shared`` part of a set."""
+    unshared = 1 - shared
+    most_unshared = F.expr(f"size * {unshared.numerator} DIV {unshared.denominator}")
+    return ranked.where(F.col("rank") < most_unshared + surely_shared)
+
+
+def _single_keys(ranked: DataFrame, shared: Fraction) -> DataFrame:
+    return _prefixes(ranked, shared, 1).select(F.xxhash64("ticker"), "model", "size")
+
+
+def _paired_keys(ranked: DataFrame, shared: Fraction) -> DataFrame:
+    prefix = F.collect_list("ticker").alias("prefix")
+    return (
+        _prefixes(ranked, shared, 2)
+        .groupBy("model", "size")
+        .agg(prefix)
+        .withColumn("one", F.explode("prefix"))
+        .withColumn("other", F.explode("prefix"))
+        .where("one < other")
+        .select(F.xxhash64("one", "other"), "model", "size")
+    )
+
+
+def _client_pairs(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Links between models as links between their clients, salted so that no task makes them all."""
+    chunked = with_chunks(members.drop("size"), ["model"], "client_id", _CHUNK_SIZE)
+    salts = chunked.selectExpr("model AS model_b", "chunk").distinct()
+    firsts = members.selectExpr("model AS model_a", "client_id AS one")
+    seconds = chunked.selectExpr("model AS model_b", "chunk", "client_id AS other")
+    halves = skew_join(skew_join(links, salts, "model_b"), firsts, "model_a").repartition("one")
+    pairs = skew_join(halves, seconds, ["model_b", "chunk"])
+    return pairs.where("model_a != model_b OR one < other").select(
+        F.least("one", "other").alias("client_a"),
+        F.greatest("one", "other").alias("client_b"),
+        "common_tickers",
+        _jaccard("common_tickers", "size_a", "size_b").alias("jaccard"),
+    )

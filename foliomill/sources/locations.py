@@ -1,0 +1,78 @@
+"""Paths on any file system that Spark can reach, for listings and small marker files."""
+
+from __future__ import annotations
+
+import json
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, addressed through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(self._as_path(path))
+        self._text = self._path.toString()
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self}/{name}")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._text.rpartition("/")[2]
+
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers need it: they take it as a glob, so it is escaped."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self._text)
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._files.exists(self._path)
+
+    def is_folder(self) -> bool:
+        """Whether there is a folder here."""
+        return self._files.isDirectory(self._path)
+
+    def names_descending(self, prefix: str) -> Iterator[str]:
+        """The names in this folder that start with ``prefix``, greatest first."""
+        entries = self._files.globStatus(self._as_path(f"{self.pattern}/{prefix}*")) or []
+        for index in reversed(range(len(entries))):
+            yield entries[index].getPath().getName()
+
+    def size(self) -> int:
+        """The number of bytes in this file or folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def fingerprint(self) -> list[int]:
+        """Size and modification time, which change when the content is rewritten."""
+        return [self.size(), self._files.getFileStatus(self._path).getModificationTime()]
+
+    def read_json(self) -> Any:
+        """The content of a small JSON file."""
+        with closing(self._files.open(self._path)) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def create_json(self, content: Any) -> None:
+        """Create a small JSON file, which appears whole or not at all."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(json.dumps(content).encode())
+        if self.exists() or not self._files.rename(draft, self._path):
+            raise FileExistsError(f"Another writer has created {self}")
+
+    def remove_at_exit(self) -> None:
+        """Have this folder removed when the application ends."""
+        self._files.deleteOnExit(self._path)

@@ -1,0 +1,62 @@
+"""Numbered folders that count only once they are committed.
+
+Results are never overwritten in place. A writer fills the next ``version=N`` folder and then
+creates a commit file in it, so a stop at any point leaves readers with the version before.
+"""
+
+from typing import Any, NamedTuple
+
+from foliomill.sources.locations import Location
+
+_PREFIX = "version="
+_COMMIT_FILE = "_commit.json"
+
+
+class Commit(NamedTuple):
+    """A finished version, with the details that its writer recorded."""
+
+    folder: Location
+    details: dict[str, Any]
+
+
+class Versions:
+    """The versions of one table, model or export. There is one writer at a time."""
+
+    def __init__(self, root: Location):
+        self.root = root
+
+    def names(self) -> list[str]:
+        """The names of all version folders, committed or not, newest first."""
+        return list(self.root.names_descending(_PREFIX))
+
+    def current(self) -> Commit | None:
+        """The newest committed version, if there is one."""
+        for name in self.root.names_descending(_PREFIX):
+            commit_file = self.root / f"{name}/{_COMMIT_FILE}"
+            if commit_file.exists():
+                return Commit(self.root / name, commit_file.read_json())
+        return None
+
+    def require_current(self) -> Commit:
+        """The newest committed version, which must exist."""
+        commit = self.current()
+        if commit is None:
+            raise FileNotFoundError(f"Nothing has been published in {self.root}")
+        return commit
+
+    def unfinished(self) -> Location | None:
+        """The newest folder, if its writer stopped before committing it."""
+        newest = next(self.root.names_descending(_PREFIX), None)
+        if newest is None or (self.root / f"{newest}/{_COMMIT_FILE}").exists():
+            return None
+        return self.root / newest
+
+    def next_folder(self) -> Location:
+        """Where to write the next version."""
+        newest = next(self.root.names_descending(_PREFIX), f"{_PREFIX}0")
+        return self.root / f"{_PREFIX}{int(newest.removeprefix(_PREFIX)) + 1:09d}"
+
+    @staticmethod
+    def commit(folder: Location, **details: Any) -> None:
+        """Make a fully written folder the current version."""
+        (folder / _COMMIT_FILE).create_json(details)

@@ -1,0 +1,43 @@
+"""The shared folder for intermediate results, which outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from foliomill.sources.locations import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints.
+
+    Only a session that runs on a single machine may leave it unset and get a temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="foliomill-"))
+    return context.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> Location:
+    """A new, unused place in the shared folder."""
+    return Location(spark, f"{shared_folder(spark)}/foliomill-{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a table in the shared folder and return that table.
+
+    This cuts lineage, survives the loss of executors, and lets the planner see the true size of
+    the rows when it chooses a join. The table lasts until the application ends.
+    """
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "stage")
+    rows.write.parquet(str(folder))
+    folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.pattern)
