@@ -1,8 +1,6 @@
 """Equi-joins whose hot keys Spark can split, and reductions to a few rows per key."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ def _names(keys: Keys) -> list[str]:
 
 def with_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     """The rows in which no key is null. Unlike ``dropna``, this reaches the file scan."""
-    return rows.where(reduce(operator.and_, (F.isnotnull(key) for key in _names(keys))))
+    return rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in _names(keys)))
 
 
 def _unpartitioned(rows: DataFrame, keys: list[str]) -> DataFrame:

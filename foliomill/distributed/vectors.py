@@ -3,30 +3,51 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foliomill.distributed.joins import skew_join
+
+LARGEST_BROADCAST_BYTES = 256 * 2**20
+
 # Elements summed side by side in one aggregation. More would outgrow Spark's generated code.
 _BLOCK = 25
+_BYTES_PER_ELEMENT, _BYTES_PER_KEY = 8, 64
 
 
-def dense_vectors(
-    rows: DataFrame, keys: list[str], position: str, value: str, length: Column
-) -> DataFrame:
-    """Per key, a ``vector`` of ``length`` elements with each value at its position, else null.
+def sparse_vector(position: str, value: Column | str) -> Column:
+    """Aggregate: a group's values with their positions, which count from 0 and must not repeat."""
+    entry = F.named_struct(F.lit("at"), F.col(position).cast("int"), F.lit("value"), value)
+    return F.sort_array(F.collect_list(entry))
 
-    Positions count from 0 and must not repeat within a key, so no group outgrows its vector.
-    """
-    entry = F.struct(F.col(position).cast("int").alias("at"), F.col(value).alias("value"))
-    sparse = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
-    def nulls(count: Column) -> Column:
-        return F.array_repeat(F.lit(None).cast("double"), count.cast("int"))
+def dense_vector(sparse: str, length: Column | int, fill: float | None = None) -> Column:
+    """The named ``sparse_vector`` column as ``length`` doubles, with ``fill`` in the gaps."""
+
+    def gap(count: Column) -> Column:
+        return F.array_repeat(F.lit(fill).cast("double"), count)
 
     def gap_and_value(current: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get("entries", index - 1)["at"], F.lit(-1))
-        return F.array_append(nulls(current["at"] - previous - 1), current["value"])
+        previous = F.coalesce(F.get(sparse, index - 1)["at"], F.lit(-1))
+        return F.array_append(gap(current["at"] - previous - 1), current["value"])
 
-    filled = F.flatten(F.transform("entries", gap_and_value))
-    tail = nulls(length - F.element_at("entries", -1)["at"] - 1)
-    return sparse.select(*keys, F.concat(filled, tail).alias("vector"))
+    padded = F.concat(
+        F.flatten(F.transform(sparse, gap_and_value)),
+        gap(length - F.element_at(sparse, -1)["at"] - 1),
+    )
+    return F.when(F.size(sparse) == length, F.col(sparse)["value"]).otherwise(padded)
+
+
+def join_vectors(
+    rows: DataFrame, keys: list[str], vectors: DataFrame, on: str, elements: int
+) -> DataFrame:
+    """Join stored ``vectors``, of ``elements`` numbers a row, to rows that will be summed by key.
+
+    If their measured size allows it they are broadcast to rows that were sorted into ranges. A
+    key's rows then lie together, or in a few tasks if they are very many, so only sums are
+    shuffled. Otherwise every row carries its vector through the shuffle.
+    """
+    size = vectors.count() * (elements * _BYTES_PER_ELEMENT + _BYTES_PER_KEY)
+    if size > LARGEST_BROADCAST_BYTES:
+        return skew_join(rows, vectors, on)
+    return rows.repartitionByRange(*keys, on).join(F.broadcast(vectors), on)
 
 
 def weighted_sums(
@@ -60,6 +81,11 @@ def total(vector: Column | str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda so_far, element: so_far + element)
 
 
+def squared_length(vector: Column | str) -> Column:
+    """The inner product of a vector with itself."""
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, element: so_far + element * element)
+
+
 def dot(left: Column | str, right: Column | str) -> Column:
     """The inner product of two vectors."""
     return total(F.zip_with(left, right, lambda a, b: a * b))

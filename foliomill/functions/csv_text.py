@@ -17,6 +17,8 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# The usual spelling of a number, which is too short to overflow.
+_PLAIN_DECIMAL = r"\A-?[0-9]{1,30}+(?:\.[0-9]*+)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -50,17 +52,23 @@ def is_integer(field: Column) -> Column:
     return field.rlike(_INTEGER)
 
 
+def is_number(field: Column) -> Column:
+    """Whether a field is a finite decimal, with optional sign and exponent.
+
+    A cast alone would also accept padding, hexadecimal and suffixes such as ``1d``.
+    """
+    fits_a_double = finite(field.try_cast("double")).isNotNull()
+    return field.rlike(_PLAIN_DECIMAL) | (field.rlike(_DECIMAL) & fits_a_double)
+
+
 def as_text(field: Column) -> Column:
     """The field, or null if it stands for no value."""
     return F.when(~is_missing(field), field)
 
 
 def as_number(field: Column) -> Column:
-    """The field as a double if it is a finite decimal, else null.
-
-    A bare cast would also accept padding, hexadecimal and suffixes such as ``1d``.
-    """
-    return F.when(field.rlike(_DECIMAL), finite(field.try_cast("double")))
+    """The field as a double if it is a finite decimal, else null."""
+    return F.when(is_number(field), field.try_cast("double"))
 
 
 def as_whole_number(field: Column) -> Column:

@@ -82,7 +82,7 @@ def autoregression_weights(autocorrelations: np.ndarray) -> np.ndarray:
 
 
 def autoregression_sums(weights: np.ndarray, recent: np.ndarray, steps: int) -> np.ndarray:
-    """Running sums of each row's next ``steps`` values, continued from ``recent`` (latest first)."""
+    """Running sums of each row's next ``steps`` values, given the ``recent`` (latest first)."""
     values = np.zeros((len(recent), steps + 1))
     for step in range(1, steps + 1):
         values[:, step] = (weights * recent).sum(axis=1)

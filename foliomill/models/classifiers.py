@@ -5,6 +5,7 @@ Each has a function that builds its examples: rows with feature columns, a ``lab
 are fitted, so the accuracy on 'test' rows is an honest estimate.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -36,21 +37,19 @@ _PRIOR_WEIGHT = 1e-3
 
 
 class Task(NamedTuple):
-    """The number of labels that a classifier tells apart, and the columns that it looks at."""
+    """A classifier: how many labels it tells apart, from which columns, and how it gives results.
 
+    The results of ``score`` have the columns ``known_<target>`` and ``predicted_<target>``.
+    """
+
+    name: str
+    target: str
     labels: int
+    score: Callable[[PipelineModel, DataFrame], DataFrame]
     numbers: tuple[str, ...]
     categories: tuple[str, ...] = ()
 
 
-BUY_FLAG = Task(len(BUY_FLAGS), ("early_gain", "late_gain"), ("outlook", "risk_code"))
-VOLATILITY_CLASS = Task(len(RISK_CLASSES), ("spread", "mean_move"))
-RISK_PROFILE = Task(
-    len(RISK_CLASSES),
-    tuple(f"{kind}_{code}" for kind in ("lots", "value", "leads") for code in RISK_CLASSES),
-)
-
-
 def _data_split(label: Column, seq: str) -> Column:
     held_out = F.col(seq) % TEST_EVERY == 0
     return F.when(label.isNull(), UNLABELLED).when(held_out, TEST).otherwise(TRAIN)
@@ -81,9 +80,9 @@ def train(examples: DataFrame, task: Task) -> PipelineModel:
     return Pipeline(stages=[encoder, regression]).fit(materialize(weighted.union(prior)))
 
 
-def accuracy(scored: DataFrame, known: str, predicted: str) -> DataFrame:
+def accuracy(scored: DataFrame, task: Task) -> DataFrame:
     """One row with the number of test rows, the errors among them, and the share that is right."""
-    wrong = F.col(known) != F.col(predicted)
+    wrong = F.col(f"known_{task.target}") != F.col(f"predicted_{task.target}")
     return scored.where(F.col("data_split") == TEST).agg(
         F.count("*").alias("test_rows"),
         F.count_if(wrong).alias("test_errors"),
@@ -187,3 +186,27 @@ def score_risk_profiles(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 def _predicted_risk() -> Column:
     return F.col("prediction").cast("int") + RISK_CLASSES[0]
+
+
+BUY_FLAG = Task(
+    name="buy_flag",
+    target="flag",
+    labels=len(BUY_FLAGS),
+    score=score_buy_flags,
+    numbers=("early_gain", "late_gain"),
+    categories=("outlook", "risk_code"),
+)
+VOLATILITY_CLASS = Task(
+    name="volatility_class",
+    target="class",
+    labels=len(RISK_CLASSES),
+    score=score_volatility_classes,
+    numbers=("spread", "mean_move"),
+)
+RISK_PROFILE = Task(
+    name="risk_profile",
+    target="profile",
+    labels=len(RISK_CLASSES),
+    score=score_risk_profiles,
+    numbers=tuple(f"{kind}_{code}" for kind in ("lots", "value", "leads") for code in RISK_CLASSES),
+)

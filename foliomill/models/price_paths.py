@@ -32,9 +32,8 @@ def train(series: DataFrame) -> DataFrame:
     estimates = materialize(_own_estimates(series))
     names = ["drift", *(f"correlation_{lag}" for lag in _LAGS)]
     evidence = F.col("returns")
-    market = estimates.agg(
-        *(or_zero(F.try_divide(F.sum(evidence * F.col(n)), F.sum(evidence))).alias(n) for n in names)
-    ).first()
+    means = {name: F.try_divide(F.sum(evidence * F.col(name)), F.sum(evidence)) for name in names}
+    market = estimates.agg(*(or_zero(mean).alias(name) for name, mean in means.items())).first()
 
     def blended(name: str) -> Column:
         own = evidence * or_zero(name)
@@ -87,8 +86,10 @@ def predict(models: DataFrame, origin: Column, days_ahead: int = DAYS_AHEAD) ->
 
     steps = _workdays_up_to(F.col("price_date")) - _workdays_up_to(origin)
     growth = F.exp(steps * F.col("drift") + F.get("surprise_sums", steps))
+    # The models are small but each becomes many rows, so they are spread over all cores first.
     return (
-        models.withColumn("surprise_sums", surprise_sums("weights", "recent"))
+        models.repartition(models.sparkSession.sparkContext.defaultParallelism, "ticker")
+        .withColumn("surprise_sums", surprise_sums("weights", "recent"))
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days_ahead))))
         .withColumn("price_date", F.date_add(origin, "day"))
         .select(*models.columns, "day", "price_date", (F.col("last_price") * growth).alias("price"))

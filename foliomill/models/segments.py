@@ -1,9 +1,7 @@
 """Segments of clients that spread their money over the risk classes in similar ways."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +9,15 @@ from foliomill.distributed.joins import skew_join, with_keys
 from foliomill.functions.numbers import sum_where
 from foliomill.functions.rules import RISK_CLASSES
 from foliomill.operators.exposure import ticker_classes
-from foliomill.sources.workspace import materialize
 
 SEGMENTS = 5
 SHARES = [f"share_{code}" for code in RISK_CLASSES]
 
-_STARTS = 6
-_GRID_STEPS = (2**6, 2**12, 2**24, 2**48)
-# A grid is fine enough once the spread inside its cells is this small a part of the result's.
+_STARTS, _MOST_MOVES = 16, 50
+# Cells per unit of a share, from coarse to fine. The coarsest grid has about 4,000 cells in all.
+_GRID_STEPS = [2**bits for bits in range(6, 60, 4)]
+_MOST_CELLS = 100_000
+# A grid is fine enough once the scatter inside its cells is this small a part of the result's.
 _TOLERATED_BLUR = 0.05
 
 
@@ -33,42 +32,53 @@ def client_shares(holdings: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def segment_centres(shares: DataFrame) -> DataFrame:
-    """The ``segment`` number and shares of up to five centres, by k-means from several starts.
+    """The ``segment`` number and shares of up to five centres, by k-means from many starts.
 
-    k-means passes over its input many times, so it gets the weighted cells of a grid rather than
-    the clients. The grid is refined only if the clients are too close together for it.
+    That takes hundreds of passes, so one aggregation first condenses any number of clients into a
+    bounded number of weighted grid cells. The grid is refined only if the clients are too close
+    together for it. MLlib's k-means does not suit such cells, as its seeding ignores weights.
     """
     centres = []
     for steps in _GRID_STEPS:
-        cells = materialize(
-            shares.groupBy(*(F.floor(F.col(name) * steps) for name in SHARES))
-            .agg(
-                F.count("*").alias("clients"),
-                array_to_vector(F.array(*map(F.avg, SHARES))).alias("features"),
-                (F.count("*") * sum(map(F.var_pop, SHARES))).alias("blur"),
-            )
-            .select("clients", "features", "blur")
-        )
-        blur = cells.agg(F.sum("blur")).first()[0]
-        if blur is None:
+        cells = _grid_cells(shares, steps)
+        if not 0 < len(cells) <= _MOST_CELLS:
             break
-        model = _best_of_starts(cells)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
-        if blur <= _TOLERATED_BLUR * model.summary.trainingCost:
+        points, weights = cells[SHARES].to_numpy(), cells.clients.to_numpy()
+        scatter, centres = min(_k_means(points, weights, seed) for seed in range(_STARTS))
+        if cells.blur.sum() <= _TOLERATED_BLUR * scatter:
             break
     listed = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("segment", "centre")
     columns = (F.col("centre")[index].alias(name) for index, name in enumerate(SHARES))
     return shares.sparkSession.range(1, numPartitions=1).select(listed).select("segment", *columns)
 
 
-def _best_of_starts(cells: DataFrame) -> KMeansModel:
-    starts = [
-        KMeans(k=SEGMENTS, weightCol="clients", seed=seed, initSteps=3, tol=1e-6)
-        for seed in range(_STARTS)
-    ]
-    with ThreadPoolExecutor(_STARTS) as pool:
-        models = pool.map(lambda start: start.fit(cells), starts)
-    return min(models, key=lambda model: model.summary.trainingCost)
+def _grid_cells(shares: DataFrame, steps: int) -> pd.DataFrame:
+    """Per occupied cell: its clients, their mean shares, and their scatter around that mean."""
+    cells = shares.groupBy(*(F.floor(F.col(name) * steps) for name in SHARES)).agg(
+        F.count("*").alias("clients"),
+        (F.count("*") * sum(map(F.var_pop, SHARES))).alias("blur"),
+        *(F.avg(name).alias(name) for name in SHARES),
+    )
+    return cells.limit(_MOST_CELLS + 1).toArrow().to_pandas().sort_values(SHARES)
+
+
+def _k_means(points: np.ndarray, weights: np.ndarray, seed: int) -> tuple[float, list]:
+    """The scatter and the centres that weighted k-means++ and Lloyd's moves arrive at."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return np.square(points[:, None] - centres).sum(axis=2)
+
+    chance, centres, pull = np.random.default_rng(seed), points[:0], weights
+    while len(centres) < SEGMENTS and pull.any():
+        centres = np.vstack((centres, chance.choice(points, p=pull / pull.sum())))
+        pull = weights * distances(centres).min(axis=1)
+    for _ in range(_MOST_MOVES):
+        nearest, previous = distances(centres).argmin(axis=1), centres
+        members = [nearest == index for index in np.unique(nearest)]
+        centres = np.array([np.average(points[own], 0, weights[own]) for own in members])
+        if np.array_equal(centres, previous):
+            break
+    return weights @ distances(centres).min(axis=1), sorted(centres.tolist())
 
 
 def with_segment(shares: DataFrame, centres: DataFrame) -> DataFrame:

@@ -241,7 +241,8 @@ def advice_conflicts(
     )
     conflicts = counts.where("sell_rows > 0 AND buy_rows + hold_rows > 0")
     per_shortlist = skew_join(conflicts, stand_ins.select("request_id", *SHORTLIST), "request_id")
-    return skew_join(served, per_shortlist.drop("request_id"), SHORTLIST).select(
+    requests = served.select("request_id", *SHORTLIST)
+    return skew_join(requests, per_shortlist.drop("request_id"), SHORTLIST).select(
         "request_id", "ticker", "client_id", *_COUNTED_RECOMMENDATIONS
     )
 

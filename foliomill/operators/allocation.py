@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import skew_join, top_per_key, with_matches, without_matches
-from foliomill.distributed.vectors import dot, weighted_sums
+from foliomill.distributed.vectors import dot, squared_length, weighted_sums
 from foliomill.functions.linear_algebra import ABSOLUTE_GAP, RELATIVE_GAP, shortest_mix
 from foliomill.functions.numbers import or_zero
 from foliomill.functions.rules import is_buy
@@ -85,7 +85,7 @@ def _solve(working: DataFrame, vectors: DataFrame) -> DataFrame:
 def _mixes(weights: DataFrame, vectors: DataFrame, days: int) -> DataFrame:
     parts = skew_join(weights, vectors, "ticker")
     mixes = weighted_sums(parts, SHORTLIST, days, mix=("weight", "vector"))
-    return mixes.withColumn("mix_variance", dot("mix", "mix"))
+    return mixes.withColumn("mix_variance", squared_length("mix"))
 
 
 def _improving_buys(

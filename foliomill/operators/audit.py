@@ -1,13 +1,21 @@
-"""Counts of the input defects that would make joins drop or multiply rows."""
+"""Finding the input defects that would make joins drop or multiply rows."""
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.distributed.joins import flag_matches
+from foliomill.distributed.joins import flag_matches, skew_join, with_keys, without_matches
+from foliomill.distributed.ordered import over_earlier_rows, running_max
+from foliomill.functions.clock import seconds_between
 from foliomill.functions.numbers import or_zero, sum_where
 
+# What ids are padded with by mistake: spaces, tabs and no-break spaces.
+PADDING = " \t\xa0"
+# The same form sent again within this time is taken for a slip of the hand.
+DOUBLE_SUBMIT_WITHIN = timedelta(seconds=10)
+
 
 def input_audit(
     profiles: DataFrame,
@@ -64,3 +72,38 @@ def _report(table: str, counts: DataFrame, keys: list[str], **other_checks: Colu
     return totals.unpivot("total_rows", list(checks), "check_name", "bad_rows").select(
         F.lit(table).alias("table_name"), "check_name", "bad_rows", "total_rows"
     )
+
+
+def near_miss_keys(tables: dict[str, DataFrame], key: str, known: DataFrame) -> DataFrame:
+    """The values of ``key`` in the tables that are not ``known`` only because of case or padding.
+
+    Each comes with its number of rows and the known value that was probably meant: the lowest, if
+    several fit.
+    """
+    plain = F.upper(F.btrim(key, F.lit(PADDING))).alias("plain")
+    used = (rows.select(F.lit(name).alias("table_name"), key) for name, rows in tables.items())
+    counts = reduce(DataFrame.union, used).groupBy("table_name", key).count()
+    intended = known.groupBy(plain).agg(F.min(key).alias("intended_value"))
+    unknown = without_matches(counts, known, key).select("*", plain)
+    return skew_join(unknown, intended, "plain").select(
+        "table_name",
+        F.lit(key).alias("key_column"),
+        F.col(key).alias("stored_value"),
+        "intended_value",
+        F.col("count").alias("row_count"),
+    )
+
+
+def double_submits(requests: DataFrame) -> DataFrame:
+    """The requests that repeat, within moments, an identical form of the same client."""
+    submission = F.struct("submitted_at", "request_id").alias("submission")
+    form = F.struct("client_id", "risk_class", "amount", "horizon_months").alias("form")
+    forms = with_keys(requests, "client_id").select(form, submission)
+    linked = over_earlier_rows(forms, ["form"], ["submission"], {"last": running_max("submission")})
+    delay = seconds_between("last.submitted_at", "submission.submitted_at")
+    return linked.where(delay <= DOUBLE_SUBMIT_WITHIN.total_seconds()).select(
+        "submission.request_id",
+        "form.client_id",
+        F.col("last.request_id").alias("repeated_request_id"),
+        delay.alias("seconds_later"),
+    )

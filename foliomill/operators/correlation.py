@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import skew_join
 from foliomill.distributed.tiles import TILE, with_tiles
-from foliomill.distributed.vectors import dot, total
+from foliomill.distributed.vectors import dot, squared_length
 from foliomill.functions.linear_algebra import aligned_pairs, hyperplane_keys, pack_unit_vectors
 from foliomill.operators.prices import return_vectors
 from foliomill.sources.workspace import materialize
@@ -37,14 +37,16 @@ def centred_returns(prices: DataFrame) -> tuple[DataFrame, int]:
     """
     vectors, days = return_vectors(prices)
     scale = math.sqrt(max(days - 1, 1))
-    # Measuring from the first return makes a constant vector exactly zero.
-    shifted = vectors.where(F.col("return_count") >= FEWEST_RETURNS).select(
-        "ticker", F.transform("returns", lambda value: value - F.get("returns", 0)).alias("shifted")
+    # Rounding must not lend a constant vector any variance.
+    is_constant = F.array_min("returns") == F.array_max("returns")
+    mean = F.when(is_constant, F.get("returns", 0)).otherwise(F.col("return_sum") / max(days, 1))
+    vector = F.zip_with(
+        "returns", F.array_repeat(mean, days), lambda value, centre: (value - centre) / scale
     )
-    mean = F.array_repeat(total("shifted") / max(days, 1), days)
-    vector = F.zip_with("shifted", mean, lambda value, centre: (value - centre) / scale)
-    centred = shifted.select("ticker", vector.alias("vector"))
-    return materialize(centred.withColumn("variance", dot("vector", "vector"))), days
+    centred = vectors.where(F.col("return_count") >= FEWEST_RETURNS).select(
+        "ticker", vector.alias("vector")
+    )
+    return materialize(centred.withColumn("variance", squared_length("vector"))), days
 
 
 def correlated_tickers(prices: DataFrame, threshold: float = HIGH_CORRELATION) -> DataFrame:

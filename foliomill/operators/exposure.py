@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import first_per_key, skew_join, top_per_key, with_keys
 from foliomill.distributed.ordered import over_earlier_rows, running_sum
-from foliomill.functions.numbers import lot_value, or_zero, sum_where
+from foliomill.functions.numbers import lot_value, sum_where
 from foliomill.functions.rules import known_risk
 from foliomill.operators.advice import forecast_prices_by_ticker
 from foliomill.operators.portfolio import current_aum

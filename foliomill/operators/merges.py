@@ -113,7 +113,7 @@ def signals_by_ticker(forecasts: DataFrame, sentiment: DataFrame) -> DataFrame:
 
 
 def signal_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The tickers whose ``old_signal`` and ``new_signal`` differ; one without a forecast has none."""
+    """The tickers whose ``old_signal`` and ``new_signal`` differ. An absent ticker's is null."""
     old = before.withColumnRenamed("signal", "old_signal")
     new = after.withColumnRenamed("signal", "new_signal")
     return old.join(new, "ticker", "full").where("old_signal IS DISTINCT FROM new_signal")

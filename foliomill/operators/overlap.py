@@ -23,6 +23,7 @@ LINK_JACCARD = Fraction(15, 100)
 FEWEST_TICKERS_TO_COMPARE = 5
 SIMILAR_JACCARD = Fraction(8, 10)
 
+_WIDEST_SET_ASIDE = FEWEST_COMMON_HOLDERS - 1
 _CHUNK_SIZE = 256
 # Portfolios up to this size are looked up by two rare tickers together, larger ones by one.
 _LARGEST_WITH_PAIRED_KEYS = 40
@@ -42,51 +43,79 @@ def _jaccard_reaches(threshold: Fraction, common: str, size_a: str, size_b: str)
     return F.col(common) * threshold.denominator >= either * threshold.numerator
 
 
-def common_holders(held: DataFrame, fewest: int = FEWEST_COMMON_HOLDERS) -> DataFrame:
+def common_holders(held: DataFrame) -> DataFrame:
     """Exact ``common_holders``, ``holders_a`` and ``holders_b`` of the tickers often held together.
 
-    Counting is quadratic in the width of a portfolio, so the widest are kept out of it. A pair
-    with ``fewest`` common holders has one outside the ``fewest - 1`` widest portfolios and is
-    found there; those are then added from a short list per ticker. Tickers with too few holders
-    are dropped first, and the remaining portfolios are counted in tiles of bounded size.
+    Counting is quadratic in the width of a portfolio, so the widest are kept out of it. A pair with
+    five common holders has one outside the four widest portfolios and is found there; those four
+    are then added from a bit mask per ticker. Tickers with too few holders are dropped first.
     """
     widths = held.groupBy("client_id").count().orderBy(F.desc("count"), "client_id")
-    widest = [row.client_id for row in widths.take(fewest - 1)]
-    is_widest = F.col("client_id").isin(widest)
-    tickers = materialize(
-        held.groupBy("ticker", F.when(is_widest, F.col("client_id")).alias("wide_holder"))
-        .count()
-        .groupBy("ticker")
-        .agg(F.sum("count").alias("holders"), F.collect_list("wide_holder").alias("wide_holders"))
-        .where(F.col("holders") >= fewest)
-    )
-    counted = skew_join(held.where(~is_widest), tickers.select("ticker"), "ticker", "left_semi")
-    pairs = _count_pairs(counted)
-    for side in ("a", "b"):
-        sided = tickers.toDF(*(f"{name}_{side}" for name in tickers.columns))
-        pairs = skew_join(pairs, sided, f"ticker_{side}")
-    common = F.col("count") + F.size(F.array_intersect("wide_holders_a", "wide_holders_b"))
-    return pairs.where(common >= fewest).select(
-        "ticker_a", "ticker_b", common.alias("common_holders"), "holders_a", "holders_b"
-    )
-
-
-def _count_pairs(held: DataFrame) -> DataFrame:
+    widest = [row.client_id for row in widths.take(_WIDEST_SET_ASIDE)]
+    tickers = materialize(_coded_tickers(held, widest))
+    others = skew_join(held.where(~F.col("client_id").isin(widest)), tickers, "ticker")
+    shared_mask = F.col("code").bitwiseAND(F.col("partner")) % 2**_WIDEST_SET_ASIDE
+    pairs = (
+        _partner_lists(others.select("client_id", "code"))
+        .repartition("code")
+        .select("code", "clients", F.explode("partners").alias("partner"))
+        .groupBy("code", "partner")
+        .agg((F.sum("clients") + F.bit_count(shared_mask)).alias("common_holders"))
+        .where(F.col("common_holders") >= FEWEST_COMMON_HOLDERS)
+    )
+    for code, side in (("code", "one"), ("partner", "other")):
+        details = tickers.select("code", F.struct("ticker", "holders")).toDF(code, side)
+        pairs = skew_join(pairs, details, code)
+    ordered = pairs.withColumns({"a": F.least("one", "other"), "b": F.greatest("one", "other")})
+    return ordered.selectExpr(
+        "a.ticker AS ticker_a",
+        "b.ticker AS ticker_b",
+        "common_holders",
+        "a.holders AS holders_a",
+        "b.holders AS holders_b",
+    )
+
+
+def _coded_tickers(held: DataFrame, widest: list[str]) -> DataFrame:
+    """The tickers with enough ``holders``, and a ``code`` for each that rises with their number.
+
+    The lowest bits of the code say which of the ``widest`` clients hold the ticker.
+    """
+    bits = (F.when(F.col("client_id") == client, 2**place) for place, client in enumerate(widest))
+    code = F.monotonically_increasing_id() * 2**_WIDEST_SET_ASIDE + F.col("mask")
+    return (
+        held.groupBy("ticker")
+        .agg(F.count("*").alias("holders"), F.sum(F.coalesce(*bits, F.lit(0))).alias("mask"))
+        .where(F.col("holders") >= FEWEST_COMMON_HOLDERS)
+        .orderBy("holders", "ticker")
+        .select("ticker", "holders", code.alias("code"))
+    )
+
+
+def _partner_lists(held: DataFrame) -> DataFrame:
+    """Per ticker ``code``, the lists of more popular ``partners`` that ``clients`` hold it with.
+
+    These lists are what is shuffled, not pairs: each ticker's partners are tallied inside one task,
+    which emits only those that are frequent. A pair is tallied under its rarer ticker, so the most
+    popular tickers have the fewest lists, and equal lists are folded before they are sent.
+    """
+
     def side(name: str) -> Column:
-        return F.collect_list(F.when(F.col(f"on_{name}"), F.col("ticker"))).alias(name)
+        codes = F.collect_list(F.when(F.col(f"on_{name}"), F.col("code")))
+        return F.sort_array(codes).alias(name)
 
     tiles = (
-        with_tiles(held, ["client_id"], "ticker", _CHUNK_SIZE)
+        with_tiles(held, ["client_id"], "code", _CHUNK_SIZE)
         .groupBy("client_id", *TILE)
         .agg(side("left"), side("right"))
     )
+    faces_itself = F.col("tile_row") == F.col("tile_column")
+    own = F.when(faces_itself, F.col("left")).otherwise(F.concat("left", "right"))
+    opposite = F.when(F.col("place") < F.size("left"), F.col("right")).otherwise(F.col("left"))
     return (
-        tiles.withColumn("one", F.explode("left"))
-        .withColumn("other", F.explode("right"))
-        .where("tile_row < tile_column OR one < other")
-        .selectExpr("least(one, other) AS ticker_a", "greatest(one, other) AS ticker_b")
-        .groupBy("ticker_a", "ticker_b")
-        .count()
+        tiles.select("left", "right", F.posexplode(own).alias("place", "code"))
+        .groupBy("code", F.filter(opposite, lambda other: other > F.col("code")).alias("partners"))
+        .agg(F.count("*").alias("clients"))
     )
 
 
@@ -216,7 +245,7 @@ def _paired_keys(ranked: DataFrame, shared: Fraction) -> DataFrame:
 
 
 def _client_pairs(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Links between models as links between their clients, salted so that no task makes them all."""
+    """Links between models as links between their clients, salted so no task makes them all."""
     chunked = with_chunks(members.drop("size"), ["model"], "client_id", _CHUNK_SIZE)
     salts = chunked.selectExpr("model AS model_b", "chunk").distinct()
     firsts = members.selectExpr("model AS model_a", "client_id AS one")

@@ -125,7 +125,7 @@ def target_positions(
 
 
 def with_bought_value(served: DataFrame, candidates: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Distinct requests with ``per_stock`` and ``bought_value``, their buys' total at the horizon."""
+    """Distinct requests with ``per_stock`` and ``bought_value``, their buys' predicted total."""
     buys = candidates.where(is_buy()).groupBy(*SHORTLIST, "ticker").count()
     priced = skew_join(buys, forecast_prices_by_ticker(forecasts), "ticker")
     funded = with_equal_share(served)
@@ -143,7 +143,8 @@ def with_totals(
     """Distinct requests with their ``buy_count``, ``per_stock``, and current and target AUM."""
     bought = with_bought_value(served, candidates, forecasts)
     current = or_zero(_per_profile_row("held_value"))
-    return skew_join(bought, _holding_totals(holdings, "client_id"), "client_id", "left").withColumns(
+    held = _holding_totals(holdings, "client_id")
+    return skew_join(bought, held, "client_id", "left").withColumns(
         {
             "buy_count": F.col("buy_rows"),
             "has_holdings": F.isnotnull("lots"),
@@ -245,7 +246,9 @@ def rebalanced_aum(
     sales = (
         flag_matches(holdings, to_sell, "ticker", "advised_to_sell")
         .groupBy("client_id")
-        .agg(sum_where(sold, lot_value()).alias("sold"), sum_where(~sold, lot_value()).alias("kept"))
+        .agg(
+            sum_where(sold, lot_value()).alias("sold"), sum_where(~sold, lot_value()).alias("kept")
+        )
     )
     funds = F.col("amount") + or_zero("sold").try_cast("decimal(30,0)")
     funded = skew_join(served, sales, "client_id", "left").select(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import skew_join, with_keys, with_matches
-from foliomill.distributed.vectors import dense_vectors, integer_array
+from foliomill.distributed.vectors import dense_vector, integer_array, sparse_vector
 from foliomill.functions.numbers import or_zero, relative_change
 from foliomill.functions.rules import HORIZONS
 from foliomill.sources.workspace import materialize
@@ -22,6 +22,8 @@ SHORT_AVERAGE, LONG_AVERAGE = 25, 50
 FEWEST_PRICES_FOR_TREND = 25
 # A fitted price within this fraction of the last one is a flat trend.
 FLAT_TOLERANCE = 1e-6
+# A jump counts as a split if it is within this fraction of a whole factor, up to the largest.
+SPLIT_TOLERANCE, LARGEST_SPLIT = 0.08, 10
 
 # Entries after which an exponential average restarts its sums. Powers of the decay over this many
 # entries stay within a double, and are so small that only the previous stretch carries over.
@@ -70,8 +72,12 @@ def by_date() -> WindowSpec:
 
 def price_series(prices: DataFrame) -> DataFrame:
     """``(ticker, price_date, price)`` with each day's last delivered positive price."""
-    usable = prices.where(F.isnotnull("price_date") & (F.col("price") > 0))
-    return usable.groupBy("ticker", "price_date").agg(F.max_by("price", "seq").alias("price"))
+    last_price = F.max_by("price", "seq").alias("price")
+    return _usable(prices).groupBy("ticker", "price_date").agg(last_price)
+
+
+def _usable(prices: DataFrame) -> DataFrame:
+    return prices.where("price_date IS NOT NULL AND price > 0")
 
 
 def with_returns(series: DataFrame) -> DataFrame:
@@ -135,24 +141,25 @@ def filled_prices(series: DataFrame, calendar: Calendar, from_day_no: int = 0) -
 
 
 def return_vectors(prices: DataFrame) -> tuple[DataFrame, int]:
-    """``(ticker, return_count, returns)`` for every ticker with a return, and the vectors' length.
+    """Every ticker's ``return_count``, ``return_sum`` and ``returns``, and the length of those.
 
     ``returns`` has an element for each date on which any ticker has a return, 0 where this ticker
     has none.
     """
-    calendar = Calendar(prices)
+    usable = _usable(prices)
+    starts = materialize(usable.groupBy("ticker").agg(F.min("price_date").alias("first_date")))
+    calendar = Calendar(skew_join(usable, starts, "ticker").where("price_date > first_date"))
     returns = with_keys(with_returns(price_series(prices)), "daily_return")
-    on_calendar = materialize(
-        dense_vectors(
-            calendar.with_day_no(returns), ["ticker"], "day_no", "daily_return", F.lit(len(calendar))
+    tickers = (
+        calendar.with_day_no(returns)
+        .groupBy("ticker")
+        .agg(
+            F.count("*").alias("return_count"),
+            F.sum("daily_return").alias("return_sum"),
+            sparse_vector("day_no", "daily_return").alias("returns"),
         )
     )
-    elements = on_calendar.select(F.posexplode("vector").alias("day_no", "daily_return"))
-    used_days = with_keys(elements, "daily_return").select("day_no").distinct()
-    day_nos = sorted(row.day_no for row in used_days.collect())
-    vector = F.transform(integer_array(day_nos), lambda day_no: or_zero(F.get("vector", day_no)))
-    return_count = F.size(F.array_compact("vector")).alias("return_count")
-    return on_calendar.select("ticker", return_count, vector.alias("returns")), len(day_nos)
+    return tickers.withColumn("returns", dense_vector("returns", len(calendar), 0.0)), len(calendar)
 
 
 def indicators(series: DataFrame) -> DataFrame:
@@ -190,6 +197,27 @@ def _with_exponential_average(entries: DataFrame, span: int) -> DataFrame:
     return entries.withColumn("own", own).withColumn(f"ema_{span}", average)
 
 
+def split_adjusted(series: DataFrame) -> DataFrame:
+    """A series with the ``split_ratio`` of each split day, and prices restated in today's shares.
+
+    A fall to about a half, a third and so on from one entry to the next is taken for a split, and a
+    rise by such a factor for a reverse split.
+    """
+
+    def whole_factor(ratio: Column) -> Column:
+        factor = F.floor(F.least(ratio, F.lit(LARGEST_SPLIT)) + 0.5)
+        is_close = F.abs(ratio - factor) <= SPLIT_TOLERANCE * factor
+        return F.when((factor >= 2) & is_close, factor.cast("double"))
+
+    price, previous = F.col("price"), F.lag("price").over(by_date())
+    ratio = F.coalesce(whole_factor(previous / price), 1 / whole_factor(price / previous))
+    latest_first = Window.partitionBy("ticker").orderBy(F.desc("price_date"))
+    later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    later_splits = F.coalesce(F.product("split_ratio").over(later), F.lit(1.0))
+    with_ratios = series.withColumn("split_ratio", ratio)
+    return with_ratios.withColumn("adjusted_price", price / later_splits)
+
+
 def risk_metrics(series: DataFrame) -> DataFrame:
     """Per ticker: yearly volatility, worst drawdown, and beta against the mean of all tickers."""
     peak = F.max("price").over(by_date().rowsBetween(Window.unboundedPreceding, 0))

@@ -233,8 +233,11 @@ def forecast_accuracy(predicted: DataFrame, quotes: DataFrame) -> DataFrame:
 def price_targets(forecasts: DataFrame) -> DataFrame:
     """The tickers whose first forecast expects a move in 30 days: its direction and its price."""
     direction = F.when(F.col("day_30") > F.col("day_0"), "Up").otherwise("Down")
-    moving = first_per_key(forecasts, "ticker").where("day_0 > 0 AND day_30 > 0 AND day_30 != day_0")
-    return moving.select("ticker", direction.alias("direction"), F.col("day_30").alias("target_price"))
+    return (
+        first_per_key(forecasts, "ticker")
+        .where("day_0 > 0 AND day_30 > 0 AND day_30 != day_0")
+        .select("ticker", direction.alias("direction"), F.col("day_30").alias("target_price"))
+    )
 
 
 def target_hits(quotes: DataFrame, targets: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.distributed.ordered import numbered
-from foliomill.distributed.vectors import dense_vectors
+from foliomill.distributed.vectors import dense_vector, sparse_vector
 from foliomill.functions.csv_text import quoted_if_needed
 from foliomill.operators.prices import Calendar
 from foliomill.sources.feeds import DATE
@@ -32,7 +32,11 @@ def sheet_rows(series: DataFrame, places: DataFrame) -> DataFrame:
     )
     row = ["sheet_no", "price_date", "width"]
     cells = series.join(places.join(sheets, "sheet_no"), "ticker")
-    filled = dense_vectors(cells, row, "column_no", "price", F.col("width"))
+    filled = (
+        cells.groupBy(*row)
+        .agg(sparse_vector("column_no", "price").alias("vector"))
+        .withColumn("vector", dense_vector("vector", F.col("width")))
+    )
     grid = sheets.withColumn(
         "day_no", F.explode(F.sequence(F.lit(0), F.lit(len(calendar) - 1)))
     ).withColumn("price_date", calendar.date_of(F.col("day_no")))

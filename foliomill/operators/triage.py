@@ -112,7 +112,8 @@ def requested_buys(requests: DataFrame, profiles: DataFrame, candidates: DataFra
 def client_list(profiles: DataFrame) -> DataFrame:
     """The distinct client ids, numbered from 0 in code point order."""
     clients = with_keys(profiles, "client_id").select("client_id").distinct()
-    return numbered(clients, [], ["client_id"], "list_position").select("list_position", "client_id")
+    listed = numbered(clients, [], ["client_id"], "list_position")
+    return listed.select("list_position", "client_id")
 
 
 def risk_profile_list(candidates: DataFrame) -> DataFrame:

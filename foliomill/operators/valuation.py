@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import skew_join, with_keys
-from foliomill.distributed.vectors import dense_vectors, total, weighted_sums
+from foliomill.distributed.vectors import (
+    dense_vector,
+    join_vectors,
+    sparse_vector,
+    total,
+    weighted_sums,
+)
 from foliomill.functions.numbers import finite, sum_where
 from foliomill.operators.exposure import POSITION, position_values
 from foliomill.operators.prices import Calendar, filled_prices, price_series, return_vectors
@@ -71,8 +77,11 @@ def value_history(holdings: DataFrame, prices: DataFrame, days: int) -> DataFram
     length = len(calendar) - first_day
     closes = filled_prices(price_series(prices), calendar, first_day)
     closes = closes.withColumn("offset", F.col("day_no") - first_day)
-    vectors = dense_vectors(closes, ["ticker"], "offset", "price", F.lit(length)).withColumn(
-        "is_priced", F.transform("vector", lambda price: price.isNotNull().cast("int"))
+    vectors = materialize(
+        closes.groupBy("ticker")
+        .agg(sparse_vector("offset", "price").alias("vector"))
+        .withColumn("vector", dense_vector("vector", length))
+        .withColumn("is_priced", F.transform("vector", lambda price: price.isNotNull().cast("int")))
     )
     positions = (
         with_keys(holdings, [*POSITION, "units"])
@@ -80,7 +89,7 @@ def value_history(holdings: DataFrame, prices: DataFrame, days: int) -> DataFram
         .agg(F.count("*").alias("lots"), F.sum("units").alias("units"))
     )
     sums = weighted_sums(
-        skew_join(positions, materialize(vectors), "ticker"),
+        join_vectors(positions, ["client_id"], vectors, "ticker", 2 * length),
         ["client_id"],
         length,
         priced_lots=("lots", "is_priced"),
@@ -96,12 +105,12 @@ def value_history(holdings: DataFrame, prices: DataFrame, days: int) -> DataFram
 
 
 def value_at_risk(holdings: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each client's one-day 95% value at risk and expected shortfall, by replaying every past day."""
+    """Each client's one-day 95% value at risk and expected shortfall, by replaying past days."""
     vectors, days = return_vectors(prices)
     tail_days = math.ceil(days / DAYS_PER_TAIL_DAY)
     # A constant 1 after the returns makes the last sum the client's exposure.
-    factors = vectors.select("ticker", F.array_append("returns", 1.0).alias("factors"))
-    positions = skew_join(position_values(holdings), factors, "ticker")
+    factors = materialize(vectors.select("ticker", F.array_append("returns", 1.0).alias("factors")))
+    positions = join_vectors(position_values(holdings), ["client_id"], factors, "ticker", days + 1)
     sums = weighted_sums(positions, ["client_id"], days + 1, sums=("value", "factors"))
     outcomes = sums.select(
         "client_id",

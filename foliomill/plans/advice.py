@@ -10,7 +10,7 @@ from foliomill.functions.clock import DEFAULT_AS_OF, instant
 from foliomill.functions.rules import HORIZON_MONTHS
 from foliomill.operators import advice, quotes, triage
 from foliomill.operators.triage import SHORTLIST
-from foliomill.plans.advice_run import AdviceRun
+from foliomill.plans.advice_run import ADVICE_INPUTS, TARGET_INPUTS, TRIAGE_INPUTS, AdviceRun
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs
 from foliomill.sources.workspace import materialize
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 def request_triage(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Say for every request at which risk class it is served, or why it cannot be."""
     outputs = Outputs(spark, output_dir)
-    run = AdviceRun(read_inputs(spark, input_dir))
+    run = AdviceRun(read_inputs(spark, input_dir, check=TRIAGE_INPUTS))
     triaged = outputs.publish("request_triage", run.request_triage)
     outputs.publish("unserved_requests", triage.unserved_among(triaged))
     return triaged
@@ -46,7 +46,7 @@ def recommendations(
 
     Requests that cannot be served are set aside with the reason, as ``unserved_requests``.
     """
-    run = AdviceRun(read_inputs(spark, input_dir), as_of)
+    run = AdviceRun(read_inputs(spark, input_dir, check=ADVICE_INPUTS), as_of)
     triaged = materialize(run.triaged)
     run.served = triage.served_among(triaged)
     outputs = Outputs(spark, output_dir)
@@ -62,7 +62,7 @@ def quote_board(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Show yesterday's close and a trend colour for every advice row."""
-    run = AdviceRun(read_inputs(spark, input_dir), as_of)
+    run = AdviceRun(read_inputs(spark, input_dir, check=ADVICE_INPUTS), as_of)
     return Outputs(spark, output_dir).publish("quote_board", run.quote_board)
 
 
@@ -73,7 +73,7 @@ def price_history(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Publish the price chart of every advised ticker, in a folder for each horizon."""
-    run = AdviceRun(read_inputs(spark, input_dir), as_of)
+    run = AdviceRun(read_inputs(spark, input_dir, check=TARGET_INPUTS), as_of)
     return Outputs(spark, output_dir).publish("price_history", run.price_history, "horizon_months")
 
 
@@ -103,8 +103,8 @@ def single_client_advice(
         F.lit(horizon_months).alias("horizon_months"),
         instant(as_of).alias("submitted_at"),
     )
-    inputs = read_inputs(spark, input_dir).of_client(client_id).with_tables(requests=form)
-    run = AdviceRun(inputs, as_of)
+    inputs = read_inputs(spark, input_dir, check=set(ADVICE_INPUTS) - {"requests"})
+    run = AdviceRun(inputs.of_client(client_id).with_tables(requests=form), as_of)
     if run.served.isEmpty():
         log.warning("Client %s gets no advice: %s", client_id, run.triaged.first().status)
     totals = run.totals.select("request_id", "current_aum", "target_aum")
@@ -125,7 +125,7 @@ def advised_tickers(
     spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """List the distinct tickers in each request's advice, in the order they first appear."""
-    run = AdviceRun(read_inputs(spark, input_dir), as_of)
+    run = AdviceRun(read_inputs(spark, input_dir, check=TARGET_INPUTS), as_of)
     shortlists = run.served.select(*SHORTLIST).distinct()
     return advice.advised_tickers(run.served, run.advised_rows(shortlists))
 
@@ -134,7 +134,7 @@ def forecast_coverage(
     spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Say which advised tickers have predicted and past prices, and how many requests need them."""
-    inputs = read_inputs(spark, input_dir)
+    inputs = read_inputs(spark, input_dir, check=TARGET_INPUTS)
     run = AdviceRun(inputs, as_of)
     shortlists = run.served.groupBy(*SHORTLIST).agg(F.count("*").alias("requests"))
     advised = run.advised_rows(shortlists)
@@ -143,7 +143,7 @@ def forecast_coverage(
 
 def top_buy_candidates(spark: SparkSession, input_dir: str, count: int = 3) -> DataFrame:
     """Rank each request's best buys by their predicted gain."""
-    inputs = read_inputs(spark, input_dir)
+    inputs = read_inputs(spark, input_dir, check=TRIAGE_INPUTS)
     served = triage.served_requests(inputs.requests, inputs.client_profiles, inputs.candidates)
     return advice.top_buy_candidates(served, inputs.candidates, inputs.forecasts, count)
 
@@ -152,7 +152,7 @@ def advice_conflicts(
     spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Find the requests that are told both to sell a ticker and to buy or hold it."""
-    inputs = read_inputs(spark, input_dir)
+    inputs = read_inputs(spark, input_dir, check=ADVICE_INPUTS)
     run = AdviceRun(inputs, as_of)
     return advice.advice_conflicts(
         run.served, inputs.candidates, inputs.holdings, run.signals, run.quoted
@@ -167,6 +167,6 @@ def candidate_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def buy_advice_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how each recommended buy has done since the moment it was requested."""
-    inputs = read_inputs(spark, input_dir)
+    inputs = read_inputs(spark, input_dir, check=TRIAGE_INPUTS)
     buys = triage.requested_buys(inputs.requests, inputs.client_profiles, inputs.candidates)
     return quotes.buy_outcomes(materialize(buys), inputs.market_quotes)

@@ -10,6 +10,12 @@ from foliomill.operators import advice, portfolio, prices, quotes, triage
 from foliomill.sources.inputs import Inputs
 from foliomill.sources.workspace import materialize
 
+# The input tables behind the statuses of requests, the target portfolios, the advice, and all.
+TRIAGE_INPUTS = ("requests", "client_profiles", "candidates")
+TARGET_INPUTS = (*TRIAGE_INPUTS, "holdings", "forecasts")
+ADVICE_INPUTS = (*TARGET_INPUTS, "sentiment", "market_quotes")
+RUN_INPUTS = (*ADVICE_INPUTS, "prices", "forecast_prices")
+
 
 class AdviceRun:
     """The answers to all requests at one moment. Each is planned only when it is first used.

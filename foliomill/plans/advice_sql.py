@@ -146,7 +146,8 @@ SELECT request_id, ticker, client_id,
          AS list_position,
        origin AS first_origin
 FROM (SELECT * FROM ({RECOMMENDATIONS})
-      QUALIFY row_number() OVER (PARTITION BY request_id, ticker ORDER BY origin, source_seq) = 1)"""
+      QUALIFY row_number() OVER (PARTITION BY request_id, ticker ORDER BY origin, source_seq) = 1)
+"""
 
 FORECAST_COVERAGE = f"""
 SELECT ticker, count(DISTINCT request_id) AS request_count,

@@ -4,7 +4,9 @@ The statements are written for clarity rather than speed, and assume each job's
 """
 
 AS_OF = "TIMESTAMPTZ '2024-01-30 12:00:00+00'"
-IS_YESTERDAY = "ts >= TIMESTAMPTZ '2024-01-29 00:00:00+00' AND ts < TIMESTAMPTZ '2024-01-30 00:00:00+00'"
+IS_YESTERDAY = (
+    "ts >= TIMESTAMPTZ '2024-01-29 00:00:00+00' AND ts < TIMESTAMPTZ '2024-01-30 00:00:00+00'"
+)
 
 
 def finite(value: str) -> str:

@@ -2,9 +2,11 @@
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliomill.distributed.together import run_together
 from foliomill.functions.rules import TRADING_DAYS_PER_MONTH
 from foliomill.models import classifiers, price_model, price_paths, segments, suggestions
 from foliomill.models.store import save_model
@@ -18,46 +20,29 @@ log = logging.getLogger(__name__)
 
 def learn_buy_flag(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the supplied buy flag from a candidate's outlook, and score all candidates."""
-    outputs = Outputs(spark, output_dir)
     examples = classifiers.buy_flag_examples(read_inputs(spark, input_dir).candidates)
-    model = classifiers.train(examples, classifiers.BUY_FLAG)
-    save_model(outputs, "buy_flag_model", model)
-    scored = outputs.publish("buy_flag_scores", classifiers.score_buy_flags(model, examples))
-    _report(outputs, "buy_flag", classifiers.accuracy(scored, "known_flag", "predicted_flag"))
-    return scored
+    return _classify(Outputs(spark, output_dir), examples, classifiers.BUY_FLAG)
 
 
 def learn_volatility_class(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn tickers' risk classes from their price history, and classify those that lack one."""
-    inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
+    inputs = read_inputs(spark, input_dir)
     series = price_series(inputs.prices)
     examples = materialize(classifiers.volatility_examples(series, inputs.forecasts))
-    model = classifiers.train(examples, classifiers.VOLATILITY_CLASS)
-    save_model(outputs, "volatility_class_model", model)
-    classified = classifiers.score_volatility_classes(model, examples)
-    scored = outputs.publish("volatility_class_scores", classified)
-    accuracy = classifiers.accuracy(scored, "known_class", "predicted_class")
-    _report(outputs, "volatility_class", accuracy)
-    return scored
+    return _classify(Outputs(spark, output_dir), examples, classifiers.VOLATILITY_CLASS)
 
 
 def learn_risk_profile(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn clients' risk profiles from their holdings, and infer those that are unusable."""
-    inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
+    inputs = read_inputs(spark, input_dir)
     examples = materialize(
         classifiers.risk_profile_examples(inputs.client_profiles, inputs.holdings, inputs.forecasts)
     )
-    model = classifiers.train(examples, classifiers.RISK_PROFILE)
-    save_model(outputs, "risk_profile_model", model)
-    profiled = classifiers.score_risk_profiles(model, examples)
-    scored = outputs.publish("risk_profile_scores", profiled)
-    accuracy = classifiers.accuracy(scored, "known_profile", "predicted_profile")
-    _report(outputs, "risk_profile", accuracy)
-    return scored
+    return _classify(Outputs(spark, output_dir), examples, classifiers.RISK_PROFILE)
 
 
 def learn_price_model(
@@ -68,9 +53,8 @@ def learn_price_model(
     series = materialize(price_series(prices))
     earlier, held_out = _split_at(series, _start_of_last_month(Calendar(prices)))
     model = price_model.train(earlier)
-    save_model(outputs, "price_model", model)
-    scored = outputs.publish("price_model_scores", price_model.predict(model, earlier, held_out))
-    _report(outputs, "price_model", price_model.prediction_errors(scored))
+    scored = _publish(outputs, "price", model, price_model.predict(model, earlier, held_out))
+    _report(outputs, "price", price_model.prediction_errors(scored))
     return scored
 
 
@@ -85,25 +69,30 @@ def forecast_price_paths(
     prices, outputs = read_inputs(spark, input_dir).prices, Outputs(spark, output_dir)
     calendar, series = Calendar(prices), materialize(price_series(prices))
 
-    first_held_out = _start_of_last_month(calendar)
-    earlier, held_out = _split_at(series, first_held_out)
-    trial = price_paths.predict(price_paths.train(earlier), F.date_sub(first_held_out, 1))
-    predictions = trial.withColumnsRenamed({"price": "predicted_price", "last_price": "naive_price"})
-    compared = predictions.join(held_out, ["ticker", "price_date"])
-    _report(outputs, "price_path", price_model.prediction_errors(compared))
+    def forecast() -> DataFrame:
+        models = outputs.publish("price_path_models", price_paths.train(series))
+        paths = price_paths.forecast_prices(models, calendar.date_of(len(calendar) - 1))
+        return outputs.publish("price_paths", paths)
+
+    def test_on_last_month() -> None:
+        first_held_out = _start_of_last_month(calendar)
+        earlier, held_out = _split_at(series, first_held_out)
+        paths = price_paths.predict(price_paths.train(earlier), F.date_sub(first_held_out, 1))
+        compared = paths.join(held_out, ["ticker", "price_date"]).withColumnsRenamed(
+            {"price": "predicted_price", "last_price": "naive_price"}
+        )
+        _report(outputs, "price_path", price_model.prediction_errors(compared))
 
-    models = outputs.publish("price_path_models", price_paths.train(series))
-    paths = price_paths.forecast_prices(models, calendar.date_of(len(calendar) - 1))
-    return outputs.publish("price_paths", paths)
+    return run_together(spark, forecast, test_on_last_month)[0]
 
 
 def client_segments(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Divide the clients into five segments by how their money is spread over the risk classes."""
-    inputs = read_inputs(spark, input_dir)
+    inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
     shares = materialize(segments.client_shares(inputs.holdings, inputs.forecasts))
-    centres = Outputs(spark, output_dir).publish("segment_centres", segments.segment_centres(shares))
+    centres = outputs.publish("segment_centres", segments.segment_centres(shares))
     return segments.with_segment(shares, centres)
 
 
@@ -126,6 +115,22 @@ def suggest_candidates(
     return suggested
 
 
+def _classify(outputs: Outputs, examples: DataFrame, task: classifiers.Task) -> DataFrame:
+    model = classifiers.train(examples, task)
+    scored = _publish(outputs, task.name, model, task.score(model, examples))
+    _report(outputs, task.name, classifiers.accuracy(scored, task))
+    return scored
+
+
+def _publish(outputs: Outputs, subject: str, model: PipelineModel, scores: DataFrame) -> DataFrame:
+    published, _ = run_together(
+        scores.sparkSession,
+        lambda: outputs.publish(f"{subject}_scores", scores),
+        lambda: save_model(outputs, f"{subject}_model", model),
+    )
+    return published
+
+
 def _start_of_last_month(calendar: Calendar) -> Column:
     return calendar.date_of(calendar.first_of_latest(TRADING_DAYS_PER_MONTH))
 

@@ -1,11 +1,14 @@
-"""Jobs that bring warehouse tables and delivered CSV files in, and report what is wrong with them."""
+"""Jobs that load warehouse tables and delivered CSV files, and report what is wrong with them."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foliomill.distributed.together import run_together
 from foliomill.operators import audit
 from foliomill.sources import feeds
 from foliomill.sources.feeds import LINE_KEY, Feed
-from foliomill.sources.inputs import read_inputs, run_sql
+from foliomill.sources.inputs import catalog_inputs, read_inputs, run_sql
 from foliomill.sources.tables import Outputs
 
 POSITIONS_QUERY = """
@@ -20,9 +23,14 @@ def load_client_positions(
     input_dir: str,
     output_dir: str | None = None,
     query: str = POSITIONS_QUERY,
+    database: str | None = None,
 ) -> DataFrame:
-    """Publish the positions table: a SQL query over ``client_profiles`` and ``holdings``."""
-    positions = run_sql(spark, read_inputs(spark, input_dir), query)
+    """Publish the positions table: a SQL query over ``client_profiles`` and ``holdings``.
+
+    Given a ``database``, the tables are read from the session's catalog instead of the folder.
+    """
+    inputs = catalog_inputs(spark, database) if database else read_inputs(spark, input_dir)
+    positions = run_sql(spark, inputs, query)
     return Outputs(spark, output_dir).publish("client_positions", positions)
 
 
@@ -64,9 +72,10 @@ def load_forecast_price_files(
 def rejected_csv_lines(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the lines of all feeds that cannot be loaded, so that suppliers can resend them."""
+    """Quarantine the lines of all feeds that cannot be loaded, for suppliers to resend."""
     lines = read_inputs(spark, input_dir).csv_lines
-    return feeds.quarantine(Outputs(spark, output_dir), lines, *feeds.FEEDS).read()
+    checks = (partial(feeds.check_lines, lines, feed) for feed in feeds.FEEDS)
+    return feeds.quarantine(Outputs(spark, output_dir), *run_together(spark, *checks)).read()
 
 
 def infer_csv_schemas(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -88,13 +97,26 @@ def input_audit(spark: SparkSession, input_dir: str, output_dir: str | None = No
     return Outputs(spark, output_dir).publish("input_audit", report)
 
 
+def near_miss_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the client ids and tickers that match nothing only because of case or padding."""
+    inputs = read_inputs(spark, input_dir)
+    with_tickers = {"holdings": inputs.holdings, "candidates": inputs.candidates}
+    with_clients = {**with_tickers, "requests": inputs.requests}
+    clients = audit.near_miss_keys(with_clients, "client_id", inputs.client_profiles)
+    return clients.union(audit.near_miss_keys(with_tickers, "ticker", inputs.forecasts))
+
+
+def double_submits(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the requests that repeat an identical one within seconds, lest it be invested twice."""
+    return audit.double_submits(read_inputs(spark, input_dir).requests)
+
+
 def _load_feed(
     spark: SparkSession, input_dir: str, output_dir: str | None, feed: Feed
 ) -> DataFrame:
     """Add a feed's new lines to its table and to the quarantine. Known lines are left alone."""
     lines = read_inputs(spark, input_dir).csv_lines
     outputs = Outputs(spark, output_dir)
-    feeds.quarantine(outputs, lines, feed)
     table = outputs.table(f"delivered_{feed.name}")
-    table.append_new(feeds.accepted_rows(lines, feed), LINE_KEY)
+    table.append_new(feeds.receive(lines, feed, outputs), LINE_KEY)
     return table.read()

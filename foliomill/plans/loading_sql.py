@@ -55,7 +55,9 @@ FROM {_DATA_LINES} WHERE starts_with(file_name, '{feed}/') AND nth > {skipped})"
 def _checked_records(feed: str, texts: list[str], numbers: list[str], whole_number: str) -> str:
     values = {name: _number(_cell(name)) for name in numbers}
     values[whole_number] = _whole_number(whole_number)
-    is_bad = " OR ".join(f"{_text(n)} IS NOT NULL AND {value} IS NULL" for n, value in values.items())
+    is_bad = " OR ".join(
+        f"{_text(name)} IS NOT NULL AND {value} IS NULL" for name, value in values.items()
+    )
     return _checked(feed, [*texts, *values], is_bad, "bad_number")
 
 
@@ -65,7 +67,10 @@ _HORIZONS = ["Day_30", "Day_90", "Day_180"]
 _HORIZON_PRICES = ", ".join(f"{_number(_cell(name))} AS {name.lower()}" for name in _HORIZONS)
 
 _CANDIDATE_LINES = _checked_records(
-    "candidates", ["Client_ID", "Ticker", "Trend_180", "Sentiment", "Buy/Not"], _HORIZONS, "volatile"
+    "candidates",
+    ["Client_ID", "Ticker", "Trend_180", "Sentiment", "Buy/Not"],
+    _HORIZONS,
+    "volatile",
 )
 _FORECAST_LINES = _checked_records(
     "forecasts", ["Ticker", "Trend_180"], ["Day_0", *_HORIZONS], "Volatile"
@@ -175,3 +180,33 @@ INPUT_AUDIT = " UNION ALL ".join(
         _check("holdings", "missing_value", f"count(*) - count({finite('market_value')})"),
     ]
 )
+
+
+def _near_misses(table: str, key: str, known: str) -> str:
+    padding = "' ' || chr(9) || chr(160)"
+    return f"""
+SELECT '{table}' AS table_name, '{key}' AS key_column, t.{key} AS stored_value,
+       min(k.{key}) AS intended_value, row_count
+FROM (SELECT {key}, count(*) AS row_count FROM {table} ANTI JOIN {known} USING ({key})
+      GROUP BY ALL) t
+JOIN {known} k ON upper(trim(t.{key}, {padding})) = upper(trim(k.{key}, {padding}))
+GROUP BY t.{key}, row_count"""
+
+
+NEAR_MISS_KEYS = " UNION ALL ".join(
+    [
+        _near_misses("holdings", "client_id", "client_profiles"),
+        _near_misses("candidates", "client_id", "client_profiles"),
+        _near_misses("requests", "client_id", "client_profiles"),
+        _near_misses("holdings", "ticker", "forecasts"),
+        _near_misses("candidates", "ticker", "forecasts"),
+    ]
+)
+
+DOUBLE_SUBMITS = """
+SELECT request_id, client_id, lag(request_id) OVER form AS repeated_request_id,
+       (epoch_us(submitted_at) - epoch_us(lag(submitted_at) OVER form)) / 1e6 AS seconds_later
+FROM requests WHERE client_id IS NOT NULL
+WINDOW form AS (PARTITION BY client_id, risk_class, amount, horizon_months
+                ORDER BY submitted_at, request_id)
+QUALIFY seconds_later <= 10"""

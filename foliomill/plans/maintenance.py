@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import skew_join
+from foliomill.distributed.together import run_together
 from foliomill.functions.clock import DEFAULT_AS_OF
 from foliomill.operators import merges, quotes, valuation
 from foliomill.sources import feeds
 from foliomill.sources.inputs import read_inputs
-from foliomill.sources.tables import Outputs, Table
-from foliomill.sources.workspace import materialize
+from foliomill.sources.tables import Outputs
 
 
 def upsert_price_history(
@@ -25,10 +25,12 @@ def upsert_price_history(
     """Merge delivered price files into the stored history, rewriting only the months they touch."""
     inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
     table = outputs.table("stored_prices", partition_by="price_month")
-    _fill_once(table, merges.stored_prices(inputs.prices))
-    feeds.quarantine(outputs, inputs.csv_lines, feeds.PRICES)
-    cells = merges.usable_cells(feeds.accepted_rows(inputs.csv_lines, feeds.PRICES))
-    table.merge(materialize(cells), merges.winning_prices)
+    _, delivered = run_together(
+        spark,
+        lambda: table.create_if_absent(merges.stored_prices(inputs.prices)),
+        lambda: feeds.receive(inputs.csv_lines, feeds.PRICES, outputs),
+    )
+    table.merge(merges.usable_cells(delivered), merges.winning_prices)
     return table.read().selectExpr("ticker", "price_date", "price", "file_name AS source_file")
 
 
@@ -38,9 +40,11 @@ def upsert_forecasts(
     """Merge delivered forecast files into a table with one current forecast per ticker."""
     inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
     table = outputs.table("stored_forecasts")
-    _fill_once(table, merges.stored_forecasts(inputs.forecasts))
-    feeds.quarantine(outputs, inputs.csv_lines, feeds.FORECASTS)
-    delivered = feeds.accepted_rows(inputs.csv_lines, feeds.FORECASTS)
+    _, delivered = run_together(
+        spark,
+        lambda: table.create_if_absent(merges.stored_forecasts(inputs.forecasts)),
+        lambda: feeds.receive(inputs.csv_lines, feeds.FORECASTS, outputs),
+    )
     table.replace(merges.merge_forecasts(table.read(), delivered))
     return merges.forecast_outcomes(table.read())
 
@@ -51,9 +55,11 @@ def replace_client_candidates(
     """Swap in each client's newest delivered candidate list, and keep all other clients' lists."""
     inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
     table = outputs.table("stored_candidates")
-    _fill_once(table, merges.stored_candidates(inputs.candidates))
-    feeds.quarantine(outputs, inputs.csv_lines, feeds.CANDIDATES)
-    delivered = materialize(feeds.accepted_rows(inputs.csv_lines, feeds.CANDIDATES))
+    _, delivered = run_together(
+        spark,
+        lambda: table.create_if_absent(merges.stored_candidates(inputs.candidates)),
+        lambda: feeds.receive(inputs.csv_lines, feeds.CANDIDATES, outputs),
+    )
     table.replace(merges.merge_candidate_lists(table.read(), delivered))
     return merges.candidate_lists(table.read())
 
@@ -67,7 +73,7 @@ def revalue_holdings(
     """Update the stored holdings to the last usable market prices."""
     inputs = read_inputs(spark, input_dir)
     table = Outputs(spark, output_dir).table("stored_holdings")
-    _fill_once(table, inputs.holdings.withColumn("priced_at", F.lit(None).cast("timestamp")))
+    table.create_if_absent(inputs.holdings.withColumn("priced_at", F.lit(None).cast("timestamp")))
     usable = quotes.usable_adjusted(quotes.known_at(inputs.market_quotes, as_of))
     table.replace(valuation.revalued(table.read(), quotes.latest_prices(usable)))
     return table.read()
@@ -78,27 +84,31 @@ def refresh_changed_signals(
 ) -> DataFrame:
     """Apply delivered forecasts and sentiment to the stored signals, and list the lots affected.
 
-    Changes are worked out per ticker, so only the changed tickers are joined to the holdings.
+    The list compares each lot's signal now with the one before any delivery. Changes are worked out
+    per ticker, so only the changed tickers are joined to the holdings.
     """
     inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
     lines = inputs.csv_lines
-    forecasts = merges.stored_per_ticker(inputs.forecasts)
-    sentiment = merges.stored_per_ticker(inputs.sentiment)
-    before = merges.signals_by_ticker(forecasts, sentiment)
-    after = merges.signals_by_ticker(
-        merges.merge_per_ticker(forecasts, feeds.accepted_rows(lines, feeds.FORECASTS)),
-        merges.merge_per_ticker(sentiment, feeds.accepted_rows(lines, feeds.SENTIMENT)),
-    )
-    changes = materialize(merges.signal_changes(before, after))
 
-    lots = inputs.holdings.selectExpr("seq AS holding_seq", "client_id", "ticker")
-    table = outputs.table("stored_signals")
-    _fill_once(table, merges.with_signal(lots, before))
-    table.replace(merges.apply_signal_changes(table.read(), changes))
-    affected = skew_join(lots, changes, "ticker").select(*lots.columns, "old_signal", "new_signal")
-    return outputs.publish("signal_changes", affected)
+    def before_and_after(feed: feeds.Feed) -> tuple[DataFrame, DataFrame]:
+        original = merges.stored_per_ticker(inputs.table(feed.name))
+        delivered = feeds.accepted_rows(feeds.check_lines(lines, feed), feed)
+        table = outputs.table(f"stored_signal_{feed.name}")
+        so_far = table.read() if table.exists() else original
+        table.replace(merges.merge_per_ticker(so_far, delivered))
+        return original, table.read()
 
+    (old_forecasts, new_forecasts), (old_sentiment, new_sentiment) = run_together(
+        spark, lambda: before_and_after(feeds.FORECASTS), lambda: before_and_after(feeds.SENTIMENT)
+    )
+    before = merges.signals_by_ticker(old_forecasts, old_sentiment)
+    after = merges.signals_by_ticker(new_forecasts, new_sentiment)
 
-def _fill_once(table: Table, rows: DataFrame) -> None:
-    if not table.exists():
-        table.replace(rows)
+    lots = inputs.holdings.selectExpr("seq AS holding_seq", "client_id", "ticker")
+    signals = outputs.table("stored_signals")
+    signals.create_if_absent(merges.with_signal(lots, before))
+    outdated = merges.signal_changes(signals.read().select("ticker", "signal").distinct(), after)
+    signals.replace(merges.apply_signal_changes(signals.read(), outdated))
+    affected = skew_join(lots, merges.signal_changes(before, after), "ticker")
+    listed = affected.select(*lots.columns, "old_signal", "new_signal")
+    return outputs.publish("signal_changes", listed)

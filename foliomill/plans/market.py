@@ -94,6 +94,11 @@ def price_indicators(spark: SparkSession, input_dir: str) -> DataFrame:
     return prices.indicators(prices.price_series(read_inputs(spark, input_dir).prices))
 
 
+def split_adjusted_prices(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the splits in the price history and restate earlier prices, so they show no crash."""
+    return prices.split_adjusted(prices.price_series(read_inputs(spark, input_dir).prices))
+
+
 def ticker_risk_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute volatility, worst drawdown and beta per ticker, to check risk classes against."""
     return prices.risk_metrics(prices.price_series(read_inputs(spark, input_dir).prices))

@@ -102,6 +102,21 @@ SELECT ticker, price_date, price, daily_return,
 FROM (SELECT *, list(price) OVER (PARTITION BY ticker ORDER BY price_date) AS so_far
       FROM {RETURNS})"""
 
+SPLIT_ADJUSTED_PRICES = f"""
+WITH jumps AS (
+  SELECT *, lag(price) OVER (PARTITION BY ticker ORDER BY price_date) AS previous,
+         greatest(previous / price, price / previous) AS jump, least(round(jump), 10) AS factor
+  FROM {SERIES}
+), splits AS (
+  SELECT ticker, price_date, price,
+         CASE WHEN factor >= 2 AND abs(jump - factor) <= 0.08 * factor
+              THEN if(price < previous, factor, 1 / factor) END AS split_ratio
+  FROM jumps
+)
+SELECT *, price / coalesce(product(split_ratio) OVER later, 1) AS adjusted_price FROM splits
+WINDOW later AS (PARTITION BY ticker ORDER BY price_date
+                 ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"""
+
 TICKER_RISK_METRICS = f"""
 SELECT ticker, count(daily_return) AS return_count,
        stddev_samp(daily_return) * sqrt(252) AS volatility, max(1 - price / peak) AS max_drawdown,

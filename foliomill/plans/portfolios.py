@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foliomill.distributed.joins import with_matches
 from foliomill.functions.clock import DEFAULT_AS_OF
 from foliomill.operators import advice, allocation, portfolio
-from foliomill.plans.advice_run import AdviceRun
+from foliomill.plans.advice_run import ADVICE_INPUTS, TARGET_INPUTS, TRIAGE_INPUTS, AdviceRun
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs
 
@@ -36,19 +36,19 @@ def target_portfolio(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish each request's positions after its amount is split equally over its buys."""
-    run = AdviceRun(read_inputs(spark, input_dir))
+    run = AdviceRun(read_inputs(spark, input_dir, check=TARGET_INPUTS))
     return Outputs(spark, output_dir).publish("target_portfolio", run.target_portfolio)
 
 
 def target_aum(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each request's amount per buy, and its assets before and after buying."""
-    run = AdviceRun(read_inputs(spark, input_dir))
+    run = AdviceRun(read_inputs(spark, input_dir, check=TARGET_INPUTS))
     return Outputs(spark, output_dir).publish("target_aum", run.target_aum)
 
 
 def target_value_by_ticker(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put each request's current and target value per ticker side by side."""
-    inputs = read_inputs(spark, input_dir)
+    inputs = read_inputs(spark, input_dir, check=TARGET_INPUTS)
     return portfolio.target_value_by_ticker(
         AdviceRun(inputs).served, inputs.holdings, inputs.candidates, inputs.forecasts
     )
@@ -56,7 +56,8 @@ def target_value_by_ticker(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def report_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write out the titles and captions of each served request's report."""
-    return portfolio.report_labels(AdviceRun(read_inputs(spark, input_dir)).totals)
+    run = AdviceRun(read_inputs(spark, input_dir, check=TARGET_INPUTS))
+    return portfolio.report_labels(run.totals)
 
 
 def scenario_grid(spark: SparkSession, input_dir: str, amount: int = 1000) -> DataFrame:
@@ -69,7 +70,7 @@ def scenario_grid(spark: SparkSession, input_dir: str, amount: int = 1000) -> Da
 
 def rebalanced_aum(spark: SparkSession, input_dir: str) -> DataFrame:
     """Work out each request's assets if it also follows the Sell advice and reinvests."""
-    inputs = read_inputs(spark, input_dir)
+    inputs = read_inputs(spark, input_dir, check=TARGET_INPUTS)
     run = AdviceRun(inputs)
     to_sell = advice.sell_tickers(run.signals)
     return portfolio.rebalanced_aum(
@@ -81,7 +82,7 @@ def net_order_flow(
     spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Total the orders per ticker that would follow if every client acted on its latest advice."""
-    inputs = read_inputs(spark, input_dir)
+    inputs = read_inputs(spark, input_dir, check=ADVICE_INPUTS)
     run = AdviceRun(inputs, as_of)
     to_sell = with_matches(advice.sell_tickers(run.signals), run.quoted, "ticker")
     return portfolio.net_order_flow(run.served, inputs.holdings, inputs.candidates, to_sell)
@@ -89,6 +90,6 @@ def net_order_flow(
 
 def min_variance_allocation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split each request's amount over its buys for the least historical variance."""
-    inputs = read_inputs(spark, input_dir)
+    inputs = read_inputs(spark, input_dir, check=TRIAGE_INPUTS)
     served = AdviceRun(inputs).served
     return allocation.min_variance_allocation(served, inputs.candidates, inputs.prices)

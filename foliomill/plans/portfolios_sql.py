@@ -29,7 +29,8 @@ SELECT * REPLACE ({whole("market_value")} AS market_value) FROM ({TARGET_POSITIO
 TARGET_AUM = REQUEST_TOTALS
 
 TARGET_VALUE_BY_TICKER = f"""
-SELECT *, target_value / nullif(sum(target_value) OVER (PARTITION BY request_id), 0) AS target_weight
+SELECT *, target_value / nullif(sum(target_value) OVER (PARTITION BY request_id), 0)
+          AS target_weight
 FROM (SELECT request_id, ticker, client_id,
              coalesce(sum(market_value) FILTER (origin = 'holding'), 0) AS current_value,
              coalesce(sum(market_value), 0) AS target_value

@@ -1,15 +1,17 @@
 """Jobs that hand results to other systems: the complete advice run, and wide price sheets."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliomill.distributed.together import run_together
 from foliomill.functions.clock import DEFAULT_AS_OF, as_utc
 from foliomill.operators import prices, sheets
-from foliomill.plans.advice_run import AdviceRun
+from foliomill.plans.advice_run import RUN_INPUTS, AdviceRun
 from foliomill.sources import feeds
 from foliomill.sources.csv_files import write_csv_lines
 from foliomill.sources.inputs import read_inputs, table_location
@@ -19,29 +21,18 @@ from foliomill.sources.versions import Versions
 from foliomill.sources.workspace import materialize
 
 ADVICE_RUN = "advice_run"
-RUN_INPUTS = (
-    "requests",
-    "client_profiles",
-    "holdings",
-    "candidates",
-    "forecasts",
-    "sentiment",
-    "prices",
-    "forecast_prices",
-    "market_quotes",
+# The outputs of a run. The groups are written side by side; within one, each builds on the last.
+OUTPUT_GROUPS = (
+    ("current_portfolio",),
+    ("current_aum",),
+    ("request_triage",),
+    ("recommendations", "quote_board"),
+    ("target_portfolio",),
+    ("target_aum",),
+    ("price_history",),
 )
-# The outputs of a run and their partition columns. Later outputs may build on earlier ones.
-RUN_OUTPUTS = {
-    "current_portfolio": None,
-    "current_aum": None,
-    "request_triage": None,
-    "recommendations": None,
-    "target_portfolio": None,
-    "target_aum": None,
-    "quote_board": None,
-    "price_history": "horizon_months",
-}
 
+_PARTITION_COLUMNS = {"price_history": "horizon_months"}
 _PARAMETERS_FILE = "_parameters.json"
 
 
@@ -58,8 +49,7 @@ def publish_advice_run(
     one until all outputs are written. A run that was stopped continues after its last finished
     output, unless the inputs or the parameters have changed since.
     """
-    inputs = read_inputs(spark, input_dir)
-    inputs.check(RUN_INPUTS)
+    inputs = read_inputs(spark, input_dir, check=RUN_INPUTS)
     locations = (table_location(spark, input_dir, name) for name in RUN_INPUTS)
     parameters = {
         "as_of": as_utc(as_of).isoformat(),
@@ -71,17 +61,23 @@ def publish_advice_run(
     outputs = Outputs(spark, str(folder))
 
     run = AdviceRun(inputs, as_of)
-    run.quoted = materialize(run.quoted)
-    for name, partition_by in RUN_OUTPUTS.items():
-        table = outputs.table(name, partition_by, file_format)
-        if not table.exists():
-            table.replace(getattr(run, name))
-        setattr(run, name, table.read())
-
-    entries = (_manifest_entry(name, getattr(run, name)) for name in RUN_OUTPUTS)
-    manifest = outputs.publish("manifest", reduce(DataFrame.union, entries), None, file_format)
+    run.served, run.quoted = run_together(
+        spark, lambda: run.served, lambda: materialize(run.quoted)
+    )
+
+    def write(names: tuple[str, ...]) -> None:
+        for name in names:
+            table = outputs.table(name, _PARTITION_COLUMNS.get(name), file_format)
+            if not table.exists():
+                table.replace(getattr(run, name))
+            setattr(run, name, table.read())
+
+    run_together(spark, *(partial(write, names) for names in OUTPUT_GROUPS))
+    entries = (_manifest_entry(name, getattr(run, name)) for name in chain(*OUTPUT_GROUPS))
+    manifest = outputs.table("manifest", file_format=file_format)
+    manifest.create_if_absent(reduce(DataFrame.union, entries))
     runs.commit(folder, **parameters)
-    return manifest
+    return manifest.read()
 
 
 def export_wide_prices(

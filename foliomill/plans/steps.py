@@ -91,7 +91,8 @@ def filter_risk(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the candidates that match each served request's risk class."""
     inputs = read_inputs(spark, input_dir)
     matching = triage.matching_candidates(_served(inputs), inputs.candidates)
-    return matching.withColumnRenamed("seq", "candidate_seq").select(*_BUY, "risk_class", "buy_flag")
+    renamed = matching.withColumnRenamed("seq", "candidate_seq")
+    return renamed.select(*_BUY, "risk_class", "buy_flag")
 
 
 def filter_buys(spark: SparkSession, input_dir: str) -> DataFrame:

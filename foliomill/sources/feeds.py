@@ -20,10 +20,12 @@ from foliomill.functions.csv_text import (
     as_whole_number,
     is_integer,
     is_missing,
+    is_number,
     split_fields,
 )
 from foliomill.functions.numbers import or_zero
 from foliomill.sources.tables import Outputs, Table
+from foliomill.sources.workspace import materialize
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -91,63 +93,102 @@ def delivery_of(file_name: Column | str) -> Column:
     return F.regexp_replace(file_name, r"/[^/]*\z", "")
 
 
-def accepted_rows(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's typed rows: one per accepted line, or per line and ticker if the feed is wide."""
-    accepted = _checked_lines(lines, feed).where(F.col("reason").isNull())
+def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's data lines with their typed values, or with the ``reason`` they are rejected.
+
+    The first reason that applies counts: 'missing_column', 'malformed', then 'bad_date' or
+    'bad_number'. The result is stored, so each line is parsed once whatever is done with it.
+    """
+    lines = lines.where(F.col("file_name").startswith(f"{feed.name}/"))
+    records = _records(lines, materialize(_layouts(lines, feed)))
+    texts = {
+        field: F.get("fields", F.get("positions", index)) for index, field in enumerate(feed.fields)
+    }
+    values = {field.name: field.read(F.col(f"{field.name}_text")) for field in feed.fields}
+    if feed.wide:
+        values["cells"] = F.transform("ticker_columns", _cell)
+
+    header_is_complete = (F.array_min("positions") >= 0).eqNullSafe(True)
+    reason = F.when(~header_is_complete, "missing_column")
+    reason = reason.when(~F.size("fields").eqNullSafe(F.col("width")), "malformed")
+    for field in feed.fields:
+        if field is DATE:
+            reason = reason.when(F.isnull(field.name), "bad_date")
+        elif field.read is not as_text:
+            is_given = ~is_missing(F.col(f"{field.name}_text"))
+            reason = reason.when(F.isnull(field.name) & is_given, "bad_number")
+
+    return materialize(
+        records.withColumns({f"{field.name}_text": text for field, text in texts.items()})
+        .withColumns(values)
+        .withColumn("reason", reason)
+        .select(
+            *LINE_KEY,
+            F.lit(feed.name).alias("feed"),
+            "reason",
+            F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
+            *values,
+        )
+    )
+
+
+def accepted_rows(checked: DataFrame, feed: Feed) -> DataFrame:
+    """The typed rows of checked lines: one per accepted line, or per cell if the feed is wide."""
+    accepted = checked.where(F.isnull("reason"))
     if not feed.wide:
         return accepted.select(*LINE_KEY, *(field.name for field in feed.fields))
-    cells = accepted.select(*LINE_KEY, DATE.name, "fields", F.inline("ticker_columns"))
-    price = as_number(F.get("fields", F.col("position")))
-    return cells.select(*LINE_KEY, "ticker", DATE.name, price.alias("price"))
-
+    cells = accepted.select(*LINE_KEY, DATE.name, F.inline("cells"))
+    return cells.select(*LINE_KEY, "ticker", DATE.name, "price")
 
-def rejected_lines(lines: DataFrame, *feeds: Feed) -> DataFrame:
-    """The data lines of the feeds that cannot be loaded, each with the first reason that applies.
 
-    The reasons are 'missing_column', 'malformed', and then 'bad_date' or 'bad_number'.
-    """
-    per_feed = (
-        _checked_lines(lines, feed)
-        .where(F.col("reason").isNotNull())
-        .select(*LINE_KEY, F.lit(feed.name).alias("feed"), "reason", "line_text")
-        for feed in feeds
-    )
-    return reduce(DataFrame.unionByName, per_feed)
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The checked lines that cannot be loaded, as they were delivered, with feed and reason."""
+    return checked.where(F.isnotnull("reason")).select(*LINE_KEY, "feed", "reason", "line_text")
 
 
-def quarantine(outputs: Outputs, lines: DataFrame, *feeds: Feed) -> Table:
-    """Add the feeds' rejected lines, once each, to the quarantine table, which is split by feed."""
+def quarantine(outputs: Outputs, *checked: DataFrame) -> Table:
+    """Add the rejected among checked lines, once each, to a quarantine that is split by feed."""
     table = outputs.table("rejected_csv_lines", partition_by="feed")
-    table.append_new(rejected_lines(lines, *feeds), LINE_KEY)
+    table.append_new(reduce(DataFrame.union, map(rejected_lines, checked)), LINE_KEY)
     return table
 
 
+def receive(lines: DataFrame, feed: Feed, outputs: Outputs) -> DataFrame:
+    """Quarantine the feed's rejected lines, and return its accepted rows."""
+    checked = check_lines(lines, feed)
+    quarantine(outputs, checked)
+    return accepted_rows(checked, feed)
+
+
 def inferred_schemas(lines: DataFrame) -> DataFrame:
     """For every column of every file: its name, its narrowest type, and its value counts."""
-    headers = _headers(lines).where((F.col("header_text") != "") & F.col("names").isNotNull())
-    widths = headers.select("file_name", "header_no", F.size("names").alias("width"))
-    records = _with_fields(_lines_after(lines, widths, "header_no"))
-    cells = records.where(F.size("fields") == F.col("width")).select(
-        "file_name", F.posexplode("fields").alias("position", "field")
+    headers = materialize(_headers(lines).where("header_text != '' AND names IS NOT NULL"))
+    widths = headers.selectExpr("file_name", "header_no AS last_skipped", "size(names) AS width")
+    cells = _records(lines, widths).select(
+        "file_name",
+        F.posexplode(F.when(F.size("fields") == F.col("width"), F.col("fields"))),
     )
-    missing, field = is_missing(F.col("field")), F.col("field")
-    profiles = cells.groupBy("file_name", "position").agg(
-        F.count_if(~missing).alias("value_count"),
-        F.count_if(missing).alias("missing_count"),
-        F.bool_and(F.when(~missing, is_integer(field))).alias("integers"),
-        F.bool_and(F.when(~missing, as_number(field).isNotNull())).alias("numbers"),
+    field = F.col("col")
+    kinds = cells.select(
+        "file_name",
+        F.col("pos").alias("position"),
+        F.when(~is_missing(field), is_integer(field)).alias("is_integer"),
+        F.when(~is_missing(field), is_number(field)).alias("is_number"),
     )
-    inferred_type = (
-        F.when(F.col("integers"), "integer")
-        .when(F.col("numbers"), "number")
-        .when(F.col("value_count") > 0, "text")
+    profiles = kinds.groupBy("file_name", "position").agg(
+        F.count("is_number").alias("value_count"),
+        (F.count("*") - F.count("is_number")).alias("missing_count"),
+        F.when(F.bool_and("is_integer"), "integer")
+        .when(F.bool_and("is_number"), "number")
+        .when(F.count("is_number") > 0, "text")
+        .alias("inferred_type"),
     )
     columns = headers.select("file_name", F.posexplode("names").alias("position", "column_name"))
     return columns.join(profiles, ["file_name", "position"], "left").select(
         "file_name",
         (F.col("position") + 1).alias("column_no"),
         "column_name",
-        inferred_type.alias("inferred_type"),
+        "inferred_type",
         or_zero("value_count").alias("value_count"),
         or_zero("missing_count").alias("missing_count"),
     )
@@ -158,66 +199,47 @@ def _headers(lines: DataFrame) -> DataFrame:
     first_lines = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header_text")
     )
-    return _with_once(first_lines, names=split_fields(F.col("header_text")))
+    return first_lines.withColumn("names", split_fields(F.col("header_text")))
 
 
-def _with_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a generator, so that later filters reuse rather than redo them."""
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline_outer(F.array(values)))
+def _layouts(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Per file: the last line before its data, its width, and the positions of its columns."""
+    headers = _headers(lines).withColumnRenamed("header_no", "last_skipped")
+    if feed.has_filler_line:
+        after_header = _data_lines(lines, headers.select("file_name", "last_skipped"))
+        fillers = after_header.groupBy("file_name").agg(F.min("line_no").alias("last_skipped"))
+        headers = headers.drop("last_skipped").join(fillers, "file_name")
+
+    def position(name: Column) -> Column:
+        return (F.array_position("names", name) - 1).cast("int")
 
+    def ticker_column(name: Column) -> Column:
+        return F.struct(name.alias("ticker"), position(name).alias("position"))
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return _with_once(lines, fields=split_fields(F.col("line_text")))
+    required = F.lit([field.header for field in feed.fields])
+    layout = {"width": F.size("names"), "positions": F.transform(required, position)}
+    if feed.wide:
+        tickers = F.array_except("names", F.array_append(required, ""))
+        layout["ticker_columns"] = F.transform(tickers, ticker_column)
+    return headers.withColumns(layout).select("file_name", "last_skipped", *layout)
 
 
-def _lines_after(lines: DataFrame, files: DataFrame, last_skipped: str) -> DataFrame:
+def _data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The non-empty lines beyond each file's ``last_skipped`` line, with the file's columns."""
     filled = lines.where(F.col("line_text") != "")
-    return skew_join(filled, files, "file_name").where(F.col("line_no") > F.col(last_skipped))
+    return skew_join(filled, files, "file_name").where("line_no > last_skipped")
 
 
-def _layouts(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Per file: where its data starts, its width, and the positions of its columns."""
-    headers = _headers(lines)
-    last_skipped = "header_no"
-    if feed.has_filler_line:
-        data = _lines_after(lines, headers.select("file_name", "header_no"), "header_no")
-        fillers = data.groupBy("file_name").agg(F.min("line_no").alias("filler_no"))
-        headers, last_skipped = headers.join(fillers, "file_name"), "filler_no"
-
-    def position(name: Column) -> Column:
-        return (F.array_position("names", name) - 1).cast("int")
-
-    required = F.lit([field.header for field in feed.fields])
-    tickers = F.array_except("names", F.array_append(required, ""))
-    return headers.select(
-        "file_name",
-        F.col(last_skipped).alias("last_skipped"),
-        F.size("names").alias("width"),
-        F.transform(required, position).alias("positions"),
-        F.transform(
-            tickers, lambda name: F.struct(name.alias("ticker"), position(name).alias("position"))
-        ).alias("ticker_columns"),
-    )
+def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Data lines with their ``fields``.
 
+    Text compresses so well that a small split can hold a great many lines, and parsing a line
+    costs more than moving it, so the lines are first dealt out evenly.
+    """
+    dealt = lines.repartition(*LINE_KEY)
+    return _data_lines(dealt, files).withColumn("fields", split_fields(F.col("line_text")))
 
-def _checked_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's data lines with their typed values, and a ``reason`` if they are rejected."""
-    lines = lines.where(F.col("file_name").startswith(f"{feed.name}/"))
-    records = _with_fields(_lines_after(lines, _layouts(lines, feed), "last_skipped"))
-    texts = {
-        field: F.get("fields", F.get("positions", index)) for index, field in enumerate(feed.fields)
-    }
-    typed = _with_once(records, **{field.name: field.read(text) for field, text in texts.items()})
 
-    header_is_complete = (F.array_min("positions") >= 0).eqNullSafe(True)
-    reason = F.when(~header_is_complete, "missing_column").when(
-        ~F.size("fields").eqNullSafe(F.col("width")), "malformed"
-    )
-    for field, text in texts.items():
-        if field is DATE:
-            reason = reason.when(F.col(field.name).isNull(), "bad_date")
-        elif field.read is not as_text:
-            reason = reason.when(F.col(field.name).isNull() & ~is_missing(text), "bad_number")
-    return typed.withColumn("reason", reason)
+def _cell(column: Column) -> Column:
+    price = as_number(F.get("fields", column["position"]))
+    return F.struct(column["ticker"].alias("ticker"), price.alias("price"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliomill.distributed.together import run_together
 from foliomill.sources.csv_files import read_csv_lines
 from foliomill.sources.locations import Location
 from foliomill.sources.schemas import SCHEMAS, conform
@@ -30,11 +31,6 @@ class Inputs:
             raise AttributeError(f"There is no input table named {name}")
         return self.table(name)
 
-    def check(self, names: Iterable[str]) -> None:
-        """Fail now, rather than midway through a job, if any of the tables is unusable."""
-        for name in names:
-            self.table(name)
-
     def with_tables(self, **tables: DataFrame) -> Inputs:
         """These inputs with some tables swapped for others of the same schema."""
         return Inputs(lambda name: tables[name] if name in tables else self.table(name))
@@ -51,11 +47,12 @@ class Inputs:
         return Inputs(load)
 
 
-def read_inputs(spark: SparkSession, folder: str) -> Inputs:
+def read_inputs(spark: SparkSession, folder: str, check: Iterable[str] = ()) -> Inputs:
     """The tables stored in a folder as ``NAME.parquet``.
 
     In place of ``csv_lines.parquet`` the folder may hold the delivered files themselves, as
-    ``deliveries/FEED/DELIVERY/NAME.csv``.
+    ``deliveries/FEED/DELIVERY/NAME.csv``. The tables named in ``check`` are opened at once, so that
+    a job fails before it does any work if one of them is unusable.
     """
 
     def load(name: str) -> DataFrame:
@@ -64,7 +61,9 @@ def read_inputs(spark: SparkSession, folder: str) -> Inputs:
             return read_csv_lines(Location(spark, f"{folder}/deliveries"))
         return conform(spark.read.parquet(location.pattern), name)
 
-    return Inputs(load)
+    inputs = Inputs(load)
+    run_together(spark, *(partial(inputs.table, name) for name in check))
+    return inputs
 
 
 def catalog_inputs(spark: SparkSession, database: str) -> Inputs:

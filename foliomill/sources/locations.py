@@ -73,6 +73,10 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"Another writer has created {self}")
 
+    def remove(self) -> None:
+        """Remove this folder. Only for intermediate tables that this application made."""
+        self._files.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
-        """Have this folder removed when the application ends."""
+        """Like ``remove``, but not before the application ends."""
         self._files.deleteOnExit(self._path)

@@ -1,11 +1,8 @@
 """The declared layout of every input table, and the check that holds inputs to it."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from foliomill.functions.numbers import finite
-
 _DAILY_PRICES = {"seq": "bigint", "ticker": "string", "price_date": "date", "price": "double"}
 
 # ``seq`` is a row's position in its source, so the "first" of several rows has the lowest.
@@ -97,9 +94,11 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
             problems.append(f"column {column} is {stored[column].simpleString()}, not {kind}")
     if problems:
         raise SchemaError(f"Table {name}: {'; '.join(problems)}")
-    return rows.select(*(_typed(column, kind) for column, kind in declared.items()))
+    return rows.selectExpr(*(_typed(column, kind) for column, kind in declared.items()))
 
 
-def _typed(column: str, kind: str) -> Column:
-    value = F.col(column).cast(kind)
-    return (finite(value) if kind == "double" else value).alias(column)
+def _typed(column: str, kind: str) -> str:
+    value = f"CAST({column} AS {kind})"
+    if kind == "double":
+        value = f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END"
+    return f"{value} AS {column}"

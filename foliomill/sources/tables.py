@@ -90,6 +90,11 @@ class Table:
         replaced = stored if partitions is None else self._folders_of(stored, partitions)
         self._write(rows, sorted(set(stored) - set(replaced)), batch_id)
 
+    def create_if_absent(self, rows: DataFrame) -> None:
+        """Start the table with rows, unless it has been started already."""
+        if not self.exists():
+            self.replace(rows)
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to the table."""
         self._write(rows, self._folders(), batch_id)

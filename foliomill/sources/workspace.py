@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from foliomill.sources.locations import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -34,10 +39,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table in the shared folder and return that table.
 
     This cuts lineage, survives the loss of executors, and lets the planner see the true size of
-    the rows when it chooses a join. The table lasts until the application ends.
+    the rows when it chooses a join. The table lasts until the application ends, or until the end
+    of an enclosing ``short_lived_tables``.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "stage")
     rows.write.parquet(str(folder))
-    folder.remove_at_exit()
+    if (made := _short_lived.get()) is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
     return spark.read.schema(rows.schema).parquet(folder.pattern)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes inside this block when it ends."""
+    made: list[Location] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()

@@ -9,7 +9,7 @@ from foliomill.distributed.joins import greatest_per_key, least_per_key
 from foliomill.functions.clock import DEFAULT_AS_OF, interval_start, utc_day
 from foliomill.functions.numbers import positive
 from foliomill.operators import advice, quotes, valuation
-from foliomill.plans.advice_run import AdviceRun
+from foliomill.plans.advice_run import ADVICE_INPUTS, AdviceRun
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs, Table, no_rows
 from foliomill.sources.workspace import materialize
@@ -41,10 +41,10 @@ def stream_quote_board(
     """Keep the daily close shown for every advice row fresh.
 
     The board is the join of two tables: its entries, which are the advice at ``as_of``, and the
-    first close of each ticker and day. A late quote corrects one close, however many entries show it.
+    first close of each ticker and day. A late quote corrects one row, however many entries show it.
     """
     outputs = Outputs(spark, output_dir)
-    run = AdviceRun(read_inputs(spark, input_dir), as_of)
+    run = AdviceRun(read_inputs(spark, input_dir, check=ADVICE_INPUTS), as_of)
     entries = outputs.publish("live_board_entries", advice.board_entries(run.recommendations))
     closes = outputs.table("live_board_closes", partition_by="quote_date")
 
@@ -100,7 +100,7 @@ def stream_quote_spells(
 ) -> DataFrame:
     """Track each ticker's spells of continuous quoting, to show when its price went stale.
 
-    Spells are stored under the day they end. New quotes cannot reach one that ended well before them.
+    Spells are stored under the day they end, so those that new quotes cannot reach are not read.
     """
     outputs = Outputs(spark, output_dir)
     counted = outputs.table("quote_spell_quotes", partition_by="quote_date")

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import least_per_key
+from foliomill.distributed.together import run_together
 from foliomill.functions.clock import DEFAULT_AS_OF, utc_day
 from foliomill.operators import advice, quotes, triage
-from foliomill.plans.advice_run import AdviceRun
+from foliomill.plans.advice_run import ADVICE_INPUTS, AdviceRun
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs
 from foliomill.sources.workspace import materialize
@@ -31,17 +32,24 @@ def stream_request_advice(
     Advice rows, target positions and unserved requests are appended to tables of their own. A
     request appears in the summary only once all of those are written.
     """
-    inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
-    advised, answers = outputs.table("live_recommendations"), outputs.table("live_answers")
+    inputs = read_inputs(spark, input_dir, check=set(ADVICE_INPUTS) - {"requests"})
+    outputs = Outputs(spark, output_dir)
+    unserved = outputs.table("live_unserved_requests")
+    positions = outputs.table("live_target_portfolio")
+    advised = outputs.table("live_recommendations")
+    answers = outputs.table("live_answers")
     quoted = materialize(AdviceRun(inputs, as_of).quoted)
 
     def answer(batch: DataFrame, batch_id: int | None) -> None:
         run = AdviceRun(inputs.with_tables(requests=batch), as_of)
         triaged = materialize(run.triaged)
         run.served, run.quoted = triage.served_among(triaged), quoted
-        outputs.table("live_unserved_requests").append(triage.unserved_among(triaged), batch_id)
-        outputs.table("live_target_portfolio").append(run.target_portfolio, batch_id)
-        advised.append(run.recommendations, batch_id)
+        run_together(
+            spark,
+            lambda: unserved.append(triage.unserved_among(triaged), batch_id),
+            lambda: positions.append(run.target_portfolio, batch_id),
+            lambda: advised.append(run.recommendations, batch_id),
+        )
         summaries = advice.answer_summaries(triaged, advised.read_last_write(), run.totals)
         answers.append(summaries, batch_id)
 
@@ -67,8 +75,12 @@ def stream_buy_fills(
     def match(batch: DataFrame, batch_id: int | None) -> None:
         requests = batch.where(F.isnotnull("request_id"))
         asked = triage.requested_buys(requests, inputs.client_profiles, inputs.candidates)
-        buys.append(asked.withColumn("request_date", utc_day("submitted_at")), batch_id)
-        closes.append(quotes.with_quote_date(quotes.usable_closes(batch)), batch_id)
+        dated = asked.withColumn("request_date", utc_day("submitted_at"))
+        run_together(
+            spark,
+            lambda: buys.append(dated, batch_id),
+            lambda: closes.append(quotes.with_quote_date(quotes.usable_closes(batch)), batch_id),
+        )
 
         new_buys, new_closes = buys.read_last_write(), closes.read_last_write()
         offers = closes.read(_with_neighbours(buys.partitions_of(new_buys), 1))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foliomill.sources.inputs import read_inputs, table_location
 from foliomill.sources.schemas import SCHEMAS, conform
 from foliomill.sources.tables import Table, no_rows
+from foliomill.sources.workspace import short_lived_tables
 
 
 @dataclass(frozen=True)
@@ -27,10 +28,10 @@ CATCH_UP = Refresh()
 
 
 def read_stream(spark: SparkSession, input_dir: str, name: str, refresh: Refresh) -> DataFrame:
-    """An input table as a stream with its declared schema. Files already there are checked first."""
+    """An input table as a stream with its declared schema. Files already there are checked."""
     location = table_location(spark, input_dir, name)
     if location.size():
-        read_inputs(spark, input_dir).check([name])
+        read_inputs(spark, input_dir, check=[name])
     schema = ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
     reader = spark.readStream.schema(schema)
     if refresh.files_per_batch:
@@ -51,10 +52,15 @@ def run_stream(
 
     The last batch may be passed again after a stop, with the same id.
     """
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_tables():
+            apply_batch(batch, batch_id)
+
     trigger = {"processingTime": refresh.interval} if refresh.follow else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(apply_batch)
+        .foreachBatch(apply_and_tidy)
         .option("checkpointLocation", f"{result.root}/_progress")
         .trigger(**trigger)
         .start()
