@@ -7,8 +7,8 @@ from foliomill.distributed.joins import skew_join
 
 LARGEST_BROADCAST_BYTES = 256 * 2**20
 
-# Elements summed side by side in one aggregation. More would outgrow Spark's generated code.
-_BLOCK = 25
+# Elements summed side by side in one aggregation. Many more would outgrow Spark's generated code.
+_BLOCK = 32
 _BYTES_PER_ELEMENT, _BYTES_PER_KEY = 8, 64
 
 
@@ -55,15 +55,15 @@ def weighted_sums(
 ) -> DataFrame:
     """Per key, element-wise sums of vectors; each of ``sums`` names a weight and a vector column.
 
-    The vectors are summed a block of elements at a time by plain ``sum`` aggregates. Those are
-    combined before the shuffle, and cost one hash lookup per block instead of one per element.
+    Each element gets a plain ``sum`` aggregate of its own. Those are combined before the shuffle,
+    and cost one hash lookup per row instead of one per element. Long vectors go a block at a time.
     """
-    starts = F.sequence(F.lit(0), F.lit(max(length - 1, 0)), F.lit(_BLOCK))
-    blocks = (
-        rows.withColumn("start", F.explode(starts))
-        .groupBy(*keys, "start")
-        .agg(*(_block_sums(*columns).alias(name) for name, columns in sums.items()))
-    )
+    width = min(max(length, 1), _BLOCK)
+    block_sums = [_block_sums(*columns, width).alias(name) for name, columns in sums.items()]
+    if length <= _BLOCK:
+        return rows.withColumn("start", F.lit(0)).groupBy(*keys).agg(*block_sums)
+    starts = F.sequence(F.lit(0), F.lit(length - 1), F.lit(_BLOCK))
+    blocks = rows.withColumn("start", F.explode(starts)).groupBy(*keys, "start").agg(*block_sums)
     in_order = F.sort_array(F.collect_list(F.struct("start", *sums)))
     collected = blocks.groupBy(*keys).agg(in_order.alias("blocks"))
     return collected.select(
@@ -71,8 +71,8 @@ def weighted_sums(
     )
 
 
-def _block_sums(weight: str, vector: str) -> Column:
-    sums = (f"sum(`{weight}` * get(`{vector}`, start + {offset}))" for offset in range(_BLOCK))
+def _block_sums(weight: str, vector: str, width: int) -> Column:
+    sums = (f"sum(`{weight}` * get(`{vector}`, start + {offset}))" for offset in range(width))
     return F.expr(f"array({', '.join(sums)})")
 
 

@@ -109,6 +109,11 @@ def _advice_rows(rows: DataFrame, origin: str) -> DataFrame:
     return priced.select(*ADVICE_COLUMNS)
 
 
+def only_quoted(rows: DataFrame, quoted: DataFrame) -> DataFrame:
+    """The rows of the distinct ``quoted`` tickers. Advice is given on no others."""
+    return skew_join(rows, quoted, "ticker", "left_semi").select(*rows.columns)
+
+
 def recommendations(
     served: DataFrame,
     candidates: DataFrame,
@@ -117,8 +122,8 @@ def recommendations(
     quoted: DataFrame,
 ) -> DataFrame:
     """Candidate and holding advice for the ``quoted`` tickers. A ticker may appear in both."""
-    offered = with_matches(candidate_advice(served, candidates), quoted, "ticker")
-    held = holding_advice(served, holdings, with_matches(signals, quoted, "ticker"))
+    offered = only_quoted(candidate_advice(served, candidates), quoted)
+    held = holding_advice(served, holdings, only_quoted(signals, quoted))
     return offered.unionByName(held)
 
 
@@ -182,9 +187,9 @@ def advised_rows(
     """
     offered = skew_join(shortlists, candidates.select(*SHORTLIST, "seq", "ticker"), SHORTLIST)
     held = skew_join(shortlists, holdings.select("client_id", "seq", "ticker"), "client_id")
-    scored = with_matches(forecasts.select("ticker"), quoted, "ticker")
+    scored = only_quoted(forecasts.select("ticker"), quoted)
     return (
-        with_matches(offered, quoted, "ticker")
+        only_quoted(offered, quoted)
         .withColumn("origin", F.lit(FROM_CANDIDATE))
         .unionByName(with_matches(held, scored, "ticker").withColumn("origin", F.lit(FROM_HOLDING)))
     )

@@ -124,6 +124,11 @@ def with_signal(lots: DataFrame, signals: DataFrame) -> DataFrame:
     return skew_join(lots, signals, "ticker", "left").select(*lots.columns, "signal")
 
 
+def changed_lots(lots: DataFrame, changes: DataFrame) -> DataFrame:
+    """The lots of the changed tickers, with their old and new signal."""
+    return skew_join(lots, changes, "ticker").select(*lots.columns, "old_signal", "new_signal")
+
+
 def apply_signal_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Stored signals of lots, with those of the changed tickers brought up to date."""
     updates = changes.select("ticker", F.struct("new_signal").alias("update"))

@@ -6,10 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliomill.distributed.together import run_together
 from foliomill.functions.clock import DEFAULT_AS_OF, instant
 from foliomill.functions.rules import HORIZON_MONTHS
 from foliomill.operators import advice, quotes, triage
-from foliomill.operators.triage import SHORTLIST
 from foliomill.plans.advice_run import ADVICE_INPUTS, TARGET_INPUTS, TRIAGE_INPUTS, AdviceRun
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs
@@ -32,7 +32,7 @@ def holding_signals(
 ) -> DataFrame:
     """Advise Hold or Sell on every holding that has a forecast, by its trend and sentiment."""
     inputs = read_inputs(spark, input_dir)
-    scored = advice.holding_signals(inputs.holdings, AdviceRun(inputs).signals)
+    scored = advice.holding_signals(inputs.holdings, materialize(AdviceRun(inputs).signals))
     return Outputs(spark, output_dir).publish("holding_signals", scored)
 
 
@@ -47,11 +47,14 @@ def recommendations(
     Requests that cannot be served are set aside with the reason, as ``unserved_requests``.
     """
     run = AdviceRun(read_inputs(spark, input_dir, check=ADVICE_INPUTS), as_of)
-    triaged = materialize(run.triaged)
+    triaged, _ = run_together(spark, lambda: materialize(run.triaged), lambda: run.quoted)
     run.served = triage.served_among(triaged)
     outputs = Outputs(spark, output_dir)
-    advised = outputs.publish("recommendations", run.recommendations)
-    outputs.publish("unserved_requests", triage.unserved_among(triaged))
+    advised, _ = run_together(
+        spark,
+        lambda: outputs.publish("recommendations", run.recommendations),
+        lambda: outputs.publish("unserved_requests", triage.unserved_among(triaged)),
+    )
     return advised
 
 
@@ -126,8 +129,7 @@ def advised_tickers(
 ) -> DataFrame:
     """List the distinct tickers in each request's advice, in the order they first appear."""
     run = AdviceRun(read_inputs(spark, input_dir, check=TARGET_INPUTS), as_of)
-    shortlists = run.served.select(*SHORTLIST).distinct()
-    return advice.advised_tickers(run.served, run.advised_rows(shortlists))
+    return advice.advised_tickers(run.served, run.advised_rows())
 
 
 def forecast_coverage(
@@ -135,9 +137,7 @@ def forecast_coverage(
 ) -> DataFrame:
     """Say which advised tickers have predicted and past prices, and how many requests need them."""
     inputs = read_inputs(spark, input_dir, check=TARGET_INPUTS)
-    run = AdviceRun(inputs, as_of)
-    shortlists = run.served.groupBy(*SHORTLIST).agg(F.count("*").alias("requests"))
-    advised = run.advised_rows(shortlists)
+    advised = AdviceRun(inputs, as_of).advised_rows()
     return advice.forecast_coverage(advised, inputs.prices, inputs.forecast_prices)
 
 

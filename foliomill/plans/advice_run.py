@@ -4,7 +4,9 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from foliomill.distributed.together import run_together
 from foliomill.functions.clock import DEFAULT_AS_OF, yesterday_and_today
 from foliomill.operators import advice, portfolio, prices, quotes, triage
 from foliomill.sources.inputs import Inputs
@@ -43,8 +45,14 @@ class AdviceRun:
 
     @cached_property
     def quoted(self) -> DataFrame:
-        """The tickers that have been quoted by the time of the run."""
-        return quotes.known_at(self.inputs.market_quotes, self.as_of).select("ticker").distinct()
+        """The tickers that have been quoted by the time of the run, stored likewise."""
+        known = quotes.known_at(self.inputs.market_quotes, self.as_of)
+        return materialize(known.select("ticker").distinct())
+
+    def prepare(self) -> None:
+        """Compute ``served`` and ``quoted`` side by side rather than each on its first use."""
+        spark = self.inputs.candidates.sparkSession
+        run_together(spark, lambda: self.served, lambda: self.quoted)
 
     @cached_property
     def signals(self) -> DataFrame:
@@ -65,9 +73,11 @@ class AdviceRun:
             self.served, inputs.holdings, inputs.candidates, inputs.forecasts
         )
 
-    def advised_rows(self, shortlists: DataFrame) -> DataFrame:
-        """The candidates and holdings that are advised on under each of the shortlists."""
-        inputs = self.inputs
+    def advised_rows(self, *also_by: str) -> DataFrame:
+        """The rows advised on under each shortlist in use, with its number of ``requests``."""
+        self.prepare()
+        inputs, requests = self.inputs, F.count("*").alias("requests")
+        shortlists = self.served.groupBy(*triage.SHORTLIST, *also_by).agg(requests)
         return advice.advised_rows(
             shortlists, inputs.candidates, inputs.holdings, inputs.forecasts, self.quoted
         )
@@ -90,6 +100,7 @@ class AdviceRun:
     @cached_property
     def recommendations(self) -> DataFrame:
         """The advice rows of all served requests."""
+        self.prepare()
         return advice.recommendations(
             self.served, self.inputs.candidates, self.inputs.holdings, self.signals, self.quoted
         )
@@ -124,7 +135,5 @@ class AdviceRun:
     @cached_property
     def price_history(self) -> DataFrame:
         """The chart of every advised ticker, for each horizon that it is advised at."""
-        shortlists = self.served.select(*triage.SHORTLIST, "horizon_months").distinct()
-        return prices.price_history(
-            self.advised_rows(shortlists), self.inputs.prices, self.inputs.forecast_prices
-        )
+        advised = self.advised_rows("horizon_months")
+        return prices.price_history(advised, self.inputs.prices, self.inputs.forecast_prices)

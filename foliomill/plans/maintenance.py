@@ -10,13 +10,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliomill.distributed.joins import skew_join
 from foliomill.distributed.together import run_together
 from foliomill.functions.clock import DEFAULT_AS_OF
 from foliomill.operators import merges, quotes, valuation
 from foliomill.sources import feeds
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs
+from foliomill.sources.workspace import materialize
 
 
 def upsert_price_history(
@@ -73,9 +73,14 @@ def revalue_holdings(
     """Update the stored holdings to the last usable market prices."""
     inputs = read_inputs(spark, input_dir)
     table = Outputs(spark, output_dir).table("stored_holdings")
-    table.create_if_absent(inputs.holdings.withColumn("priced_at", F.lit(None).cast("timestamp")))
+    unpriced = inputs.holdings.withColumn("priced_at", F.lit(None).cast("timestamp"))
     usable = quotes.usable_adjusted(quotes.known_at(inputs.market_quotes, as_of))
-    table.replace(valuation.revalued(table.read(), quotes.latest_prices(usable)))
+    _, market_prices = run_together(
+        spark,
+        lambda: table.create_if_absent(unpriced),
+        lambda: materialize(quotes.latest_prices(usable)),
+    )
+    table.replace(valuation.revalued(table.read(), market_prices))
     return table.read()
 
 
@@ -101,14 +106,21 @@ def refresh_changed_signals(
     (old_forecasts, new_forecasts), (old_sentiment, new_sentiment) = run_together(
         spark, lambda: before_and_after(feeds.FORECASTS), lambda: before_and_after(feeds.SENTIMENT)
     )
-    before = merges.signals_by_ticker(old_forecasts, old_sentiment)
-    after = merges.signals_by_ticker(new_forecasts, new_sentiment)
-
+    before, after = run_together(
+        spark,
+        lambda: materialize(merges.signals_by_ticker(old_forecasts, old_sentiment)),
+        lambda: materialize(merges.signals_by_ticker(new_forecasts, new_sentiment)),
+    )
     lots = inputs.holdings.selectExpr("seq AS holding_seq", "client_id", "ticker")
-    signals = outputs.table("stored_signals")
-    signals.create_if_absent(merges.with_signal(lots, before))
-    outdated = merges.signal_changes(signals.read().select("ticker", "signal").distinct(), after)
-    signals.replace(merges.apply_signal_changes(signals.read(), outdated))
-    affected = skew_join(lots, merges.signal_changes(before, after), "ticker")
-    listed = affected.select(*lots.columns, "old_signal", "new_signal")
-    return outputs.publish("signal_changes", listed)
+
+    def update_signals() -> None:
+        table = outputs.table("stored_signals")
+        table.create_if_absent(merges.with_signal(lots, before))
+        outdated = merges.signal_changes(table.read().select(*after.columns).distinct(), after)
+        table.replace(merges.apply_signal_changes(table.read(), materialize(outdated)))
+
+    def list_changes() -> DataFrame:
+        changes = materialize(merges.signal_changes(before, after))
+        return outputs.publish("signal_changes", merges.changed_lots(lots, changes))
+
+    return run_together(spark, list_changes, update_signals)[0]

@@ -4,12 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliomill.distributed.joins import with_matches
 from foliomill.functions.clock import DEFAULT_AS_OF
 from foliomill.operators import advice, allocation, portfolio
 from foliomill.plans.advice_run import ADVICE_INPUTS, TARGET_INPUTS, TRIAGE_INPUTS, AdviceRun
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs
+from foliomill.sources.workspace import materialize
 
 
 def current_portfolio(
@@ -72,7 +72,7 @@ def rebalanced_aum(spark: SparkSession, input_dir: str) -> DataFrame:
     """Work out each request's assets if it also follows the Sell advice and reinvests."""
     inputs = read_inputs(spark, input_dir, check=TARGET_INPUTS)
     run = AdviceRun(inputs)
-    to_sell = advice.sell_tickers(run.signals)
+    to_sell = materialize(advice.sell_tickers(run.signals))
     return portfolio.rebalanced_aum(
         run.served, inputs.holdings, inputs.candidates, inputs.forecasts, to_sell
     )
@@ -84,7 +84,8 @@ def net_order_flow(
     """Total the orders per ticker that would follow if every client acted on its latest advice."""
     inputs = read_inputs(spark, input_dir, check=ADVICE_INPUTS)
     run = AdviceRun(inputs, as_of)
-    to_sell = with_matches(advice.sell_tickers(run.signals), run.quoted, "ticker")
+    run.prepare()
+    to_sell = materialize(advice.only_quoted(advice.sell_tickers(run.signals), run.quoted))
     return portfolio.net_order_flow(run.served, inputs.holdings, inputs.candidates, to_sell)
 
 

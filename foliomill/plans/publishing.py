@@ -61,9 +61,7 @@ def publish_advice_run(
     outputs = Outputs(spark, str(folder))
 
     run = AdviceRun(inputs, as_of)
-    run.served, run.quoted = run_together(
-        spark, lambda: run.served, lambda: materialize(run.quoted)
-    )
+    run.prepare()
 
     def write(names: tuple[str, ...]) -> None:
         for name in names:

@@ -38,7 +38,7 @@ def stream_request_advice(
     positions = outputs.table("live_target_portfolio")
     advised = outputs.table("live_recommendations")
     answers = outputs.table("live_answers")
-    quoted = materialize(AdviceRun(inputs, as_of).quoted)
+    quoted = AdviceRun(inputs, as_of).quoted
 
     def answer(batch: DataFrame, batch_id: int | None) -> None:
         run = AdviceRun(inputs.with_tables(requests=batch), as_of)

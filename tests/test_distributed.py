@@ -31,6 +31,7 @@ def as_if_large(settings, monkeypatch):
     settings(MANY_SMALL_TASKS)
     monkeypatch.setattr(ordered, "LARGEST_WINDOW_GROUP", 9)
     monkeypatch.setattr(vectors, "LARGEST_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(vectors, "_BLOCK", 16)
     monkeypatch.setattr(overlap, "_CHUNK_SIZE", 2)
     monkeypatch.setattr(overlap, "_LARGEST_WITH_PAIRED_KEYS", 5)
 

@@ -30,7 +30,10 @@ def test_an_advice_run_needs_no_python_no_broadcast_and_no_single_task(
         assert not re.search("Python|Broadcast|Cartesian|SinglePartition|Window", plan_of(rows))
 
 
-def test_advice_reads_two_columns_of_the_quotes_up_to_its_time(spark, folders, plan_of):
+def test_advice_reads_two_columns_of_the_quotes_up_to_its_time(
+    spark, folders, monkeypatch, plan_of
+):
+    monkeypatch.setattr("foliomill.plans.advice_run.materialize", lambda rows: rows)
     plan = plan_of(AdviceRun(read_inputs(spark, folders["odd"])).recommendations)
     for scan in scans_of(plan, "market_quotes"):
         assert "LessThanOrEqual(ts," in scan
