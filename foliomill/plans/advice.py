@@ -19,7 +19,11 @@ log = logging.getLogger(__name__)
 
 
 def request_triage(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Say for every request at which risk class it is served, or why it cannot be."""
+    """Say for every request at which risk class it is served, or why it cannot be.
+
+    Each row also counts the candidates in that class, and the buys among them. The unserved
+    requests are published separately too, for advisers to follow up.
+    """
     outputs = Outputs(spark, output_dir)
     run = AdviceRun(read_inputs(spark, input_dir, check=TRIAGE_INPUTS))
     triaged = outputs.publish("request_triage", run.request_triage)
@@ -30,7 +34,11 @@ def request_triage(spark: SparkSession, input_dir: str, output_dir: str | None =
 def holding_signals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Advise Hold or Sell on every holding that has a forecast, by its trend and sentiment."""
+    """Advise Hold or Sell on every holding that has a forecast, by its trend and sentiment.
+
+    A ticker with several forecast or sentiment rows gives a holding a row for each combination, so
+    that disagreement between them stays visible.
+    """
     inputs = read_inputs(spark, input_dir)
     scored = advice.holding_signals(inputs.holdings, materialize(AdviceRun(inputs).signals))
     return Outputs(spark, output_dir).publish("holding_signals", scored)
@@ -64,7 +72,11 @@ def quote_board(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Show yesterday's close and a trend colour for every advice row."""
+    """Show yesterday's close and a trend colour for every advice row.
+
+    The close is the first quote of the previous calendar day. After a weekend or a holiday there is
+    none, and the row has no price.
+    """
     run = AdviceRun(read_inputs(spark, input_dir, check=ADVICE_INPUTS), as_of)
     return Outputs(spark, output_dir).publish("quote_board", run.quote_board)
 
@@ -75,7 +87,11 @@ def price_history(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Publish the price chart of every advised ticker, in a folder for each horizon."""
+    """Publish the price chart of every advised ticker, in a folder for each horizon.
+
+    A chart covers the latest 25 or 50 trading days, or all, counted on the calendar that all
+    tickers share. Tickers without a predicted series get no chart.
+    """
     run = AdviceRun(read_inputs(spark, input_dir, check=TARGET_INPUTS), as_of)
     return Outputs(spark, output_dir).publish("price_history", run.price_history, "horizon_months")
 
@@ -127,7 +143,10 @@ def risk_profile_list(spark: SparkSession, input_dir: str) -> DataFrame:
 def advised_tickers(
     spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """List the distinct tickers in each request's advice, in the order they first appear."""
+    """List the distinct tickers in each request's advice, in the order they first appear.
+
+    Candidates come before holdings. This is the list that a client picks a chart from.
+    """
     run = AdviceRun(read_inputs(spark, input_dir, check=TARGET_INPUTS), as_of)
     return advice.advised_tickers(run.served, run.advised_rows())
 
@@ -135,14 +154,22 @@ def advised_tickers(
 def forecast_coverage(
     spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Say which advised tickers have predicted and past prices, and how many requests need them."""
+    """Say which advised tickers have predicted and past prices, and how many requests need them.
+
+    A ticker that lacks either series is advised without a chart, so this shows which gaps in the
+    data to close first.
+    """
     inputs = read_inputs(spark, input_dir, check=TARGET_INPUTS)
     advised = AdviceRun(inputs, as_of).advised_rows()
     return advice.forecast_coverage(advised, inputs.prices, inputs.forecast_prices)
 
 
 def top_buy_candidates(spark: SparkSession, input_dir: str, count: int = 3) -> DataFrame:
-    """Rank each request's best buys by their predicted gain."""
+    """Rank each request's best buys by their predicted gain.
+
+    The gain is that from today's forecast price to the horizon's. Buys without two positive prices
+    are not ranked.
+    """
     inputs = read_inputs(spark, input_dir, check=TRIAGE_INPUTS)
     served = triage.served_requests(inputs.requests, inputs.client_profiles, inputs.candidates)
     return advice.top_buy_candidates(served, inputs.candidates, inputs.forecasts, count)
@@ -151,7 +178,11 @@ def top_buy_candidates(spark: SparkSession, input_dir: str, count: int = 3) -> D
 def advice_conflicts(
     spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Find the requests that are told both to sell a ticker and to buy or hold it."""
+    """Find the requests that are told both to sell a ticker and to buy or hold it.
+
+    That happens when a held ticker is also a candidate, or when its repeated forecast or sentiment
+    rows disagree. A row counts the request's advice rows of each kind for the ticker.
+    """
     inputs = read_inputs(spark, input_dir, check=ADVICE_INPUTS)
     run = AdviceRun(inputs, as_of)
     return advice.advice_conflicts(
@@ -160,13 +191,21 @@ def advice_conflicts(
 
 
 def candidate_drift(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the candidates whose copy of a ticker's outlook is out of step with its source."""
+    """Find the candidates whose copy of a ticker's outlook is out of step with its source.
+
+    Flags tell whether the prices, the trend, the risk class or the sentiment differ. Such a client
+    is shown one outlook while its buy is valued with another.
+    """
     inputs = read_inputs(spark, input_dir)
     return advice.candidate_drift(inputs.candidates, inputs.forecasts, inputs.sentiment)
 
 
 def buy_advice_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure how each recommended buy has done since the moment it was requested."""
+    """Measure how each recommended buy has done since the moment it was requested.
+
+    The entry price is the last usable adjusted close before the request, and the gain runs up to
+    the latest one in the feed. A buy without quotes keeps its row, with nulls.
+    """
     inputs = read_inputs(spark, input_dir, check=TRIAGE_INPUTS)
     buys = triage.requested_buys(inputs.requests, inputs.client_profiles, inputs.candidates)
     return quotes.buy_outcomes(materialize(buys), inputs.market_quotes)

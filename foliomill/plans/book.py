@@ -10,29 +10,45 @@ from foliomill.sources.workspace import materialize
 
 
 def ticker_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rank the tickers by the firm's exposure to them."""
+    """Rank the tickers by the firm's exposure to them.
+
+    The cumulative share tells how much of the book lies in a ticker and all larger ones.
+    """
     return exposure.ticker_exposure(read_inputs(spark, input_dir).holdings)
 
 
 def portfolio_concentration(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure how much each client's portfolio depends on a few tickers."""
+    """Measure how much each client's portfolio depends on a few tickers.
+
+    Weights are parts of the client's positive positions. The Herfindahl index is the sum of their
+    squares, and 1 for a single ticker.
+    """
     return exposure.concentration(read_inputs(spark, input_dir).holdings)
 
 
 def risk_suitability(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure how much of each client's money is in tickers too aggressive for its profile."""
+    """Measure how much of each client's money is in tickers too aggressive for its profile.
+
+    Short positions count by their size. Money in tickers without a risk class is shown apart.
+    """
     inputs = read_inputs(spark, input_dir)
     return exposure.risk_suitability(inputs.client_profiles, inputs.holdings, inputs.forecasts)
 
 
 def aum_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Break assets down by client profile, ticker class and trend, with all subtotals."""
+    """Break assets down by client profile, ticker class and trend, with all subtotals.
+
+    A null in one of the three may be a subtotal or an unknown value; ``totals_code`` tells which.
+    """
     inputs = read_inputs(spark, input_dir)
     return exposure.aum_breakdown(inputs.client_profiles, inputs.holdings, inputs.forecasts)
 
 
 def projected_aum(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Value each client's present holdings at the prices forecast for 30, 90 and 180 days."""
+    """Value each client's present holdings at the prices forecast for 30, 90 and 180 days.
+
+    Lots without units or without a complete forecast are counted as uncovered, and not valued.
+    """
     inputs = read_inputs(spark, input_dir)
     return exposure.projected_aum(inputs.holdings, inputs.forecasts)
 
@@ -40,19 +56,29 @@ def projected_aum(spark: SparkSession, input_dir: str) -> DataFrame:
 def portfolio_value_history(
     spark: SparkSession, input_dir: str, days: int = TRADING_DAYS_PER_MONTH
 ) -> DataFrame:
-    """Value each client's present holdings on each of the latest trading days."""
+    """Value each client's present holdings on each of the latest trading days.
+
+    A lot takes its ticker's last known price, and is left out on days before the first one.
+    """
     inputs = read_inputs(spark, input_dir)
     return valuation.value_history(inputs.holdings, inputs.prices, days)
 
 
 def portfolio_value_at_risk(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate each client's one-day 95% value at risk and expected shortfall from history."""
+    """Estimate each client's one-day 95% value at risk and expected shortfall from history.
+
+    Every past day's returns are applied to today's positions. Of the worst twentieth of the losses,
+    the value at risk is the smallest and the shortfall is the mean.
+    """
     inputs = read_inputs(spark, input_dir)
     return valuation.value_at_risk(inputs.holdings, inputs.prices)
 
 
 def approx_aum_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate the distribution of assets under management within each risk profile."""
+    """Estimate the distribution of assets under management within each risk profile.
+
+    There is a row for the 25th, 50th, 75th, 90th and 99th percentile of each profile.
+    """
     inputs = read_inputs(spark, input_dir)
     return exposure.aum_percentiles(inputs.client_profiles, inputs.holdings)
 
@@ -60,24 +86,39 @@ def approx_aum_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_ticker_reach(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate how many clients hold or are offered each ticker, and save mergeable sketches."""
+    """Estimate how many clients hold or are offered each ticker, and save mergeable sketches.
+
+    ``reach`` counts a client that does both once. Sketches saved by different runs can be passed to
+    ``operators.exposure.ticker_reach`` together.
+    """
     inputs = read_inputs(spark, input_dir)
     sketches = exposure.reach_sketches(inputs.holdings, inputs.candidates)
     return exposure.ticker_reach(Outputs(spark, output_dir).publish("reach_sketches", sketches))
 
 
 def co_held_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the tickers that at least five clients hold together, and how strongly they overlap."""
+    """Find the tickers that at least five clients hold together, and how strongly they overlap.
+
+    A lift above 1 means that more clients hold both than chance would explain.
+    """
     return overlap.co_held_pairs(_held_tickers(spark, input_dir))
 
 
 def co_holding_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group the tickers tied together by shared holders, among which selling could spread."""
+    """Group the tickers tied together by shared holders, among which selling could spread.
+
+    Two tickers are tied if at least five clients, and 15% of those that hold either, hold both. A
+    ticker without ties is a group by itself.
+    """
     return overlap.co_holding_groups(_held_tickers(spark, input_dir))
 
 
 def approx_similar_portfolios(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find pairs of clients with nearly the same tickers, who could share a model portfolio."""
+    """Find pairs of clients with nearly the same tickers, who could share a model portfolio.
+
+    Both hold at least five tickers, and share at least 80% of those that either holds. The search
+    misses no such pair.
+    """
     return overlap.similar_portfolios(_held_tickers(spark, input_dir))
 
 

@@ -19,7 +19,11 @@ log = logging.getLogger(__name__)
 
 
 def learn_buy_flag(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn the supplied buy flag from a candidate's outlook, and score all candidates."""
+    """Learn the supplied buy flag from a candidate's outlook, and score all candidates.
+
+    This gives a flag to the candidates whose own is missing or garbled, and which are otherwise
+    never bought.
+    """
     examples = classifiers.buy_flag_examples(read_inputs(spark, input_dir).candidates)
     return _classify(Outputs(spark, output_dir), examples, classifiers.BUY_FLAG)
 
@@ -37,7 +41,10 @@ def learn_volatility_class(
 def learn_risk_profile(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn clients' risk profiles from their holdings, and infer those that are unusable."""
+    """Learn clients' risk profiles from their holdings, and infer those that are unusable.
+
+    A client without a usable profile gets no advice unless it chooses a class itself.
+    """
     inputs = read_inputs(spark, input_dir)
     examples = materialize(
         classifiers.risk_profile_examples(inputs.client_profiles, inputs.holdings, inputs.forecasts)
@@ -48,7 +55,11 @@ def learn_risk_profile(
 def learn_price_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train a price model on all tickers' earlier history, and test it on the last month."""
+    """Train a price model on all tickers' earlier history, and test it on the last month.
+
+    Each held-out price is returned beside the model's prediction and the naive one, which is the
+    last price before that month.
+    """
     prices, outputs = read_inputs(spark, input_dir).prices, Outputs(spark, output_dir)
     series = materialize(price_series(prices))
     earlier, held_out = _split_at(series, _start_of_last_month(Calendar(prices)))
@@ -89,7 +100,10 @@ def forecast_price_paths(
 def client_segments(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Divide the clients into five segments by how their money is spread over the risk classes."""
+    """Divide the clients into five segments by how their money is spread over the risk classes.
+
+    The centres of the segments are saved, for placing new clients later.
+    """
     inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
     shares = materialize(segments.client_shares(inputs.holdings, inputs.forecasts))
     centres = outputs.publish("segment_centres", segments.segment_centres(shares))

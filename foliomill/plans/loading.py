@@ -37,54 +37,82 @@ def load_client_positions(
 def load_candidate_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the delivered lists of tickers offered to each client into a typed table."""
+    """Load the delivered lists of tickers offered to each client into a typed table.
+
+    Each accepted line gives a row that names its file and line number. Columns are found by the
+    header of their own file, and lines that cannot be read go to the quarantine.
+    """
     return _load_feed(spark, input_dir, output_dir, feeds.CANDIDATES)
 
 
 def load_forecast_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the delivered outlooks per ticker into a typed table."""
+    """Load the delivered outlooks per ticker into a typed table.
+
+    Lines are accepted or quarantined as for candidates. A ticker may come several times;
+    ``upsert_forecasts`` picks the row that counts.
+    """
     return _load_feed(spark, input_dir, output_dir, feeds.FORECASTS)
 
 
 def load_sentiment_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the delivered sentiment per ticker into a typed table."""
+    """Load the delivered sentiment per ticker into a typed table.
+
+    Lines are accepted or quarantined as for candidates. Missing labels and ranks stay null.
+    """
     return _load_feed(spark, input_dir, output_dir, feeds.SENTIMENT)
 
 
 def load_price_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load wide files of past prices as one row per cell, without each file's filler line."""
+    """Load wide files of past prices as one row per cell, without each file's filler line.
+
+    The header names the tickers. A line needs a real date to be accepted, but an unreadable cell
+    only gives a null price.
+    """
     return _load_feed(spark, input_dir, output_dir, feeds.PRICES)
 
 
 def load_forecast_price_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load wide files of predicted prices as one row per cell."""
+    """Load wide files of predicted prices as one row per cell.
+
+    They are read like the files of past prices, except that they have no filler line to drop.
+    """
     return _load_feed(spark, input_dir, output_dir, feeds.FORECAST_PRICES)
 
 
 def rejected_csv_lines(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the lines of all feeds that cannot be loaded, for suppliers to resend."""
+    """Quarantine the lines of all feeds that cannot be loaded, for suppliers to resend.
+
+    Every data line of a feed is either accepted by its loader or listed here with a reason.
+    """
     lines = read_inputs(spark, input_dir).csv_lines
     checks = (partial(feeds.check_lines, lines, feed) for feed in feeds.FEEDS)
     return feeds.quarantine(Outputs(spark, output_dir), *run_together(spark, *checks)).read()
 
 
 def infer_csv_schemas(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Infer the type of every column of every delivered file, to notice changed layouts."""
+    """Infer the type of every column of every delivered file, to notice changed layouts.
+
+    A column is 'integer', 'number' or 'text', whichever is the narrowest that fits all of its
+    values on well-formed lines, and has no type if all are missing.
+    """
     return feeds.inferred_schemas(read_inputs(spark, input_dir).csv_lines)
 
 
 def input_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the missing, repeated and unmatched keys that would drop or multiply advice rows."""
+    """Count the missing, repeated and unmatched keys that would drop or multiply advice rows.
+
+    The report has a row per table and check, and is meant to be read before an advice run.
+    """
     inputs = read_inputs(spark, input_dir)
     report = audit.input_audit(
         inputs.client_profiles,

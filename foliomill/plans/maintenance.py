@@ -22,7 +22,10 @@ from foliomill.sources.workspace import materialize
 def upsert_price_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge delivered price files into the stored history, rewriting only the months they touch."""
+    """Merge delivered price files into the stored history, rewriting only the months they touch.
+
+    A delivered positive price corrects or adds a day; the later file wins, then the later line.
+    """
     inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
     table = outputs.table("stored_prices", partition_by="price_month")
     _, delivered = run_together(
@@ -37,7 +40,11 @@ def upsert_price_history(
 def upsert_forecasts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge delivered forecast files into a table with one current forecast per ticker."""
+    """Merge delivered forecast files into a table with one current forecast per ticker.
+
+    A ticker's first line in its latest file replaces its whole row. The ``outcome`` says whether
+    all merges so far have inserted the ticker, updated it, or left it unchanged.
+    """
     inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
     table = outputs.table("stored_forecasts")
     _, delivered = run_together(
@@ -52,7 +59,10 @@ def upsert_forecasts(
 def replace_client_candidates(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Swap in each client's newest delivered candidate list, and keep all other clients' lists."""
+    """Swap in each client's newest delivered candidate list, and keep all other clients' lists.
+
+    A list is replaced whole, so tickers that are no longer offered disappear from it.
+    """
     inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
     table = outputs.table("stored_candidates")
     _, delivered = run_together(
@@ -70,7 +80,10 @@ def revalue_holdings(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Update the stored holdings to the last usable market prices."""
+    """Update the stored holdings to the last usable market prices.
+
+    ``priced_at`` is the time of the quote used, and is null for lots that were never repriced.
+    """
     inputs = read_inputs(spark, input_dir)
     table = Outputs(spark, output_dir).table("stored_holdings")
     unpriced = inputs.holdings.withColumn("priced_at", F.lit(None).cast("timestamp"))

@@ -15,14 +15,20 @@ from foliomill.sources.tables import Outputs
 def quote_snapshot(
     spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Give the current adjusted price of every ticker that is held or offered."""
+    """Give the current adjusted price of every ticker that is held or offered.
+
+    It is that of the ticker's last quote up to ``as_of``, and null if that quote has no price.
+    """
     inputs = read_inputs(spark, input_dir)
     latest = quotes.latest_prices(quotes.known_at(inputs.market_quotes, as_of))
     return with_matches(latest, _held_or_offered(inputs), "ticker").drop("quote_seq")
 
 
 def quote_range(spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Extract the closes from yesterday up to today of the tickers that are held or offered."""
+    """Extract the closes from yesterday up to today of the tickers that are held or offered.
+
+    Resent quotes count once, and quotes without a price stay.
+    """
     inputs = read_inputs(spark, input_dir)
     yesterday, today = yesterday_and_today(as_of)
     closes = quotes.closes_on(inputs.market_quotes, yesterday).distinct()
@@ -51,22 +57,35 @@ def daily_quote_bars(
 
 
 def quote_feed_health(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count resent, unusable and late quotes per ticker and day, to see how the feed runs."""
+    """Count resent, unusable and late quotes per ticker and day, to see how the feed runs.
+
+    The greatest lag of a day shows how long its figures can go on changing.
+    """
     return quotes.feed_health(read_inputs(spark, input_dir).market_quotes)
 
 
 def quote_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the quotes at more than twice or less than half of their ticker's median that day."""
+    """Find the quotes at more than twice or less than half of their ticker's median that day.
+
+    Such quotes are nearly always slipped decimal points, and should not reach a client's board.
+    """
     return quotes.outliers(read_inputs(spark, input_dir).market_quotes)
 
 
 def approx_price_bands(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate each ticker's usual trading range from the whole quote feed."""
+    """Estimate each ticker's usual trading range from the whole quote feed.
+
+    The range is given as the 5th, 50th and 95th percentile of its closes, each a quoted price.
+    """
     return quotes.price_bands(read_inputs(spark, input_dir).market_quotes)
 
 
 def forecast_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure each ticker's predicted daily prices against the closes that the market gave."""
+    """Measure each ticker's predicted daily prices against the closes that the market gave.
+
+    Errors are relative to the last usable quote of each day, and positive for a prediction that was
+    too high.
+    """
     inputs = read_inputs(spark, input_dir)
     predicted = prices.price_series(inputs.forecast_prices)
     return quotes.forecast_accuracy(predicted, inputs.market_quotes)
@@ -84,13 +103,21 @@ def ticker_series(spark: SparkSession, input_dir: str, ticker: str = "XJQN.B") -
 
 
 def filled_price_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Put every ticker on the shared trading calendar, carrying its last good price over gaps."""
+    """Put every ticker on the shared trading calendar, carrying its last good price over gaps.
+
+    ``stale_days`` counts the trading days since that price. Nothing is filled in before a ticker's
+    first price.
+    """
     stored = read_inputs(spark, input_dir).prices
     return prices.filled_prices(prices.price_series(stored), prices.Calendar(stored)).drop("day_no")
 
 
 def price_indicators(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compute daily returns and moving averages over every ticker's whole history."""
+    """Compute daily returns and moving averages over every ticker's whole history.
+
+    Averages count a ticker's own entries rather than days. The plain ones are null until there are
+    25 or 50 entries.
+    """
     return prices.indicators(prices.price_series(read_inputs(spark, input_dir).prices))
 
 
@@ -100,20 +127,31 @@ def split_adjusted_prices(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def ticker_risk_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compute volatility, worst drawdown and beta per ticker, to check risk classes against."""
+    """Compute volatility, worst drawdown and beta per ticker, to check risk classes against.
+
+    Volatility is that of a year of 252 trading days. The market is the plain mean of all tickers.
+    """
     return prices.risk_metrics(prices.price_series(read_inputs(spark, input_dir).prices))
 
 
 def fit_price_trends(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit a growth trend to every ticker's history and publish the forecasts that follow."""
+    """Fit a growth trend to every ticker's history and publish the forecasts that follow.
+
+    They have the columns of the supplied forecasts, as a second opinion on them. A ticker needs at
+    least 25 prices.
+    """
     trends = prices.fitted_trends(prices.price_series(read_inputs(spark, input_dir).prices))
     return Outputs(spark, output_dir).publish("fitted_forecasts", trends)
 
 
 def approx_correlated_tickers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find pairs of tickers that move together, so that holding both adds little diversity."""
+    """Find pairs of tickers that move together, so that holding both adds little diversity.
+
+    Each pair found has an exact correlation of daily returns of at least 0.8. Up to one such pair
+    in 200 is expected to be missed.
+    """
     return correlation.correlated_tickers(read_inputs(spark, input_dir).prices)
 
 

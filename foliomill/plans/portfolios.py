@@ -15,19 +15,29 @@ from foliomill.sources.workspace import materialize
 def current_portfolio(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish every client's current positions, valued in whole dollars."""
+    """Publish every client's current positions, valued in whole dollars.
+
+    Lots stay separate. Those of unknown clients are left out, and those of a client with two
+    profile rows appear twice.
+    """
     run = AdviceRun(read_inputs(spark, input_dir))
     return Outputs(spark, output_dir).publish("current_portfolio", run.current_portfolio)
 
 
 def current_aum(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish every client's assets under management."""
+    """Publish every client's assets under management.
+
+    A client's total is the sum of its values in ``current_portfolio``, skipping unknown ones.
+    """
     run = AdviceRun(read_inputs(spark, input_dir))
     return Outputs(spark, output_dir).publish("current_aum", run.current_aum)
 
 
 def value_by_ticker(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Add up each client's lots per ticker."""
+    """Add up each client's lots per ticker.
+
+    These are the bars of the portfolio chart, and together they make up ``current_aum``.
+    """
     inputs = read_inputs(spark, input_dir)
     return portfolio.value_by_ticker(inputs.client_profiles, inputs.holdings)
 
@@ -35,19 +45,29 @@ def value_by_ticker(spark: SparkSession, input_dir: str) -> DataFrame:
 def target_portfolio(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish each request's positions after its amount is split equally over its buys."""
+    """Publish each request's positions after its amount is split equally over its buys.
+
+    Existing lots keep today's value. New positions carry today's price and the value predicted for
+    the horizon.
+    """
     run = AdviceRun(read_inputs(spark, input_dir, check=TARGET_INPUTS))
     return Outputs(spark, output_dir).publish("target_portfolio", run.target_portfolio)
 
 
 def target_aum(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish each request's amount per buy, and its assets before and after buying."""
+    """Publish each request's amount per buy, and its assets before and after buying.
+
+    The totals are those of ``target_portfolio``, worked out without listing its rows.
+    """
     run = AdviceRun(read_inputs(spark, input_dir, check=TARGET_INPUTS))
     return Outputs(spark, output_dir).publish("target_aum", run.target_aum)
 
 
 def target_value_by_ticker(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Put each request's current and target value per ticker side by side."""
+    """Put each request's current and target value per ticker side by side.
+
+    A ticker that is both held and bought has one row. Its weight is its part of the target total.
+    """
     inputs = read_inputs(spark, input_dir, check=TARGET_INPUTS)
     return portfolio.target_value_by_ticker(
         AdviceRun(inputs).served, inputs.holdings, inputs.candidates, inputs.forecasts
@@ -61,7 +81,11 @@ def report_labels(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def scenario_grid(spark: SparkSession, input_dir: str, amount: int = 1000) -> DataFrame:
-    """Precompute every client's outcome for each risk class and horizon that it could choose."""
+    """Precompute every client's outcome for each risk class and horizon that it could choose.
+
+    Each row is what ``target_aum`` would give for a request of ``amount``, and each client's most
+    valuable choice is marked as the best.
+    """
     inputs = read_inputs(spark, input_dir)
     return portfolio.scenario_grid(
         inputs.client_profiles, inputs.holdings, inputs.candidates, inputs.forecasts, amount
@@ -69,7 +93,11 @@ def scenario_grid(spark: SparkSession, input_dir: str, amount: int = 1000) -> Da
 
 
 def rebalanced_aum(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Work out each request's assets if it also follows the Sell advice and reinvests."""
+    """Work out each request's assets if it also follows the Sell advice and reinvests.
+
+    The total is made up of the lots kept, the buys at their predicted value, and the cash left if
+    there is nothing to buy.
+    """
     inputs = read_inputs(spark, input_dir, check=TARGET_INPUTS)
     run = AdviceRun(inputs)
     to_sell = materialize(advice.sell_tickers(run.signals))
@@ -81,7 +109,10 @@ def rebalanced_aum(spark: SparkSession, input_dir: str) -> DataFrame:
 def net_order_flow(
     spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Total the orders per ticker that would follow if every client acted on its latest advice."""
+    """Total the orders per ticker that would follow if every client acted on its latest advice.
+
+    Amounts are exact decimals. A large net amount warns that the advice could move a price.
+    """
     inputs = read_inputs(spark, input_dir, check=ADVICE_INPUTS)
     run = AdviceRun(inputs, as_of)
     run.prepare()
@@ -90,7 +121,11 @@ def net_order_flow(
 
 
 def min_variance_allocation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Split each request's amount over its buys for the least historical variance."""
+    """Split each request's amount over its buys for the least historical variance.
+
+    This is the cautious alternative to the equal split. Only buys with at least 50 daily returns
+    take part, and none is sold short.
+    """
     inputs = read_inputs(spark, input_dir, check=TRIAGE_INPUTS)
     served = AdviceRun(inputs).served
     return allocation.min_variance_allocation(served, inputs.candidates, inputs.prices)

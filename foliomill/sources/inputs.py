@@ -14,6 +14,10 @@ from foliomill.sources.csv_files import read_csv_lines
 from foliomill.sources.locations import Location
 from foliomill.sources.schemas import SCHEMAS, conform
 
+MOST_REQUESTS_TO_BROADCAST = 100_000
+
+_CLIENT_TABLES = {name for name, columns in SCHEMAS.items() if "client_id" in columns}
+
 
 def table_location(spark: SparkSession, folder: str, name: str) -> Location:
     """Where an input folder keeps a table: one Parquet file, or a folder of them."""
@@ -37,14 +41,24 @@ class Inputs:
 
     def of_client(self, client_id: str) -> Inputs:
         """These inputs with only one client's rows. The filter reaches the file scans."""
-
-        def load(name: str) -> DataFrame:
-            rows = self.table(name)
-            if "client_id" not in SCHEMAS[name]:
-                return rows
-            return rows.where(F.col("client_id") == client_id)
-
-        return Inputs(load)
+        return self._narrowed(lambda rows: rows.where(F.col("client_id") == client_id))
+
+    def of_requests(self, requests: DataFrame) -> Inputs:
+        """These inputs for answering a batch of requests.
+
+        If the batch is small enough to broadcast, other clients' rows are dropped as they are read,
+        so that the batch does not pay for shuffling whole tables.
+        """
+        if requests.count() > MOST_REQUESTS_TO_BROADCAST:
+            return self.with_tables(requests=requests)
+        clients = F.broadcast(requests.select("client_id"))
+        narrowed = self._narrowed(lambda rows: rows.join(clients, "client_id", "left_semi"))
+        return narrowed.with_tables(requests=requests)
+
+    def _narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> Inputs:
+        return Inputs(
+            lambda name: keep(self.table(name)) if name in _CLIENT_TABLES else self.table(name)
+        )
 
 
 def read_inputs(spark: SparkSession, folder: str, check: Iterable[str] = ()) -> Inputs:

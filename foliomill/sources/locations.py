@@ -25,6 +25,9 @@ class Location:
     def __str__(self) -> str:
         return self._text
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Location) and self._text == other._text
+
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self}/{name}")
 

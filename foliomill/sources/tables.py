@@ -60,10 +60,7 @@ class Table:
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """The current rows, or those of the given partitions. Later writes do not affect them."""
         commit = self._versions.require_current()
-        folders = commit.details["folders"]
-        if partitions is not None:
-            folders = self._folders_of(folders, partitions)
-        return self._scan(commit, folders)
+        return self._scan(commit, self._folders_of(commit.details["folders"], partitions))
 
     def read_last_write(self) -> DataFrame:
         """The rows that the current version added."""
@@ -73,7 +70,8 @@ class Table:
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows, as text."""
-        return {folder.rpartition("=")[2] for folder in self._folders()}
+        folders = self._versions.require_current().details["folders"]
+        return {folder.rpartition("=")[2] for folder in folders}
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions that rows belong in. There are as few of these as there are folders."""
@@ -86,9 +84,23 @@ class Table:
         batch_id: int | None = None,
     ) -> None:
         """Let rows take the place of the whole table, or of the given partitions."""
-        stored = self._folders()
-        replaced = stored if partitions is None else self._folders_of(stored, partitions)
-        self._write(rows, sorted(set(stored) - set(replaced)), batch_id)
+        base = self._versions.current()
+        if base and batch_id is not None and base.details["batch_id"] == batch_id:
+            return
+        stored = base.details["folders"] if base else []
+        kept = sorted(set(stored) - set(self._folders_of(stored, partitions)))
+        folder = self._versions.next_folder()
+        added = self._save(rows, folder)
+        if self._versions.current() != base:
+            raise RuntimeError(f"Another writer has changed {self.root}; run the job again")
+        self._versions.commit(
+            folder,
+            format=self.file_format,
+            schema=rows.schema.jsonValue(),
+            folders=kept + added,
+            batch_id=batch_id,
+        )
+        log.info("Published %s", folder)
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table with rows, unless it has been started already."""
@@ -97,7 +109,7 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to the table."""
-        self._write(rows, self._folders(), batch_id)
+        self.replace(rows, [], batch_id)
 
     def append_new(self, rows: DataFrame, key: list[str], batch_id: int | None = None) -> None:
         """Add the rows whose key is not stored yet. A key must always fall in one partition."""
@@ -112,9 +124,10 @@ class Table:
         combine: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
     ) -> None:
-        """Add changes, one per key; ``combine`` reduces stored and changed rows to one per key.
+        """Upsert changes; ``combine`` reduces stored and changed rows together to one per key.
 
-        Only the partitions that the changes fall in are read and rewritten.
+        Only the partitions that the changes fall in are read and rewritten. A new table takes the
+        changes as they are.
         """
         partitions = None
         if self.exists():
@@ -129,12 +142,10 @@ class Table:
         earlier = (name for name in self._versions.names() if name < commit.folder.name)
         return [f"{self.root}/{name}" for name in earlier if name not in used]
 
-    def _folders(self) -> list[str]:
-        commit = self._versions.current()
-        return commit.details["folders"] if commit else []
-
     @staticmethod
-    def _folders_of(folders: list[str], partitions: Collection[Any]) -> list[str]:
+    def _folders_of(folders: list[str], partitions: Collection[Any] | None) -> list[str]:
+        if partitions is None:
+            return folders
         wanted = {str(value) for value in partitions}
         return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
 
@@ -148,25 +159,14 @@ class Table:
         options = {"basePath": str(self.root), **_READ_OPTIONS[file_format]}
         return spark.read.load(paths, file_format, schema, **options).select(*schema.names)
 
-    def _write(self, rows: DataFrame, kept: list[str], batch_id: int | None) -> None:
-        current = self._versions.current() if batch_id is not None else None
-        if current and current.details["batch_id"] == batch_id:
-            return
-        folder = self._versions.next_folder()
+    def _save(self, rows: DataFrame, folder: Location) -> list[str]:
+        """Write rows into a version folder, and return the folders that hold them."""
         options = _WRITE_OPTIONS[self.file_format]
         rows.write.save(str(folder), self.file_format, partitionBy=self.partition_by, **options)
-        added = [folder.name]
-        if self.partition_by:
-            names = folder.names_descending(f"{self.partition_by}=")
-            added = [f"{folder.name}/{name}" for name in names]
-        self._versions.commit(
-            folder,
-            format=self.file_format,
-            schema=rows.schema.jsonValue(),
-            folders=kept + added,
-            batch_id=batch_id,
-        )
-        log.info("Published %s", folder)
+        if not self.partition_by:
+            return [folder.name]
+        names = folder.names_descending(f"{self.partition_by}=")
+        return [f"{folder.name}/{name}" for name in names]
 
 
 class Outputs:

@@ -21,7 +21,10 @@ BAR_LENGTH = timedelta(minutes=5)
 def stream_quote_snapshot(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, refresh: Refresh = CATCH_UP
 ) -> DataFrame:
-    """Keep every ticker's current adjusted price fresh."""
+    """Keep every ticker's current adjusted price fresh.
+
+    The table has each ticker's latest quote. An older quote that arrives later changes nothing.
+    """
     snapshot = Outputs(spark, output_dir).table("live_quote_snapshot")
 
     def upsert(changed: DataFrame, _batch_id: int | None) -> None:
@@ -58,7 +61,10 @@ def stream_quote_board(
 def stream_quote_archive(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, refresh: Refresh = CATCH_UP
 ) -> DataFrame:
-    """Land each quote once in an archive by day, or in a quarantine if it has no good price."""
+    """Land each quote once in an archive by day, or in a quarantine if it has no good price.
+
+    A resent quote is recognised however much later it comes, by looking in its own day's folders.
+    """
     outputs = Outputs(spark, output_dir)
     archive = outputs.table("quote_archive", partition_by="quote_date")
     quarantine = outputs.table("unpriced_quotes", partition_by="quote_date")
@@ -79,7 +85,10 @@ def stream_quote_archive(
 def stream_five_minute_bars(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, refresh: Refresh = CATCH_UP
 ) -> DataFrame:
-    """Keep open, high, low and close per ticker and five-minute interval up to date."""
+    """Keep open, high, low and close per ticker and five-minute interval up to date.
+
+    Quotes not seen before are condensed into partial bars, which are merged into the stored ones.
+    """
     outputs = Outputs(spark, output_dir)
     counted = outputs.table("five_minute_bar_quotes", partition_by="quote_date")
     bars = outputs.table("five_minute_bars", partition_by="quote_date")
@@ -146,7 +155,10 @@ def stream_live_aum(
 def stream_target_alerts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, refresh: Refresh = CATCH_UP
 ) -> DataFrame:
-    """Raise one alert per ticker for the earliest quote that reaches its 30-day forecast."""
+    """Raise one alert per ticker for the earliest quote that reaches its 30-day forecast.
+
+    An alert is written in the batch that reads its quote, and corrected if an earlier one follows.
+    """
     alerts = Outputs(spark, output_dir).table("target_alerts")
     targets = materialize(quotes.price_targets(read_inputs(spark, input_dir).forecasts))
 

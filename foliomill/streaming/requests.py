@@ -30,7 +30,8 @@ def stream_request_advice(
     """Answer requests as they are submitted, each exactly once. Returns a summary per request.
 
     Advice rows, target positions and unserved requests are appended to tables of their own. A
-    request appears in the summary only once all of those are written.
+    request appears in the summary only once all of those are written, and is ignored if a later
+    file brings it again.
     """
     inputs = read_inputs(spark, input_dir, check=set(ADVICE_INPUTS) - {"requests"})
     outputs = Outputs(spark, output_dir)
@@ -41,7 +42,11 @@ def stream_request_advice(
     quoted = AdviceRun(inputs, as_of).quoted
 
     def answer(batch: DataFrame, batch_id: int | None) -> None:
-        run = AdviceRun(inputs.with_tables(requests=batch), as_of)
+        if answers.exists():
+            answered = answers.read().select("request_id")
+            resent = answered.join(batch.select("request_id"), "request_id", "left_semi")
+            batch = materialize(batch.join(resent, "request_id", "left_anti"))
+        run = AdviceRun(inputs.of_requests(batch), as_of)
         triaged = materialize(run.triaged)
         run.served, run.quoted = triage.served_among(triaged), quoted
         run_together(
@@ -73,8 +78,8 @@ def stream_buy_fills(
         return least_per_key(rows, ["request_id", "candidate_seq"], ["fill_ts", "quote_seq"])
 
     def match(batch: DataFrame, batch_id: int | None) -> None:
-        requests = batch.where(F.isnotnull("request_id"))
-        asked = triage.requested_buys(requests, inputs.client_profiles, inputs.candidates)
+        own = inputs.of_requests(batch.where(F.isnotnull("request_id")))
+        asked = triage.requested_buys(own.requests, own.client_profiles, own.candidates)
         dated = asked.withColumn("request_date", utc_day("submitted_at"))
         run_together(
             spark,

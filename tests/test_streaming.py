@@ -91,6 +91,27 @@ def test_a_buy_is_filled_whichever_side_comes_first_and_by_the_earliest_quote(sp
     assert fills() == {1: 2, 2: 2}
 
 
+def test_a_resent_request_is_answered_once(spark, tmp_path):
+    arrivals = Arrivals(
+        tmp_path,
+        client_profiles=[(1, "C", None, 1)],
+        candidates=[(1, "C", "A", "Up", 1, 1, 1, 1, None, "Buy")],
+    )
+    arrivals.add("market_quotes", [(1, "A", at("2024-01-29"), 5, 5)])
+    forms = in_sequence((client, None, 100, 1, at("2024-01-30")) for client in ("C", "X", "C"))
+    for sent in (forms[:2], forms):
+        arrivals.add("requests", sent)
+        requests.stream_request_advice(spark, arrivals.inputs, arrivals.output)
+
+    def requests_in(name):
+        rows = Outputs(spark, arrivals.output).table(name).read().collect()
+        return sorted(row.request_id for row in rows)
+
+    assert requests_in("live_answers") == [1, 2, 3]
+    assert requests_in("live_recommendations") == requests_in("live_target_portfolio") == [1, 3]
+    assert requests_in("live_unserved_requests") == [2]
+
+
 def test_unpriced_quotes_are_quarantined_once(spark, tmp_path):
     arrivals = Arrivals(tmp_path)
     rows = [(1, "A", at("2024-01-29"), 0, None), (2, "A", at("2024-01-29"), -1, 4)]

@@ -12,7 +12,7 @@ from foliomill.plans import loading, loading_sql, steps
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.locations import Location
 from foliomill.sources.schemas import SchemaError, conform
-from foliomill.sources.tables import Outputs
+from foliomill.sources.tables import Outputs, Table
 from foliomill.sources.workspace import materialize, shared_folder, short_lived_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import at
@@ -109,6 +109,20 @@ def test_partitions_are_replaced_appended_and_emptied_one_by_one(spark, outputs)
     assert [Path(folder).name for folder in table.obsolete_folders()] == ["version=000000001"]
 
 
+def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(spark, outputs, monkeypatch):
+    slow, save = outputs.table("t"), Table._save
+
+    def save_while_another_appends(rows, folder):
+        added = save(slow, rows, folder)
+        outputs.table("t").append(dated(spark, (MONDAY, 2)))
+        return added
+
+    monkeypatch.setattr(slow, "_save", save_while_another_appends)
+    with pytest.raises(RuntimeError, match="Another writer"):
+        slow.append(dated(spark, (MONDAY, 1)))
+    assert numbers_in(slow.read()) == [2]
+
+
 def test_a_replayed_batch_is_not_written_again(spark, outputs):
     table = outputs.table("t")
     for batch_id in (0, 0, 1, 1):
