@@ -36,18 +36,19 @@ def dense_vector(sparse: str, length: Column | int, fill: float | None = None) -
 
 
 def join_vectors(
-    rows: DataFrame, keys: list[str], vectors: DataFrame, on: str, elements: int
+    rows: DataFrame, vectors: DataFrame, on: str, elements: int, gather_by: str | None = None
 ) -> DataFrame:
-    """Join stored ``vectors``, of ``elements`` numbers a row, to rows that will be summed by key.
+    """Join stored ``vectors``, of ``elements`` numbers a row, to narrow rows.
 
-    If their measured size allows it they are broadcast to rows that were sorted into ranges. A
-    key's rows then lie together, or in a few tasks if they are very many, so only sums are
-    shuffled. Otherwise every row carries its vector through the shuffle.
+    If their measured size allows it they are broadcast, so that rows stay where they are. With
+    ``gather_by`` the rows are first sorted into ranges of that column: those of one value then lie
+    together, or in a few tasks if they are very many, and can be summed before any shuffle.
     """
     size = vectors.count() * (elements * _BYTES_PER_ELEMENT + _BYTES_PER_KEY)
     if size > LARGEST_BROADCAST_BYTES:
         return skew_join(rows, vectors, on)
-    return rows.repartitionByRange(*keys, on).join(F.broadcast(vectors), on)
+    placed = rows.repartitionByRange(gather_by, on) if gather_by else rows
+    return placed.join(F.broadcast(vectors), on)
 
 
 def weighted_sums(

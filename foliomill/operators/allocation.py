@@ -8,13 +8,12 @@ variance, they enter the working set in place of unused ones, and this repeats u
 
 from functools import reduce
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import skew_join, top_per_key, with_matches, without_matches
-from foliomill.distributed.vectors import dot, squared_length, weighted_sums
+from foliomill.distributed.vectors import dot, join_vectors, squared_length, weighted_sums
 from foliomill.functions.linear_algebra import ABSOLUTE_GAP, RELATIVE_GAP, shortest_mix
 from foliomill.functions.numbers import or_zero
 from foliomill.functions.rules import is_buy
@@ -52,7 +51,7 @@ def _least_variance_weights(
 ) -> DataFrame:
     """The buys with a positive ``weight`` in the best mix of their shortlist."""
     calmest = top_per_key(buys, SHORTLIST, ["variance", "ticker"], working_set).select(*_BUY)
-    weights = _solve(calmest, vectors)
+    weights = _solve(calmest, vectors, days)
     unsettled = buys.groupBy(*SHORTLIST).count().where(F.col("count") > working_set)
     settled = []
     while not unsettled.isEmpty():
@@ -62,23 +61,19 @@ def _least_variance_weights(
         unsettled = materialize(_improving_buys(outside, mixes, vectors, working_set))
         settled.append(without_matches(weights, unsettled, SHORTLIST))
         in_use = with_matches(weights, unsettled, SHORTLIST).select(*_BUY)
-        weights = _solve(in_use.union(unsettled), vectors)
+        weights = _solve(in_use.union(unsettled), vectors, days)
     return reduce(DataFrame.union, settled, weights)
 
 
-def _solve(working: DataFrame, vectors: DataFrame) -> DataFrame:
+def _solve(working: DataFrame, vectors: DataFrame, days: int) -> DataFrame:
     @F.pandas_udf("array<double>")
-    def solve(elements: pd.Series, counts: pd.Series) -> pd.Series:
-        matrices = (np.reshape(flat, (count, -1)) for flat, count in zip(elements, counts))
-        return pd.Series([shortest_mix(points) for points in matrices])
+    def solve(matrices: pd.Series) -> pd.Series:
+        return pd.Series([shortest_mix(flat.reshape(-1, days)) for flat in matrices])
 
     members = F.sort_array(F.collect_list(F.struct("ticker", "vector"))).alias("members")
-    problems = skew_join(working, vectors, "ticker").groupBy(*SHORTLIST).agg(members)
-    solved = problems.select(
-        *SHORTLIST,
-        "members.ticker",
-        solve(F.flatten("members.vector"), F.size("members")).alias("weight"),
-    )
+    problems = join_vectors(working, vectors, "ticker", days).groupBy(*SHORTLIST).agg(members)
+    weights = solve(F.flatten("members.vector")).alias("weight")
+    solved = problems.select(*SHORTLIST, "members.ticker", weights)
     return solved.select(*SHORTLIST, F.inline(F.arrays_zip("ticker", "weight"))).where("weight > 0")
 
 

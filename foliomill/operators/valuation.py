@@ -89,7 +89,7 @@ def value_history(holdings: DataFrame, prices: DataFrame, days: int) -> DataFram
         .agg(F.count("*").alias("lots"), F.sum("units").alias("units"))
     )
     sums = weighted_sums(
-        join_vectors(positions, ["client_id"], vectors, "ticker", 2 * length),
+        join_vectors(positions, vectors, "ticker", 2 * length, gather_by="client_id"),
         ["client_id"],
         length,
         priced_lots=("lots", "is_priced"),
@@ -110,8 +110,9 @@ def value_at_risk(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     tail_days = math.ceil(days / DAYS_PER_TAIL_DAY)
     # A constant 1 after the returns makes the last sum the client's exposure.
     factors = materialize(vectors.select("ticker", F.array_append("returns", 1.0).alias("factors")))
-    positions = join_vectors(position_values(holdings), ["client_id"], factors, "ticker", days + 1)
-    sums = weighted_sums(positions, ["client_id"], days + 1, sums=("value", "factors"))
+    positions = position_values(holdings)
+    exposed = join_vectors(positions, factors, "ticker", days + 1, gather_by="client_id")
+    sums = weighted_sums(exposed, ["client_id"], days + 1, sums=("value", "factors"))
     outcomes = sums.select(
         "client_id",
         F.get("sums", days).alias("exposure"),

@@ -8,6 +8,7 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 from foliomill.distributed.together import run_together
 from foliomill.sources.csv_files import read_csv_lines
@@ -73,13 +74,25 @@ def read_inputs(spark: SparkSession, folder: str, check: Iterable[str] = ()) ->
         location = table_location(spark, folder, name)
         if name == "csv_lines" and not location.exists():
             return read_csv_lines(Location(spark, f"{folder}/deliveries"))
-        return conform(spark.read.parquet(location.pattern), name)
+        return conform(_read_parquet(location), name)
 
     inputs = Inputs(load)
     run_together(spark, *(partial(inputs.table, name) for name in check))
     return inputs
 
 
+def _read_parquet(location: Location) -> DataFrame:
+    """The rows of a Parquet table. Timestamps stored without a zone are taken to be in UTC."""
+    rows = location.spark.read.parquet(location.pattern)
+    zoneless = {name for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    if not zoneless:
+        return rows
+    schema = StructType()
+    for field in rows.schema:
+        schema.add(field.name, TimestampType() if field.name in zoneless else field.dataType)
+    return location.spark.read.schema(schema).parquet(location.pattern)
+
+
 def catalog_inputs(spark: SparkSession, database: str) -> Inputs:
     """The tables of a database in any catalog that the session is connected to."""
     return Inputs(lambda name: conform(spark.read.table(f"{database}.{name}"), name))

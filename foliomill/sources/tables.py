@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliomill.distributed.joins import without_matches
+from foliomill.distributed.joins import with_matches, without_matches
 from foliomill.sources.locations import Location
 from foliomill.sources.versions import Commit, Versions
 from foliomill.sources.workspace import fresh_folder
@@ -74,7 +74,7 @@ class Table:
         return {folder.rpartition("=")[2] for folder in folders}
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
-        """The partitions that rows belong in. There are as few of these as there are folders."""
+        """The partitions that rows belong in. They are few, such as days or feeds."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
     def replace(
@@ -112,10 +112,16 @@ class Table:
         self.replace(rows, [], batch_id)
 
     def append_new(self, rows: DataFrame, key: list[str], batch_id: int | None = None) -> None:
-        """Add the rows whose key is not stored yet. A key must always fall in one partition."""
+        """Add the rows whose key is not stored yet. A key must always fall in one partition.
+
+        Stored keys are narrowed to the partitions, the range and then the values of the new ones.
+        Keys that rise over time thus skip older files, and a small batch shuffles no stored rows.
+        """
         if self.exists():
+            lowest, highest = rows.agg(F.min(key[0]), F.max(key[0])).first()
             stored = self.read(self.partitions_of(rows) if self.partition_by else None)
-            rows = without_matches(rows, stored, key)
+            nearby = stored.where(F.col(key[0]).between(lowest, highest))
+            rows = without_matches(rows, with_matches(nearby, rows, key), key)
         self.append(rows, batch_id)
 
     def merge(

@@ -50,6 +50,14 @@ def test_inputs_are_widened_and_cleaned_of_non_finite_numbers(spark):
     assert [row.price for row in prices.collect()] == [None, None, None, 1.5]
 
 
+def test_timestamps_stored_without_a_zone_are_utc(spark, tmp_path):
+    quote = "1 AS seq, 'A' AS ticker, TIMESTAMP_NTZ'2024-01-29 23:30:00' AS ts"
+    rows = spark.sql(f"SELECT {quote}, 1d AS close_price, 1d AS adj_close")
+    rows.write.parquet(str(tmp_path / "market_quotes.parquet"))
+    quotes = read_inputs(spark, str(tmp_path)).market_quotes
+    assert quotes.select(F.unix_seconds("ts")).first()[0] == at("2024-01-29 23:30").timestamp()
+
+
 def test_sql_may_have_its_own_clauses_and_leaves_no_views(spark, folders):
     text = "WITH own AS (SELECT '{x}' AS mark FROM Forecasts) SELECT DISTINCT mark FROM own;"
     assert steps.scan_sql(spark, folders["odd"], text).collect() == [("{x}",)]
