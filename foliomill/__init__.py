@@ -3,4 +3,5 @@
 ``plans`` and ``streaming`` hold the runnable jobs. They read and write through ``sources`` and do
 their work with the DataFrame functions in ``operators`` and ``models``, which build on the column
 expressions in ``functions`` and the skew-proof building blocks in ``distributed``.
+Underneath, ``storage`` manages the folders that results and intermediate tables are kept in.
 """

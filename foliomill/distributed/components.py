@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import skew_join
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:

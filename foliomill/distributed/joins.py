@@ -30,6 +30,8 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -
     on the join's partitioning. A side that was just aggregated by the key, or a following step on
     the same key, breaks that condition and leaves the hot key to one task. Hiding the
     partitioning on the way in and out keeps the split possible.
+
+    Only an inner join is split on both sides. For the others, put the hot side on the left.
     """
     keys = _names(on)
     if how in ("inner", "left_semi"):

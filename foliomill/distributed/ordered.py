@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import skew_join
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 LARGEST_WINDOW_GROUP = 250_000
 

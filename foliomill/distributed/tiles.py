@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import skew_join
+from foliomill.storage.workspace import materialize
 
 TILE = ["tile_row", "tile_column"]
 
@@ -11,7 +12,9 @@ TILE = ["tile_row", "tile_column"]
 def with_chunks(rows: DataFrame, group: list[str], member: str, chunk_size: int) -> DataFrame:
     """Deal each group's members into ``chunks`` parts of about ``chunk_size``, adding ``chunk``."""
     counts = rows.groupBy(*group).agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))
-    return skew_join(rows, counts, group).withColumn("chunk", F.pmod(F.xxhash64(member), "chunks"))
+    large_groups = materialize(counts.where(F.col("chunks") > 1))
+    chunked = skew_join(rows, large_groups, group, "left").fillna(1, ["chunks"])
+    return chunked.withColumn("chunk", F.pmod(F.xxhash64(member), "chunks"))
 
 
 def with_tiles(rows: DataFrame, group: list[str], member: str, chunk_size: int) -> DataFrame:

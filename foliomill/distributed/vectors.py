@@ -66,7 +66,7 @@ def weighted_sums(
     starts = F.sequence(F.lit(0), F.lit(length - 1), F.lit(_BLOCK))
     blocks = rows.withColumn("start", F.explode(starts)).groupBy(*keys, "start").agg(*block_sums)
     in_order = F.sort_array(F.collect_list(F.struct("start", *sums)))
-    collected = blocks.groupBy(*keys).agg(in_order.alias("blocks"))
+    collected = blocks.repartition(*keys).groupBy(*keys).agg(in_order.alias("blocks"))
     return collected.select(
         *keys, *(F.slice(F.flatten(f"blocks.{name}"), 1, length).alias(name) for name in sums)
     )

@@ -21,7 +21,7 @@ from foliomill.functions.rules import RISK_CLASSES, known_risk
 from foliomill.operators.exposure import ticker_classes
 from foliomill.operators.prices import with_returns
 from foliomill.operators.triage import stored_profiles
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 # A labelled row is held out for testing if its seq is a multiple of this.

@@ -14,7 +14,7 @@ from foliomill.distributed.ordered import numbered
 from foliomill.functions.linear_algebra import autoregression_sums, autoregression_weights
 from foliomill.functions.numbers import clamp, or_zero
 from foliomill.operators.prices import by_date
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 ORDER = 5
 DAYS_AHEAD = 180

@@ -24,7 +24,7 @@ from foliomill.functions.rules import (
     rank_or_neutral,
 )
 from foliomill.operators.triage import SHORTLIST, matching_candidates
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 # Where an advice row comes from. Candidates are listed first, which is also how these sort.
 FROM_CANDIDATE, FROM_HOLDING = "candidate", "holding"

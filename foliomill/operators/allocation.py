@@ -19,7 +19,7 @@ from foliomill.functions.numbers import or_zero
 from foliomill.functions.rules import is_buy
 from foliomill.operators.correlation import centred_returns
 from foliomill.operators.triage import SHORTLIST
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 WORKING_SET = 256
 

@@ -18,7 +18,7 @@ from foliomill.distributed.tiles import TILE, with_tiles
 from foliomill.distributed.vectors import dot, squared_length
 from foliomill.functions.linear_algebra import aligned_pairs, hyperplane_keys, pack_unit_vectors
 from foliomill.operators.prices import return_vectors
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 FEWEST_RETURNS = 50
 HIGH_CORRELATION = 0.8

@@ -10,7 +10,7 @@ from foliomill.functions.rules import known_risk
 from foliomill.operators.advice import forecast_prices_by_ticker
 from foliomill.operators.portfolio import current_aum
 from foliomill.operators.triage import stored_profiles
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 POSITION = ["client_id", "ticker"]
 TOP_POSITIONS = 5

@@ -14,7 +14,7 @@ from foliomill.distributed.joins import skew_join, with_keys
 from foliomill.distributed.ordered import numbered
 from foliomill.distributed.tiles import TILE, with_chunks, with_tiles
 from foliomill.operators.exposure import POSITION
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 FEWEST_COMMON_HOLDERS = 5
 # Tickers are linked if this share of the clients that hold either of them hold both.

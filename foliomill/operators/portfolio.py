@@ -125,13 +125,18 @@ def target_positions(
 
 
 def with_bought_value(served: DataFrame, candidates: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Distinct requests with ``per_stock`` and ``bought_value``, their buys' predicted total."""
-    buys = candidates.where(is_buy()).groupBy(*SHORTLIST, "ticker").count()
-    priced = skew_join(buys, forecast_prices_by_ticker(forecasts), "ticker")
+    """Distinct requests with ``per_stock`` and ``bought_value``, their buys' predicted total.
+
+    Candidates that are not buys stay as one unpriced row per shortlist. Every request then survives
+    an inner join, which unlike an outer one can be split on the side of a long shortlist.
+    """
+    bought_ticker = F.when(is_buy(), F.col("ticker")).alias("ticker")
+    buys = candidates.groupBy(*SHORTLIST, bought_ticker).count()
+    priced = skew_join(buys, forecast_prices_by_ticker(forecasts), "ticker", "left")
     funded = with_equal_share(served)
     value = F.col("count") * to_whole(value_at_horizon(F.col("per_stock")))
     return (
-        skew_join(funded, priced, SHORTLIST, "left")
+        skew_join(funded, priced, SHORTLIST)
         .groupBy(*funded.columns)
         .agg(or_zero(F.sum(value)).alias("bought_value"))
     )

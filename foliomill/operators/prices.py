@@ -15,7 +15,7 @@ from foliomill.distributed.joins import skew_join, with_keys, with_matches
 from foliomill.distributed.vectors import dense_vector, integer_array, sparse_vector
 from foliomill.functions.numbers import or_zero, relative_change
 from foliomill.functions.rules import HORIZONS
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 TRADING_DAYS_PER_YEAR = 252
 SHORT_AVERAGE, LONG_AVERAGE = 25, 50

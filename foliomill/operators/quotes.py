@@ -15,7 +15,7 @@ from foliomill.distributed.joins import first_per_key, greatest_per_key, least_p
 from foliomill.distributed.ordered import medians, over_earlier_rows, running_max
 from foliomill.functions.clock import during, instant, interval_start, seconds_between, utc_day
 from foliomill.functions.numbers import or_zero, positive, relative_change
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 QUOTE_ORDER = ["ts", "seq"]
 TICKER_DAY = ["ticker", "quote_date"]

@@ -1,6 +1,6 @@
 """Price series laid out as wide sheets, with a row per date and a column per ticker."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.distributed.ordered import numbered
@@ -14,24 +14,26 @@ TICKERS_PER_SHEET = 200
 FILLER_CELL = "Close"
 
 
-def sheet_places(series: DataFrame, tickers_per_sheet: int = TICKERS_PER_SHEET) -> DataFrame:
-    """Each ticker's ``sheet_no`` and ``column_no``, filling the sheets in code point order."""
+def sheet_places(series: DataFrame) -> DataFrame:
+    """Each ticker's ``sheet_no`` and ``column_no``, and the ``width`` of its sheet.
+
+    The sheets are filled in code point order of the tickers.
+    """
     tickers = numbered(series.select("ticker").distinct(), [], ["ticker"], "ticker_no")
-    return tickers.selectExpr(
+    places = tickers.selectExpr(
         "ticker",
-        f"ticker_no DIV {tickers_per_sheet} AS sheet_no",
-        f"ticker_no % {tickers_per_sheet} AS column_no",
+        f"ticker_no DIV {TICKERS_PER_SHEET} AS sheet_no",
+        f"ticker_no % {TICKERS_PER_SHEET} AS column_no",
     )
+    return places.withColumn("width", F.count("*").over(Window.partitionBy("sheet_no")).cast("int"))
 
 
 def sheet_rows(series: DataFrame, places: DataFrame) -> DataFrame:
     """Every sheet's row for every date of any series; ``cells`` is null where a price is absent."""
     calendar = Calendar(series)
-    sheets = places.groupBy("sheet_no").agg(
-        F.min("ticker").alias("first_ticker"), F.count("*").cast("int").alias("width")
-    )
+    sheets = places.where("column_no = 0").withColumnRenamed("ticker", "first_ticker")
     row = ["sheet_no", "price_date", "width"]
-    cells = series.join(places.join(sheets, "sheet_no"), "ticker")
+    cells = series.join(places, "ticker").repartition(*row)
     filled = (
         cells.groupBy(*row)
         .agg(sparse_vector("column_no", "price").alias("vector"))

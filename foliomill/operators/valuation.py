@@ -16,7 +16,7 @@ from foliomill.distributed.vectors import (
 from foliomill.functions.numbers import finite, sum_where
 from foliomill.operators.exposure import POSITION, position_values
 from foliomill.operators.prices import Calendar, filled_prices, price_series, return_vectors
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 # Value at risk at 95% looks at the worst one of every twenty days.
 DAYS_PER_TAIL_DAY = 20

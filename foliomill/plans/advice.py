@@ -13,7 +13,7 @@ from foliomill.operators import advice, quotes, triage
 from foliomill.plans.advice_run import ADVICE_INPUTS, TARGET_INPUTS, TRIAGE_INPUTS, AdviceRun
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -126,8 +126,8 @@ def single_client_advice(
     run = AdviceRun(inputs.of_client(client_id).with_tables(requests=form), as_of)
     if run.served.isEmpty():
         log.warning("Client %s gets no advice: %s", client_id, run.triaged.first().status)
-    totals = run.totals.select("request_id", "current_aum", "target_aum")
-    return run.recommendations.join(totals, "request_id").drop("request_id")
+    one_row = run.totals.select("request_id", "current_aum", "target_aum")
+    return run.recommendations.join(F.broadcast(one_row), "request_id").drop("request_id")
 
 
 def client_list(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from foliomill.distributed.together import run_together
 from foliomill.functions.clock import DEFAULT_AS_OF, yesterday_and_today
 from foliomill.operators import advice, portfolio, prices, quotes, triage
 from foliomill.sources.inputs import Inputs
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 # The input tables behind the statuses of requests, the target portfolios, the advice, and all.
 TRIAGE_INPUTS = ("requests", "client_profiles", "candidates")

@@ -6,7 +6,7 @@ from foliomill.functions.rules import TRADING_DAYS_PER_MONTH
 from foliomill.operators import exposure, overlap, valuation
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 
 def ticker_exposure(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from foliomill.models.store import save_model
 from foliomill.operators.prices import Calendar, price_series
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 

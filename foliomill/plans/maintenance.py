@@ -16,7 +16,7 @@ from foliomill.operators import merges, quotes, valuation
 from foliomill.sources import feeds
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 
 def upsert_price_history(

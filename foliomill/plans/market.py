@@ -10,6 +10,7 @@ from foliomill.functions.clock import DEFAULT_AS_OF, yesterday_and_today
 from foliomill.operators import correlation, prices, quotes
 from foliomill.sources.inputs import Inputs, read_inputs
 from foliomill.sources.tables import Outputs
+from foliomill.storage.workspace import materialize
 
 
 def quote_snapshot(
@@ -156,4 +157,5 @@ def approx_correlated_tickers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _held_or_offered(inputs: Inputs) -> DataFrame:
-    return inputs.holdings.select("ticker").union(inputs.candidates.select("ticker"))
+    tickers = inputs.holdings.select("ticker").union(inputs.candidates.select("ticker"))
+    return materialize(tickers.distinct())

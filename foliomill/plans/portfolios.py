@@ -9,7 +9,7 @@ from foliomill.operators import advice, allocation, portfolio
 from foliomill.plans.advice_run import ADVICE_INPUTS, TARGET_INPUTS, TRIAGE_INPUTS, AdviceRun
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 
 def current_portfolio(

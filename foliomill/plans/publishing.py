@@ -15,10 +15,10 @@ from foliomill.plans.advice_run import RUN_INPUTS, AdviceRun
 from foliomill.sources import feeds
 from foliomill.sources.csv_files import write_csv_lines
 from foliomill.sources.inputs import read_inputs, table_location
-from foliomill.sources.locations import Location
 from foliomill.sources.tables import Outputs
-from foliomill.sources.versions import Versions
-from foliomill.sources.workspace import materialize
+from foliomill.storage.locations import Location
+from foliomill.storage.versions import Versions
+from foliomill.storage.workspace import materialize
 
 ADVICE_RUN = "advice_run"
 # The outputs of a run. The groups are written side by side; within one, each builds on the last.

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.distributed.ordered import numbered
-from foliomill.sources.locations import Location
-from foliomill.sources.workspace import materialize
+from foliomill.storage.locations import Location
+from foliomill.storage.workspace import materialize
 
 # The lines are CSV already, so the writer gets a separator and a quote that never occur in text.
 _VERBATIM = {

@@ -25,7 +25,7 @@ from foliomill.functions.csv_text import (
 )
 from foliomill.functions.numbers import or_zero
 from foliomill.sources.tables import Outputs, Table
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 
 LINE_KEY = ["file_name", "line_no"]
 

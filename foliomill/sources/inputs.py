@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType, TimestampType
 
 from foliomill.distributed.together import run_together
 from foliomill.sources.csv_files import read_csv_lines
-from foliomill.sources.locations import Location
 from foliomill.sources.schemas import SCHEMAS, conform
+from foliomill.storage.locations import Location
 
 MOST_REQUESTS_TO_BROADCAST = 100_000
 

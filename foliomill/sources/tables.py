@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foliomill.distributed.joins import with_matches, without_matches
-from foliomill.sources.locations import Location
-from foliomill.sources.versions import Commit, Versions
-from foliomill.sources.workspace import fresh_folder
+from foliomill.storage.locations import Location
+from foliomill.storage.versions import Commit, Versions
+from foliomill.storage.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -111,18 +111,22 @@ class Table:
         """Add rows to the table."""
         self.replace(rows, [], batch_id)
 
-    def append_new(self, rows: DataFrame, key: list[str], batch_id: int | None = None) -> None:
-        """Add the rows whose key is not stored yet. A key must always fall in one partition.
+    def new_among(self, rows: DataFrame, key: list[str]) -> DataFrame:
+        """The rows whose key is not stored yet. A key must always fall in the same partition.
 
-        Stored keys are narrowed to the partitions, the range and then the values of the new ones.
+        Stored keys are narrowed to the partitions, the range and then the values of the given ones.
         Keys that rise over time thus skip older files, and a small batch shuffles no stored rows.
         """
-        if self.exists():
-            lowest, highest = rows.agg(F.min(key[0]), F.max(key[0])).first()
-            stored = self.read(self.partitions_of(rows) if self.partition_by else None)
-            nearby = stored.where(F.col(key[0]).between(lowest, highest))
-            rows = without_matches(rows, with_matches(nearby, rows, key), key)
-        self.append(rows, batch_id)
+        if not self.exists():
+            return rows
+        lowest, highest = rows.agg(F.min(key[0]), F.max(key[0])).first()
+        stored = self.read(self.partitions_of(rows) if self.partition_by else None)
+        nearby = stored.where(F.col(key[0]).between(lowest, highest))
+        return without_matches(rows, with_matches(nearby, rows, key), key)
+
+    def append_new(self, rows: DataFrame, key: list[str], batch_id: int | None = None) -> None:
+        """Add the rows whose key is not stored yet."""
+        self.append(self.new_among(rows, key), batch_id)
 
     def merge(
         self,

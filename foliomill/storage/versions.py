@@ -6,7 +6,7 @@ creates a commit file in it, so a stop at any point leaves readers with the vers
 
 from typing import Any, NamedTuple
 
-from foliomill.sources.locations import Location
+from foliomill.storage.locations import Location
 
 _PREFIX = "version="
 _COMMIT_FILE = "_commit.json"

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliomill.sources.locations import Location
+from foliomill.storage.locations import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

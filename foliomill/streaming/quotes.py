@@ -12,7 +12,7 @@ from foliomill.operators import advice, quotes, valuation
 from foliomill.plans.advice_run import ADVICE_INPUTS, AdviceRun
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs, Table, no_rows
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 from foliomill.streaming.runner import CATCH_UP, Refresh, read_stream, run_stream
 
 BAR_LENGTH = timedelta(minutes=5)

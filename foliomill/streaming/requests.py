@@ -13,7 +13,7 @@ from foliomill.operators import advice, quotes, triage
 from foliomill.plans.advice_run import ADVICE_INPUTS, AdviceRun
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs
-from foliomill.sources.workspace import materialize
+from foliomill.storage.workspace import materialize
 from foliomill.streaming.runner import CATCH_UP, Refresh, read_stream, run_stream
 
 # A buy is filled only by a quote that comes less than this long after its request.
@@ -42,11 +42,8 @@ def stream_request_advice(
     quoted = AdviceRun(inputs, as_of).quoted
 
     def answer(batch: DataFrame, batch_id: int | None) -> None:
-        if answers.exists():
-            answered = answers.read().select("request_id")
-            resent = answered.join(batch.select("request_id"), "request_id", "left_semi")
-            batch = materialize(batch.join(resent, "request_id", "left_anti"))
-        run = AdviceRun(inputs.of_requests(batch), as_of)
+        unanswered = materialize(answers.new_among(batch, ["request_id"]))
+        run = AdviceRun(inputs.of_requests(unanswered), as_of)
         triaged = materialize(run.triaged)
         run.served, run.quoted = triage.served_among(triaged), quoted
         run_together(

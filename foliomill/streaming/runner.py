@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foliomill.sources.inputs import read_inputs, table_location
 from foliomill.sources.schemas import SCHEMAS, conform
 from foliomill.sources.tables import Table, no_rows
-from foliomill.sources.workspace import short_lived_tables
+from foliomill.storage.workspace import short_lived_tables
 
 
 @dataclass(frozen=True)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from foliomill.distributed.together import run_together
 from foliomill.plans import loading, loading_sql, steps
 from foliomill.sources.inputs import read_inputs
-from foliomill.sources.locations import Location
 from foliomill.sources.schemas import SchemaError, conform
 from foliomill.sources.tables import Outputs, Table
-from foliomill.sources.workspace import materialize, shared_folder, short_lived_tables
+from foliomill.storage.locations import Location
+from foliomill.storage.workspace import materialize, shared_folder, short_lived_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import at
 
