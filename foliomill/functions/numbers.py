@@ -1,6 +1,7 @@
-"""Cleaning and rounding of prices and amounts. All rounding sends ties to the even neighbour."""
+"""Cleaning, rounding and ratios of numbers. All rounding sends ties to the even neighbour."""
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +47,17 @@ def relative_change(new: Column | str, old: Column | str) -> Column:
     return F.try_divide(new, old) - 1
 
 
+def jaccard(common: str, size_a: str, size_b: str) -> Column:
+    """The size of two sets' intersection over that of their union, from the named columns."""
+    return F.col(common) / (F.col(size_a) + F.col(size_b) - F.col(common))
+
+
+def jaccard_reaches(threshold: Fraction, common: str, size_a: str, size_b: str) -> Column:
+    """Whether ``jaccard`` is at least the threshold, decided in whole numbers."""
+    either = F.col(size_a) + F.col(size_b) - F.col(common)
+    return F.col(common) * threshold.denominator >= either * threshold.numerator
+
+
 def sum_where(condition: Column, value: Column | str) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet the condition, 0 without any."""
     return or_zero(F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value)))

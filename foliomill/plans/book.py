@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foliomill.functions.rules import TRADING_DAYS_PER_MONTH
-from foliomill.operators import exposure, overlap, valuation
+from foliomill.operators import co_holding, exposure, similarity, valuation
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs
 from foliomill.storage.workspace import materialize
@@ -101,7 +101,7 @@ def co_held_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A lift above 1 means that more clients hold both than chance would explain.
     """
-    return overlap.co_held_pairs(_held_tickers(spark, input_dir))
+    return co_holding.co_held_pairs(_held_tickers(spark, input_dir))
 
 
 def co_holding_groups(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def co_holding_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     Two tickers are tied if at least five clients, and 15% of those that hold either, hold both. A
     ticker without ties is a group by itself.
     """
-    return overlap.co_holding_groups(_held_tickers(spark, input_dir))
+    return co_holding.co_holding_groups(_held_tickers(spark, input_dir))
 
 
 def approx_similar_portfolios(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -119,8 +119,8 @@ def approx_similar_portfolios(spark: SparkSession, input_dir: str) -> DataFrame:
     Both hold at least five tickers, and share at least 80% of those that either holds. The search
     misses no such pair.
     """
-    return overlap.similar_portfolios(_held_tickers(spark, input_dir))
+    return similarity.similar_portfolios(_held_tickers(spark, input_dir))
 
 
 def _held_tickers(spark: SparkSession, input_dir: str) -> DataFrame:
-    return materialize(overlap.held_tickers(read_inputs(spark, input_dir).holdings))
+    return materialize(co_holding.held_tickers(read_inputs(spark, input_dir).holdings))

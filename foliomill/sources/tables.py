@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliomill.distributed.joins import with_matches, without_matches
+from foliomill.distributed.joins import skew_join, without_matches
 from foliomill.storage.locations import Location
 from foliomill.storage.versions import Commit, Versions
-from foliomill.storage.workspace import fresh_folder
+from foliomill.storage.workspace import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -114,15 +114,17 @@ class Table:
     def new_among(self, rows: DataFrame, key: list[str]) -> DataFrame:
         """The rows whose key is not stored yet. A key must always fall in the same partition.
 
-        Stored keys are narrowed to the partitions, the range and then the values of the given ones.
-        Keys that rise over time thus skip older files, and a small batch shuffles no stored rows.
+        Keys mostly rise over time, so only those up to the greatest stored one are looked up. While
+        these suspects are few enough to broadcast, neither the rows nor the table are shuffled.
         """
         if not self.exists():
             return rows
-        lowest, highest = rows.agg(F.min(key[0]), F.max(key[0])).first()
-        stored = self.read(self.partitions_of(rows) if self.partition_by else None)
-        nearby = stored.where(F.col(key[0]).between(lowest, highest))
-        return without_matches(rows, with_matches(nearby, rows, key), key)
+        leading = F.col(key[0])
+        stored = self.read(self.partitions_of(rows) if self.partition_by else None).select(*key)
+        greatest = F.lit(stored.agg(F.max(leading)).first()[0])
+        suspects = materialize(rows.where(leading <= greatest).select(*key).distinct())
+        known = materialize(skew_join(stored, suspects, key, "left_semi").distinct())
+        return without_matches(rows, known, key)
 
     def append_new(self, rows: DataFrame, key: list[str], batch_id: int | None = None) -> None:
         """Add the rows whose key is not stored yet."""

@@ -13,7 +13,7 @@ from foliomill.distributed.components import connected_components
 from foliomill.distributed.joins import skew_join
 from foliomill.distributed.tiles import TILE, with_tiles
 from foliomill.distributed.together import run_together
-from foliomill.operators import overlap, prices
+from foliomill.operators import co_holding, prices, similarity
 from foliomill.plans import advice, book, loading, market, publishing
 from foliomill.streaming import requests
 from tests.compare import assert_matches_sql
@@ -29,11 +29,14 @@ MANY_SMALL_TASKS = {
 def as_if_large(settings, monkeypatch):
     """Limits so low that a few rows are treated like a hot key on a cluster."""
     settings(MANY_SMALL_TASKS)
+    monkeypatch.setattr("foliomill.sources.inputs.MOST_REQUESTS_TO_BROADCAST", 0)
     monkeypatch.setattr(ordered, "LARGEST_WINDOW_GROUP", 9)
     monkeypatch.setattr(vectors, "LARGEST_BROADCAST_BYTES", 0)
     monkeypatch.setattr(vectors, "_BLOCK", 16)
-    monkeypatch.setattr(overlap, "_CHUNK_SIZE", 2)
-    monkeypatch.setattr(overlap, "_LARGEST_WITH_PAIRED_KEYS", 5)
+    monkeypatch.setattr(co_holding, "_CHUNK_SIZE", 2)
+    monkeypatch.setattr(co_holding, "_MOST_HOLDERS_PER_TALLY", 12)
+    monkeypatch.setattr(similarity, "_CHUNK_SIZE", 2)
+    monkeypatch.setattr(similarity, "_LARGEST_WITH_PAIRED_KEYS", 5)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

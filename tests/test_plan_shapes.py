@@ -54,3 +54,10 @@ def test_lookups_filter_in_the_file_scans(spark, folders, plan_of):
 @pytest.mark.parametrize("job", [advice.top_buy_candidates, book.portfolio_concentration])
 def test_top_rows_are_chosen_before_the_shuffle(spark, folders, plan_of, job):
     assert re.search("WindowGroupLimit.*Partial", plan_of(job(spark, folders["odd"])))
+
+
+def test_co_held_tickers_are_tallied_before_any_pair_is_shuffled(spark, folders, plan_of):
+    plan = plan_of(book.co_held_pairs(spark, folders["odd"]))
+    above_the_pairs, _ = plan.split("explode(partners")
+    same_task = above_the_pairs.rpartition("Exchange")[2]
+    assert re.search(r"Filter .*>= 5.*HashAggregate", same_task, re.DOTALL)
