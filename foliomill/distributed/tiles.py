@@ -1,4 +1,4 @@
-"""Cutting the work of comparing a group's members with each other into pieces of bounded size."""
+"""Cutting work that far outweighs its input into even pieces."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,14 @@ from foliomill.storage.workspace import materialize
 TILE = ["tile_row", "tile_column"]
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all shuffle partitions, which Spark would merge if it went by their bytes.
+
+    Spark skips this for rows that were just shuffled by the same keys; materialize those first.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_chunks(rows: DataFrame, group: list[str], member: str, chunk_size: int) -> DataFrame:
     """Deal each group's members into ``chunks`` parts of about ``chunk_size``, adding ``chunk``."""
     counts = rows.groupBy(*group).agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))

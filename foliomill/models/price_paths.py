@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.distributed.ordered import numbered
+from foliomill.distributed.tiles import spread
 from foliomill.functions.linear_algebra import autoregression_sums, autoregression_weights
 from foliomill.functions.numbers import clamp, or_zero
 from foliomill.operators.prices import by_date
@@ -86,9 +87,8 @@ def predict(models: DataFrame, origin: Column, days_ahead: int = DAYS_AHEAD) ->
 
     steps = _workdays_up_to(F.col("price_date")) - _workdays_up_to(origin)
     growth = F.exp(steps * F.col("drift") + F.get("surprise_sums", steps))
-    # The models are small but each becomes many rows, so they are spread over all cores first.
     return (
-        models.repartition(models.sparkSession.sparkContext.defaultParallelism, "ticker")
+        spread(models, "ticker")
         .withColumn("surprise_sums", surprise_sums("weights", "recent"))
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days_ahead))))
         .withColumn("price_date", F.date_add(origin, "day"))

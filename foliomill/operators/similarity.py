@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import skew_join
 from foliomill.distributed.ordered import numbered
-from foliomill.distributed.tiles import with_chunks
+from foliomill.distributed.tiles import spread, with_chunks
 from foliomill.functions.numbers import jaccard, jaccard_reaches
 from foliomill.storage.workspace import materialize
 
@@ -121,7 +121,7 @@ def _client_pairs(links: DataFrame, members: DataFrame) -> DataFrame:
     salts = chunked.selectExpr("model AS model_b", "chunk").distinct()
     firsts = members.selectExpr("model AS model_a", "client_id AS one")
     seconds = chunked.selectExpr("model AS model_b", "chunk", "client_id AS other")
-    halves = skew_join(skew_join(links, salts, "model_b"), firsts, "model_a").repartition("one")
+    halves = spread(skew_join(skew_join(links, salts, "model_b"), firsts, "model_a"), "one")
     pairs = skew_join(halves, seconds, ["model_b", "chunk"])
     return pairs.where("model_a != model_b OR one < other").select(
         F.least("one", "other").alias("client_a"),
