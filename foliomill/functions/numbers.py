@@ -37,6 +37,11 @@ def to_hundredths(value: Column) -> Column:
     return finite(to_whole(value * 100)) / 100
 
 
+def steadied(score: Column) -> Column:
+    """Round a model's score to ten places, hiding the order in which tasks' sums were added."""
+    return to_whole(score * 1e10) / 1e10
+
+
 def lot_value() -> Column:
     """What a holdings row adds to a total: its market value in whole dollars, 0 if unknown."""
     return or_zero(to_whole("market_value"))

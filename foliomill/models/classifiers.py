@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import first_per_key, skew_join
-from foliomill.functions.numbers import clamp, or_zero, positive, relative_change, sum_where
+from foliomill.functions.numbers import (
+    clamp,
+    or_zero,
+    positive,
+    relative_change,
+    steadied,
+    sum_where,
+)
 from foliomill.functions.rules import RISK_CLASSES, known_risk
 from foliomill.operators.exposure import ticker_classes
 from foliomill.operators.prices import with_returns
@@ -112,7 +119,7 @@ def buy_flag_examples(candidates: DataFrame) -> DataFrame:
 
 def score_buy_flags(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Each candidate's probability of being a buy, and the flag that follows from it."""
-    probability = vector_to_array("probability")[1]
+    probability = steadied(vector_to_array("probability")[1])
     flag = F.when(probability > 0.5, BUY_FLAGS[1]).otherwise(BUY_FLAGS[0])
     return model.transform(examples).select(
         "seq",

@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.functions.numbers import clamp, or_zero, relative_change
+from foliomill.functions.numbers import clamp, or_zero, relative_change, steadied
 from foliomill.operators.prices import by_date
 
 FEWEST_EARLIER_PRICES = 50
@@ -71,7 +71,7 @@ def predict(model: PipelineModel, series: DataFrame, days: DataFrame) -> DataFra
     origins = numbered.where(F.isnull("next_price") & (F.col("entries") >= FEWEST_EARLIER_PRICES))
     renamed = origins.withColumnsRenamed({"price_date": "origin_date", "price": "naive_price"})
     examples = _scaled_to(days.join(renamed, "ticker"), F.datediff("price_date", "origin_date"))
-    price = F.col("naive_price") * F.exp(clamp(F.col("prediction"), _LARGEST_CHANGE))
+    price = F.col("naive_price") * F.exp(clamp(steadied(F.col("prediction")), _LARGEST_CHANGE))
     scored = model.transform(examples)
     return scored.select(*days.columns, "naive_price", price.alias("predicted_price"))
 

@@ -135,7 +135,7 @@ def near_miss_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def double_submits(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the requests that repeat an identical one within seconds, lest it be invested twice."""
+    """List the requests that repeat an identical one within seconds, to avoid investing twice."""
     return audit.double_submits(read_inputs(spark, input_dir).requests)
 
 

@@ -28,6 +28,9 @@ class Location:
     def __eq__(self, other: object) -> bool:
         return isinstance(other, Location) and self._text == other._text
 
+    def __hash__(self) -> int:
+        return hash(self._text)
+
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self}/{name}")
 

@@ -2,13 +2,18 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
+from itertools import product
 from pathlib import Path
 
 import pytest
 
+from foliomill.cli import jobs
 from foliomill.session import build_session
 from foliomill.storage.versions import Versions
+from foliomill.storage.workspace import materialize
 from tests.made_up import odd_tables, write_tables
+from tests.statements import SQL_OF
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +48,22 @@ def folders(tmp_path_factory):
     }
 
 
+@pytest.fixture(scope="session")
+def finished(spark, folders, tmp_path_factory):
+    """A function that gives the rows and the output folder of a job whose result is not fixed."""
+    root = tmp_path_factory.mktemp("finished")
+
+    def run(job, tables):
+        output = str(root / tables / job.__name__)
+        options = {"output_dir": output} if "output_dir" in signature(job).parameters else {}
+        return materialize(job(spark, folders[tables], **options)), output
+
+    cases = list(product(set(jobs().values()) - set(SQL_OF), ["odd", "sample"]))
+    with ThreadPoolExecutor(6) as pool:
+        runs = {case: pool.submit(run, *case) for case in cases}
+    return lambda job, tables: runs[job, tables].result()
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""

@@ -51,10 +51,10 @@ def prices_from(returns):
 
 
 @both_inputs
-def test_price_bands_are_quoted_prices_near_their_rank(spark, folders, tables):
+def test_price_bands_are_quoted_prices_near_their_rank(folders, finished, tables):
     sql = f"SELECT ticker, list(close_price) FROM {USABLE_QUOTES} GROUP BY ticker"
     closes = lists_by_key(folders[tables], sql)
-    bands = market.approx_price_bands(spark, folders[tables]).collect()
+    bands = finished(market.approx_price_bands, tables)[0].collect()
     assert {row.ticker: row.quote_count for row in bands} == {t: len(c) for t, c in closes.items()}
     for row in bands:
         for estimate, fraction in [(row.p05, 0.05), (row.p50, 0.5), (row.p95, 0.95)]:
@@ -62,13 +62,13 @@ def test_price_bands_are_quoted_prices_near_their_rank(spark, folders, tables):
 
 
 @both_inputs
-def test_aum_percentiles_are_client_totals_near_their_rank(spark, folders, tables):
+def test_aum_percentiles_are_client_totals_near_their_rank(folders, finished, tables):
     totals = lists_by_key(
         folders[tables],
         f"SELECT risk_profile, list(aum) FROM ({CURRENT_AUM}) JOIN {FIRST_PROFILES} "
         "USING (client_id) GROUP BY risk_profile",
     )
-    rows = book.approx_aum_percentiles(spark, folders[tables]).collect()
+    rows = finished(book.approx_aum_percentiles, tables)[0].collect()
     assert {row[:2] for row in rows} == set(itertools.product(totals, [25, 50, 75, 90, 99]))
     for row in rows:
         assert row.client_count == len(totals[row.risk_profile])
@@ -76,7 +76,7 @@ def test_aum_percentiles_are_client_totals_near_their_rank(spark, folders, table
 
 
 @both_inputs
-def test_reach_is_close_to_the_true_counts(spark, folders, tables):
+def test_reach_is_close_to_the_true_counts(folders, finished, tables):
     exact = query(
         folders[tables],
         """SELECT ticker, count(DISTINCT client_id) FILTER (is_held) AS holders,
@@ -86,7 +86,7 @@ def test_reach_is_close_to_the_true_counts(spark, folders, tables):
                  UNION SELECT client_id, ticker, false FROM candidates)
            WHERE client_id || ticker IS NOT NULL GROUP BY ticker""",
     ).to_pylist()
-    found = {row.ticker: row for row in book.approx_ticker_reach(spark, folders[tables]).collect()}
+    found = {row.ticker: row for row in finished(book.approx_ticker_reach, tables)[0].collect()}
     assert len(found) == len(exact)
     for row, name in itertools.product(exact, ["holders", "offered", "reach"]):
         assert found[row["ticker"]][name] == pytest.approx(row[name], rel=0.05)
@@ -166,8 +166,8 @@ def test_shortest_mix_is_optimal_for_any_points(points):
 
 
 @both_inputs
-def test_allocations_have_the_least_variance(spark, folders, tables):
-    allocated = portfolios.min_variance_allocation(spark, folders[tables])
+def test_allocations_have_the_least_variance(folders, finished, tables):
+    allocated, _ = finished(portfolios.min_variance_allocation, tables)
     assert_allocations_are_best(allocated, folders[tables])
 
 

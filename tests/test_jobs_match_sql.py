@@ -1,11 +1,20 @@
 """Every job with a fixed result gives what its plain SQL statement gives."""
 
+from pathlib import Path
+
 import pytest
 
 from foliomill.cli import jobs
 from tests.compare import assert_same_rows, query
 from tests.statements import SQL_OF, job_name
 
+DOCUMENTED_COLUMNS = (Path(__file__).parents[1] / "docs" / "columns.md").read_text().splitlines()
+
+
+def assert_documented(job, result):
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in result.dtypes)
+    assert f"| `{job_name(job)}` | {columns} |" in DOCUMENTED_COLUMNS
+
 
 @pytest.mark.parametrize("tables", ["odd", "sample", "empty"])
 @pytest.mark.parametrize("job", SQL_OF, ids=job_name)
@@ -13,7 +22,9 @@ def test_job_matches_sql(spark, folders, side_by_side, job, tables):
     def check(job, tables):
         expected = query(folders[tables], SQL_OF[job])
         assert expected.num_rows or tables == "empty", "the inputs give the job nothing to do"
-        assert_same_rows(job(spark, folders[tables]), expected)
+        result = job(spark, folders[tables])
+        assert_same_rows(result, expected)
+        assert_documented(job, result)
 
     side_by_side(check)
 
@@ -21,6 +32,8 @@ def test_job_matches_sql(spark, folders, side_by_side, job, tables):
 @pytest.mark.parametrize("job", [job for job in jobs().values() if job not in SQL_OF], ids=job_name)
 def test_estimates_and_models_give_no_rows_for_empty_tables(spark, folders, side_by_side, job):
     def check(job):
-        assert job(spark, folders["empty"]).collect() == []
+        result = job(spark, folders["empty"])
+        assert result.collect() == []
+        assert_documented(job, result)
 
     side_by_side(check)

@@ -1,12 +1,14 @@
 """Models are measured on held-out data against simple baselines, and must not learn from it."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from foliomill.distributed.together import run_together
 from foliomill.models import classifiers, price_paths, segments
 from foliomill.models.store import load_model
 from foliomill.plans import learning
@@ -19,6 +21,13 @@ from tests.made_up import odd_tables, write_tables
 
 both_inputs = pytest.mark.parametrize("tables", ["odd", "sample"])
 
+_PAIRS = """(
+    SELECT client_id, ticker,
+           count(*) OVER client >= 5 AND last_seq = max(last_seq) OVER client AS hidden
+    FROM (SELECT client_id, ticker, max(seq) AS last_seq FROM holdings
+          WHERE client_id || ticker IS NOT NULL GROUP BY ALL)
+    WINDOW client AS (PARTITION BY client_id))"""
+
 
 def split_sql(known, seq):
     return f"if({known} IS NULL, 'unlabelled', if({seq} % 5 = 0, 'test', 'train'))"
@@ -31,13 +40,13 @@ def measure(folder, result, sql):
 
 
 def report(spark, output, subject):
-    return Outputs(spark, str(output)).table(f"{subject}_report").read().first()
+    return Outputs(spark, output).table(f"{subject}_report").read().first()
 
 
 @both_inputs
-def test_buy_flags_rival_the_commonest_flag_of_each_outlook(spark, folders, tmp_path, tables):
+def test_buy_flags_rival_the_commonest_flag_of_each_outlook(spark, folders, finished, tables):
     folder = folders[tables]
-    scored = learning.learn_buy_flag(spark, folder, str(tmp_path))
+    scored, output = finished(learning.learn_buy_flag, tables)
     assert_matches_sql(
         scored.select("seq", "known_flag", "data_split"),
         folder,
@@ -56,17 +65,17 @@ def test_buy_flags_rival_the_commonest_flag_of_each_outlook(spark, folders, tmp_
                  FROM result JOIN candidates USING (seq)) WHERE data_split = 'test'""",
     )
     assert errors <= baseline_errors + 0.02 * rows + 3
-    assert report(spark, tmp_path, "buy_flag")[:2] == (rows, errors)
+    assert report(spark, output, "buy_flag")[:2] == (rows, errors)
 
-    saved = load_model(Outputs(spark, str(tmp_path)), "buy_flag_model")
+    saved = load_model(Outputs(spark, output), "buy_flag_model")
     examples = classifiers.buy_flag_examples(read_inputs(spark, folder).candidates)
     assert_same_rows(classifiers.score_buy_flags(saved, examples), scored)
 
 
 @both_inputs
-def test_volatility_classes_rival_the_nearest_median(spark, folders, tables):
+def test_volatility_classes_rival_the_nearest_median(spark, folders, finished, tables):
     folder = folders[tables]
-    scored = learning.learn_volatility_class(spark, folder)
+    scored, _ = finished(learning.learn_volatility_class, tables)
     assert_matches_sql(
         scored.where("predicted_class IN (1, 2, 3)").drop("predicted_class"),
         folder,
@@ -89,9 +98,9 @@ def test_volatility_classes_rival_the_nearest_median(spark, folders, tables):
 
 
 @both_inputs
-def test_risk_profiles_rival_the_commonest_class_held(spark, folders, tables):
+def test_risk_profiles_rival_the_commonest_class_held(spark, folders, finished, tables):
     folder = folders[tables]
-    scored = learning.learn_risk_profile(spark, folder)
+    scored, _ = finished(learning.learn_risk_profile, tables)
     commonest = f"""(
         SELECT client_id, first(risk_class ORDER BY lots DESC, risk_class) AS code
         FROM (SELECT client_id, risk_class, count(*) AS lots
@@ -114,7 +123,7 @@ def test_risk_profiles_rival_the_commonest_class_held(spark, folders, tables):
     assert errors <= baseline_errors + 0.05 * rows + 4
 
 
-def test_held_out_labels_and_prices_change_no_prediction(spark, folders, tmp_path):
+def test_held_out_labels_and_prices_change_no_prediction(spark, finished, tmp_path):
     tables = odd_tables()
 
     def relabel(name, label):
@@ -131,18 +140,39 @@ def test_held_out_labels_and_prices_change_no_prediction(spark, folders, tmp_pat
         "prices": prices,
     }
     changed = write_tables(tmp_path, **tables | changes)
-    for job, columns in [
-        (learning.learn_buy_flag, ["seq", "buy_probability"]),
-        (learning.learn_risk_profile, ["client_id", "predicted_profile"]),
-        (learning.learn_price_model, ["ticker", "price_date", "predicted_price"]),
-    ]:
-        assert_same_rows(job(spark, changed)[columns], job(spark, folders["odd"])[columns])
+    predictions = {
+        learning.learn_buy_flag: ["seq", "buy_probability"],
+        learning.learn_risk_profile: ["client_id", "predicted_profile"],
+        learning.learn_price_model: ["ticker", "price_date", "predicted_price"],
+    }
+    results = run_together(spark, *(partial(job, spark, changed) for job in predictions))
+    for result, (job, columns) in zip(results, predictions.items()):
+        original, _ = finished(job, "odd")
+        assert_same_rows(result[columns], original[columns])
+
+
+def test_held_out_classes_and_hidden_tickers_change_no_prediction(
+    spark, folders, finished, tmp_path
+):
+    tables = odd_tables()
+    pairs = query(folders["odd"], _PAIRS).to_pylist()
+    hidden = {(pair["client_id"], pair["ticker"]) for pair in pairs if pair["hidden"]}
+    holdings = [
+        (*lot[:2], "OTHER", *lot[3:]) if lot[1:3] in hidden else lot for lot in tables["holdings"]
+    ]
+    forecasts = [(*row[:-1], 3) if row[0] % 5 == 0 else row for row in tables["forecasts"]]
+    changed = write_tables(tmp_path, **tables | {"holdings": holdings, "forecasts": forecasts})
+    jobs = learning.learn_volatility_class, learning.suggest_candidates
+    results = run_together(spark, *(partial(job, spark, changed) for job in jobs))
+    for job, result in zip(jobs, results):
+        original, _ = finished(job, "odd")
+        assert_same_rows(*(rows.drop("known_class", "data_split") for rows in (result, original)))
 
 
 @both_inputs
-def test_price_model_rivals_the_last_known_price(spark, folders, tmp_path, tables):
+def test_price_model_rivals_the_last_known_price(spark, folders, finished, tables):
     folder = folders[tables]
-    scored = learning.learn_price_model(spark, folder, str(tmp_path))
+    scored, output = finished(learning.learn_price_model, tables)
     assert_matches_sql(
         scored.where("predicted_price > 0").drop("predicted_price"),
         folder,
@@ -158,13 +188,13 @@ def test_price_model_rivals_the_last_known_price(spark, folders, tmp_path, table
     model_error = (rows.predicted_price / rows.actual_price - 1).abs().mean()
     naive_error = (rows.naive_price / rows.actual_price - 1).abs().mean()
     assert naive_error != model_error <= 1.25 * naive_error + 0.01
-    assert report(spark, tmp_path, "price") == pytest.approx((len(rows), model_error, naive_error))
+    assert report(spark, output, "price") == pytest.approx((len(rows), model_error, naive_error))
 
 
 @both_inputs
-def test_price_paths_cover_180_days_and_rival_the_last_price(spark, folders, tmp_path, tables):
+def test_price_paths_cover_180_days_and_rival_the_last_price(spark, folders, finished, tables):
     folder = folders[tables]
-    paths = learning.forecast_price_paths(spark, folder, str(tmp_path))
+    paths, output = finished(learning.forecast_price_paths, tables)
     assert dict(paths.dtypes) == SCHEMAS["forecast_prices"]
     rows = paths.toPandas().sort_values("seq")
     assert rows.seq.tolist() == list(range(1, len(rows) + 1))
@@ -175,7 +205,7 @@ def test_price_paths_cover_180_days_and_rival_the_last_price(spark, folders, tmp
     assert (grid / grid.iloc[0]).stack(future_stack=True).between(0.5, 2).all()
     weekend = [day.weekday() >= 5 for day in grid.index]
     assert (grid.diff()[weekend] == 0).all(axis=None)
-    held_out = report(spark, tmp_path, "price_path")
+    held_out = report(spark, output, "price_path")
     assert held_out.test_rows > 0 and held_out.model_error <= 1.1 * held_out.naive_error
 
 
@@ -218,8 +248,8 @@ def assert_good_segments(rows):
 
 
 @both_inputs
-def test_segments_are_nearly_the_tightest_possible(spark, folders, tables):
-    segmented = learning.client_segments(spark, folders[tables])
+def test_segments_are_nearly_the_tightest_possible(spark, folders, finished, tables):
+    segmented, _ = finished(learning.client_segments, tables)
     shares = ", ".join(
         f"sum(if(risk_class = {n}, market_value, 0)) / sum(market_value) AS share_{n}"
         for n in (1, 2, 3)
@@ -256,16 +286,8 @@ def test_fewer_distinct_points_give_fewer_segments(spark):
     assert segments_of(spark, [0.0, 0.0, 1.0]).segment.tolist() == [0, 0, 1]
 
 
-_PAIRS = """(
-    SELECT client_id, ticker,
-           count(*) OVER client >= 5 AND last_seq = max(last_seq) OVER client AS hidden
-    FROM (SELECT client_id, ticker, max(seq) AS last_seq FROM holdings
-          WHERE client_id || ticker IS NOT NULL GROUP BY ALL)
-    WINDOW client AS (PARTITION BY client_id))"""
-
-
 @both_inputs
-def test_suggestions_equal_scoring_every_ticker_for_every_client(spark, folders, tmp_path, tables):
+def test_suggestions_equal_scoring_every_ticker_for_every_client(spark, folders, finished, tables):
     pairs = query(folders[tables], _PAIRS).to_pandas()
     known, hidden = pairs[~pairs.hidden], pairs[pairs.hidden]
     held = pd.crosstab(known.client_id, known.ticker).astype(float)
@@ -273,7 +295,8 @@ def test_suggestions_equal_scoring_every_ticker_for_every_client(spark, folders,
     boosts = together.div(held.sum(), axis=0) - share
     scores = (held @ boosts.where((together >= 5) & (boosts >= 0.05), 0) + share).mask(held > 0)
 
-    found = learning.suggest_candidates(spark, folders[tables], str(tmp_path)).toPandas()
+    suggested, output = finished(learning.suggest_candidates, tables)
+    found = suggested.toPandas()
     assert set(found.client_id) == set(held.index[scores.notna().any(axis=1)])
     for client, rows in found.sort_values("suggestion_rank").groupby("client_id"):
         best = scores.loc[client].dropna().nlargest(5).tolist()
@@ -288,5 +311,5 @@ def test_suggestions_equal_scoring_every_ticker_for_every_client(spark, folders,
     )
     hits = len(hidden.merge(found))
     rates = len(hidden), hits / len(hidden), baseline / len(hidden)
-    assert report(spark, tmp_path, "suggestion") == pytest.approx(rates)
+    assert report(spark, output, "suggestion") == pytest.approx(rates)
     assert tables == "odd" or hits > 1.5 * baseline
