@@ -6,6 +6,7 @@ shortlist is solved by column generation: a join finds the buys that would still
 variance, they enter the working set in place of unused ones, and this repeats until none is left.
 """
 
+import math
 from functools import reduce
 
 import pandas as pd
@@ -50,19 +51,24 @@ def min_variance_allocation(
 def _least_variance_weights(
     buys: DataFrame, vectors: DataFrame, days: int, working_set: int
 ) -> DataFrame:
-    """The buys with a positive ``weight`` in the best mix of their shortlist."""
+    """The buys with a positive ``weight`` in the best mix of their shortlist.
+
+    A shortlist gets another pass only while its variance keeps falling, so the loop always ends.
+    """
     calmest = top_per_key(buys, SHORTLIST, ["variance", "ticker"], working_set).select(*_BUY)
     weights = _solve(calmest, vectors, days)
-    unsettled = buys.groupBy(*SHORTLIST).count().where(F.col("count") > working_set)
-    settled = []
+    too_long = buys.groupBy(*SHORTLIST).count().where(F.col("count") > working_set)
+    unsettled, settled = too_long.select(*SHORTLIST, F.lit(math.inf).alias("to_beat")), []
     while not unsettled.isEmpty():
         weights = materialize(weights)
         outside = with_matches(buys, unsettled, SHORTLIST).join(weights, _BUY, "left_anti")
         mixes = _mixes(with_matches(weights, unsettled, SHORTLIST), vectors, days)
-        unsettled = materialize(_improving_buys(outside, mixes, vectors, working_set))
-        settled.append(without_matches(weights, unsettled, SHORTLIST))
-        in_use = with_matches(weights, unsettled, SHORTLIST).select(*_BUY)
-        weights = _solve(in_use.union(unsettled), vectors, days)
+        improved = mixes.join(unsettled, SHORTLIST).where("mix_variance < to_beat")
+        entering = materialize(_improving_buys(outside, improved, vectors, working_set))
+        unsettled = entering.groupBy(*SHORTLIST).agg(F.min("mix_variance").alias("to_beat"))
+        settled.append(without_matches(weights, entering, SHORTLIST))
+        in_use = with_matches(weights, entering, SHORTLIST).select(*_BUY)
+        weights = _solve(in_use.union(entering.select(*_BUY)), vectors, days)
     return reduce(DataFrame.union, settled, weights)
 
 
@@ -88,9 +94,9 @@ def _mixes(weights: DataFrame, vectors: DataFrame, days: int) -> DataFrame:
 def _improving_buys(
     outside: DataFrame, mixes: DataFrame, vectors: DataFrame, count: int
 ) -> DataFrame:
-    """The ``count`` buys of each shortlist whose covariance with its mix is furthest below par."""
+    """The ``count`` buys of each shortlist that would lower the variance of its mix fastest."""
     compared = skew_join(skew_join(outside, vectors, "ticker"), mixes, SHORTLIST)
     gap = F.col("mix_variance") - dot("mix", "vector")
     least_gap = _ENTRY_MARGIN * (RELATIVE_GAP * F.col("mix_variance") + ABSOLUTE_GAP)
-    improving = compared.where(gap > least_gap).select(*_BUY, gap.alias("gap"))
-    return top_per_key(improving, SHORTLIST, [F.desc("gap"), "ticker"], count).select(*_BUY)
+    improving = compared.where(gap > least_gap).select(*_BUY, "mix_variance", gap.alias("gap"))
+    return top_per_key(improving, SHORTLIST, [F.desc("gap"), "ticker"], count)

@@ -33,7 +33,8 @@ _SCREENING_MARGIN = 0.005
 def centred_returns(prices: DataFrame) -> tuple[DataFrame, int]:
     """``(ticker, vector, variance)`` for the tickers with enough returns, and the vectors' length.
 
-    The vectors are centred and scaled so that their inner products are sample covariances.
+    The vectors are centred and scaled so that their inner products are sample covariances. A ticker
+    whose prices are so absurd that its variance overflows is left out.
     """
     vectors, days = return_vectors(prices)
     scale = math.sqrt(max(days - 1, 1))
@@ -46,7 +47,8 @@ def centred_returns(prices: DataFrame) -> tuple[DataFrame, int]:
     centred = vectors.where(F.col("return_count") >= FEWEST_RETURNS).select(
         "ticker", vector.alias("vector")
     )
-    return materialize(centred.withColumn("variance", squared_length("vector"))), days
+    measured = materialize(centred.withColumn("variance", squared_length("vector")))
+    return measured.where(F.col("variance") < math.inf), days
 
 
 def correlated_tickers(prices: DataFrame, threshold: float = HIGH_CORRELATION) -> DataFrame:

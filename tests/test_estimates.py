@@ -171,18 +171,19 @@ def test_allocations_have_the_least_variance(folders, finished, tables):
     assert_allocations_are_best(allocated, folders[tables])
 
 
-def test_a_shortlist_longer_than_the_working_set_is_solved_whole(spark, tmp_path):
-    noise = np.random.default_rng(5).normal(0, 0.01, (31, 70))
-    offers = [("long", n) for n in range(30)] + [("short", 0), ("short", 1)]
+@pytest.mark.parametrize(("buys", "working_set"), [(30, 8), (400, allocation.WORKING_SET)])
+def test_a_shortlist_beyond_the_working_set_is_solved_whole(spark, tmp_path, buys, working_set):
+    noise = np.random.default_rng(5).normal(0, 0.01, (buys + 1, 70))
+    offers = [("long", n) for n in range(buys)] + [("short", 0), ("short", 1)]
     folder = write_tables(
         tmp_path,
-        prices=prices_from(noise[1:] + noise[0] * np.linspace(-3, 1, 30)[:, None]),
+        prices=prices_from(noise[1:] + noise[0] * np.linspace(-3, 1, buys)[:, None]),
         client_profiles=[(1, "long", None, 1), (2, "short", None, 1)],
         candidates=in_sequence((c, f"T{n}", "Up", 1, 1, 1, 1, None, "Buy") for c, n in offers),
         requests=in_sequence((client, 1, 900, 1, at("2024-01-30")) for client in ("long", "short")),
     )
     inputs = read_inputs(spark, folder)
     allocated = allocation.min_variance_allocation(
-        AdviceRun(inputs).served, inputs.candidates, inputs.prices, working_set=8
+        AdviceRun(inputs).served, inputs.candidates, inputs.prices, working_set
     )
     assert_allocations_are_best(allocated, folder)
