@@ -28,7 +28,7 @@ _GRAM_LENGTHS = (3, 4, 5)
 # Every text has the first feature once. All pairs of a word with itself share the second.
 _END_OF_TEXT, _DOUBLED_WORD = 0, 1
 # A word brings over a dozen features. Counted once, its pair would be lost among them.
-_PAIR_COUNT = 8
+_PAIR_COUNT = 2
 _VECTOR_RATE, _OUTPUT_RATE = 0.5, 0.02
 _FEWEST_STEPS = 4000
 
@@ -46,7 +46,7 @@ def train_quality(
     sample_rows: int = 4000,
     sample_bytes: int = 12 * 2**20,
     dimensions: int = 8,
-    epochs: int = 4,
+    epochs: int = 2,
     seed: int = 0,
 ) -> QualityModel:
     """Fit a model by stochastic gradient descent to ``labels``: ``doc_id`` and ``label``, 1 if good.
@@ -59,8 +59,10 @@ def train_quality(
     random = np.random.default_rng(seed)
     vectors = np.zeros((2**_BUCKET_BITS, dimensions), np.float32)
     output = random.standard_normal((2, dimensions), np.float32) / dimensions**0.5
-    passes = max(epochs, _FEWEST_STEPS // max(len(bags), 1))
-    order = np.concatenate([random.permutation(len(bags)) for _ in range(passes)])
+    # The labels take turns, so that the rarer one is learned as well as the other.
+    turns = max(epochs * len(bags), _FEWEST_STEPS) // 2
+    by_label = [random.permutation(np.flatnonzero(targets == label)) for label in set(targets)]
+    order = np.ravel([np.resize(rows, turns) for rows in by_label], "F")
     for step, row in enumerate(order):
         (buckets, shares), decay = bags[row], 1 - step / len(order)
         used = vectors.take(buckets, axis=0)
