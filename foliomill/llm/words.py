@@ -66,7 +66,7 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array, separators: bytes, lower: bool = True) -> Words:
     """Part binary texts at the ``separators``; with ``lower``, A to Z become a to z."""
-    data = b"\n".join([b"", *texts.to_pylist(), b""])
+    data = b"\n".join([b"", *as_list(texts), b""])
     is_letter = bytes(code not in separators for code in range(256))
     inside = np.frombuffer(data.translate(is_letter), bool)
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
@@ -78,6 +78,11 @@ def split_words(texts: pa.Array, separators: bytes, lower: bool = True) -> Words
     return Words(spelled, bounds, np.frombuffer(data, np.uint8), starts, ends, text_starts)
 
 
+def as_list(strings: pa.Array) -> list:
+    """Strings or bytes as Python objects. ``to_pylist`` takes ten times as long for short ones."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def cut_at(letters: pa.Buffer, bounds: np.ndarray) -> pa.Array:
     """The stretches of a buffer as a binary array, without copying them."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), letters]
@@ -92,12 +97,12 @@ def vocabulary_of(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def word_hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_list(words)), np.uint64, len(words))
 
 
 def characters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of the words with a space between and around them, and where those are."""
-    line = b" ".join([b"", *words.to_pylist(), b""]).decode(errors="replace")
+    line = b" ".join([b"", *as_list(words), b""]).decode(errors="replace")
     codes = np.frombuffer(line.encode("utf-32-le"), np.uint32)
     return codes, np.flatnonzero(codes == ord(" "))
 
