@@ -11,6 +11,7 @@ from foliomill.llm import neighbours
 from foliomill.llm.corpus import (
     END_ID,
     LEAST_QUALITY,
+    LEAST_TOXICITY,
     SCHEDULES,
     default_tokenizer,
     is_held_out,
@@ -22,10 +23,12 @@ from foliomill.llm.curriculum import in_rotation, plan_curriculum
 from foliomill.llm.decontamination import find_contamination
 from foliomill.llm.licence_templates import BASE_PHRASES
 from foliomill.llm.licences import scan_licences
+from foliomill.llm.passages import Likeness, repeated_passages
 from foliomill.llm.quality import score_quality, train_quality
 from foliomill.llm.resharding import ShardedCorpus, reshard, row_size
 from foliomill.llm.simhash import near_duplicate_groups
 from foliomill.llm.token_shards import write_token_shards
+from foliomill.llm.toxicity import score_toxicity, train_toxicity
 
 
 def licence_scan(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -121,6 +124,18 @@ def benchmark_overlap(spark: SparkSession, input_dir: str, window_words: int = 1
     )
 
 
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels, and score every document."""
+    docs = read_table(spark, input_dir, "documents")
+    model = train_toxicity(docs, training_labels(spark, input_dir, "toxic"))
+    return _predictions(score_toxicity(docs, model), LEAST_TOXICITY)
+
+
+def duplicate_passages(spark: SparkSession, input_dir: str, passage_words: int = 50) -> DataFrame:
+    """List the passages that repeat, or nearly repeat, one in an earlier document."""
+    return repeated_passages(read_table(spark, input_dir, "documents"), Likeness(passage_words))
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
