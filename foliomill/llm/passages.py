@@ -97,15 +97,18 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _windows(batch: pa.RecordBatch, likeness: Likeness) -> np.ndarray:
-    """The compact windows of some texts, each as the ``starts`` from ``centre - lead`` on."""
+    """The compact windows of some texts, each as the ``starts`` from ``centre - lead`` on.
+
+    The ``key`` is the min-hash, rounded so that its remainder tells which hash function gave it.
+    """
     shingles, stretches = shingles_of(batch["text"], likeness.shingle_words)
     found = []
-    for salt in scrambled(np.arange(1, likeness.hashes + 1, dtype=np.uint64)):
+    for number, salt in enumerate(scrambled(np.arange(1, likeness.hashes + 1, dtype=np.uint64))):
         hashes = shingles * (salt | np.uint64(1))
         text, left, centre, right = compact_windows(hashes, stretches, likeness.width)
         first = np.maximum(left, centre - likeness.width + 1)
         windows = np.zeros(len(text), _WINDOW)
-        windows["key"] = hashes[centre].view(np.int64)
+        windows["key"] = hashes[centre].view(np.int64) // likeness.hashes * likeness.hashes + number
         windows["doc_id"] = batch["doc_id"].to_numpy()[text]
         windows["centre"], windows["lead"] = centre - stretches[0][text], centre - first
         windows["starts"] = np.minimum(centre, right - likeness.width) + 1 - first
@@ -166,6 +169,7 @@ def _claims(windows: DataFrame, likeness: Likeness) -> DataFrame:
         (F.col("source.centre") - F.col("centre")).alias("shift"),
         (F.col("centre") - F.col("lead")).alias("first"),
         "starts",
+        F.pmod("key", F.lit(likeness.hashes)).cast("short").alias("function"),
     )
     pointing = skew_join(windows, across_documents, "key").select("doc_id", pointer.alias("pointer"))
     per_document = pointing.repartition("doc_id").groupBy("doc_id")
@@ -180,7 +184,7 @@ def _claims(windows: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _join_intervals(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[pa.RecordBatch]:
     doc_id = batch["doc_id"].take(batch["pointers"].value_parent_indices()).to_numpy()
-    source_id, shift, first, starts = (f.to_numpy() for f in batch["pointers"].flatten().flatten())
+    source_id, shift, first, starts, _ = (f.to_numpy() for f in batch["pointers"].flatten().flatten())
     order = np.lexsort((shift, source_id, doc_id))
     doc_id, source_id, shift, first, starts = (
         column[order].astype(np.int64) for column in (doc_id, source_id, shift, first, starts)
