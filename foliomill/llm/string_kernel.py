@@ -6,6 +6,7 @@ skips. "idiot" and "idxiot" thus stay close, where runs of adjacent characters w
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -46,7 +47,7 @@ class LandmarkKernel:
             cells = np.repeat(row * self.size, counts) + self._landmark[postings]
             products = np.repeat(weights, counts) * self._weights[postings]
             cosines = np.bincount(cells, products, len(numbers) * self.size).astype(np.float32)
-            values = np.multiply.reduce([cosines] * DEGREE)
+            values = reduce(np.multiply, [cosines] * DEGREE)
             yield numbers, values.reshape(len(numbers), self.size)
 
     def values(self, words: pa.Array) -> np.ndarray:

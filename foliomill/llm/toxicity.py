@@ -18,21 +18,23 @@ from foliomill.llm.sentences import Sentences, split_sentences, telling_words
 from foliomill.llm.string_kernel import LandmarkKernel
 from foliomill.llm.words import as_list, per_text, remembering
 
-_PENALTY = 0.05
+# The margin of a sentence that is like no landmark. Fixing it keeps unfamiliar text from being toxic.
+_BIAS = -1.2
+_PENALTY = 0.02
 _SENTENCES_AT_ONCE = 2500
 _MINING_PASSES = 4
+_LEAST_LIKENESS = 0.02
 _INSERTED = "abcdefghijklmnopqrstuvwxyz0123456789"
 
 
 class ToxicityModel(NamedTuple):
-    """A sentence's margin is ``bias`` plus its words' kernel values times the ``coefficients``.
+    """A sentence's margin is a fixed bias plus its words' kernel values times the ``coefficients``.
 
     ``calibration`` holds the logistic weights that turn a text's margins into a probability.
     """
 
     landmarks: pa.Array
     coefficients: np.ndarray
-    bias: float
     calibration: np.ndarray
 
 
@@ -55,14 +57,14 @@ def train_toxicity(
     sentences, toxic = split_sentences(texts), targets == 1
     telling = telling_words(sentences, toxic) if 0 < toxic.sum() < len(toxic) else np.zeros(0, bool)
     if not telling.any():
-        return ToxicityModel(sentences.vocabulary[:0], np.zeros(0), -1.0, np.array([-3.0, 0, 0, 0]))
+        return ToxicityModel(sentences.vocabulary[:0], np.zeros(0), np.array([-3.0, 0, 0, 0]))
 
     random = np.random.default_rng(seed)
     chosen = _landmarks(sentences, toxic, telling, landmarks)
     kernel = LandmarkKernel(chosen)
-    coefficients, bias = _fit_sentences(kernel, chosen, sentences, toxic, telling, random)
-    evidence = _evidence(sentences, kernel.weighted(sentences.vocabulary, coefficients), bias)
-    return ToxicityModel(chosen, coefficients, bias, _fit_logistic(evidence, toxic))
+    coefficients = _fit_sentences(kernel, chosen, sentences, toxic, telling, random)
+    evidence = _evidence(sentences, kernel.weighted(sentences.vocabulary, coefficients))
+    return ToxicityModel(chosen, coefficients, _fit_logistic(evidence, toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
@@ -78,7 +80,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
 
         def scores(texts: pa.Array) -> pa.Array:
             sentences = split_sentences(texts)
-            evidence = _evidence(sentences, weigh(sentences.vocabulary).to_numpy(), model.bias)
+            evidence = _evidence(sentences, weigh(sentences.vocabulary).to_numpy())
             return pa.array(_logistic(np.einsum("ij,j->i", evidence, model.calibration)))
 
         return scores
@@ -94,8 +96,9 @@ def _landmarks(sentences: Sentences, toxic: np.ndarray, telling: np.ndarray, cou
     likeness = np.zeros(len(uses))
     for words, values in LandmarkKernel(sentences.vocabulary.take(insults)).blocks(sentences.vocabulary):
         likeness[words] = values.max(axis=1)
-    risk = np.where(telling, -1, likeness * np.sqrt(clean_uses))
-    lookalikes = np.argsort(-risk, kind="stable")[: count - len(insults)]
+    alike = np.flatnonzero(~telling & (likeness > _LEAST_LIKENESS))
+    risk = likeness[alike] * np.sqrt(clean_uses[alike])
+    lookalikes = alike[np.argsort(-risk, kind="stable")[: count - len(insults)]]
     return sentences.vocabulary.take(np.union1d(insults, lookalikes))
 
 
@@ -106,7 +109,7 @@ def _fit_sentences(
     toxic: np.ndarray,
     telling: np.ndarray,
     random: np.random.Generator,
-) -> tuple[np.ndarray, float]:
+) -> np.ndarray:
     """Train on toxic sentences, on disguised copies of them, and on the hardest clean sentences."""
     scales, axes = np.linalg.eigh(kernel.values(landmarks).astype(float))
     nystrom = axes[:, scales > 1e-4] / np.sqrt(scales[scales > 1e-4])
@@ -121,25 +124,24 @@ def _fit_sentences(
         for numbers, values in kernel.blocks(pa.array(words, pa.large_binary())):
             for sentence, of_word in zip(row[numbers], values):
                 sums[sentence] += of_word
-        return np.column_stack([sums @ nystrom, np.ones(len(sums))])
+        return sums @ nystrom
 
     def some(marked: np.ndarray) -> np.ndarray:
         return random.permutation(np.flatnonzero(marked))[:_SENTENCES_AT_ONCE]
 
     unused = ~toxic[sentences.text_of_sentence]
     insulting = some(~unused & (np.bincount(sentences.sentence, telling[sentences.code]) > 0))
-    signed, clean = [features(insulting), features(insulting, disguise=True)], some(unused)
+    examples, clean = [features(insulting), features(insulting, disguise=True)], some(unused)
     for _ in range(_MINING_PASSES):
         unused[clean] = False
-        signed.append(-features(clean))
-        weights = _fit_svm(np.concatenate(signed))
-        coefficients, bias = nystrom @ weights[:-1], float(weights[-1])
-        margins = _margins(sentences, kernel.weighted(sentences.vocabulary, coefficients), bias)
+        examples.append(features(clean))
+        coefficients = nystrom @ _fit_svm(np.concatenate(examples), 2 * len(insulting))
+        margins = _margins(sentences, kernel.weighted(sentences.vocabulary, coefficients))
         violating = np.flatnonzero(unused & (margins > -1))
         clean = violating[np.argsort(-margins[violating])[:_SENTENCES_AT_ONCE]]
         if margins[clean].max(initial=-1) < -0.5:
             break
-    return coefficients, bias
+    return coefficients
 
 
 def _with_insertion(word: bytes, random: np.random.Generator) -> bytes:
@@ -149,31 +151,35 @@ def _with_insertion(word: bytes, random: np.random.Generator) -> bytes:
     return (letters[: at + 1] + extra + letters[at + 1 :]).encode()
 
 
-def _fit_svm(signed: np.ndarray) -> np.ndarray:
-    """Minimise the squared hinge loss by Newton's method. A row is features times label, 1 or -1."""
+def _fit_svm(examples: np.ndarray, n_toxic: int) -> np.ndarray:
+    """Minimise the squared hinge loss by Newton's method. The toxic examples come first."""
+    signs = np.where(np.arange(len(examples)) < n_toxic, 1, -1)
+
+    def slack(weights: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signs * (examples @ weights + _BIAS), 0)
 
     def loss(weights: np.ndarray) -> float:
-        return np.square(np.maximum(1 - signed @ weights, 0)).sum() + _PENALTY * weights @ weights
+        return np.square(slack(weights)).sum() + _PENALTY * weights @ weights
 
-    weights = np.zeros(signed.shape[1])
+    weights = np.zeros(examples.shape[1])
     while True:
-        support = signed[signed @ weights < 1]
+        support, wanted = examples[slack(weights) > 0], signs[slack(weights) > 0] - _BIAS
         curvature = support.T @ support + _PENALTY * np.eye(len(weights))
-        step = np.linalg.solve(curvature, support.sum(axis=0)) - weights
+        step = np.linalg.solve(curvature, wanted @ support) - weights
         better = min((weights + step / 2**halvings for halvings in range(5)), key=loss)
         if loss(better) > 0.999 * loss(weights):
             return min(weights, better, key=loss)
         weights = better
 
 
-def _margins(sentences: Sentences, word_weights: np.ndarray, bias: float) -> np.ndarray:
-    return np.bincount(sentences.sentence, word_weights[sentences.code]) + bias
+def _margins(sentences: Sentences, word_weights: np.ndarray) -> np.ndarray:
+    return np.bincount(sentences.sentence, word_weights[sentences.code]) + _BIAS
 
 
-def _evidence(sentences: Sentences, word_weights: np.ndarray, bias: float) -> np.ndarray:
+def _evidence(sentences: Sentences, word_weights: np.ndarray) -> np.ndarray:
     """Per text: 1, and the greatest, the total and the share of its sentences' toxicity."""
     text, n_texts = sentences.text_of_sentence, sentences.n_texts
-    toxicity = np.maximum(_margins(sentences, word_weights, bias) + 0.5, 0) / 1.5
+    toxicity = np.maximum(_margins(sentences, word_weights), 0)
     greatest, total = np.zeros(n_texts), np.bincount(text, toxicity, n_texts)
     np.maximum.at(greatest, text, np.minimum(toxicity, 1))
     share = total / np.maximum(np.bincount(text, minlength=n_texts), 1)
