@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
 
+_SPARE_KEY = "spare_join_key"
+
 
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -17,28 +19,25 @@ def with_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     return rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in _names(keys)))
 
 
-def _unpartitioned(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The same rows, with keys that the planner no longer knows to be partitioned by."""
-    return rows.withColumns({key: F.expr(f"greatest(`{key}`, NULL)") for key in keys})
-
-
 def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """An inner, left, left_semi or left_anti join in which a hot key is spread over many tasks.
 
     Spark broadcasts a side whose size allows it. Otherwise adaptive execution splits oversized
     partitions, but only if both sides come straight from a shuffle and nothing afterwards relies
     on the join's partitioning. A side that was just aggregated by the key, or a following step on
-    the same key, breaks that condition and leaves the hot key to one task. Hiding the
-    partitioning on the way in and out keeps the split possible.
+    the same key, breaks that condition and leaves the hot key to one task. One more key,
+    dropped afterwards, gives the join a partitioning of its own. The real keys stay plain columns,
+    so filters on them still reach both scans.
 
     Only an inner join is split on both sides. For the others, put the hot side on the left.
     """
     keys = _names(on)
     if how in ("inner", "left_semi"):
         left = with_keys(left, keys)
-    right = with_keys(right, keys)
-    joined = _unpartitioned(left, keys).join(_unpartitioned(right, keys), keys, how)
-    return _unpartitioned(joined, keys)
+    # Always 0, but not a literal, which the optimizer would take out of the keys again.
+    spare = F.expr(f"size(array_repeat(`{keys[0]}`, 0)) AS {_SPARE_KEY}")
+    left, right = left.select("*", spare), with_keys(right, keys).select("*", spare)
+    return left.join(right, [*keys, _SPARE_KEY], how).drop(_SPARE_KEY)
 
 
 def with_matches(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.distributed.joins import flag_matches, skew_join, with_keys
+from foliomill.distributed.joins import skew_join, with_keys
 from foliomill.distributed.ordered import numbered
 from foliomill.functions.numbers import or_zero
 from foliomill.functions.rules import is_buy, is_valid_request
@@ -54,31 +54,38 @@ def resolve_risk(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     return profiled.withColumn("risk_class", F.coalesce("risk_class", "risk_profile"))
 
 
+def _client_summaries(profiles: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per client: its first profile, its ``profile_rows``, and its shortlists' ``sizes``."""
+    sizes = shortlist_sizes(candidates)
+    entry = F.struct("risk_class", F.struct("matching_rows", "buy_rows"))
+    both = profiles.select("client_id", "seq", "risk_profile").unionByName(sizes, True)
+    return both.groupBy("client_id").agg(
+        F.min_by("risk_profile", "seq").alias("risk_profile"),
+        F.count("seq").alias("profile_rows"),
+        (F.count("matching_rows") > 0).alias("has_candidates"),
+        F.map_from_entries(F.collect_list(F.when(F.isnotnull("risk_class"), entry))).alias("sizes"),
+    )
+
+
 def triage(requests: DataFrame, profiles: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every request with its ``status``: 'served', or the first reason why it cannot be."""
-    sizes = shortlist_sizes(with_keys(candidates, "client_id"))
-    sized = skew_join(resolve_risk(requests, profiles), sizes, SHORTLIST, "left")
+    risk_class = F.coalesce("risk_class", "risk_profile")
+    shortlist = F.try_element_at("sizes", risk_class)
     status = (
         F.when(~is_valid_request(), "invalid_request")
-        .when(F.isnull("profile_rows"), "unknown_client")
+        .when(or_zero("profile_rows") == 0, "unknown_client")
         .when(~F.col("has_candidates"), "no_candidates")
-        .when(F.isnull("matching_rows"), "no_match_for_risk")
+        .when(shortlist.isNull(), "no_match_for_risk")
         .otherwise(SERVED)
     )
-    return flag_matches(sized, sizes, "client_id", "has_candidates").withColumns(
-        {
-            "status": status,
-            "matching_rows": or_zero("matching_rows"),
-            "buy_rows": or_zero("buy_rows"),
-        }
-    )
+    counts = {name: or_zero(shortlist[name]) for name in ("matching_rows", "buy_rows")}
+    known = skew_join(requests, _client_summaries(profiles, candidates), "client_id", "left")
+    return known.withColumns({"risk_class": risk_class, "status": status, **counts}).drop("sizes")
 
 
 def served_requests(requests: DataFrame, profiles: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The requests that ``triage`` serves, without the work of explaining the others."""
-    resolved = resolve_risk(requests.where(is_valid_request()), profiles)
-    profiled = resolved.where(F.isnotnull("profile_rows"))
-    return skew_join(profiled, shortlist_sizes(candidates), SHORTLIST).select(*SERVED_COLUMNS)
+    """The requests that ``triage`` serves."""
+    return served_among(triage(requests, profiles, candidates))
 
 
 def served_among(triaged: DataFrame) -> DataFrame:
