@@ -1,7 +1,8 @@
 """Segments of clients that spread their money over the risk classes in similar ways."""
 
-import numpy as np
-import pandas as pd
+import json
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +10,18 @@ from foliomill.distributed.joins import skew_join, with_keys
 from foliomill.functions.numbers import sum_where
 from foliomill.functions.rules import RISK_CLASSES
 from foliomill.operators.exposure import ticker_classes
+from foliomill.storage.workspace import materialize
 
 SEGMENTS = 5
 SHARES = [f"share_{code}" for code in RISK_CLASSES]
 
-_STARTS, _MOST_MOVES = 16, 50
-# Cells per unit of a share, from coarse to fine. The coarsest grid has about 4,000 cells in all.
-_GRID_STEPS = [2**bits for bits in range(6, 60, 4)]
-_MOST_CELLS = 100_000
+Centres = list[list[float]]
+
+_STARTS = 24
+# Lloyd's steps end when one lowers the best scatter by less than this fraction.
+_LEAST_GAIN = 0.002
+# Cells per unit of a share, from coarse to fine. The finest grid parts all distinct points.
+_GRID_STEPS = [2**bits for bits in range(6, 60, 6)] + [2.0**1023]
 # A grid is fine enough once the scatter inside its cells is this small a part of the result's.
 _TOLERATED_BLUR = 0.05
 
@@ -34,51 +39,75 @@ def client_shares(holdings: DataFrame, forecasts: DataFrame) -> DataFrame:
 def segment_centres(shares: DataFrame) -> DataFrame:
     """The ``segment`` number and shares of up to five centres, by k-means from many starts.
 
-    That takes hundreds of passes, so one aggregation first condenses any number of clients into a
-    bounded number of weighted grid cells. The grid is refined only if the clients are too close
-    together for it. MLlib's k-means does not suit such cells, as its seeding ignores weights.
+    Seeding and Lloyd's steps are aggregations that serve all starts at once, and only centres are
+    collected. They run over weighted grid cells, however many; the grid is refined for as long as
+    it blurs the result. MLlib's k-means does not suit such cells, as its seeding ignores weights.
     """
-    centres = []
     for steps in _GRID_STEPS:
-        cells = _grid_cells(shares, steps)
-        if not 0 < len(cells) <= _MOST_CELLS:
-            break
-        points, weights = cells[SHARES].to_numpy(), cells.clients.to_numpy()
-        scatter, centres = min(_k_means(points, weights, seed) for seed in range(_STARTS))
-        if cells.blur.sum() <= _TOLERATED_BLUR * scatter:
+        cells = materialize(_grid_cells(shares, steps))
+        scatter, centres = _settled(cells, _seeds(cells))
+        if (cells.agg(F.sum("blur")).first()[0] or 0) <= _TOLERATED_BLUR * scatter:
             break
     listed = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("segment", "centre")
     columns = (F.col("centre")[index].alias(name) for index, name in enumerate(SHARES))
     return shares.sparkSession.range(1, numPartitions=1).select(listed).select("segment", *columns)
 
 
-def _grid_cells(shares: DataFrame, steps: int) -> pd.DataFrame:
+def _grid_cells(shares: DataFrame, steps: float) -> DataFrame:
     """Per occupied cell: its clients, their mean shares, and their scatter around that mean."""
-    cells = shares.groupBy(*(F.floor(F.col(name) * steps) for name in SHARES)).agg(
+    return shares.groupBy(
+        *(F.rint(F.col(name) * steps).alias(f"{name}_cell") for name in SHARES)
+    ).agg(
         F.count("*").alias("clients"),
         (F.count("*") * sum(map(F.var_pop, SHARES))).alias("blur"),
         *(F.avg(name).alias(name) for name in SHARES),
     )
-    return cells.limit(_MOST_CELLS + 1).toArrow().to_pandas().sort_values(SHARES)
 
 
-def _k_means(points: np.ndarray, weights: np.ndarray, seed: int) -> tuple[float, list]:
-    """The scatter and the centres that weighted k-means++ and Lloyd's moves arrive at."""
+def _with_nearest(cells: DataFrame, starts: list[Centres]) -> DataFrame:
+    """Each cell once per ``start``, with its ``nearest`` centre and squared ``distance``."""
+    listed = F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")
+    distances = []
+    for segment in range(SEGMENTS):
+        offsets = (f"({name} - get(centres, {segment})[{at}])" for at, name in enumerate(SHARES))
+        distances.append(" + ".join(f"{offset} * {offset}" for offset in offsets))
+    return (
+        cells.select("*", F.posexplode(listed).alias("start", "centres"))
+        .selectExpr("*", f"array({', '.join(distances)}) AS distances")
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("nearest", F.array_position("distances", F.col("distance")))
+    )
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(points[:, None] - centres).sum(axis=2)
 
-    chance, centres, pull = np.random.default_rng(seed), points[:0], weights
-    while len(centres) < SEGMENTS and pull.any():
-        centres = np.vstack((centres, chance.choice(points, p=pull / pull.sum())))
-        pull = weights * distances(centres).min(axis=1)
-    for _ in range(_MOST_MOVES):
-        nearest, previous = distances(centres).argmin(axis=1), centres
-        members = [nearest == index for index in np.unique(nearest)]
-        centres = np.array([np.average(points[own], 0, weights[own]) for own in members])
-        if np.array_equal(centres, previous):
-            break
-    return weights @ distances(centres).min(axis=1), sorted(centres.tolist())
+def _seeds(cells: DataFrame) -> list[Centres]:
+    """Weighted k-means++: of cells racing at speeds of their pull, the first is the next centre."""
+    starts: list[Centres] = [[] for _ in range(_STARTS)]
+    pull = F.col("clients") * F.coalesce("distance", F.lit(1.0))
+    for draw in range(SEGMENTS):
+        luck = F.xxhash64(F.lit(draw), "start", *(f"{name}_cell" for name in SHARES))
+        wait = -F.ln((F.pmod(luck, F.lit(2**52)) + 1) / 2**52) / pull
+        racing = _with_nearest(cells, starts).where(pull > 0).withColumn("wait", wait)
+        winners = racing.groupBy("start").agg(*(F.min_by(name, "wait") for name in SHARES))
+        for start, *centre in winners.collect():
+            starts[start].append(centre)
+    return starts
+
+
+def _settled(cells: DataFrame, starts: list[Centres]) -> tuple[float, Centres]:
+    """The least scatter that Lloyd's steps reach from any start, and its centres."""
+    weight, least = F.col("clients"), float("inf")
+    means = [F.sum(weight * F.col(name)) / F.sum(weight) for name in SHARES]
+    while True:
+        clusters = _with_nearest(cells, starts).groupBy("start", "nearest")
+        moved = clusters.agg(F.sum(weight * F.col("distance")), *means).collect()
+        starts, scatter = [[] for _ in starts], Counter()
+        for start, _, part, *centre in sorted(moved):
+            starts[start].append(centre)
+            scatter[start] += part
+        best = min(range(len(starts)), key=lambda start: (-len(starts[start]), scatter[start]))
+        if scatter[best] >= (1 - _LEAST_GAIN) * least:
+            return scatter[best], sorted(starts[best])
+        least = scatter[best]
 
 
 def with_segment(shares: DataFrame, centres: DataFrame) -> DataFrame:
