@@ -111,20 +111,22 @@ def client_segments(
 
 
 def suggest_candidates(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    peer_groups: int = suggestions.PEER_GROUPS,
 ) -> DataFrame:
     """Propose five new tickers to each client, learned from what similar clients hold.
 
     The newest ticker of each larger client is hidden from training, to measure how often the model
-    finds it again.
+    finds it again. More ``peer_groups`` per client cost proportionally more, and suggest better.
     """
     holdings, outputs = read_inputs(spark, input_dir).holdings, Outputs(spark, output_dir)
     pairs = materialize(suggestions.with_hidden_pairs(holdings))
     held = pairs.where("NOT hidden").drop("hidden")
-    popularity = outputs.publish("suggestion_popularity", suggestions.learn_popularity(held))
-    boosts = outputs.publish("suggestion_boosts", suggestions.learn_boosts(held, popularity))
-    model = suggestions.Model(popularity, boosts)
-    suggested = outputs.publish("suggestions", suggestions.suggest(model, held))
+    members = outputs.publish("suggestion_peers", suggestions.peer_groups(held, peer_groups))
+    popularity = outputs.publish("suggestion_model", suggestions.learn_popularity(held, members))
+    suggested = outputs.publish("suggestions", suggestions.suggest(popularity, held, members))
     _report(outputs, "suggestion", suggestions.hit_rates(suggested, popularity, pairs))
     return suggested
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliomill.distributed.together import run_together
-from foliomill.models import classifiers, price_paths, segments
+from foliomill.models import classifiers, price_paths, segments, suggestions
 from foliomill.models.store import load_model
 from foliomill.plans import learning
 from foliomill.plans.common_sql import FIRST_FORECASTS, FIRST_PROFILES, RETURNS, SERIES, is_good
@@ -17,7 +17,7 @@ from foliomill.sources.inputs import read_inputs
 from foliomill.sources.schemas import SCHEMAS
 from foliomill.sources.tables import Outputs
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over, query
-from tests.made_up import odd_tables, write_tables
+from tests.made_up import in_sequence, odd_tables, write_tables
 
 both_inputs = pytest.mark.parametrize("tables", ["odd", "sample"])
 
@@ -282,6 +282,21 @@ def test_awkward_clients_still_get_five_tight_segments(spark, first_shares):
     assert_good_segments(segments_of(spark, first_shares))
 
 
+def test_two_close_crowds_among_very_many_cells_get_their_own_segments(spark):
+    heavy, crowds = 10_000_000, [(0.2502, 0.2654), (0.2654, 0.2502)]
+    lattice = spark.range(340 * 340).selectExpr("(id div 340) / 1024", "id % 340 / 1024")
+    crowded = spark.range(2 * heavy).selectExpr(*(f"if(id % 2 = 0, {a}D, {b}D)" for a, b in crowds))
+    shares = lattice.union(crowded).toDF("x", "y").selectExpr("x", "y", "1 - x - y")
+    shares = shares.toDF(*segments.SHARES)
+    centres = np.array(segments.segment_centres(shares).drop("segment").collect())
+
+    plane = np.vstack([np.indices((340, 340)).reshape(2, -1).T / 1024, crowds])
+    points = np.column_stack([plane, 1 - plane.sum(axis=1)])
+    weights = np.append(np.ones(340 * 340), [heavy, heavy])
+    # The best that many runs of weighted k-means reach on these points is 921.
+    assert weights @ np.square(points[:, None] - centres).sum(axis=2).min(axis=1) <= 1.3 * 921
+
+
 def test_fewer_distinct_points_give_fewer_segments(spark):
     assert segments_of(spark, [0.0, 0.0, 1.0]).segment.tolist() == [0, 0, 1]
 
@@ -291,11 +306,19 @@ def test_suggestions_equal_scoring_every_ticker_for_every_client(spark, folders,
     pairs = query(folders[tables], _PAIRS).to_pandas()
     known, hidden = pairs[~pairs.hidden], pairs[pairs.hidden]
     held = pd.crosstab(known.client_id, known.ticker).astype(float)
-    together, share = held.T @ held, held.mean()
-    boosts = together.div(held.sum(), axis=0) - share
-    scores = (held @ boosts.where((together >= 5) & (boosts >= 0.05), 0) + share).mask(held > 0)
-
     suggested, output = finished(learning.suggest_candidates, tables)
+    members = Outputs(spark, output).table("suggestion_peers").read().toPandas()
+    groups = held.sum(axis=1).clip(upper=suggestions.PEER_GROUPS) + 1
+    assert members.client_id.value_counts().to_dict() == groups.to_dict()
+    votes, share = np.zeros(held.shape), held.mean()
+    for _, peers in members.groupby("peer_group").client_id:
+        holders = held.loc[peers].sum().to_numpy()
+        order = np.argsort(-holders, kind="stable")[: np.count_nonzero(holders)]
+        for row in held.index.get_indexer(peers):
+            nominated = order[held.to_numpy()[row, order] == 0][:5]
+            votes[row, nominated] += holders[nominated] / (len(peers) + suggestions.PRIOR_PEERS)
+    scores = (held * 0 + votes).mask(held > 0)
+
     found = suggested.toPandas()
     assert set(found.client_id) == set(held.index[scores.notna().any(axis=1)])
     for client, rows in found.sort_values("suggestion_rank").groupby("client_id"):
@@ -313,3 +336,16 @@ def test_suggestions_equal_scoring_every_ticker_for_every_client(spark, folders,
     rates = len(hidden), hits / len(hidden), baseline / len(hidden)
     assert report(spark, output, "suggestion") == pytest.approx(rates)
     assert tables == "odd" or hits > 1.5 * baseline
+
+
+def test_suggestions_beat_popularity_in_a_wide_and_thinly_held_market(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    lots = [
+        (f"C{client}", f"T{client % 40}-{ticker}", 1, 1, 1)
+        for client in range(3000)
+        for ticker in chance.choice(150, 6, replace=False)
+    ]
+    output = str(tmp_path / "out")
+    learning.suggest_candidates(spark, write_tables(tmp_path, holdings=in_sequence(lots)), output)
+    _, model_rate, baseline_rate = report(spark, output, "suggestion")
+    assert model_rate > 0.02 > 5 * baseline_rate
