@@ -43,3 +43,25 @@ def with_tiles(rows: DataFrame, group: list[str], member: str, chunk_size: int)
         (chunk <= other).alias("on_left"),
         (chunk >= other).alias("on_right"),
     )
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, chunk_size: int) -> DataFrame:
+    """An inner join for keys that are frequent on both sides, which are read more than once.
+
+    Spark splits a join by the bytes that go in, so it misses a small key with a huge output. Here
+    each chunk of a key's left rows meets each chunk of its right rows in a tile of its own.
+    """
+
+    def chunks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count("*") / chunk_size).alias(f"{name}s"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        copies = skew_join(rows, grids, key).select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), f"{own}s").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+        )
+        return spread(copies, key, *TILE)
+
+    grids = materialize(chunks(left, TILE[0]).join(chunks(right, TILE[1]), key))
+    return tiled(left, *TILE).join(tiled(right, *reversed(TILE)), [key, *TILE]).drop(*TILE)

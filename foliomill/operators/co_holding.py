@@ -20,7 +20,8 @@ FEWEST_COMMON_HOLDERS = 5
 # Tickers are linked if this share of the clients that hold either of them hold both.
 LINK_JACCARD = Fraction(15, 100)
 
-_WIDEST_SET_ASIDE = FEWEST_COMMON_HOLDERS - 1
+# Up to this many of the widest portfolios are kept as a bit per ticker instead of as pairs.
+_MASK_BITS = 10
 # A portfolio is handled in pieces of about this many tickers.
 _CHUNK_SIZE = 256
 # The partners of a ticker with more holders than this are tallied in several parts.
@@ -39,10 +40,19 @@ def common_holders(held: DataFrame) -> DataFrame:
     five common holders has one outside the four widest portfolios and is found there; those four
     are then added from a bit mask per ticker. Tickers with too few holders are dropped first.
     """
+    return _counted_pairs(*_without_widest(held, FEWEST_COMMON_HOLDERS - 1))
+
+
+def _without_widest(held: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The coded holdings of all but the widest portfolios, and the coded tickers."""
     widths = held.groupBy("client_id").count().orderBy(F.desc("count"), "client_id")
-    widest = [row.client_id for row in widths.take(_WIDEST_SET_ASIDE)]
+    widest = [row.client_id for row in widths.take(count)]
     tickers = materialize(_coded_tickers(held, widest))
-    others = skew_join(held.where(~F.col("client_id").isin(widest)), tickers, "ticker")
+    return skew_join(held.where(~F.col("client_id").isin(widest)), tickers, "ticker"), tickers
+
+
+def _counted_pairs(others: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The ``common_holders`` of the pairs that have one among the ``others``."""
     pairs = _frequent_partners(_partner_lists(others.select("client_id", "code")), tickers)
     for code, side in (("code", "one"), ("partner", "other")):
         details = tickers.select("code", F.struct("ticker", "holders")).toDF(code, side)
@@ -63,7 +73,7 @@ def _coded_tickers(held: DataFrame, widest: list[str]) -> DataFrame:
     The lowest bits of the code say which of the ``widest`` clients hold the ticker.
     """
     bits = (F.when(F.col("client_id") == client, 2**place) for place, client in enumerate(widest))
-    code = F.monotonically_increasing_id() * 2**_WIDEST_SET_ASIDE + F.col("mask")
+    code = F.monotonically_increasing_id() * 2**_MASK_BITS + F.col("mask")
     return (
         held.groupBy("ticker")
         .agg(F.count("*").alias("holders"), F.sum(F.coalesce(*bits, F.lit(0))).alias("mask"))
@@ -103,7 +113,7 @@ def _frequent_partners(lists: DataFrame, tickers: DataFrame) -> DataFrame:
     """``(code, partner, common_holders)``. Rare partners never leave the task that tallies them."""
     popular = tickers.where(F.col("holders") > _MOST_HOLDERS_PER_TALLY)
     is_popular = F.col("code") >= popular.agg(F.min("code")).scalar()
-    wide_holders = F.bit_count(F.col("code").bitwiseAND(F.col("partner")) % 2**_WIDEST_SET_ASIDE)
+    wide_holders = F.bit_count(F.col("code").bitwiseAND(F.col("partner")) % 2**_MASK_BITS)
     return (
         lists.withColumn("part", F.when(is_popular, F.pmod(F.xxhash64("partners"), _TALLY_PARTS)))
         .repartition("code", "part")
@@ -130,10 +140,29 @@ def co_held_pairs(held: DataFrame) -> DataFrame:
     )
 
 
+def links(held: DataFrame) -> DataFrame:
+    """Enough linked pairs to connect every group. The widest portfolios make no pairs at all.
+
+    If two tickers are linked by those portfolios alone, each is also linked to the least held
+    ticker with the other's mask, and so are those two. One hub per mask therefore stands for all.
+    """
+    others, tickers = _without_widest(held, _MASK_BITS)
+    masked = tickers.withColumn("mask", F.col("code") % 2**_MASK_BITS)
+    masked = masked.where(F.bit_count("mask") >= FEWEST_COMMON_HOLDERS)
+    hubs = masked.groupBy("mask").agg(F.min(F.struct("holders", "ticker", "mask")).alias("hub"))
+    # There are at most 638 masks with five or more of ten bits.
+    spokes = masked.withColumn("hubs", hubs.agg(F.collect_list("hub")).scalar())
+    spokes = spokes.withColumn("hub", F.explode("hubs")).selectExpr(
+        "ticker", "hub.ticker", "bit_count(mask & hub.mask)", "holders", "hub.holders"
+    )
+    is_link = jaccard_reaches(LINK_JACCARD, "common_holders", "holders_a", "holders_b")
+    pairs = _counted_pairs(others, tickers).union(spokes)
+    return pairs.where(is_link & (F.col("common_holders") >= FEWEST_COMMON_HOLDERS))
+
+
 def co_holding_groups(held: DataFrame) -> DataFrame:
     """Every held ticker's group: all that chains of links lead to, named by its lowest ticker."""
-    is_link = jaccard_reaches(LINK_JACCARD, "common_holders", "holders_a", "holders_b")
-    roots = connected_components(common_holders(held).where(is_link), "ticker_a", "ticker_b")
+    roots = connected_components(links(held), "ticker_a", "ticker_b")
     tickers = held.select("ticker").distinct()
     members = materialize(
         tickers.join(roots.withColumnRenamed("node", "ticker"), "ticker", "left").select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import skew_join
 from foliomill.distributed.ordered import numbered
-from foliomill.distributed.tiles import spread, with_chunks
+from foliomill.distributed.tiles import spread, tiled_join, with_chunks
 from foliomill.functions.numbers import jaccard, jaccard_reaches
 from foliomill.storage.workspace import materialize
 
@@ -18,6 +18,8 @@ SIMILAR_JACCARD = Fraction(8, 10)
 _CHUNK_SIZE = 256
 # Portfolios up to this size are looked up by two rare tickers together, larger ones by one.
 _LARGEST_WITH_PAIRED_KEYS = 40
+# Portfolios up to this size are compared as two arrays, larger ones ticker by ticker.
+_LARGEST_AS_ARRAY = 500
 
 
 def similar_portfolios(held: DataFrame) -> DataFrame:
@@ -36,21 +38,29 @@ def similar_portfolios(held: DataFrame) -> DataFrame:
             "client_id", "model"
         )
     )
-    link = ["model_a", "model_b", "size_a", "size_b"]
-    first_tickers = contents.selectExpr("model AS model_a", "ticker")
-    second_tickers = contents.selectExpr("model AS model_b", "ticker")
-    offered = skew_join(_candidate_models(contents), first_tickers, "model_a")
-    shared = skew_join(offered, second_tickers, ["model_b", "ticker"], "left_semi")
-    alike = (
-        shared.groupBy(*link)
-        .agg(F.count("*").alias("common_tickers"))
-        .where(jaccard_reaches(SIMILAR_JACCARD, "common_tickers", "size_a", "size_b"))
-    )
+    is_alike = jaccard_reaches(SIMILAR_JACCARD, "common_tickers", "size_a", "size_b")
+    alike = _with_common_tickers(materialize(_candidate_models(contents)), contents).where(is_alike)
     copied = members.where("client_id != model").select("model", "size").distinct()
     identical = copied.select("model", "model", "size", "size", "size")
     return _client_pairs(alike.union(identical), members)
 
 
+def _with_common_tickers(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """Pairs of models, the smaller first, with their number of ``common_tickers``."""
+    ordinary = contents.where(F.col("size") <= _LARGEST_AS_ARRAY)
+    lists = ordinary.groupBy("model").agg(F.collect_list("ticker"))
+    listed = skew_join(pairs, lists.toDF("model_a", "one"), "model_a")
+    listed = skew_join(listed, lists.toDF("model_b", "other"), "model_b")
+    common = F.size(F.array_intersect("one", "other")).alias("common_tickers")
+
+    large = pairs.where(F.col("size_b") > _LARGEST_AS_ARRAY)
+    tickers = contents.where(F.col("size") > int(_LARGEST_AS_ARRAY * SIMILAR_JACCARD))
+    offered = skew_join(large, tickers.selectExpr("model AS model_a", "ticker"), "model_a")
+    second = tickers.selectExpr("model AS model_b", "ticker")
+    shared = skew_join(offered, second, ["model_b", "ticker"], "left_semi")
+    return listed.select(*pairs.columns, common).union(shared.groupBy(*pairs.columns).count())
+
+
 def _with_models(held: DataFrame) -> DataFrame:
     """``(client_id, size, model)``. Sets count as identical if their 128-bit fingerprints are."""
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "ticker")) for half in (0, 1)]
@@ -83,12 +93,16 @@ def _candidate_models(contents: DataFrame) -> DataFrame:
     larger = _paired_keys(ranked.where(size <= int(limit / threshold)), threshold).union(
         _single_keys(ranked.where(size > limit), threshold)
     )
-    matches = skew_join(
-        smaller.toDF("key", "model_a", "size_a"), larger.toDF("key", "model_b", "size_b"), "key"
+    matches = tiled_join(
+        materialize(smaller.toDF("key", "model_a", "size_a")),
+        materialize(larger.toDF("key", "model_b", "size_b")),
+        "key",
+        _CHUNK_SIZE,
     )
     is_smaller_first = F.expr("size_a < size_b OR size_a = size_b AND model_a < model_b")
     sizes_allow = jaccard_reaches(threshold, "size_a", "size_a", "size_b")
-    return matches.where(is_smaller_first & sizes_allow).drop("key").distinct()
+    pairs = matches.where(is_smaller_first & sizes_allow)
+    return pairs.select("model_a", "model_b", "size_a", "size_b").distinct()
 
 
 def _prefixes(ranked: DataFrame, shared: Fraction, surely_shared: int) -> DataFrame:
