@@ -41,6 +41,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """Input folders by name: the sample tables, made-up odd rows, and tables without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return {
         "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
