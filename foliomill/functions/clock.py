@@ -42,6 +42,12 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / _SECONDS_PER_DAY).cast("int"))
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """The UTC hour of a timestamp as text that can name a folder, such as 2024-01-30T09."""
+    hour = F.floor(F.pmod(F.unix_seconds(ts), F.lit(_SECONDS_PER_DAY)) / 3600).cast("string")
+    return F.concat(utc_day(ts).cast("string"), F.lit("T"), F.lpad(hour, 2, "0"))
+
+
 def interval_start(ts: Column | str, length: timedelta) -> Column:
     """The start of the clock-aligned interval of the given length that holds a timestamp."""
     seconds = F.unix_seconds(ts)

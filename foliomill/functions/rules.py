@@ -12,6 +12,7 @@ class Horizon(NamedTuple):
     """An investment period that a request may choose. A day count of None means all days."""
 
     months: int
+    days: int
     price_column: str
     history_days: int | None
     forecast_days: int | None
@@ -19,9 +20,9 @@ class Horizon(NamedTuple):
 
 # Each horizon's predicted price, and how many past and predicted days its chart shows.
 HORIZONS = (
-    Horizon(1, "day_30", 25, 31),
-    Horizon(3, "day_90", 50, 91),
-    Horizon(6, "day_180", None, None),
+    Horizon(1, 30, "day_30", 25, 31),
+    Horizon(3, 90, "day_90", 50, 91),
+    Horizon(6, 180, "day_180", None, None),
 )
 HORIZON_MONTHS = [horizon.months for horizon in HORIZONS]
 HORIZON_PRICES = [horizon.price_column for horizon in HORIZONS]

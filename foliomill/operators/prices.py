@@ -11,10 +11,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from foliomill.distributed.joins import skew_join, with_keys, with_matches
+from foliomill.distributed.joins import skew_join, with_keys
 from foliomill.distributed.vectors import dense_vector, integer_array, sparse_vector
 from foliomill.functions.numbers import or_zero, relative_change
-from foliomill.functions.rules import HORIZONS
+from foliomill.functions.rules import HORIZON_PRICES, HORIZONS
 from foliomill.storage.workspace import materialize
 
 TRADING_DAYS_PER_YEAR = 252
@@ -22,8 +22,10 @@ SHORT_AVERAGE, LONG_AVERAGE = 25, 50
 FEWEST_PRICES_FOR_TREND = 25
 # A fitted price within this fraction of the last one is a flat trend.
 FLAT_TOLERANCE = 1e-6
-# A jump counts as a split if it is within this fraction of a whole factor, up to the largest.
-SPLIT_TOLERANCE, LARGEST_SPLIT = 0.08, 10
+# A price that changes by this factor or more from one entry to the next has jumped.
+SMALLEST_JUMP = 1.4
+# On the day of a split a price may also move by this many of its usual moves, plus this fraction.
+USUAL_MOVES_ON_A_SPLIT, ROUNDING_ON_A_SPLIT = 4, 0.005
 
 # Entries after which an exponential average restarts its sums. Powers of the decay over this many
 # entries stay within a double, and are so small that only the previous stretch carries over.
@@ -88,10 +90,12 @@ def with_returns(series: DataFrame) -> DataFrame:
 
 def history_window(prices: DataFrame) -> DataFrame:
     """The stored rows in each horizon's chart: those on the latest dates of the whole table."""
-    calendar = Calendar(prices)
+    return _per_horizon(prices, _in_history_chart(Calendar(prices)))
+
+
+def _in_history_chart(calendar: Calendar) -> dict[int, Column]:
     starts = {h.months: calendar.first_of_latest(h.history_days) for h in HORIZONS}
-    shown = {months: F.col("price_date") >= calendar.date_of(n) for months, n in starts.items()}
-    return _per_horizon(prices, shown)
+    return {months: F.col("price_date") >= calendar.date_of(n) for months, n in starts.items()}
 
 
 def forecast_window(forecast_prices: DataFrame) -> DataFrame:
@@ -110,10 +114,14 @@ def _per_horizon(prices: DataFrame, shown: dict[int, Column]) -> DataFrame:
 
 def price_history(advised: DataFrame, prices: DataFrame, forecast_prices: DataFrame) -> DataFrame:
     """The chart rows of each ``advised`` horizon and ticker, if it has a predicted series."""
-    chart = ["horizon_months", "ticker"]
-    charts = with_matches(advised.select(*chart).distinct(), forecast_prices, "ticker")
-    rows = history_window(prices)
-    return skew_join(rows, materialize(charts), chart, "left_semi").select(*rows.columns)
+    horizons = advised.groupBy("ticker").agg(F.collect_set("horizon_months").alias("horizons"))
+    charts = materialize(horizons.join(forecast_prices.select("ticker").distinct(), "ticker"))
+    shown = {
+        months: F.array_contains("horizons", months) & in_chart
+        for months, in_chart in _in_history_chart(Calendar(prices)).items()
+    }
+    rows = _per_horizon(skew_join(prices, charts, "ticker"), shown)
+    return rows.select("horizon_months", *prices.columns)
 
 
 def filled_prices(series: DataFrame, calendar: Calendar, from_day_no: int = 0) -> DataFrame:
@@ -200,22 +208,30 @@ def _with_exponential_average(entries: DataFrame, span: int) -> DataFrame:
 def split_adjusted(series: DataFrame) -> DataFrame:
     """A series with the ``split_ratio`` of each split day, and prices restated in today's shares.
 
-    A fall to about a half, a third and so on from one entry to the next is taken for a split, and a
-    rise by such a factor for a reverse split.
+    A jump is a split, or a reverse split, if its factor is near 1.5, 2.5 or any whole number. Near
+    means within a few of the ticker's usual moves, and never over a quarter of the way to the next
+    such factor. Any other jump ``is_doubtful``, and nothing is restated for it.
     """
-
-    def whole_factor(ratio: Column) -> Column:
-        factor = F.floor(F.least(ratio, F.lit(LARGEST_SPLIT)) + 0.5)
-        is_close = F.abs(ratio - factor) <= SPLIT_TOLERANCE * factor
-        return F.when((factor >= 2) & is_close, factor.cast("double"))
-
-    price, previous = F.col("price"), F.lag("price").over(by_date())
-    ratio = F.coalesce(whole_factor(previous / price), 1 / whole_factor(price / previous))
+    fall = F.lag("price").over(by_date()) / F.col("price")
+    jump, move = F.col("jump"), F.ln("jump")
+    usual_move = F.median(F.when(jump < SMALLEST_JUMP, move)).over(Window.partitionBy("ticker"))
+    step = F.when(jump < 3, 0.5).otherwise(1.0)
+    factor = F.rint(jump / step) * step
+    leeway = factor * (USUAL_MOVES_ON_A_SPLIT * or_zero(usual_move) + ROUNDING_ON_A_SPLIT)
+    is_split = (jump >= SMALLEST_JUMP) & (F.abs(jump - factor) <= F.least(leeway, step / 4))
+    ratio = F.when(is_split, F.when(F.col("fall") > 1, factor).otherwise(1 / factor))
     latest_first = Window.partitionBy("ticker").orderBy(F.desc("price_date"))
     later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     later_splits = F.coalesce(F.product("split_ratio").over(later), F.lit(1.0))
-    with_ratios = series.withColumn("split_ratio", ratio)
-    return with_ratios.withColumn("adjusted_price", price / later_splits)
+    jumps = series.withColumns(
+        {"fall": fall, "jump": F.greatest(fall, F.try_divide(F.lit(1), fall))}
+    )
+    return jumps.withColumn("split_ratio", ratio).select(
+        *series.columns,
+        "split_ratio",
+        ((or_zero(jump) >= SMALLEST_JUMP) & F.isnull("split_ratio")).alias("is_doubtful"),
+        F.try_divide("price", later_splits).alias("adjusted_price"),
+    )
 
 
 def risk_metrics(series: DataFrame) -> DataFrame:
@@ -252,19 +268,64 @@ def fitted_trends(series: DataFrame) -> DataFrame:
         F.regr_slope(log_price, day).alias("slope"),
         (F.max(day) - F.avg(day)).alias("base_offset"),
     )
+    return _projected(lines).select(
+        "ticker", "price_count", "base_date", "day_0", *HORIZON_PRICES, "trend_180"
+    )
+
+
+def _projected(lines: DataFrame) -> DataFrame:
+    """The lines that rest on enough prices, with their price at each horizon and their trend."""
 
     def price_after(days: int) -> Column:
         return F.exp(F.col("mean_level") + F.col("slope") * (F.col("base_offset") + days))
 
-    change = relative_change(price_after(180), "day_0")
+    change = relative_change("day_180", "day_0")
     trend = F.when(F.abs(change) <= FLAT_TOLERANCE, "Flat").when(change > 0, "Up").otherwise("Down")
-    return lines.where(F.col("price_count") >= FEWEST_PRICES_FOR_TREND).select(
-        "ticker",
-        "price_count",
-        "base_date",
+    return (
+        lines.where(F.col("price_count") >= FEWEST_PRICES_FOR_TREND)
+        .withColumns({horizon.price_column: price_after(horizon.days) for horizon in HORIZONS})
+        .withColumn("trend_180", trend)
+    )
+
+
+def trend_backtest(series: DataFrame, last_date: Column) -> DataFrame:
+    """Per day, horizon and trend: what the lines fitted up to that day promised, and what came.
+
+    Every line is a running aggregate, so a ticker's whole history is replayed in one pass over it.
+    Horizons that end after ``last_date`` have no outcome yet and are left out.
+    """
+    day, log_price = F.col("day"), F.ln("price")
+
+    def until(days_ahead: int) -> WindowSpec:
+        in_order = Window.partitionBy("ticker").orderBy("day")
+        return in_order.rangeBetween(Window.unboundedPreceding, days_ahead)
+
+    lines = series.withColumn("day", F.unix_date("price_date")).select(
+        F.col("price_date").alias("decision_date"),
+        F.col("price").alias("day_0"),
+        F.count("*").over(until(0)).alias("price_count"),
+        F.avg(log_price).over(until(0)).alias("mean_level"),
+        F.regr_slope(log_price, day).over(until(0)).alias("slope"),
+        (day - F.avg(day).over(until(0))).alias("base_offset"),
+        *(F.last("price").over(until(h.days)).alias(f"actual_{h.days}") for h in HORIZONS),
+    )
+    outcomes = (f"{h.months}, {h.days}, {h.price_column}, actual_{h.days}" for h in HORIZONS)
+    decisions = _projected(lines).selectExpr(
+        "decision_date",
         "day_0",
-        *(price_after(days).alias(f"day_{days}") for days in (30, 90, 180)),
-        trend.alias("trend_180"),
+        "trend_180 AS trend",
+        f"stack({len(HORIZONS)}, {', '.join(outcomes)})"
+        " AS (horizon_months, days, predicted, actual)",
+    )
+    return (
+        decisions.where(F.date_add("decision_date", "days") <= last_date)
+        .groupBy("decision_date", "horizon_months", "trend")
+        .agg(
+            F.count("*").alias("ticker_count"),
+            F.count_if(F.col("actual") > F.col("day_0")).alias("risen_count"),
+            F.avg(F.col("predicted") / F.col("day_0")).alias("predicted_growth"),
+            F.avg(F.col("actual") / F.col("day_0")).alias("actual_growth"),
+        )
     )
 
 

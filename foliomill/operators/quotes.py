@@ -7,17 +7,23 @@ puts a ticker's quotes into one window or one list.
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.distributed.as_of import as_of_join
-from foliomill.distributed.joins import first_per_key, greatest_per_key, least_per_key, skew_join
+from foliomill.distributed.joins import first_per_key, skew_join
 from foliomill.distributed.ordered import medians, over_earlier_rows, running_max
-from foliomill.functions.clock import during, instant, interval_start, seconds_between, utc_day
+from foliomill.functions.clock import (
+    during,
+    instant,
+    interval_start,
+    seconds_between,
+    utc_day,
+    utc_hour,
+)
 from foliomill.functions.numbers import or_zero, positive, relative_change
 from foliomill.storage.workspace import materialize
 
-QUOTE_ORDER = ["ts", "seq"]
 TICKER_DAY = ["ticker", "quote_date"]
 
 # A quote is an outlier beyond this multiple of its day's median, or below this fraction of it.
@@ -27,12 +33,24 @@ LONGEST_PAUSE = timedelta(minutes=30)
 # Percentile estimates are off by at most one part in this many of the quotes.
 BAND_ACCURACY = 500
 
+_BAR_PRICES = ["open_price", "high_price", "low_price", "close_price"]
+
 
 def with_quote_date(quotes: DataFrame) -> DataFrame:
     """Quotes with ``quote_date``, their UTC day."""
     return quotes.withColumn("quote_date", utc_day("ts"))
 
 
+def with_quote_hour(quotes: DataFrame) -> DataFrame:
+    """Quotes with ``quote_hour``, the name of their UTC hour."""
+    return quotes.withColumn("quote_hour", utc_hour("ts"))
+
+
+def _moment() -> Column:
+    """``ts`` and ``seq`` as one number. Unlike a struct, it can be aggregated without sorting."""
+    return F.expr(f"CAST(unix_micros(ts) AS decimal(18, 0)) * {2**64} + seq")
+
+
 def known_at(quotes: DataFrame, as_of: datetime) -> DataFrame:
     """The quotes at or before a moment."""
     return quotes.where(F.col("ts") <= instant(as_of))
@@ -50,10 +68,11 @@ def usable_adjusted(quotes: DataFrame) -> DataFrame:
 
 def latest_prices(quotes: DataFrame) -> DataFrame:
     """Each ticker's latest quote, whose adjusted close is its ``market_price``, even if null."""
-    prices = quotes.selectExpr(
-        "ticker", "ts AS quote_ts", "seq AS quote_seq", "adj_close AS market_price"
+    return quotes.withColumn("moment", _moment()).groupBy("ticker").agg(
+        F.max("ts").alias("quote_ts"),
+        F.max_by("seq", "moment").alias("quote_seq"),
+        F.max_by("adj_close", "moment").alias("market_price"),
     )
-    return greatest_per_key(prices, "ticker", ["quote_ts", "quote_seq"])
 
 
 def closes_on(quotes: DataFrame, day: date) -> DataFrame:
@@ -63,44 +82,38 @@ def closes_on(quotes: DataFrame, day: date) -> DataFrame:
 
 def first_closes(quotes: DataFrame) -> DataFrame:
     """Each ticker's first quote of each day, which is the close that the quote board shows."""
-    dated = with_quote_date(quotes).select(*TICKER_DAY, *QUOTE_ORDER, "close_price")
-    return least_per_key(dated, TICKER_DAY, QUOTE_ORDER)
+    dated = with_quote_date(quotes).withColumn("moment", _moment())
+    firsts = (F.min_by(name, "moment").alias(name) for name in ("seq", "close_price"))
+    return dated.groupBy(*TICKER_DAY).agg(F.min("ts").alias("ts"), *firsts)
 
 
 def single_quote_bars(closes: DataFrame, keys: list[str]) -> DataFrame:
     """Each of the distinct ``closes`` as a bar of its own, ready for ``merge_bars``."""
-    quote = F.struct(*QUOTE_ORDER, F.col("close_price").alias("price"))
     return closes.select(
         *keys,
-        quote.alias("opening"),
-        F.col("close_price").alias("high_price"),
-        F.col("close_price").alias("low_price"),
-        quote.alias("closing"),
+        *(F.col("close_price").alias(name) for name in _BAR_PRICES),
         F.lit(1).cast("bigint").alias("quote_count"),
+        _moment().alias("opened"),
+        _moment().alias("closed"),
     )
 
 
 def merge_bars(bars: DataFrame, keys: list[str]) -> DataFrame:
     """One bar per key from partial bars of different quotes, in any order."""
     return bars.groupBy(*keys).agg(
-        F.min("opening").alias("opening"),
+        F.min_by("open_price", "opened").alias("open_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
-        F.max("closing").alias("closing"),
+        F.max_by("close_price", "closed").alias("close_price"),
         F.sum("quote_count").alias("quote_count"),
+        F.min("opened").alias("opened"),
+        F.max("closed").alias("closed"),
     )
 
 
 def finished_bars(bars: DataFrame, keys: list[str]) -> DataFrame:
     """Bars as open, high, low and close, without the details that only merging needs."""
-    return bars.select(
-        *keys,
-        F.col("opening.price").alias("open_price"),
-        "high_price",
-        "low_price",
-        F.col("closing.price").alias("close_price"),
-        "quote_count",
-    )
+    return bars.select(*keys, *_BAR_PRICES, "quote_count")
 
 
 def daily_bars(quotes: DataFrame) -> DataFrame:
@@ -219,7 +232,8 @@ def price_bands(quotes: DataFrame) -> DataFrame:
 
 def forecast_accuracy(predicted: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per ticker, the relative errors of a predicted price series against each day's last close."""
-    closes = greatest_per_key(with_quote_date(usable_closes(quotes)), TICKER_DAY, QUOTE_ORDER)
+    last_close = F.max_by("close_price", _moment()).alias("close_price")
+    closes = with_quote_date(usable_closes(quotes)).groupBy(*TICKER_DAY).agg(last_close)
     compared = closes.join(predicted.withColumnRenamed("price_date", "quote_date"), TICKER_DAY)
     error = relative_change("price", "close_price")
     return compared.groupBy("ticker").agg(

@@ -43,17 +43,20 @@ def daily_quote_bars(
 ) -> DataFrame:
     """Condense the quote feed into a table of daily open, high, low and close, split by day.
 
-    Given a ``day``, only that day's quotes are read and only its bars are replaced; the closes to
-    compare them with come from the table. The first run always builds all days.
+    Given a ``day``, only that day's quotes are read and its bars are replaced. Each ticker's
+    next bar then gets its ``day_change`` corrected. The first run always builds all days.
     """
     feed = read_inputs(spark, input_dir).market_quotes
     table = Outputs(spark, output_dir).table("daily_quote_bars", partition_by="quote_date")
     if day is None or not table.exists():
         table.replace(quotes.with_day_change(quotes.daily_bars(feed)))
     else:
-        earlier = table.read().where(F.col("quote_date") < day).drop("day_change")
-        bars = quotes.with_day_change(earlier.union(quotes.daily_bars(quotes.closes_on(feed, day))))
-        table.replace(bars.where(F.col("quote_date") == day), partitions=[day])
+        others = table.read().where(F.col("quote_date") != day)
+        rebuilt = quotes.daily_bars(quotes.closes_on(feed, day))
+        both = others.withColumnRenamed("day_change", "stored_change").unionByName(rebuilt, True)
+        bars = materialize(quotes.with_day_change(both).where(F.col("quote_date") >= day))
+        days = {day, *table.partitions_of(bars.where("day_change IS DISTINCT FROM stored_change"))}
+        table.replace(bars.where(F.col("quote_date").isin(*days)).drop("stored_change"), days)
     return table.read()
 
 
@@ -123,7 +126,10 @@ def price_indicators(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def split_adjusted_prices(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the splits in the price history and restate earlier prices, so they show no crash."""
+    """Find the splits in the price history and restate earlier prices, so they show no crash.
+
+    A jump that fits no usual split factor is flagged as doubtful and left as it is.
+    """
     return prices.split_adjusted(prices.price_series(read_inputs(spark, input_dir).prices))
 
 
@@ -147,6 +153,17 @@ def fit_price_trends(
     return Outputs(spark, output_dir).publish("fitted_forecasts", trends)
 
 
+def backtest_trend_advice(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Replay the price history, and compare what each day's fitted trends promised with what came.
+
+    Each row is an equal split over all tickers that had a trend on that day, held for a horizon.
+    A trend knows only the prices up to its day, and the outcome is the last price by the end.
+    """
+    history = read_inputs(spark, input_dir).prices
+    last_date = history.agg(F.max("price_date")).scalar()
+    return prices.trend_backtest(prices.price_series(history), last_date)
+
+
 def approx_correlated_tickers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find pairs of tickers that move together, so that holding both adds little diversity.
 

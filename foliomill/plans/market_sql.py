@@ -105,13 +105,17 @@ FROM (SELECT *, list(price) OVER (PARTITION BY ticker ORDER BY price_date) AS so
 SPLIT_ADJUSTED_PRICES = f"""
 WITH jumps AS (
   SELECT *, lag(price) OVER (PARTITION BY ticker ORDER BY price_date) AS previous,
-         greatest(previous / price, price / previous) AS jump, least(round(jump), 10) AS factor
+         greatest(previous / price, price / previous) AS jump, if(jump < 3, 0.5, 1)::DOUBLE AS step,
+         round(jump / step) * step AS factor
   FROM {SERIES}
 ), splits AS (
   SELECT ticker, price_date, price,
-         CASE WHEN factor >= 2 AND abs(jump - factor) <= 0.08 * factor
-              THEN if(price < previous, factor, 1 / factor) END AS split_ratio
-  FROM jumps
+         CASE WHEN jump >= 1.4 AND abs(jump - factor) <= least(step / 4, factor * leeway)
+              THEN if(price < previous, factor, 1 / factor) END AS split_ratio,
+         coalesce(jump >= 1.4, false) AND split_ratio IS NULL AS is_doubtful
+  FROM jumps JOIN (
+    SELECT ticker, 0.005 + 4 * coalesce(median(ln(jump)) FILTER (jump < 1.4), 0) AS leeway
+    FROM jumps GROUP BY ticker) USING (ticker)
 )
 SELECT *, price / coalesce(product(split_ratio) OVER later, 1) AS adjusted_price FROM splits
 WINDOW later AS (PARTITION BY ticker ORDER BY price_date
@@ -136,3 +140,24 @@ FROM (SELECT ticker, base_date, count(*) AS price_count, arg_max(price, price_da
              regr_intercept(ln(price), price_date - base_date) AS height
       FROM (SELECT *, max(price_date) OVER (PARTITION BY ticker) AS base_date FROM {SERIES})
       GROUP BY ALL HAVING count(*) >= 25)"""
+
+TREND_BACKTEST = f"""
+WITH lines AS (
+  SELECT ticker, now.price_date AS decision_date, now.price AS day_0,
+         regr_slope(ln(past.price), past.price_date - now.price_date) AS slope,
+         regr_intercept(ln(past.price), past.price_date - now.price_date) AS height
+  FROM {SERIES} now JOIN {SERIES} past USING (ticker) WHERE past.price_date <= now.price_date
+  GROUP BY ALL HAVING count(*) >= 25
+), decisions AS (
+  SELECT *, decision_date + span AS end_date, exp(height + 180 * slope) AS day_180
+  FROM lines, (VALUES (1, 30), (3, 90), (6, 180)) horizons(horizon_months, span)
+  WHERE end_date <= (SELECT max(price_date) FROM prices)
+)
+SELECT decision_date, horizon_months,
+       CASE WHEN abs(day_180 - day_0) <= 1e-6 * day_0 THEN 'Flat'
+            WHEN day_180 > day_0 THEN 'Up' ELSE 'Down' END AS trend,
+       count(*) AS ticker_count, count(*) FILTER (price > day_0) AS risen_count,
+       avg(exp(height + span * slope) / day_0) AS predicted_growth,
+       avg(price / day_0) AS actual_growth
+FROM decisions d ASOF JOIN {SERIES} s ON s.ticker = d.ticker AND end_date >= price_date
+GROUP BY ALL"""

@@ -167,3 +167,18 @@ def test_prices_before_a_split_are_restated_in_todays_shares(spark, tmp_path):
     rows = adjusted.orderBy("price_date").collect()
     assert [row.split_ratio for row in rows] == [None, None, 2, None, 3, 0.1]
     assert [row.adjusted_price for row in rows] == pytest.approx([200, 210, 200, 150, 150, 150])
+
+
+def test_large_and_fractional_splits_are_restated_but_a_crash_is_only_flagged(spark, tmp_path):
+    series = {"TWENTY": [2000, 2010, 100.5], "HALF": [151, 150, 100], "CRASH": [90, 100, 13.4]}
+    prices = in_sequence(
+        (ticker, date(2023, 5, day), close)
+        for ticker, closes in series.items()
+        for day, close in enumerate(closes, 1)
+    )
+    adjusted = market.split_adjusted_prices(spark, write_tables(tmp_path, prices=prices))
+    jumps = adjusted.where("day(price_date) = 3").select("ticker", "split_ratio", "is_doubtful")
+    expected = [("CRASH", None, True), ("HALF", 1.5, False), ("TWENTY", 20, False)]
+    assert sorted(jumps.collect()) == expected
+    before = adjusted.where("day(price_date) = 2").select("ticker", "adjusted_price")
+    assert dict(before.collect()) == {"CRASH": 100, "HALF": 100, "TWENTY": 100.5}
