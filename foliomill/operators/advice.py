@@ -114,6 +114,14 @@ def only_quoted(rows: DataFrame, quoted: DataFrame) -> DataFrame:
     return skew_join(rows, quoted, "ticker", "left_semi").select(*rows.columns)
 
 
+def all_advice(
+    served: DataFrame, candidates: DataFrame, holdings: DataFrame, signals: DataFrame
+) -> DataFrame:
+    """Candidate and holding advice for all tickers, quoted or not."""
+    offered = candidate_advice(served, candidates)
+    return offered.unionByName(holding_advice(served, holdings, signals))
+
+
 def recommendations(
     served: DataFrame,
     candidates: DataFrame,
@@ -127,6 +135,18 @@ def recommendations(
     return offered.unionByName(held)
 
 
+def with_context(
+    advice: DataFrame, totals: DataFrame, series: DataFrame, forecast_prices: DataFrame
+) -> DataFrame:
+    """Advice with its request's ``target_aum``, and its ticker's ``last_price`` and coverage."""
+    last_prices = series.groupBy("ticker").agg(F.max_by("price", "price_date").alias("last_price"))
+    predicted = forecast_prices.select("ticker", F.lit(True).alias("has_forecast")).distinct()
+    totalled = skew_join(advice, totals.select("request_id", "target_aum"), "request_id")
+    rows = skew_join(totalled, last_prices.join(predicted, "ticker", "full"), "ticker", "left")
+    shown = [*ADVICE_COLUMNS, "target_aum", "last_price", "has_forecast"]
+    return rows.fillna(False, ["has_forecast"]).select(*shown).drop("source_seq")
+
+
 def _recommendation_counts() -> list[Column]:
     """Aggregates that count the advice rows saying exactly Buy, Hold and Sell."""
     return [

@@ -48,6 +48,22 @@ def winning_prices(prices: DataFrame) -> DataFrame:
     return greatest_per_key(prices, ["ticker", "price_date"], LINE_KEY)
 
 
+def stored_predictions(forecast_prices: DataFrame) -> DataFrame:
+    """The predicted prices before any delivery: a row per ticker and date, priced if any is."""
+    return as_undelivered(_best_prediction(forecast_prices, ["seq"]))
+
+
+def winning_predictions(predictions: DataFrame) -> DataFrame:
+    """``winning_prices`` for rows that may lack a good price, which then erase none."""
+    return _best_prediction(predictions, LINE_KEY)
+
+
+def _best_prediction(rows: DataFrame, order: list[str]) -> DataFrame:
+    marked = rows.withColumn("is_priced", F.col("price") > 0)
+    best = greatest_per_key(marked, ["ticker", "price_date"], ["is_priced", *order])
+    return best.drop("is_priced")
+
+
 def stored_per_ticker(rows: DataFrame) -> DataFrame:
     """Forecasts or sentiment before any delivery: each ticker's first row."""
     return as_undelivered(first_per_key(rows, "ticker"))

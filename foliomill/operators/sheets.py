@@ -7,11 +7,19 @@ from foliomill.distributed.ordered import numbered
 from foliomill.distributed.vectors import dense_vector, sparse_vector
 from foliomill.functions.csv_text import quoted_if_needed
 from foliomill.operators.prices import Calendar
-from foliomill.sources.feeds import DATE
+from foliomill.sources.csv_files import read_csv_lines
+from foliomill.sources.feeds import DATE, LINE_KEY, PRICES, accepted_rows, check_lines
+from foliomill.sources.tables import Outputs
 
 TICKERS_PER_SHEET = 200
 # Loaders drop the line after the header, so it gets this text under every ticker.
 FILLER_CELL = "Close"
+SIDE_FILE = "unloadable_tickers"
+
+
+def is_loadable(ticker: Column) -> Column:
+    """Whether a loader would take a column with this heading for a ticker's prices."""
+    return ~(ticker.isin("", DATE.header) | ticker.rlike(r"[\r\n]"))
 
 
 def sheet_places(series: DataFrame) -> DataFrame:
@@ -49,16 +57,33 @@ def sheet_rows(series: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def sheet_lines(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """The text of each sheet's CSV file: header, filler line, and rows by ``line_no``."""
-    headings = places.groupBy("sheet_no").agg(F.sort_array(F.collect_list("ticker")).alias("names"))
+    """The text of each sheet's CSV file: header, filler line, and rows by ``line_no``.
+
+    Tickers that are not ``is_loadable`` are left out.
+    """
+    tickers = F.sort_array(F.collect_list("ticker"))
+    headings = places.groupBy("sheet_no").agg(
+        F.filter(tickers, is_loadable).alias("names"),
+        F.transform(tickers, is_loadable).alias("kept"),
+    )
+    rows = rows.join(headings.drop("names"), "sheet_no").withColumn(
+        "cells", F.filter("cells", lambda _, column_no: F.get("kept", column_no))
+    )
 
     def line(section: int, day: Column, first: Column, cells: Column) -> list[Column]:
-        text = F.concat(first, F.lit(","), F.array_join(cells, ",", null_replacement=""))
+        text = F.array_join(F.array_prepend(cells, first), ",", null_replacement="")
         line_no = F.struct(F.lit(section).alias("section"), day.cast("date").alias("day"))
         return [F.col("sheet_no"), line_no.alias("line_no"), text.alias("line_text")]
 
     undated, day = F.lit(None), F.col("price_date")
     header = line(1, undated, F.lit(DATE.header), F.transform("names", quoted_if_needed))
-    filler = line(2, undated, F.lit(""), F.array_repeat(F.lit(FILLER_CELL), F.size("names")))
+    fillers = F.array_repeat(F.lit(FILLER_CELL), F.greatest(F.size("names"), F.lit(1)))
+    filler = line(2, undated, F.lit(""), fillers)
     prices = line(3, day, day.cast("string"), F.col("cells").cast("array<string>"))
     return headings.select(*header).union(headings.select(*filler)).union(rows.select(*prices))
+
+
+def read_price_sheets(export: Outputs) -> DataFrame:
+    """Every series in an export: those of its sheets, and those of its side file."""
+    cells = accepted_rows(check_lines(read_csv_lines(export.root), PRICES), PRICES)
+    return cells.where("price IS NOT NULL").drop(*LINE_KEY).union(export.table(SIDE_FILE).read())

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.distributed.joins import skew_join, with_keys
+from foliomill.distributed.joins import Keys, skew_join, with_keys
 from foliomill.distributed.vectors import (
     dense_vector,
     join_vectors,
@@ -22,7 +22,7 @@ from foliomill.storage.workspace import materialize
 DAYS_PER_TAIL_DAY = 20
 
 
-def revalued(holdings: DataFrame, market_prices: DataFrame) -> DataFrame:
+def revalued(holdings: DataFrame, market_prices: DataFrame, on: Keys = "ticker") -> DataFrame:
     """Holdings at their ticker's market price, with its time as ``priced_at``.
 
     A lot without units or without a market price stays as it is.
@@ -33,12 +33,20 @@ def revalued(holdings: DataFrame, market_prices: DataFrame) -> DataFrame:
         "market_value": finite(F.col("units") * F.col("market_price")),
         "priced_at": F.col("quote_ts"),
     }
-    lots = skew_join(holdings, market_prices, "ticker", "left")
+    lots = skew_join(holdings, market_prices, on, "left")
     return lots.withColumns(
         {name: F.when(repriced, new).otherwise(F.col(name)) for name, new in updates.items()}
     ).select(*holdings.columns)
 
 
+def with_last_prices(holdings: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Holdings at the market price that the same lots were ``earlier`` revalued to, if any."""
+    last_prices = earlier.where(F.isnotnull("priced_at")).selectExpr(
+        "seq", "ticker", "unit_price AS market_price", "priced_at AS quote_ts"
+    )
+    return revalued(holdings, last_prices.distinct(), ["seq", "ticker"])
+
+
 def live_positions(holdings: DataFrame) -> DataFrame:
     """Lots summed per client and ticker into all that ``live_aum`` needs to know about them."""
     return (

@@ -11,6 +11,7 @@ from foliomill.functions.clock import DEFAULT_AS_OF, instant
 from foliomill.functions.rules import HORIZON_MONTHS
 from foliomill.operators import advice, quotes, triage
 from foliomill.plans.advice_run import ADVICE_INPUTS, TARGET_INPUTS, TRIAGE_INPUTS, AdviceRun
+from foliomill.plans.stored_tables import with_stored_tables
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs
 from foliomill.storage.workspace import materialize
@@ -49,19 +50,25 @@ def recommendations(
     input_dir: str,
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    database: str | None = None,
+    stored_dir: str | None = None,
 ) -> DataFrame:
     """Answer all requests with their risk-matched candidates and advice on their holdings.
 
     Requests that cannot be served are set aside with the reason, as ``unserved_requests``.
+    Tables that ``database`` has are read from the catalog, and those that deliveries were merged
+    into from ``stored_dir``, the output folder of the merging jobs.
     """
-    run = AdviceRun(read_inputs(spark, input_dir, check=ADVICE_INPUTS), as_of)
-    triaged, _ = run_together(spark, lambda: materialize(run.triaged), lambda: run.quoted)
-    run.served = triage.served_among(triaged)
+    inputs = read_inputs(spark, input_dir, ADVICE_INPUTS, database)
+    if stored_dir:
+        inputs = with_stored_tables(inputs, Outputs(spark, stored_dir))
+    run = AdviceRun(inputs, as_of)
+    run.prepare_with_reasons()
     outputs = Outputs(spark, output_dir)
     advised, _ = run_together(
         spark,
         lambda: outputs.publish("recommendations", run.recommendations),
-        lambda: outputs.publish("unserved_requests", triage.unserved_among(triaged)),
+        lambda: outputs.publish("unserved_requests", triage.unserved_among(run.triaged)),
     )
     return advised
 
@@ -104,11 +111,14 @@ def single_client_advice(
     amount: int = 1000,
     horizon_months: int = 1,
     as_of: datetime = DEFAULT_AS_OF,
+    database: str | None = None,
+    stored_dir: str | None = None,
 ) -> DataFrame:
     """Answer one client's form on demand: its advice rows, each with its current and target AUM.
 
     Without a ``risk_class`` the client's stored profile applies. If the request cannot be served
-    there are no rows, and the reason is logged as a warning.
+    there are no rows, and the reason is logged as a warning. ``database`` and ``stored_dir`` are as
+    for ``recommendations``.
     """
     if amount < 0:
         raise ValueError(f"The amount must not be negative, but is {amount}")
@@ -122,7 +132,9 @@ def single_client_advice(
         F.lit(horizon_months).alias("horizon_months"),
         instant(as_of).alias("submitted_at"),
     )
-    inputs = read_inputs(spark, input_dir, check=set(ADVICE_INPUTS) - {"requests"})
+    inputs = read_inputs(spark, input_dir, set(ADVICE_INPUTS) - {"requests"}, database)
+    if stored_dir:
+        inputs = with_stored_tables(inputs, Outputs(spark, stored_dir))
     run = AdviceRun(inputs.of_client(client_id).with_tables(requests=form), as_of)
     if run.served.isEmpty():
         log.warning("Client %s gets no advice: %s", client_id, run.triaged.first().status)

@@ -54,6 +54,12 @@ class AdviceRun:
         spark = self.inputs.candidates.sparkSession
         run_together(spark, lambda: self.served, lambda: self.quoted)
 
+    def prepare_with_reasons(self) -> None:
+        """Like ``prepare``, but store all of ``triaged``, for a job that lists the unserved."""
+        spark, triaged = self.inputs.candidates.sparkSession, self.triaged
+        self.triaged, _ = run_together(spark, lambda: materialize(triaged), lambda: self.quoted)
+        self.served = triage.served_among(self.triaged)
+
     @cached_property
     def signals(self) -> DataFrame:
         """Hold or Sell per ticker."""

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from foliomill.distributed.together import run_together
 from foliomill.operators import audit
 from foliomill.sources import feeds
-from foliomill.sources.feeds import LINE_KEY, Feed
-from foliomill.sources.inputs import catalog_inputs, read_inputs, run_sql
+from foliomill.sources.csv_files import read_csv_lines
+from foliomill.sources.feeds import Feed
+from foliomill.sources.inferred import InferredFiles
+from foliomill.sources.inputs import read_inputs, run_sql
 from foliomill.sources.tables import Outputs
+from foliomill.storage.locations import Location
 
 POSITIONS_QUERY = """
 SELECT profile.seq AS profile_seq, lot.seq AS holding_seq, client_id,
@@ -29,8 +32,7 @@ def load_client_positions(
 
     Given a ``database``, the tables are read from the session's catalog instead of the folder.
     """
-    inputs = catalog_inputs(spark, database) if database else read_inputs(spark, input_dir)
-    positions = run_sql(spark, inputs, query)
+    positions = run_sql(spark, read_inputs(spark, input_dir, database=database), query)
     return Outputs(spark, output_dir).publish("client_positions", positions)
 
 
@@ -105,7 +107,23 @@ def infer_csv_schemas(spark: SparkSession, input_dir: str) -> DataFrame:
     A column is 'integer', 'number' or 'text', whichever is the narrowest that fits all of its
     values on well-formed lines, and has no type if all are missing.
     """
-    return feeds.inferred_schemas(read_inputs(spark, input_dir).csv_lines)
+    return InferredFiles(read_inputs(spark, input_dir).csv_lines).columns().drop("column_type")
+
+
+def load_inferred_csv(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Load CSV files of any layout as one row per cell, converted to its column's inferred type.
+
+    Given a ``location``, the file or folder at that path or URI is read instead of the deliveries.
+    Lines and files that cannot be used are published with the reason, as ``unusable_csv_lines``.
+    """
+    inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
+    files = InferredFiles(
+        read_csv_lines(Location(spark, location)) if location else inputs.csv_lines
+    )
+    outputs.publish("unusable_csv_lines", files.unusable())
+    return outputs.publish("inferred_cells", files.cells())
 
 
 def input_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -142,9 +160,4 @@ def double_submits(spark: SparkSession, input_dir: str) -> DataFrame:
 def _load_feed(
     spark: SparkSession, input_dir: str, output_dir: str | None, feed: Feed
 ) -> DataFrame:
-    """Add a feed's new lines to its table and to the quarantine. Known lines are left alone."""
-    lines = read_inputs(spark, input_dir).csv_lines
-    outputs = Outputs(spark, output_dir)
-    table = outputs.table(f"delivered_{feed.name}")
-    table.append_new(feeds.receive(lines, feed, outputs), LINE_KEY)
-    return table.read()
+    return feeds.load(read_inputs(spark, input_dir).csv_lines, feed, Outputs(spark, output_dir))

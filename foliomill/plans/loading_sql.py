@@ -142,6 +142,24 @@ SELECT file_name, column_no::INTEGER AS column_no, column_name,
             ELSE 'text' END AS inferred_type, value_count, missing_count
 FROM counts"""
 
+INFERRED_CELLS = f"""
+WITH cells AS (
+  SELECT file_name, line_no, generate_subscripts(fields, 1)::INTEGER AS column_no,
+         unnest([if(f IN {_MISSING}, NULL, f) FOR f IN fields]) AS cell
+  FROM {_DATA_LINES} WHERE len(fields) = len(names)
+), typed AS (
+  SELECT *, if(inferred_type = 'integer'
+               AND count(cell) OVER whole > count(TRY_CAST(cell AS BIGINT)) OVER whole,
+               'text', inferred_type) AS column_type
+  FROM cells JOIN ({INFERRED_SCHEMAS}) USING (file_name, column_no)
+  WINDOW whole AS (PARTITION BY file_name, column_no)
+)
+SELECT file_name, line_no, column_no, column_name, column_type,
+       CASE column_type WHEN 'integer' THEN TRY_CAST(cell AS BIGINT) END AS integer_value,
+       CASE column_type WHEN 'number' THEN TRY_CAST(cell AS DOUBLE) END AS number_value,
+       CASE column_type WHEN 'text' THEN cell END AS text_value
+FROM typed"""
+
 
 def _check(table: str, name: str, bad_rows: str) -> str:
     return (

@@ -6,13 +6,16 @@ so a stopped job is resumed by running it again.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.distributed.together import run_together
 from foliomill.functions.clock import DEFAULT_AS_OF
-from foliomill.operators import merges, quotes, valuation
+from foliomill.operators import advice, merges, quotes, triage, valuation
+from foliomill.plans.advice_run import RUN_INPUTS, AdviceRun
+from foliomill.plans.stored_tables import merge_feed, with_stored_tables
 from foliomill.sources import feeds
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs
@@ -26,15 +29,8 @@ def upsert_price_history(
 
     A delivered positive price corrects or adds a day; the later file wins, then the later line.
     """
-    inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
-    table = outputs.table("stored_prices", partition_by="price_month")
-    _, delivered = run_together(
-        spark,
-        lambda: table.create_if_absent(merges.stored_prices(inputs.prices)),
-        lambda: feeds.receive(inputs.csv_lines, feeds.PRICES, outputs),
-    )
-    table.merge(merges.usable_cells(delivered), merges.winning_prices)
-    return table.read().selectExpr("ticker", "price_date", "price", "file_name AS source_file")
+    merged = _merged(spark, input_dir, output_dir, feeds.PRICES)
+    return merged.selectExpr("ticker", "price_date", "price", "file_name AS source_file")
 
 
 def upsert_forecasts(
@@ -45,15 +41,7 @@ def upsert_forecasts(
     A ticker's first line in its latest file replaces its whole row. The ``outcome`` says whether
     all merges so far have inserted the ticker, updated it, or left it unchanged.
     """
-    inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
-    table = outputs.table("stored_forecasts")
-    _, delivered = run_together(
-        spark,
-        lambda: table.create_if_absent(merges.stored_forecasts(inputs.forecasts)),
-        lambda: feeds.receive(inputs.csv_lines, feeds.FORECASTS, outputs),
-    )
-    table.replace(merges.merge_forecasts(table.read(), delivered))
-    return merges.forecast_outcomes(table.read())
+    return merges.forecast_outcomes(_merged(spark, input_dir, output_dir, feeds.FORECASTS))
 
 
 def replace_client_candidates(
@@ -63,15 +51,43 @@ def replace_client_candidates(
 
     A list is replaced whole, so tickers that are no longer offered disappear from it.
     """
-    inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
-    table = outputs.table("stored_candidates")
-    _, delivered = run_together(
-        spark,
-        lambda: table.create_if_absent(merges.stored_candidates(inputs.candidates)),
-        lambda: feeds.receive(inputs.csv_lines, feeds.CANDIDATES, outputs),
+    return merges.candidate_lists(_merged(spark, input_dir, output_dir, feeds.CANDIDATES))
+
+
+def advise_from_deliveries(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Merge all five delivered feeds into the stored tables, and answer every request from those.
+
+    Each advice row also shows its request's target AUM, its ticker's last stored price, and whether
+    the ticker has predicted prices. Profiles, holdings and other tables that ``database`` has are
+    read from the catalog by name. The target positions and unserved requests are published too.
+    """
+    inputs = read_inputs(spark, input_dir, (*RUN_INPUTS, "csv_lines"), database)
+    outputs = Outputs(spark, output_dir)
+
+    def take_in(feed: feeds.Feed) -> DataFrame:
+        checked = feeds.check_lines(inputs.csv_lines, feed)
+        merge_feed(inputs, feed, outputs, feeds.accepted_rows(checked, feed))
+        return checked
+
+    feeds.quarantine(outputs, *run_together(spark, *(partial(take_in, f) for f in feeds.FEEDS)))
+    stored = with_stored_tables(inputs, outputs)
+    run = AdviceRun(stored, as_of)
+    run.prepare_with_reasons()
+    advised = advice.with_context(
+        run.recommendations, run.totals, stored.prices, stored.forecast_prices
     )
-    table.replace(merges.merge_candidate_lists(table.read(), delivered))
-    return merges.candidate_lists(table.read())
+    return run_together(
+        spark,
+        lambda: outputs.publish("recommendations", advised),
+        lambda: outputs.publish("target_portfolio", run.target_portfolio),
+        lambda: outputs.publish("unserved_requests", triage.unserved_among(run.triaged)),
+    )[0]
 
 
 def revalue_holdings(
@@ -83,6 +99,7 @@ def revalue_holdings(
     """Update the stored holdings to the last usable market prices.
 
     ``priced_at`` is the time of the quote used, and is null for lots that were never repriced.
+    Every run starts from the present ``holdings``, so new, changed and closed lots take effect.
     """
     inputs = read_inputs(spark, input_dir)
     table = Outputs(spark, output_dir).table("stored_holdings")
@@ -93,7 +110,8 @@ def revalue_holdings(
         lambda: table.create_if_absent(unpriced),
         lambda: materialize(quotes.latest_prices(usable)),
     )
-    table.replace(valuation.revalued(table.read(), market_prices))
+    lots = valuation.with_last_prices(unpriced, table.read())
+    table.replace(valuation.revalued(lots, market_prices))
     return table.read()
 
 
@@ -103,7 +121,8 @@ def refresh_changed_signals(
     """Apply delivered forecasts and sentiment to the stored signals, and list the lots affected.
 
     The list compares each lot's signal now with the one before any delivery. Changes are worked out
-    per ticker, so only the changed tickers are joined to the holdings.
+    per ticker, so only the changed tickers are joined to the holdings. The stored signals are
+    always those of the present lots.
     """
     inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
     lines = inputs.csv_lines
@@ -129,11 +148,19 @@ def refresh_changed_signals(
     def update_signals() -> None:
         table = outputs.table("stored_signals")
         table.create_if_absent(merges.with_signal(lots, before))
-        outdated = merges.signal_changes(table.read().select(*after.columns).distinct(), after)
-        table.replace(merges.apply_signal_changes(table.read(), materialize(outdated)))
+        known = materialize(table.read().select(*after.columns).distinct())
+        outdated = materialize(merges.signal_changes(known, after))
+        table.replace(merges.apply_signal_changes(merges.with_signal(lots, known), outdated))
 
     def list_changes() -> DataFrame:
         changes = materialize(merges.signal_changes(before, after))
         return outputs.publish("signal_changes", merges.changed_lots(lots, changes))
 
     return run_together(spark, list_changes, update_signals)[0]
+
+
+def _merged(
+    spark: SparkSession, input_dir: str, output_dir: str | None, feed: feeds.Feed
+) -> DataFrame:
+    inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
+    return merge_feed(inputs, feed, outputs, feeds.receive(inputs.csv_lines, feed, outputs))

@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of the jobs in ``maintenance``."""
 
+from foliomill.plans.advice_sql import RECOMMENDATIONS, REQUEST_TOTALS
 from foliomill.plans.common_sql import (
     AS_OF,
     FIRST_FORECASTS,
@@ -12,6 +13,7 @@ from foliomill.plans.common_sql import (
 )
 from foliomill.plans.loading_sql import (
     DELIVERED_CANDIDATES,
+    DELIVERED_FORECAST_PRICES,
     DELIVERED_FORECASTS,
     DELIVERED_PRICES,
     DELIVERED_SENTIMENT,
@@ -84,3 +86,23 @@ LEFT JOIN (SELECT ticker, {_SIGNAL} AS old_signal
 LEFT JOIN (SELECT ticker, {_SIGNAL} AS new_signal
            FROM trends LEFT JOIN ranks USING (ticker)) USING (ticker)
 WHERE old_signal IS DISTINCT FROM new_signal"""
+
+ADVICE_AFTER_DELIVERIES = f"""
+WITH merged_candidates AS ({CANDIDATE_LISTS}), merged_forecasts AS ({MERGED_FORECASTS}),
+new_sentiment AS {_winners(DELIVERED_SENTIMENT)},
+merged_sentiment AS (
+  SELECT ticker, sentiment, ss_rank FROM new_sentiment UNION ALL
+  SELECT ticker, sentiment, ss_rank FROM {FIRST_SENTIMENT} ANTI JOIN new_sentiment USING (ticker)
+), advice AS (
+  WITH candidates AS (SELECT *, 0 AS seq FROM merged_candidates),
+       forecasts AS (SELECT *, 0 AS seq FROM merged_forecasts),
+       sentiment AS (SELECT *, 0 AS seq FROM merged_sentiment)
+  SELECT a.* EXCLUDE (source_seq), target_aum
+  FROM ({RECOMMENDATIONS}) a JOIN ({REQUEST_TOTALS}) USING (request_id)
+), predicted AS (
+  SELECT ticker FROM forecast_prices UNION SELECT ticker FROM ({DELIVERED_FORECAST_PRICES})
+), latest AS (
+  SELECT ticker, arg_max(price, price_date) AS last_price FROM ({MERGED_PRICES}) GROUP BY ticker
+)
+SELECT a.*, last_price, p.ticker IS NOT NULL AS has_forecast
+FROM advice a LEFT JOIN latest USING (ticker) LEFT JOIN predicted p ON p.ticker = a.ticker"""

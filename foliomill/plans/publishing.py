@@ -1,5 +1,6 @@
 """Jobs that hand results to other systems: the complete advice run, and wide price sheets."""
 
+import logging
 from datetime import datetime
 from functools import partial, reduce
 from itertools import chain
@@ -20,6 +21,8 @@ from foliomill.storage.locations import Location
 from foliomill.storage.versions import Versions
 from foliomill.storage.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 ADVICE_RUN = "advice_run"
 # The outputs of a run. The groups are written side by side; within one, each builds on the last.
 OUTPUT_GROUPS = (
@@ -83,7 +86,9 @@ def export_wide_prices(
 ) -> DataFrame:
     """Write the price history as wide CSV sheets of 200 tickers each. Returns the sheets' rows.
 
-    The files are laid out like a delivery of prices, so the loaders can read them back.
+    The files are laid out like a delivery of prices, so the loaders can read them back. Tickers
+    whose names cannot head a column are reported, and their series go to the CSV
+    ``unloadable_tickers``.
     """
     series = materialize(prices.price_series(read_inputs(spark, input_dir).prices))
     places = materialize(sheets.sheet_places(series))
@@ -91,6 +96,10 @@ def export_wide_prices(
     exports = Outputs(spark, output_dir).versions("price_sheets")
     folder = exports.next_folder()
     write_csv_lines(sheets.sheet_lines(rows, places), folder / feeds.PRICES.name, "sheet_no")
+    unloadable = series.where(~sheets.is_loadable(F.col("ticker")))
+    set_aside = Outputs(spark, str(folder)).publish(sheets.SIDE_FILE, unloadable, file_format="csv")
+    if count := set_aside.select("ticker").distinct().count():
+        log.warning("%d tickers cannot head a column; see %s/%s", count, folder, sheets.SIDE_FILE)
     exports.commit(folder)
     return rows
 

@@ -145,8 +145,7 @@ def union_advice(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show both halves of the advice before the tickers without a quote are dropped."""
     inputs = read_inputs(spark, input_dir)
     run = AdviceRun(inputs)
-    offered = advice.candidate_advice(run.served, inputs.candidates)
-    return offered.unionByName(advice.holding_advice(run.served, inputs.holdings, run.signals))
+    return advice.all_advice(run.served, inputs.candidates, inputs.holdings, run.signals)
 
 
 def join_quotes(spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -7,39 +7,34 @@ from foliomill.distributed.ordered import numbered
 from foliomill.storage.locations import Location
 from foliomill.storage.workspace import materialize
 
-# The lines are CSV already, so the writer gets a separator and a quote that never occur in text.
-_VERBATIM = {
-    "sep": "\x1f",
-    "quote": "\x1e",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 
 
-def read_csv_lines(folder: Location) -> DataFrame:
-    """``(file_name, line_no, line_text)`` for all files ``FEED/DELIVERY/NAME.csv`` in a folder.
+def read_csv_lines(location: Location) -> DataFrame:
+    """``(file_name, line_no, line_text)`` for one file, or for all files anywhere under a folder.
 
-    A large file is read by many tasks. Its lines are put in order by the offset of their block
-    and their position in the task that read it.
+    Files count whatever their extension, and are named by their path from the folder. Only names
+    that start with ``_`` or ``.`` are hidden, as everywhere in Spark. A large file is read by many
+    tasks; its lines are put in order by the offset of their block and their position in the task.
     """
+    root = str(location) if location.is_folder() else str(location).rpartition("/")[0]
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = folder.spark.read.text(f"{folder.pattern}/*/*/*.csv").select(
-        F.substring_index(path, "/", -3).alias("file_name"),
+    path, root = (F.regexp_replace(uri, _SCHEME_AND_HOST, "") for uri in (path, F.lit(f"{root}/")))
+    lines = location.spark.read.text(location.pattern, recursiveFileLookup=True).select(
+        F.substr(path, F.length(root) + 1).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
     ordered = numbered(materialize(lines), ["file_name"], ["block", "read_order"], "position")
-    return ordered.select("file_name", (F.col("position") + 1).alias("line_no"), "line_text")
+    return materialize(ordered.selectExpr("file_name", "position + 1 AS line_no", "line_text"))
 
 
 def write_csv_lines(lines: DataFrame, folder: Location, file_key: str) -> None:
-    """Write ``line_text`` in ``line_no`` order, as one file per value of ``file_key``."""
-    (
-        lines.repartition(file_key)
-        .sortWithinPartitions(file_key, "line_no")
-        .select(file_key, "line_text")
-        .write.partitionBy(file_key)
-        .csv(str(folder), **_VERBATIM)
-    )
+    """Write ``line_text`` in ``line_no`` order into a new folder, a file per ``file_key``.
+
+    One task writes each file, so the caller must keep files to a bounded size.
+    """
+    ordered = lines.repartition(file_key).sortWithinPartitions(file_key, "line_no")
+    ordered.select(file_key, "line_text").write.partitionBy(file_key).text(str(folder))
+    folder.change_extensions("*/part-*", ".txt", ".csv")

@@ -12,18 +12,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.distributed.joins import skew_join
+from foliomill.distributed.joins import skew_join, with_matches
+from foliomill.distributed.together import run_together
 from foliomill.functions.csv_text import (
     as_date,
     as_number,
     as_text,
     as_whole_number,
-    is_integer,
     is_missing,
-    is_number,
     split_fields,
 )
-from foliomill.functions.numbers import or_zero
 from foliomill.sources.tables import Outputs, Table
 from foliomill.storage.workspace import materialize
 
@@ -99,8 +97,8 @@ def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     The first reason that applies counts: 'missing_column', 'malformed', then 'bad_date' or
     'bad_number'. The result is stored, so each line is parsed once whatever is done with it.
     """
-    lines = lines.where(F.col("file_name").startswith(f"{feed.name}/"))
-    records = _records(lines, materialize(_layouts(lines, feed)))
+    lines = _of_feed(lines, feed)
+    records = split_records(lines, materialize(_layouts(lines, feed)))
     texts = {
         field: F.get("fields", F.get("positions", index)) for index, field in enumerate(feed.fields)
     }
@@ -147,9 +145,13 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 
 def quarantine(outputs: Outputs, *checked: DataFrame) -> Table:
-    """Add the rejected among checked lines, once each, to a quarantine that is split by feed."""
+    """Put the rejected among checked lines into a quarantine that is split by feed.
+
+    They replace all that was rejected from the same files before, so a repaired line leaves it.
+    """
     table = outputs.table("rejected_csv_lines", partition_by="feed")
-    table.append_new(reduce(DataFrame.union, map(rejected_lines, checked)), LINE_KEY)
+    files = reduce(DataFrame.union, (lines.select("file_name") for lines in checked))
+    table.replace_matching(reduce(DataFrame.union, map(rejected_lines, checked)), files)
     return table
 
 
@@ -160,41 +162,34 @@ def receive(lines: DataFrame, feed: Feed, outputs: Outputs) -> DataFrame:
     return accepted_rows(checked, feed)
 
 
-def inferred_schemas(lines: DataFrame) -> DataFrame:
-    """For every column of every file: its name, its narrowest type, and its value counts."""
-    headers = materialize(_headers(lines).where("header_text != '' AND names IS NOT NULL"))
-    widths = headers.selectExpr("file_name", "header_no AS last_skipped", "size(names) AS width")
-    cells = _records(lines, widths).select(
-        "file_name",
-        F.posexplode(F.when(F.size("fields") == F.col("width"), F.col("fields"))),
-    )
-    field = F.col("col")
-    kinds = cells.select(
-        "file_name",
-        F.col("pos").alias("position"),
-        F.when(~is_missing(field), is_integer(field)).alias("is_integer"),
-        F.when(~is_missing(field), is_number(field)).alias("is_number"),
-    )
-    profiles = kinds.groupBy("file_name", "position").agg(
-        F.count("is_number").alias("value_count"),
-        (F.count("*") - F.count("is_number")).alias("missing_count"),
-        F.when(F.bool_and("is_integer"), "integer")
-        .when(F.bool_and("is_number"), "number")
-        .when(F.count("is_number") > 0, "text")
-        .alias("inferred_type"),
-    )
-    columns = headers.select("file_name", F.posexplode("names").alias("position", "column_name"))
-    return columns.join(profiles, ["file_name", "position"], "left").select(
-        "file_name",
-        (F.col("position") + 1).alias("column_no"),
-        "column_name",
-        "inferred_type",
-        or_zero("value_count").alias("value_count"),
-        or_zero("missing_count").alias("missing_count"),
+def load(lines: DataFrame, feed: Feed, outputs: Outputs) -> DataFrame:
+    """Bring the feed's table up to date with the delivered files, and return all of its rows.
+
+    A ledger of checksums, written last, tells which files are loaded, and those are not parsed
+    again. A file that is resent with other content replaces its earlier rows.
+    """
+    table, ledger = (outputs.table(f"delivered_{feed.name}{end}") for end in ("", "_files"))
+    lines = _of_feed(lines, feed)
+    checksum = F.bit_xor(F.xxhash64("line_no", "line_text")).alias("checksum")
+    files = lines.groupBy("file_name").agg(checksum)
+    if ledger.exists():
+        files = materialize(files.subtract(ledger.read()))
+        lines = with_matches(lines, files, "file_name")
+    checked, names = check_lines(lines, feed), files.select("file_name")
+    run_together(
+        lines.sparkSession,
+        lambda: quarantine(outputs, checked),
+        lambda: table.replace_matching(accepted_rows(checked, feed), names),
     )
+    ledger.replace_matching(files, names)
+    return table.read()
+
+
+def _of_feed(lines: DataFrame, feed: Feed) -> DataFrame:
+    return lines.where(F.col("file_name").startswith(f"{feed.name}/"))
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's first line, with its fields as ``names`` (null if it is badly quoted)."""
     first_lines = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header_text")
@@ -204,7 +199,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _layouts(lines: DataFrame, feed: Feed) -> DataFrame:
     """Per file: the last line before its data, its width, and the positions of its columns."""
-    headers = _headers(lines).withColumnRenamed("header_no", "last_skipped")
+    headers = file_headers(lines).withColumnRenamed("header_no", "last_skipped")
     if feed.has_filler_line:
         after_header = _data_lines(lines, headers.select("file_name", "last_skipped"))
         fillers = after_header.groupBy("file_name").agg(F.min("line_no").alias("last_skipped"))
@@ -230,7 +225,7 @@ def _data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return skew_join(filled, files, "file_name").where("line_no > last_skipped")
 
 
-def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
+def split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Data lines with their ``fields``.
 
     Text compresses so well that a small split can hold a great many lines, and parsing a line

@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from foliomill.distributed.joins import with_matches
 from foliomill.distributed.together import run_together
 from foliomill.sources.csv_files import read_csv_lines
 from foliomill.sources.schemas import SCHEMAS, conform
 from foliomill.storage.locations import Location
 
 MOST_REQUESTS_TO_BROADCAST = 100_000
+MOST_TICKERS_IN_A_FILTER = 2000
 
 _CLIENT_TABLES = {name for name, columns in SCHEMAS.items() if "client_id" in columns}
+_OUTLOOK_TABLES = {"forecasts", "sentiment", "market_quotes"}
 
 
 def table_location(spark: SparkSession, folder: str, name: str) -> Location:
@@ -41,8 +44,18 @@ class Inputs:
         return Inputs(lambda name: tables[name] if name in tables else self.table(name))
 
     def of_client(self, client_id: str) -> Inputs:
-        """These inputs with only one client's rows. The filter reaches the file scans."""
-        return self._narrowed(lambda rows: rows.where(F.col("client_id") == client_id))
+        """These inputs with only one client's rows, and only its tickers' outlooks and quotes.
+
+        Both filters reach the file scans, unless the client has too many tickers to list in one.
+        """
+        own = self._narrowed(lambda rows: rows.where(F.col("client_id") == client_id))
+        tickers = own.holdings.select("ticker").union(own.candidates.select("ticker")).distinct()
+        listed = [row.ticker for row in tickers.take(MOST_TICKERS_IN_A_FILTER + 1)]
+        if len(listed) > MOST_TICKERS_IN_A_FILTER:
+            return own._narrowed(
+                lambda rows: with_matches(rows, tickers, "ticker"), _OUTLOOK_TABLES
+            )
+        return own._narrowed(lambda rows: rows.where(F.col("ticker").isin(listed)), _OUTLOOK_TABLES)
 
     def of_requests(self, requests: DataFrame) -> Inputs:
         """These inputs for answering a batch of requests.
@@ -56,21 +69,28 @@ class Inputs:
         narrowed = self._narrowed(lambda rows: rows.join(clients, "client_id", "left_semi"))
         return narrowed.with_tables(requests=requests)
 
-    def _narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> Inputs:
-        return Inputs(
-            lambda name: keep(self.table(name)) if name in _CLIENT_TABLES else self.table(name)
-        )
+    def _narrowed(
+        self, keep: Callable[[DataFrame], DataFrame], names: set[str] = _CLIENT_TABLES
+    ) -> Inputs:
+        return Inputs(lambda name: keep(self.table(name)) if name in names else self.table(name))
 
 
-def read_inputs(spark: SparkSession, folder: str, check: Iterable[str] = ()) -> Inputs:
+def read_inputs(
+    spark: SparkSession, folder: str, check: Iterable[str] = (), database: str | None = None
+) -> Inputs:
     """The tables stored in a folder as ``NAME.parquet``.
 
-    In place of ``csv_lines.parquet`` the folder may hold the delivered files themselves, as
-    ``deliveries/FEED/DELIVERY/NAME.csv``. The tables named in ``check`` are opened at once, so that
-    a job fails before it does any work if one of them is unusable.
+    The tables that a ``database`` in one of the session's catalogs has by these names are read from
+    there instead. In place of ``csv_lines.parquet`` the folder may hold the delivered files
+    themselves, under ``deliveries/FEED/``. The tables named in ``check`` are opened at once, so
+    that a job fails before it does any work if one of them is unusable.
     """
+    if database and not spark.catalog.databaseExists(database):
+        raise ValueError(f"There is no database named {database}")
 
     def load(name: str) -> DataFrame:
+        if database and spark.catalog.tableExists(f"{database}.{name}"):
+            return conform(spark.read.table(f"{database}.{name}"), name)
         location = table_location(spark, folder, name)
         if name == "csv_lines" and not location.exists():
             return read_csv_lines(Location(spark, f"{folder}/deliveries"))
@@ -93,11 +113,6 @@ def _read_parquet(location: Location) -> DataFrame:
     return location.spark.read.schema(schema).parquet(location.pattern)
 
 
-def catalog_inputs(spark: SparkSession, database: str) -> Inputs:
-    """The tables of a database in any catalog that the session is connected to."""
-    return Inputs(lambda name: conform(spark.read.table(f"{database}.{name}"), name))
-
-
 def run_sql(spark: SparkSession, inputs: Inputs, query: str) -> DataFrame:
     """Run SQL text that refers to inputs by their names. Only those it mentions are opened.
 

@@ -1,6 +1,7 @@
 """The declared layout of every input table, and the check that holds inputs to it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _DAILY_PRICES = {"seq": "bigint", "ticker": "string", "price_date": "date", "price": "double"}
@@ -64,6 +65,16 @@ SCHEMAS = {
     "csv_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
 }
 
+# The keys by which the first or last of several rows is looked up, which takes a ``seq``.
+_LOOKUP_KEYS = {
+    "client_profiles": ["client_id"],
+    "forecasts": ["ticker"],
+    "sentiment": ["ticker"],
+    "prices": ["ticker", "price_date"],
+    "forecast_prices": ["ticker", "price_date"],
+    "market_quotes": ["ticker", "ts"],
+}
+
 # The stored types that can be read as each declared type.
 _ACCEPTED_TYPES = {
     "bigint": T.IntegralType,
@@ -82,9 +93,14 @@ class SchemaError(ValueError):
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Check rows against the schema declared for ``name`` and return just its columns.
 
-    NaN and infinite doubles become null here, so that no operator has to handle them.
+    NaN and infinite doubles become null here, so that no operator has to handle them. A table may
+    lack ``seq`` if its lookup keys are unique; its rows are then numbered by a hash of their
+    values.
     """
     declared = SCHEMAS[name]
+    is_unordered = "seq" in declared and "seq" not in map(str.lower, rows.columns)
+    if is_unordered:
+        rows = with_derived_seq(rows, name)
     stored = {field.name.lower(): field.dataType for field in rows.schema}
     problems = []
     for column, kind in declared.items():
@@ -92,11 +108,20 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
             problems.append(f"required column {column} is missing")
         elif not isinstance(stored[column], _ACCEPTED_TYPES[kind]):
             problems.append(f"column {column} is {stored[column].simpleString()}, not {kind}")
+    if is_unordered and not problems and (keys := _LOOKUP_KEYS.get(name)):
+        if not rows.dropna(subset=keys).groupBy(*keys).count().where("count > 1").isEmpty():
+            problems.append(f"column seq is required, since rows repeat in {', '.join(keys)}")
     if problems:
         raise SchemaError(f"Table {name}: {'; '.join(problems)}")
     return rows.selectExpr(*(_typed(column, kind) for column, kind in declared.items()))
 
 
+def with_derived_seq(rows: DataFrame, name: str) -> DataFrame:
+    """Rows that have no order of their own, with a ``seq`` that is the same on every read."""
+    values = (column for column in rows.columns if column.lower() in SCHEMAS[name])
+    return rows.withColumn("seq", F.xxhash64(F.lit(name), *values))
+
+
 def _typed(column: str, kind: str) -> str:
     value = f"CAST({column} AS {kind})"
     if kind == "double":

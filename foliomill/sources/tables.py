@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from typing import Any
 
@@ -10,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliomill.distributed.joins import skew_join, without_matches
+from foliomill.distributed.joins import skew_join, with_matches, without_matches
 from foliomill.storage.locations import Location
 from foliomill.storage.versions import Commit, Versions
 from foliomill.storage.workspace import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
 
+# Once a partition has this many folders that each hold as many appends, they are written as one.
+FOLDERS_PER_COMPACTION = 8
+
 _RFC_4180 = {
     "header": True,
     "escape": '"',
@@ -74,7 +78,7 @@ class Table:
         return {folder.rpartition("=")[2] for folder in folders}
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
-        """The partitions that rows belong in. They are few, such as days or feeds."""
+        """The partitions that rows belong in. They are few, such as hours or feeds."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
     def replace(
@@ -85,10 +89,22 @@ class Table:
     ) -> None:
         """Let rows take the place of the whole table, or of the given partitions."""
         base = self._versions.current()
-        if base and batch_id is not None and base.details["batch_id"] == batch_id:
+        if _is_replay(base, batch_id):
             return
         stored = base.details["folders"] if base else []
-        kept = sorted(set(stored) - set(self._folders_of(stored, partitions)))
+        self._swap(base, self._folders_of(stored, partitions), rows, batch_id)
+
+    def _swap(
+        self,
+        base: Commit | None,
+        replaced: Collection[str],
+        rows: DataFrame,
+        batch_id: int | None,
+        level: int = 0,
+    ) -> None:
+        """Commit rows in place of some folders. ``level`` counts the compactions behind them."""
+        kept = sorted(set(base.details["folders"]) - set(replaced)) if base else []
+        levels = {name: _level(base, name) for name in kept}
         folder = self._versions.next_folder()
         added = self._save(rows, folder)
         if self._versions.current() != base:
@@ -98,6 +114,7 @@ class Table:
             format=self.file_format,
             schema=rows.schema.jsonValue(),
             folders=kept + added,
+            levels=levels | dict.fromkeys(added, level),
             batch_id=batch_id,
         )
         log.info("Published %s", folder)
@@ -108,19 +125,35 @@ class Table:
             self.replace(rows)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows to the table."""
-        self.replace(rows, [], batch_id)
-
-    def new_among(self, rows: DataFrame, key: list[str]) -> DataFrame:
+        """Add rows to the table. Its folders grow only with the logarithm of the appends."""
+        level = 0
+        while not _is_replay(base := self._versions.current(), batch_id):
+            crowded = _crowded_folders(base, level) if base else []
+            if not crowded:
+                return self._swap(base, [], rows, batch_id)
+            level += 1
+            compacted = self._scan(base, crowded).hint("rebalance")
+            self._swap(base, crowded, compacted, base.details["batch_id"], level)
+
+    def replace_matching(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Add rows in place of all that match ``keys``. Unless some do, nothing is rewritten."""
+        if self.exists() and not with_matches(self.read(), keys, keys.columns).isEmpty():
+            self.replace(without_matches(self.read(), keys, keys.columns).unionByName(rows))
+        else:
+            self.append(rows)
+
+    def new_among(self, rows: DataFrame, key: list[str], near: Column | None = None) -> DataFrame:
         """The rows whose key is not stored yet. A key must always fall in the same partition.
 
         Keys mostly rise over time, so only those up to the greatest stored one are looked up. While
         these suspects are few enough to broadcast, neither the rows nor the table are shuffled.
+        A condition that any stored copy must meet, ``near``, lets the scan skip files.
         """
         if not self.exists():
             return rows
         leading = F.col(key[0])
-        stored = self.read(self.partitions_of(rows) if self.partition_by else None).select(*key)
+        stored = self.read(self.partitions_of(rows) if self.partition_by else None)
+        stored = (stored if near is None else stored.where(near)).select(*key)
         greatest = F.lit(stored.agg(F.max(leading)).first()[0])
         suspects = materialize(rows.where(leading <= greatest).select(*key).distinct())
         known = materialize(skew_join(stored, suspects, key, "left_semi").distinct())
@@ -174,6 +207,9 @@ class Table:
     def _save(self, rows: DataFrame, folder: Location) -> list[str]:
         """Write rows into a version folder, and return the folders that hold them."""
         options = _WRITE_OPTIONS[self.file_format]
+        if self.partition_by:
+            # Otherwise every task writes a file into every partition. Large ones are still split.
+            rows = rows.hint("rebalance", self.partition_by)
         rows.write.save(str(folder), self.file_format, partitionBy=self.partition_by, **options)
         if not self.partition_by:
             return [folder.name]
@@ -181,6 +217,24 @@ class Table:
         return [f"{folder.name}/{name}" for name in names]
 
 
+def _is_replay(base: Commit | None, batch_id: int | None) -> bool:
+    return base is not None and batch_id is not None and base.details["batch_id"] == batch_id
+
+
+def _level(commit: Commit, folder: str) -> int:
+    return commit.details.get("levels", {}).get(folder, 0)
+
+
+def _crowded_folders(commit: Commit, level: int) -> list[str]:
+    """The folders of a level in those partitions that have enough of them to compact."""
+    by_partition = defaultdict(list)
+    for folder in commit.details["folders"]:
+        if _level(commit, folder) == level:
+            by_partition[folder.partition("/")[2]].append(folder)
+    crowds = (crowd for crowd in by_partition.values() if len(crowd) >= FOLDERS_PER_COMPACTION)
+    return [folder for crowd in crowds for folder in crowd]
+
+
 class Outputs:
     """The folder that a job writes to: the given one, or a new one in the shared folder."""
 

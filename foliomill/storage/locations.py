@@ -58,6 +58,13 @@ class Location:
         for index in reversed(range(len(entries))):
             yield entries[index].getPath().getName()
 
+    def change_extensions(self, pattern: str, old: str, new: str) -> None:
+        """Rename the matching files in this folder. Only for files that this job just wrote."""
+        for entry in self._files.globStatus(self._as_path(f"{self.pattern}/{pattern}{old}")) or []:
+            path = entry.getPath()
+            if not self._files.rename(path, self._as_path(path.toString().removesuffix(old) + new)):
+                raise OSError(f"Could not rename {path.toString()}")
+
     def size(self) -> int:
         """The number of bytes in this file or folder."""
         return self._files.getContentSummary(self._path).getLength()

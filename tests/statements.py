@@ -28,6 +28,7 @@ SQL_OF = {
     loading.load_price_files: loading_sql.DELIVERED_PRICES,
     loading.load_forecast_price_files: loading_sql.DELIVERED_FORECAST_PRICES,
     loading.rejected_csv_lines: loading_sql.REJECTED_LINES,
+    loading.load_inferred_csv: loading_sql.INFERRED_CELLS,
     loading.infer_csv_schemas: loading_sql.INFERRED_SCHEMAS,
     loading.input_audit: loading_sql.INPUT_AUDIT,
     loading.near_miss_keys: loading_sql.NEAR_MISS_KEYS,
@@ -61,6 +62,7 @@ SQL_OF = {
     maintenance.upsert_price_history: maintenance_sql.MERGED_PRICES,
     maintenance.upsert_forecasts: maintenance_sql.MERGED_FORECASTS,
     maintenance.replace_client_candidates: maintenance_sql.CANDIDATE_LISTS,
+    maintenance.advise_from_deliveries: maintenance_sql.ADVICE_AFTER_DELIVERIES,
     maintenance.revalue_holdings: maintenance_sql.REVALUED_HOLDINGS,
     maintenance.refresh_changed_signals: maintenance_sql.CHANGED_SIGNALS,
     market.quote_snapshot: market_sql.QUOTE_SNAPSHOT,
@@ -75,6 +77,7 @@ SQL_OF = {
     market.price_indicators: market_sql.PRICE_INDICATORS,
     market.split_adjusted_prices: market_sql.SPLIT_ADJUSTED_PRICES,
     market.ticker_risk_metrics: market_sql.TICKER_RISK_METRICS,
+    market.backtest_trend_advice: market_sql.TREND_BACKTEST,
     market.fit_price_trends: market_sql.PRICE_TRENDS,
     book.ticker_exposure: book_sql.TICKER_EXPOSURE,
     book.portfolio_concentration: book_sql.PORTFOLIO_CONCENTRATION,

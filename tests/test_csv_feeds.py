@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from foliomill.functions import csv_text
 from foliomill.plans import loading
+from foliomill.sources.csv_files import read_csv_lines, write_csv_lines
+from foliomill.sources.inferred import read_csv
 from foliomill.sources.inputs import read_inputs
 from foliomill.sources.tables import Outputs
+from foliomill.storage.locations import Location
 from tests.made_up import file_lines, write_tables
 
 
@@ -107,11 +110,53 @@ def test_files_on_disk_are_numbered_by_line_across_splits(spark, settings, tmp_p
     texts = {
         "sentiment/2024-01-16/big file+1.csv": many_lines,
         "prices/2024-01-30/small.csv": ["Date,A", "2024-01-02,1"],
+        "prices/loose.CSV": ["Date,B"],
+        "prices/2024-01-30/deep/er/notes.txt": ["no CSV at all"],
     }
     for name, lines in texts.items():
         path = tmp_path / "deliveries" / name
-        path.parent.mkdir(parents=True)
+        path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes("\r\n".join(lines).encode())
     settings({"spark.sql.files.maxPartitionBytes": "4096"})
     found = read_inputs(spark, str(tmp_path)).csv_lines.collect()
     assert sorted(found) == sorted(row for name in texts for row in file_lines(name, *texts[name]))
+
+
+def test_a_corrected_file_replaces_what_was_loaded_and_rejected_from_it(spark, tmp_path):
+    header, output = "Ticker,Sentiment,ss_rank", str(tmp_path / "out")
+    other = file_lines("sentiment/1/other.csv", header, "C,Neutral,2", "D")
+    for run, lines in enumerate([("A,Positive,1", "B,,x"), ("A,Negative,3", "B,,2")]):
+        sent = other + file_lines("sentiment/1/a.csv", header, *lines)
+        inputs = write_tables(tmp_path / f"run{run}", csv_lines=sent)
+        loaded = loading.load_sentiment_files(spark, inputs, output)
+    assert sorted(loaded.select("ticker", "ss_rank").collect()) == [("A", 3), ("B", 2), ("C", 2)]
+    rejected = Outputs(spark, output).table("rejected_csv_lines").read()
+    assert rejected.select("line_text").collect() == [("D",)]
+
+
+def test_lines_are_written_exactly_as_they_are(spark, tmp_path):
+    texts = ["#7,a,Buy", '"quoted, field",', "", " padded ", "\x1e\x1f"]
+    lines = spark.createDataFrame(file_lines("f", *texts), ["file", "line_no", "line_text"])
+    folder = Location(spark, str(tmp_path / "odd [path] 100%"))
+    write_csv_lines(lines, folder, "file")
+    found = read_csv_lines(folder).orderBy("line_no").collect()
+    assert [row.line_text for row in found] == texts
+    assert found[0].file_name.startswith("file=f/") and found[0].file_name.endswith(".csv")
+
+
+def test_any_file_is_read_by_its_uri_with_inferred_types(spark, tmp_path):
+    path = tmp_path / "some export.txt"
+    path.write_text(f",code,a.b,Code,huge,blank\n007,007,1,x,{2**63},NA\nshort\n+8,b,2.5,,1,\n")
+    table, unusable = read_csv(spark, f"file://{path}")
+    assert table.columns == ["_1", "code", "a.b", "Code_4", "huge", "blank"]
+    rows = [(7, "007", 1.0, "x", str(2**63), None), (8, "b", 2.5, None, "1", None)]
+    assert sorted(table.collect()) == rows
+    assert unusable.collect() == [("some export.txt", 3, "malformed", "short")]
+
+    (tmp_path / "bad.csv").write_text('a"b\n1\n')
+    output = str(tmp_path / "_out")
+    assert loading.load_inferred_csv(spark, "unused", output, str(tmp_path)).count() == 12
+    reported = Outputs(spark, output).table("unusable_csv_lines").read()
+    assert dict(reported.select("reason", "line_no").collect()) == {
+        "malformed": 3, "malformed_header": 1
+    }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foliomill.distributed import ordered, vectors
 from foliomill.distributed.components import connected_components
 from foliomill.distributed.joins import skew_join
-from foliomill.distributed.tiles import TILE, with_tiles
+from foliomill.distributed.tiles import TILE, tiled_join, with_tiles
 from foliomill.distributed.together import run_together
 from foliomill.operators import co_holding, prices, similarity
 from foliomill.plans import advice, book, loading, market, publishing
@@ -37,6 +37,8 @@ def as_if_large(settings, monkeypatch):
     monkeypatch.setattr(co_holding, "_MOST_HOLDERS_PER_TALLY", 12)
     monkeypatch.setattr(similarity, "_CHUNK_SIZE", 2)
     monkeypatch.setattr(similarity, "_LARGEST_WITH_PAIRED_KEYS", 5)
+    monkeypatch.setattr(similarity, "_LARGEST_AS_ARRAY", 6)
+    monkeypatch.setattr("foliomill.sources.inputs.MOST_TICKERS_IN_A_FILTER", 1)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -69,10 +71,12 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, settings, how):
         advice.advised_tickers,
         advice.buy_advice_outcomes,
         advice.recommendations,
+        advice.single_client_advice,
         book.ticker_exposure,
         book.portfolio_value_history,
         book.portfolio_value_at_risk,
         book.co_held_pairs,
+        book.co_holding_groups,
         book.approx_similar_portfolios,
         loading.double_submits,
         market.quote_feed_health,
@@ -141,3 +145,22 @@ def test_actions_run_together_keep_their_order_and_their_errors(spark):
     assert run_together(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_the_pairs_of_one_key_are_made_by_many_tasks(spark):
+    left, right = (
+        spark.range(600).selectExpr("id div 590 AS key", f"id AS {name}") for name in "ab"
+    )
+    pairs = tiled_join(left, right, "key", 64)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert pairs.distinct().count() == sum(per_task) == 590**2 + 10**2
+    assert max(per_task) < sum(per_task) / 4
+
+
+def test_funds_that_hold_the_whole_market_make_a_link_per_ticker(spark):
+    held = spark.range(6 * 3000).selectExpr(
+        "'F' || id % 6 AS client_id", "'T' || id div 6 AS ticker"
+    )
+    assert co_holding.links(held).count() == 3000
+    groups = co_holding.co_holding_groups(held).drop("ticker").distinct()
+    assert groups.collect() == [("T0", 3000, 6)]

@@ -2,10 +2,10 @@
 
 import pytest
 
-from foliomill.plans import maintenance
+from foliomill.plans import advice, maintenance
 from foliomill.sources.tables import Outputs
-from tests.compare import assert_matches_sql
-from tests.made_up import file_lines, in_sequence, odd_tables, write_tables
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.made_up import at, file_lines, in_sequence, odd_tables, write_tables
 from tests.statements import SQL_OF, job_name
 
 MERGES = [
@@ -13,6 +13,7 @@ MERGES = [
     maintenance.upsert_forecasts,
     maintenance.replace_client_candidates,
     maintenance.refresh_changed_signals,
+    maintenance.advise_from_deliveries,
 ]
 
 
@@ -61,3 +62,52 @@ def test_stored_signals_follow_the_deliveries(spark, tmp_path):
 
     assert deliver(1, "A,Negative,3") == ([("A", "Hold", "Sell")], ["Sell", "Hold", None])
     assert deliver(2, "A,Positive,1") == ([], ["Hold", "Hold", None])
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (maintenance.revalue_holdings, "stored_holdings"),
+        (maintenance.refresh_changed_signals, "stored_signals"),
+    ],
+)
+def test_a_run_after_lots_were_added_changed_and_closed_is_like_a_fresh_one(
+    spark, tmp_path, job, table
+):
+    tables = {
+        "forecasts": in_sequence([("A", 1, 1, 1, 1, "Up", 1), ("B", 1, 1, 1, 1, "Down", 1)]),
+        "market_quotes": [(1, "A", at("2024-01-29"), 5, 5)],
+    }
+    before = [(1, "C", "A", 2, 1, 2), (2, "C", "A", 1, 1, 1), (3, "C", "A", 1, 1, 1)]
+    after = [(1, "C", "A", 9, 1, 9), (3, "C", "B", 1, 1, 1), (4, "D", "A", 1, 1, 1)]
+
+    def stored_after(lots, inputs, output):
+        job(spark, write_tables(tmp_path / inputs, holdings=lots, **tables), str(tmp_path / output))
+        return Outputs(spark, str(tmp_path / output)).table(table).read()
+
+    stored_after(before, "before", "kept")
+    assert_same_rows(stored_after(after, "after", "kept"), stored_after(after, "again", "fresh"))
+
+
+def test_a_merged_forecast_turns_hold_into_sell_for_holdings_in_a_catalog(spark, tmp_path):
+    spark.sql("CREATE DATABASE books")
+    lot = "'C' AS client_id, 'A' AS ticker, 1D AS units, 1D AS unit_price, 1D AS market_value"
+    spark.sql(f"SELECT {lot}").write.saveAsTable("books.holdings")
+    header = "Ticker,Day_0,Day_30,Day_90,Day_180,Trend_180,Volatile"
+    inputs = write_tables(
+        tmp_path / "in",
+        client_profiles=[(1, "C", None, 1)],
+        candidates=[(1, "C", "UNQUOTED", "Up", 1, 1, 1, 1, None, "Not")],
+        forecasts=[(1, "A", 5, 6, 7, 8, "Up", 1)],
+        market_quotes=[(1, "A", at("2024-01-29"), 5, 5)],
+        requests=[(1, "C", None, 100, 1, at("2024-01-30"))],
+        csv_lines=file_lines("forecasts/2024-01-30/a.csv", header, "A,5,4,3,2,Down,1"),
+    )
+
+    def advised(**options):
+        rows = advice.recommendations(spark, inputs, database="books", **options)
+        return rows.select("predicted_price", "recommendation").collect()
+
+    maintenance.upsert_forecasts(spark, inputs, str(tmp_path / "stored"))
+    assert advised() == [(6, "Hold")]
+    assert advised(stored_dir=str(tmp_path / "stored")) == [(4, "Sell")]

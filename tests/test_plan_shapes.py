@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from foliomill.operators import quotes
 from foliomill.plans import advice, book, market
 from foliomill.plans.advice_run import AdviceRun
 from foliomill.sources.inputs import read_inputs
@@ -61,3 +62,27 @@ def test_co_held_tickers_are_tallied_before_any_pair_is_shuffled(spark, folders,
     above_the_pairs, _ = plan.split("explode(partners")
     same_task = above_the_pairs.rpartition("Exchange")[2]
     assert re.search(r"Filter .*>= 5.*HashAggregate", same_task, re.DOTALL)
+
+
+def test_a_filter_on_a_join_key_reaches_the_scans_of_both_sides(spark, folders, plan_of):
+    positions = AdviceRun(read_inputs(spark, folders["odd"])).current_portfolio
+    plan = plan_of(positions.where("client_id = 'C1'"))
+    for scan in scans_of(plan, "holdings") + scans_of(plan, "client_profiles"):
+        assert "EqualTo(client_id,C1)" in scan
+
+
+def test_triage_takes_one_join(spark, folders, settings, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(AdviceRun(read_inputs(spark, folders["odd"])).triaged)
+    assert (plan.count("Join"), plan.count("Exchange")) == (1, 4)
+
+
+def test_one_clients_quotes_are_picked_in_the_scan(spark, folders, plan_of):
+    inputs = read_inputs(spark, folders["odd"]).of_client("CL000000008")
+    for name in ("market_quotes", "forecasts", "sentiment"):
+        assert "In(ticker" in scans_of(plan_of(inputs.table(name)), name)[0]
+
+
+@pytest.mark.parametrize("reduce", [quotes.latest_prices, quotes.first_closes, quotes.daily_bars])
+def test_the_quote_feed_is_reduced_without_sorting_it(spark, folders, plan_of, reduce):
+    assert "Sort" not in plan_of(reduce(read_inputs(spark, folders["odd"]).market_quotes))

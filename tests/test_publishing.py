@@ -5,6 +5,7 @@ from itertools import chain
 
 import pytest
 
+from foliomill.operators.sheets import read_price_sheets
 from foliomill.plans import advice_sql, market, market_sql, portfolios_sql, publishing
 from foliomill.plans.common_sql import SERIES
 from foliomill.plans.publishing import OUTPUT_GROUPS, publish_advice_run
@@ -76,7 +77,7 @@ def test_price_sheets_load_back_as_the_series(spark, tmp_path):
     rows = publishing.export_wide_prices(spark, inputs, str(outputs.root))
     assert_matches_sql(rows, inputs, PRICE_SHEETS)
 
-    files = [path.read_text().splitlines() for path in sorted(tmp_path.rglob("*.csv"))]
+    files = [path.read_text().splitlines() for path in sorted(tmp_path.rglob("sheet_no=*/*.csv"))]
     assert [lines[1].count(",") for lines in files] == [200, 200, 3]
     for lines in files:
         days = [f"2023-12-0{day}" for day in range(1, 6)]
@@ -96,3 +97,28 @@ def test_rerunning_a_day_replaces_only_that_days_bars(spark, tmp_path):
     bars = market.daily_quote_bars(spark, rerun_inputs, output, day)
     everything = write_tables(tmp_path / "c", market_quotes=quotes)
     assert_matches_sql(bars, everything, market_sql.DAILY_QUOTE_BARS)
+
+
+def test_rerunning_a_day_corrects_each_tickers_next_bar(spark, tmp_path):
+    def inputs(name, **closes):
+        days = [(t, day, close) for t, by_day in closes.items() for day, close in by_day.items()]
+        quotes = in_sequence((t, at(f"2024-01-{day}"), close, close) for t, day, close in days)
+        return write_tables(tmp_path / name, market_quotes=quotes)
+
+    before = inputs("a", CHANGED={11: 1, 12: 2, 15: 4}, GONE={11: 1, 12: 2, 19: 4}, NEW={22: 4})
+    after = inputs("b", CHANGED={11: 1, 12: 8, 15: 4}, GONE={11: 1, 19: 4}, NEW={12: 1, 22: 4})
+    market.daily_quote_bars(spark, before, str(tmp_path / "out"))
+    bars = market.daily_quote_bars(spark, after, str(tmp_path / "out"), date(2024, 1, 12))
+    changes = bars.where("close_price = 4").select("ticker", "day_change")
+    assert dict(changes.collect()) == {"CHANGED": -0.5, "GONE": 3, "NEW": 3}
+    assert_matches_sql(bars, after, market_sql.DAILY_QUOTE_BARS)
+
+
+@pytest.mark.parametrize("loadable", [[], ["A", "Z"]])
+def test_tickers_that_cannot_head_a_column_go_to_the_side_file(spark, tmp_path, caplog, loadable):
+    tickers = ["", "Date", "two\nlines", "back\r", "both\r\nends", *loadable]
+    prices = in_sequence((ticker, date(2023, 12, 1), n + 0.5) for n, ticker in enumerate(tickers))
+    inputs, outputs = write_tables(tmp_path, prices=prices), Outputs(spark, str(tmp_path / "out"))
+    publishing.export_wide_prices(spark, inputs, str(outputs.root))
+    assert "5 tickers cannot head a column" in caplog.text
+    assert_matches_sql(read_price_sheets(outputs.committed("price_sheets")), inputs, SERIES)

@@ -138,6 +138,23 @@ def test_a_replayed_batch_is_not_written_again(spark, outputs):
     assert (numbers_in(table.read()), numbers_in(table.read_last_write())) == ([0, 1], [1])
 
 
+def test_many_appends_leave_few_folders(spark, outputs, monkeypatch):
+    monkeypatch.setattr("foliomill.sources.tables.FOLDERS_PER_COMPACTION", 2)
+    table = outputs.table("t", partition_by="day")
+    for batch_id in range(9):
+        for _ in range(2):
+            table.append(dated(spark, (MONDAY, batch_id)), batch_id)
+    assert (numbers_in(table.read()), numbers_in(table.read_last_write())) == ([*range(9)], [8])
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_a_table_may_lack_seq_only_if_its_lookup_keys_are_unique(spark):
+    rows = spark.sql("SELECT explode(array('A', 'B')) AS ticker, 'Up' AS sentiment, 1 AS ss_rank")
+    assert conform(rows, "sentiment").select("seq").distinct().count() == 2
+    with pytest.raises(SchemaError, match="seq is required, since rows repeat in ticker"):
+        conform(rows.union(rows), "sentiment")
+
+
 def test_csv_tables_read_back_exactly(spark, outputs):
     texts = [None, "", " ", " a ", "NA", "null", '"', 'a,"b"', "two\nlines", "back\\", "#x", " é"]
     moment = at("2024-01-29 23:59:59.000001")
