@@ -2,11 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliomill.distributed.joins import greatest_per_key, least_per_key
-from foliomill.functions.clock import DEFAULT_AS_OF, interval_start, utc_day
+from foliomill.distributed.joins import greatest_per_key, least_per_key, skew_join
+from foliomill.functions.clock import DEFAULT_AS_OF, interval_start, utc_hour
 from foliomill.functions.numbers import positive
 from foliomill.operators import advice, quotes, valuation
 from foliomill.plans.advice_run import ADVICE_INPUTS, AdviceRun
@@ -43,19 +43,24 @@ def stream_quote_board(
 ) -> DataFrame:
     """Keep the daily close shown for every advice row fresh.
 
-    The board is the join of two tables: its entries, which are the advice at ``as_of``, and the
+    The board is the join of two tables: its entries, which are the advice on all tickers, and the
     first close of each ticker and day. A late quote corrects one row, however many entries show it.
+    A ticker is on the board as soon as any quote from ``as_of`` or earlier has arrived.
     """
     outputs = Outputs(spark, output_dir)
-    run = AdviceRun(read_inputs(spark, input_dir, check=ADVICE_INPUTS), as_of)
-    entries = outputs.publish("live_board_entries", advice.board_entries(run.recommendations))
+    inputs = read_inputs(spark, input_dir, check=set(ADVICE_INPUTS) - {"market_quotes"})
+    run = AdviceRun(inputs, as_of)
+    advised = advice.all_advice(run.served, inputs.candidates, inputs.holdings, run.signals)
+    entries = outputs.publish("live_board_entries", advice.board_entries(advised))
     closes = outputs.table("live_board_closes", partition_by="quote_date")
 
     def upsert(batch: DataFrame, _batch_id: int | None) -> None:
         closes.merge(quotes.first_closes(batch), quotes.first_closes)
 
     feed = read_stream(spark, input_dir, "market_quotes", refresh)
-    return advice.daily_quote_board(entries, run_stream(feed, upsert, closes, refresh))
+    firsts = run_stream(feed, upsert, closes, refresh)
+    quoted = quotes.known_at(firsts, as_of).select("ticker").distinct()
+    return advice.daily_quote_board(entries, advice.only_quoted(firsts, quoted))
 
 
 def stream_quote_archive(
@@ -63,7 +68,8 @@ def stream_quote_archive(
 ) -> DataFrame:
     """Land each quote once in an archive by day, or in a quarantine if it has no good price.
 
-    A resent quote is recognised however much later it comes, by looking in its own day's folders.
+    A resent quote is recognised however much later it comes. Only its own day's folders are opened
+    for that, and in them only the files that reach into the hours of the batch are read.
     """
     outputs = Outputs(spark, output_dir)
     archive = outputs.table("quote_archive", partition_by="quote_date")
@@ -73,10 +79,11 @@ def stream_quote_archive(
         close, adjusted = positive(F.col("close_price")), positive(F.col("adj_close"))
         is_priced = close.isNotNull() | adjusted.isNotNull()
         dated = quotes.with_quote_date(batch)
-        quarantine.append_new(dated.where(~is_priced).distinct(), ["seq"], batch_id)
         good_prices = close.alias("close_price"), adjusted.alias("adj_close")
         priced = dated.where(is_priced).select("seq", "ticker", "ts", "quote_date", *good_prices)
-        archive.append_new(priced.distinct(), ["seq"], batch_id)
+        near = _in_hours_of(batch) if archive.exists() else None
+        for table, rows in ((quarantine, dated.where(~is_priced)), (archive, priced)):
+            table.append(table.new_among(rows.distinct(), ["seq"], near), batch_id)
 
     feed = read_stream(spark, input_dir, "market_quotes", refresh)
     return run_stream(feed, land, archive, refresh)
@@ -88,11 +95,13 @@ def stream_five_minute_bars(
     """Keep open, high, low and close per ticker and five-minute interval up to date.
 
     Quotes not seen before are condensed into partial bars, which are merged into the stored ones.
+    Both are kept by the hour, so a batch reads and rewrites only the hours that its quotes are
+    from.
     """
     outputs = Outputs(spark, output_dir)
-    counted = outputs.table("five_minute_bar_quotes", partition_by="quote_date")
-    bars = outputs.table("five_minute_bars", partition_by="quote_date")
-    key = ["ticker", "bar_start", "quote_date"]
+    counted = outputs.table("five_minute_bar_quotes", partition_by="quote_hour")
+    bars = outputs.table("five_minute_bars", partition_by="quote_hour")
+    key = ["ticker", "bar_start", "quote_hour"]
 
     def upsert(batch: DataFrame, batch_id: int | None) -> None:
         closes = _first_arrivals(counted, batch, batch_id)
@@ -109,24 +118,24 @@ def stream_quote_spells(
 ) -> DataFrame:
     """Track each ticker's spells of continuous quoting, to show when its price went stale.
 
-    Spells are stored under the day they end, so those that new quotes cannot reach are not read.
+    Spells are stored under the hour they end in. A batch rewrites only the hours that hold or get a
+    spell which its quotes belong to.
     """
     outputs = Outputs(spark, output_dir)
-    counted = outputs.table("quote_spell_quotes", partition_by="quote_date")
-    spells = outputs.table("quote_spells", partition_by="last_date")
+    counted = outputs.table("quote_spell_quotes", partition_by="quote_hour")
+    spells = outputs.table("quote_spells", partition_by="last_hour")
 
     def extend(batch: DataFrame, batch_id: int | None) -> None:
-        closes = _first_arrivals(counted, batch, batch_id)
-        pieces, reachable = quotes.partial_spells(closes), []
+        pieces, hours = quotes.partial_spells(_first_arrivals(counted, batch, batch_id)), []
         if spells.exists():
-            first_day = closes.agg(utc_day(F.min("ts") - quotes.LONGEST_PAUSE)).first()[0]
-            reachable = [day for day in spells.partitions() if first_day and day >= str(first_day)]
-            pieces = pieces.unionByName(spells.read(reachable).drop("last_date"))
-        merged = quotes.merge_spells(pieces).withColumn("last_date", utc_day("last_ts"))
-        spells.replace(merged, reachable, batch_id)
+            pieces = materialize(pieces)
+            hours = _hours_of_adjoining_spells(spells, pieces)
+            pieces = pieces.unionByName(spells.read(hours).drop("last_hour"))
+        merged = quotes.merge_spells(pieces).withColumn("last_hour", utc_hour("last_ts"))
+        spells.replace(merged, hours, batch_id)
 
     feed = read_stream(spark, input_dir, "market_quotes", refresh)
-    return run_stream(feed, extend, spells, refresh).drop("last_date")
+    return run_stream(feed, extend, spells, refresh).drop("last_hour")
 
 
 def stream_live_aum(
@@ -178,6 +187,31 @@ def _newest_prices(prices: DataFrame) -> DataFrame:
 
 def _first_arrivals(counted: Table, batch: DataFrame, batch_id: int | None) -> DataFrame:
     """Record the batch's usable quotes, and return those that no earlier batch had."""
-    closes = quotes.with_quote_date(quotes.usable_closes(batch).distinct())
+    closes = quotes.with_quote_hour(quotes.usable_closes(batch).distinct())
     counted.append_new(closes, ["seq"], batch_id)
     return counted.read_last_write()
+
+
+def _in_hours_of(batch: DataFrame) -> Column:
+    """Whether ``ts`` lies between the batch's first and last quote of any hour."""
+    micros = F.unix_micros("ts")
+    spans = batch.groupBy(utc_hour("ts")).agg(F.min(micros), F.max(micros)).collect()
+    within = "ts BETWEEN timestamp_micros({1}) AND timestamp_micros({2})"
+    return F.expr(" OR ".join(within.format(*span) for span in spans) or "false")
+
+
+def _hours_of_adjoining_spells(spells: Table, pieces: DataFrame) -> list[str]:
+    """The hours in which the pieces end, and those of the stored spells that they would join."""
+    reach = pieces.select(
+        "ticker",
+        (F.col("first_ts") - quotes.LONGEST_PAUSE).alias("earliest"),
+        (F.col("last_ts") + quotes.LONGEST_PAUSE).alias("latest"),
+    )
+    first_hour = reach.agg(utc_hour(F.min("earliest"))).first()[0]
+    later = spells.read([hour for hour in spells.partitions() if first_hour and hour >= first_hour])
+    adjoining = skew_join(later, reach, "ticker").where(
+        "first_ts <= latest AND last_ts >= earliest"
+    )
+    return spells.partitions_of(
+        adjoining.select("last_hour").union(pieces.select(utc_hour("last_ts")))
+    )

@@ -1,14 +1,13 @@
 """Jobs that follow the stream of advice requests."""
 
-from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import least_per_key
 from foliomill.distributed.together import run_together
-from foliomill.functions.clock import DEFAULT_AS_OF, utc_day
+from foliomill.functions.clock import DEFAULT_AS_OF, utc_hour
 from foliomill.operators import advice, quotes, triage
 from foliomill.plans.advice_run import ADVICE_INPUTS, AdviceRun
 from foliomill.sources.inputs import read_inputs
@@ -31,18 +30,20 @@ def stream_request_advice(
 
     Advice rows, target positions and unserved requests are appended to tables of their own. A
     request appears in the summary only once all of those are written, and is ignored if a later
-    file brings it again.
+    file brings it again. The summary is kept by the hour of submission, so that check reads only
+    the hours of the batch.
     """
     inputs = read_inputs(spark, input_dir, check=set(ADVICE_INPUTS) - {"requests"})
     outputs = Outputs(spark, output_dir)
     unserved = outputs.table("live_unserved_requests")
     positions = outputs.table("live_target_portfolio")
     advised = outputs.table("live_recommendations")
-    answers = outputs.table("live_answers")
+    answers = outputs.table("live_answers", partition_by="request_hour")
     quoted = AdviceRun(inputs, as_of).quoted
 
     def answer(batch: DataFrame, batch_id: int | None) -> None:
-        unanswered = materialize(answers.new_among(batch, ["request_id"]))
+        timed = batch.withColumn("request_hour", utc_hour("submitted_at"))
+        unanswered = materialize(answers.new_among(timed, ["request_id"]))
         run = AdviceRun(inputs.of_requests(unanswered), as_of)
         triaged = materialize(run.triaged)
         run.served, run.quoted = triage.served_among(triaged), quoted
@@ -53,9 +54,11 @@ def stream_request_advice(
             lambda: advised.append(run.recommendations, batch_id),
         )
         summaries = advice.answer_summaries(triaged, advised.read_last_write(), run.totals)
-        answers.append(summaries, batch_id)
+        hours = unanswered.select("request_id", "request_hour")
+        answers.append(summaries.join(hours, "request_id"), batch_id)
 
-    return run_stream(read_stream(spark, input_dir, "requests", refresh), answer, answers, refresh)
+    submitted = read_stream(spark, input_dir, "requests", refresh)
+    return run_stream(submitted, answer, answers, refresh).drop("request_hour")
 
 
 def stream_buy_fills(
@@ -63,13 +66,13 @@ def stream_buy_fills(
 ) -> DataFrame:
     """Match each recommended buy with the first price quoted within five minutes of its request.
 
-    Buys and quotes are both kept by day, so either may arrive first. Each batch matches its new
-    buys with all quotes of their days, and its new quotes with all buys; the earliest fill stands.
+    Buys and quotes are both kept by the hour, so either may arrive first. Each batch matches its
+    new buys and quotes with the other side's hours that they can reach; the earliest fill stands.
     """
     inputs, outputs = read_inputs(spark, input_dir), Outputs(spark, output_dir)
-    buys = outputs.table("buy_fill_buys", partition_by="request_date")
-    closes = outputs.table("buy_fill_quotes", partition_by="quote_date")
-    fills = outputs.table("buy_fills", partition_by="request_date")
+    buys = outputs.table("buy_fill_buys", partition_by="request_hour")
+    closes = outputs.table("buy_fill_quotes", partition_by="quote_hour")
+    fills = outputs.table("buy_fills", partition_by="request_hour")
 
     def earliest(rows: DataFrame) -> DataFrame:
         return least_per_key(rows, ["request_id", "candidate_seq"], ["fill_ts", "quote_seq"])
@@ -77,27 +80,28 @@ def stream_buy_fills(
     def match(batch: DataFrame, batch_id: int | None) -> None:
         own = inputs.of_requests(batch.where(F.isnotnull("request_id")))
         asked = triage.requested_buys(own.requests, own.client_profiles, own.candidates)
-        dated = asked.withColumn("request_date", utc_day("submitted_at"))
+        dated = asked.withColumn("request_hour", utc_hour("submitted_at"))
         run_together(
             spark,
             lambda: buys.append(dated, batch_id),
-            lambda: closes.append(quotes.with_quote_date(quotes.usable_closes(batch)), batch_id),
+            lambda: closes.append(quotes.with_quote_hour(quotes.usable_closes(batch)), batch_id),
         )
 
         new_buys, new_closes = buys.read_last_write(), closes.read_last_write()
-        offers = closes.read(_with_neighbours(buys.partitions_of(new_buys), 1))
+        offers = closes.read(_hours_reached(new_buys, "submitted_at", FILL_WITHIN))
         found = quotes.buy_fills(new_buys, offers, FILL_WITHIN)
         if fills.exists():
-            waiting = buys.read(_with_neighbours(closes.partitions_of(new_closes), -1))
+            waiting = buys.read(_hours_reached(new_closes, "ts", -FILL_WITHIN))
             found = materialize(found.union(quotes.buy_fills(waiting, new_closes, FILL_WITHIN)))
         fills.merge(found, earliest)
 
     both = read_stream(spark, input_dir, "requests", refresh).unionByName(
         read_stream(spark, input_dir, "market_quotes", refresh), allowMissingColumns=True
     )
-    return run_stream(both, match, fills, refresh).drop("submitted_at", "request_date")
+    return run_stream(both, match, fills, refresh).drop("submitted_at", "request_hour")
 
 
-def _with_neighbours(days: Iterable[date], step: int) -> set[date]:
-    """The days, and the days next to them that a wait across midnight reaches."""
-    return {day + timedelta(days=shift) for day in days for shift in (0, step)}
+def _hours_reached(rows: DataFrame, ts: str, wait: timedelta) -> list[str]:
+    """The hours of the rows, and those that a wait of under an hour leads into from them."""
+    hours = F.explode(F.array(utc_hour(ts), utc_hour(F.col(ts) + wait)))
+    return [row[0] for row in rows.select(hours).distinct().collect()]

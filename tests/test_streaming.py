@@ -2,11 +2,12 @@
 
 import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from foliomill.sources.schemas import SCHEMAS, SchemaError
-from foliomill.sources.tables import Outputs
+from foliomill.sources.tables import Outputs, Table
 from foliomill.streaming import quotes, requests
 from foliomill.streaming.runner import Refresh
 from tests.compare import assert_matches_sql
@@ -154,3 +155,58 @@ def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
     write_rows(tmp_path / "market_quotes.parquet", "sentiment", [])
     with pytest.raises(SchemaError, match="market_quotes: required column ts"):
         quotes.stream_quote_snapshot(spark, inputs)
+
+
+def test_a_ticker_joins_a_followed_board_when_its_first_quote_comes_late(spark, tmp_path):
+    arrivals = Arrivals(
+        tmp_path,
+        client_profiles=[(1, "C", None, 1)],
+        candidates=in_sequence(("C", ticker, "Up", 1, 1, 1, 1, None, "Buy") for ticker in "ABZ"),
+    )
+    arrivals.add("requests", [(1, "C", None, 100, 1, at("2024-01-30"))])
+    arguments = spark, arrivals.inputs, arrivals.output, Refresh(follow=True, interval="1 second")
+    early, after_as_of = at("2024-01-29"), at("2024-01-30 13:00")
+    first = [(1, "A", early, 5, 5), (2, "B", after_as_of, 5, 5), (3, "Z", after_as_of, 5, 5)]
+    with ThreadPoolExecutor(1) as pool:
+        board = pool.submit(quotes.stream_quote_board, *arguments)
+        while not (spark.streams.active or board.done()):
+            time.sleep(0.2)
+        for stream in spark.streams.active:
+            for rows in (first, [(4, "B", early, 5, 5)]):
+                arrivals.add("market_quotes", rows)
+                stream.processAllAvailable()
+            stream.stop()
+    assert sorted(row.ticker for row in board.result().collect()) == ["A", "B", "B"]
+
+
+@pytest.mark.parametrize(
+    "job, tables",
+    [
+        (quotes.stream_five_minute_bars, ["five_minute_bars", "five_minute_bar_quotes"]),
+        (quotes.stream_quote_spells, ["quote_spells", "quote_spell_quotes"]),
+        (requests.stream_buy_fills, ["buy_fills", "buy_fill_quotes", "buy_fill_buys"]),
+    ],
+)
+def test_a_late_quote_leaves_other_hours_alone(spark, tmp_path, monkeypatch, job, tables):
+    arrivals = Arrivals(
+        tmp_path,
+        client_profiles=[(1, "C", None, 1)],
+        candidates=[(1, "C", "A", "Up", 1, 1, 1, 1, None, "Buy")],
+    )
+    hours = [f"2024-01-29 {hour}" for hour in (10, 12, 14)]
+    arrivals.add("requests", in_sequence(("C", None, 1, 1, at(f"{hour}:20")) for hour in hours))
+    arrivals.add("market_quotes", in_sequence(("A", at(f"{hour}:23"), 5, 5) for hour in hours))
+    job(spark, arrivals.inputs, arrivals.output)
+
+    opened, scan = set(), Table._scan
+
+    def recording_scan(table, commit, folders):
+        if table.root.name in tables[1:]:
+            opened.update(folder[-2:] for folder in folders)
+        return scan(table, commit, folders)
+
+    monkeypatch.setattr(Table, "_scan", recording_scan)
+    arrivals.add("market_quotes", [(9, "A", at("2024-01-29 12:21"), 6, 6)])
+    job(spark, arrivals.inputs, arrivals.output)
+    written = {folder.name[-2:] for folder in (tmp_path / "out").glob("*/version=*2/*_hour=*")}
+    assert opened == written == {"12"}
