@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -29,27 +30,28 @@ from foliomill.streaming import quotes, requests
 from foliomill.streaming.runner import Refresh
 
 _BATCH_MODULES = (loading, advice, portfolios, publishing, maintenance, market, book, learning)
+_MODULES = (*_BATCH_MODULES, quotes, requests, steps)
 _PARSERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All runnable jobs by name."""
     return {
         name: job
-        for module in (*_BATCH_MODULES, quotes, requests, steps)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one job. Its result goes to ``--output-dir``; without one, the first rows are printed."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(modules).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     name, output_dir = options.pop("job"), options.pop("output_dir")
-    job = jobs()[name]
+    job = jobs(modules)[name]
     parameters = inspect.signature(job).parameters
     if "refresh" in parameters:
         options["refresh"] = Refresh(**{field: options.pop(field) for field in vars(Refresh())})
@@ -64,10 +66,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         Outputs(spark, output_dir).publish(name, result)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("foliomill", description=main.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)

@@ -12,6 +12,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def as_pattern(path: str) -> str:
+    """A path with its special characters escaped, since Spark's readers take it as a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
@@ -41,8 +46,8 @@ class Location:
 
     @property
     def pattern(self) -> str:
-        """The path as Spark's readers need it: they take it as a glob, so it is escaped."""
-        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self._text)
+        """The path as Spark's readers need it."""
+        return as_pattern(self._text)
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
