@@ -60,9 +60,13 @@ def write_tokens(
     of the token files. A null or empty text is the end id alone.
     """
     file = F.input_file_name()
-    stored_order = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
+    stored_order = [
+        F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()
+    ]
     folder = corpus.new_folder(spark, output_dir, "tokens")
-    store = write_token_shards(docs, folder, corpus.default_tokenizer(), corpus.END_ID, stored_order)
+    store = write_token_shards(
+        docs, folder, corpus.default_tokenizer(), corpus.END_ID, stored_order
+    )
     return store.documents(F.crc32("ids").alias("ids_crc32")).withColumn("folder", F.lit(folder))
 
 

@@ -9,13 +9,13 @@ _VECTORS_AT_ONCE = 512
 
 
 def squared_distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Between all rows of two matrices. Fast, but exact only to a share of their squared lengths."""
+    """Between all rows of two matrices, exact only to a tiny share of their squared lengths."""
     lengths = np.square(some).sum(axis=1)[:, None] + np.square(others).sum(axis=1)
     return np.maximum(lengths - 2 * some @ others.T, 0)
 
 
 def balanced_centroids(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """The means of ``count`` equally large clusters, made by halving with two-means again and again."""
+    """The means of ``count`` equally large clusters, made by repeated halving with two-means."""
     if count == 1:
         return points.mean(axis=0, keepdims=True)
     cut = len(points) * (count // 2) // count
@@ -35,7 +35,7 @@ class CentroidGraph(NamedTuple):
 
     @classmethod
     def of(cls, centroids: np.ndarray, degree: int = 24) -> "CentroidGraph":
-        """Link centroid ``i`` to ``i + 1``, ``i + 4``, ``i + 16`` and so on, then to its nearest."""
+        """Link centroid ``i`` to ``i + 1``, ``i + 4``, ``i + 16`` and on, then to its nearest."""
         count, links = len(centroids), []
         leaps = 4 ** np.arange((count.bit_length() + 1) // 2)
         for rows in np.array_split(np.arange(count), count // _VECTORS_AT_ONCE + 1):

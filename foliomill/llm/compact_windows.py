@@ -1,9 +1,9 @@
 """Compact windows: all subsequences of a text that share a min-hash, as one interval.
 
-See Peng, Wang and Deng, "Near-duplicate sequence search at scale" (2023). In the Cartesian tree of a
-text's hash values, a node is the least value in the stretch that its subtree spans. So that node is
-the min-hash of every subsequence of the stretch that includes it. Only subtrees of some ``width`` or
-more matter, and a text of ``n`` values has about ``2n / width`` of those.
+See Peng, Wang and Deng, "Near-duplicate sequence search at scale" (2023). In the Cartesian tree of
+a text's hash values, a node is the least value in the stretch that its subtree spans. So that node
+is the min-hash of every subsequence of the stretch that includes it. Only subtrees of some
+``width`` or more matter, and a text of ``n`` values has about ``2n / width`` of those.
 """
 
 import numpy as np

@@ -59,8 +59,8 @@ def find_contamination(
     """Add ``n_words``, the merged ``spans`` to remove and the sorted ``item_ids`` found in them.
 
     Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. A window
-    is ``window_words`` consecutive words of an item, or a whole shorter item. A span gives words and
-    UTF-8 bytes from 0, ends excluded; windows that overlap or touch share one.
+    is ``window_words`` consecutive words of an item, or a whole shorter item. A span gives words
+    and UTF-8 bytes from 0, ends excluded; windows that overlap or touch share one.
 
     The benchmark is broadcast in blocks of ``block_bytes`` plus at most one item, with a pass over
     the documents for each. Null and empty texts have no words. An item without an id makes spans
@@ -156,7 +156,11 @@ def _items(holders: pa.Table, items: pa.Table, n_docs: int) -> pa.ListArray:
         return rows.group_by(columns, use_threads=False).aggregate([])
 
     named = distinct(items.drop_null(), "phrase", "item_id")
-    pairs = distinct(holders, "phrase", "doc").join(named, "phrase", None, "inner", use_threads=False)
-    listed = distinct(pairs, "doc", "item_id").sort_by([("doc", "ascending"), ("item_id", "ascending")])
+    pairs = distinct(holders, "phrase", "doc").join(
+        named, "phrase", None, "inner", use_threads=False
+    )
+    listed = distinct(pairs, "doc", "item_id").sort_by(
+        [("doc", "ascending"), ("item_id", "ascending")]
+    )
     offsets = np.searchsorted(listed["doc"].to_numpy(), np.arange(n_docs + 1))
     return pa.ListArray.from_arrays(offsets, listed["item_id"].combine_chunks())

@@ -43,7 +43,9 @@ def cheapest_flow(arcs: Sequence[Arc], source: Hashable, sink: Hashable) -> list
             return room[1::2]
 
         untried = {
-            node: [n for n in reversed(leaving[node]) if beyond(n) == distance.get(residual[n].head)]
+            node: [
+                n for n in reversed(leaving[node]) if beyond(n) == distance.get(residual[n].head)
+            ]
             for node in distance
         }
         path: list[int] = []

@@ -1,7 +1,8 @@
 """The corpus operators as jobs over a folder of tables, each returning a report of its work.
 
 The folder holds ``documents`` (doc_id, text, source), and as needed ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding), each as ``NAME.parquet``.
+toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding), each as
+``NAME.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,7 +76,9 @@ def token_files(
     tokenizer_file: str | None = None,
 ) -> DataFrame:
     """Store all documents as token ids in wavelet matrices, and check each by reading it back."""
-    docs, folder = read_table(spark, input_dir, "documents"), new_folder(spark, output_dir, "tokens")
+    docs, folder = read_table(spark, input_dir, "documents"), new_folder(
+        spark, output_dir, "tokens"
+    )
     store = write_token_shards(docs, folder, tokenizer_file or default_tokenizer(), END_ID)
     return store.documents(F.crc32("ids").alias("ids_crc32"))
 

@@ -53,9 +53,11 @@ FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
 
 BENCHMARK_OVERLAP = f"""
 WITH worded AS (SELECT doc_id, {_WORDS} AS words FROM documents),
-items AS (SELECT item_id::TEXT AS item, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
+items AS (
+    SELECT item_id::TEXT AS item, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
 windows AS (
-    SELECT item, unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS phrase
+    SELECT item,
+           unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM items WHERE width > 0),
 runs AS (
     SELECT doc_id, unnest([{{'place': i, 'phrase': words[i : i + width - 1]}}

@@ -29,11 +29,13 @@ _ALIGNMENTS = """
         filter(
             IF(size(rare) = 0, array(), sequence(0, size(words) - 1)),
             at -> array_contains(rare, words[at])),
-        at -> transform(postings_of[words[at]], entry -> struct(entry, at - entry.anchor AS start))))
+        at -> transform(
+            postings_of[words[at]], entry -> struct(entry, at - entry.anchor AS start))))
 """
 _VERIFIED = """
     filter(alignments, it -> forall(it.entry.phrases, phrase -> exists(
-        sequence(it.start + phrase.offset - it.entry.slack, it.start + phrase.offset + it.entry.slack),
+        sequence(
+            it.start + phrase.offset - it.entry.slack, it.start + phrase.offset + it.entry.slack),
         at -> IF(at < 0, false, slice(words, at + 1, size(phrase.words)) = phrase.words))))
 """
 _SCORED = """

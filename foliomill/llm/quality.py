@@ -49,7 +49,7 @@ def train_quality(
     epochs: int = 2,
     seed: int = 0,
 ) -> QualityModel:
-    """Fit a model by stochastic gradient descent to ``labels``: ``doc_id`` and ``label``, 1 if good.
+    """Fit a model by stochastic gradient descent to each ``doc_id``'s ``label``, 1 if good.
 
     It learns from at most ``sample_rows`` whole texts of together ``sample_bytes``, drawn as
     ``labelled_sample`` describes. Without any, the model scores every text 0.5.
@@ -69,7 +69,8 @@ def train_quality(
         mean = shares @ used
         error = _softmax(output @ mean)
         error[targets[row]] -= 1
-        # Dividing by the squared shares moves the mean of a long text as far as that of a short one.
+        # Dividing by the squared shares moves the mean of a long text as far as that of a short
+        # one.
         pull = decay * _VECTOR_RATE / (shares @ shares) * (error @ output)
         vectors[buckets] = used - np.outer(shares, pull)
         output -= decay * _OUTPUT_RATE * np.outer(error, mean)
@@ -124,7 +125,9 @@ class _Features(NamedTuple):
             inner_code.append(code[starts])
             inner_hash.append(run_hashes(letters, length)[starts])
 
-        pairs = np.where(codes[1:] == codes[:-1], _DOUBLED_WORD, _bucket(run_hashes(hashes[codes], 2)))
+        pairs = np.where(
+            codes[1:] == codes[:-1], _DOUBLED_WORD, _bucket(run_hashes(hashes[codes], 2))
+        )
         together = text[1:] == text[:-1]
         inner = np.concatenate(inner_code), _bucket(np.concatenate(inner_hash))
         return cls(len(texts), text, codes, *inner, text[1:][together], pairs[together])

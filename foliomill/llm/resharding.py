@@ -1,8 +1,8 @@
 """Changing the number or sizes of a corpus's shards while moving the fewest bytes.
 
 A layout is a table that lists the Parquet files of each shard in order. Resharding solves a
-minimum-cost flow from the old sizes to the new capacities, cuts the blocks that move from the end of
-their shards, and rewrites only the files that those blocks touch. The new layout lists all other
+minimum-cost flow from the old sizes to the new capacities, cuts the blocks that move from the end
+of their shards, and rewrites only the files that those blocks touch. The new layout lists all other
 files where they lie. No text is shuffled and no file is changed or removed.
 """
 
@@ -20,7 +20,7 @@ from foliomill.distributed.joins import skew_join
 from foliomill.distributed.ordered import over_earlier_rows, running_sum
 from foliomill.llm.flow import Arc, cheapest_flow
 from foliomill.sources.tables import no_rows
-from foliomill.storage.locations import Location
+from foliomill.storage.locations import Location, as_pattern
 from foliomill.storage.workspace import materialize
 
 ROW_OVERHEAD_BYTES = 16
@@ -55,7 +55,8 @@ def plan_transfers(
         raise ValueError(f"{total} bytes do not fit into capacities of {sum(capacities)}")
     shards = range(max(len(sizes), len(capacities)))
     hub = [("site", (sites or {}).get(shard)) for shard in shards]
-    # Moves go through a hub per site and a backbone, so there are a few arcs per shard, not per pair.
+    # Moves go through a hub per site and a backbone, so there are a few arcs per shard, not per
+    # pair.
     departures = [Arc(("old", shard), hub[shard], total, 2) for shard in shards]
     arrivals = [Arc(hub[shard], ("new", shard), total) for shard in shards]
     others = [
@@ -111,7 +112,9 @@ class ShardedCorpus(NamedTuple):
         rows, layout = self.scan(self.layout), self.layout
         placed = skew_join(rows, layout, "file")
         own = [placed["content"][name].alias(name) for name in self.schema.names]
-        kept = [c for c, name in zip(own, self.schema.names) if name.lower() not in ("shard", "slot")]
+        kept = [
+            c for c, name in zip(own, self.schema.names) if name.lower() not in ("shard", "slot")
+        ]
         return placed.select(*kept, "shard", (F.col("first_slot") + F.col("row")).alias("slot"))
 
     def scan(self, files: DataFrame) -> DataFrame:
@@ -121,7 +124,7 @@ class ShardedCorpus(NamedTuple):
         if not paths:
             located = StructType().add("file", "string").add("row", "long")
             return no_rows(spark, located.add("content", self.schema))
-        rows = spark.read.schema(self.schema).parquet(*(Location(spark, p).pattern for p in paths))
+        rows = spark.read.schema(self.schema).parquet(*map(as_pattern, paths))
         return rows.select(*_origin(rows), F.struct("*").alias("content"))
 
 
@@ -170,9 +173,13 @@ def _pieces(
     blocks = _blocks(sizes, plan_transfers(sizes, capacities, sites))
     blocks = _local(rows.sparkSession, blocks, "shard int, destination int, low long, high long")
 
-    in_line = over_earlier_rows(rows, [], ["shard", "first_slot", "row"], {"at": running_sum("size")})
+    in_line = over_earlier_rows(
+        rows, [], ["shard", "first_slot", "row"], {"at": running_sum("size")}
+    )
     middle = F.col("at") + F.expr("size div 2")
-    dealt = skew_join(in_line, blocks, "shard").where(middle.between(F.col("low"), F.col("high") - 1))
+    dealt = skew_join(in_line, blocks, "shard").where(
+        middle.between(F.col("low"), F.col("high") - 1)
+    )
     ranges = dealt.groupBy("shard", "first_slot", "destination").agg(
         F.min("at").alias("piece"), F.min("row").alias("first_row"), F.count("*").alias("n_rows")
     )
@@ -180,7 +187,7 @@ def _pieces(
 
 
 def _blocks(sizes: list[int], transfers: list[Transfer]) -> list[tuple[int, int, int, int]]:
-    """All old shards laid end to end, each as the bytes that stay and then the blocks that leave."""
+    """All old shards end to end, each as the bytes that stay and then the blocks that leave."""
     staying = list(sizes)
     for transfer in transfers:
         staying[transfer.origin] -= transfer.size
@@ -198,7 +205,9 @@ def _rewrite(corpus: ShardedCorpus, pieces: DataFrame, target: Location) -> Data
     writer.parquet(str(target))
     written = target.spark.read.schema(f"text string, {_FOLDER} long").parquet(target.pattern)
     counts = written.groupBy(_origin(written)[0], F.col(_FOLDER).alias("piece"))
-    return counts.agg(F.count("*").alias("n_rows")).join(pieces.select("piece", "destination"), "piece")
+    return counts.agg(F.count("*").alias("n_rows")).join(
+        pieces.select("piece", "destination"), "piece"
+    )
 
 
 def _origin(rows: DataFrame) -> tuple[Column, Column]:

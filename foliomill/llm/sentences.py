@@ -83,7 +83,7 @@ def _cued_words(
     sides: tuple[np.ndarray, np.ndarray],
     at_least_one: bool,
 ) -> np.ndarray:
-    """One search, given which text uses which word, and each text's weight as toxic and as clean."""
+    """One search, given which text uses which word, and the texts' weights as toxic and clean."""
     n_texts, n_words = len(sides[0]), len(vocabulary)
     in_toxic, in_clean = (np.bincount(word, side[text], n_words) for side in sides)
     share = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)

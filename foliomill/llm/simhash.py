@@ -1,9 +1,9 @@
 """Groups of near-duplicate documents, by SimHash and covering locality-sensitive hashing.
 
 See Pagh, "Locality-sensitive hashing without false negatives" (2016). For a radius ``r``, each bit
-position gets a vector of ``r + 1`` bits, and each non-zero vector ``v`` a mask of the positions whose
-vector has an odd product with ``v``. Some ``v`` is orthogonal to the vectors of any ``r`` positions,
-so two fingerprints within the radius agree under at least one mask.
+position gets a vector of ``r + 1`` bits, and each non-zero vector ``v`` a mask of the positions
+whose vector has an odd product with ``v``. Some ``v`` is orthogonal to the vectors of any ``r``
+positions, so two fingerprints within the radius agree under at least one mask.
 """
 
 from collections.abc import Iterator
@@ -133,7 +133,9 @@ def _stars(members: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
     while len(unreached) > 1:
         centre, frontier, unreached = int(unreached[0]), unreached[:1], unreached[1:]
         while len(frontier) and len(unreached):
-            near = (np.bitwise_count((frontier[:, None] ^ unreached).view(np.uint64)) <= radius).any(0)
+            near = (
+                (np.bitwise_count((frontier[:, None] ^ unreached).view(np.uint64)) <= radius).any(0)
+            )
             frontier, unreached = unreached[near], unreached[~near]
             yield from zip(repeat(centre), frontier.tolist())
 
@@ -152,6 +154,8 @@ def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     if exceptions.where("leads").isEmpty():
         return single
     repeated = docs.join(exceptions.where("leads"), same_id, "left_semi")
-    whole_rows = repeated.select("doc_id", F.struct("text").alias("rank"), F.struct("*").alias("row"))
+    whole_rows = repeated.select(
+        "doc_id", F.struct("text").alias("rank"), F.struct("*").alias("row")
+    )
     chosen = whole_rows.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row"))
     return single.union(chosen.select("row.*"))

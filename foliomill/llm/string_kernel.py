@@ -90,7 +90,9 @@ def _profiles(words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
 
 def _patterns(length: int) -> tuple[np.ndarray, np.ndarray]:
     """The three places of every subsequence in a word of this length, and its weight."""
-    gaps = [pair for pair in product(range(MOST_SKIPPED + 1), repeat=2) if sum(pair) <= MOST_SKIPPED]
+    gaps = [
+        pair for pair in product(range(MOST_SKIPPED + 1), repeat=2) if sum(pair) <= MOST_SKIPPED
+    ]
     shapes = [np.array([[0], [1 + one], [2 + one + other]]) for one, other in gaps]
     places = np.hstack([shape + np.arange(length - shape[2, 0]) for shape in shapes])
     return places, GAP_DECAY ** (places[2] - places[0] - 2)

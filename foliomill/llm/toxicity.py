@@ -18,7 +18,8 @@ from foliomill.llm.sentences import Sentences, split_sentences, telling_words
 from foliomill.llm.string_kernel import LandmarkKernel
 from foliomill.llm.words import as_list, per_text, remembering
 
-# The margin of a sentence that is like no landmark. Fixing it keeps unfamiliar text from being toxic.
+# The margin of a sentence that is like no landmark. Fixing it keeps unfamiliar text from being
+# toxic.
 _BIAS = -1.2
 _PENALTY = 0.02
 _SENTENCES_AT_ONCE = 2500
@@ -88,13 +89,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     return docs.withColumn(column, per_text(start_task, "double"))
 
 
-def _landmarks(sentences: Sentences, toxic: np.ndarray, telling: np.ndarray, count: int) -> pa.Array:
+def _landmarks(
+    sentences: Sentences, toxic: np.ndarray, telling: np.ndarray, count: int
+) -> pa.Array:
     """The commonest telling words, and the clean words that are most easily mistaken for them."""
     is_clean = ~toxic[sentences.text_of_sentence[sentences.sentence]]
     uses, clean_uses = np.bincount(sentences.code), np.bincount(sentences.code, is_clean)
     insults = np.flatnonzero(telling)[np.argsort(-uses[telling], kind="stable")[: count // 2]]
     likeness = np.zeros(len(uses))
-    for words, values in LandmarkKernel(sentences.vocabulary.take(insults)).blocks(sentences.vocabulary):
+    for words, values in LandmarkKernel(sentences.vocabulary.take(insults)).blocks(
+        sentences.vocabulary
+    ):
         likeness[words] = values.max(axis=1)
     alike = np.flatnonzero(~telling & (likeness > _LEAST_LIKENESS))
     risk = likeness[alike] * np.sqrt(clean_uses[alike])
@@ -116,7 +121,9 @@ def _fit_sentences(
 
     def features(chosen: np.ndarray, disguise: bool = False) -> np.ndarray:
         places = np.flatnonzero(np.isin(sentences.sentence, chosen))
-        codes, row = sentences.code[places], np.searchsorted(np.sort(chosen), sentences.sentence[places])
+        codes, row = sentences.code[places], np.searchsorted(
+            np.sort(chosen), sentences.sentence[places]
+        )
         words = as_list(sentences.vocabulary.take(codes))
         for at in np.flatnonzero(telling[codes] & disguise):
             words[at] = _with_insertion(words[at], random)

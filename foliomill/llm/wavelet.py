@@ -1,8 +1,9 @@
 """Bit vectors with rank and select, and the wavelet matrix made of them.
 
 See Claude, Navarro and Ordóñez, "The wavelet matrix" (2015). It is a wavelet tree stored level by
-level: plane ``i`` holds bit ``i`` of every symbol, counted from the top, after the symbols have been
-stably parted by each earlier bit. Every query takes arrays and answers for all elements at once.
+level: plane ``i`` holds bit ``i`` of every symbol, counted from the top, after the symbols have
+been stably parted by each earlier bit. Every query takes arrays and answers for all elements at
+once.
 """
 
 from __future__ import annotations

@@ -32,16 +32,25 @@ def sentences(count):
     chance = random.Random(count)
     for number in range(count):
         words = prose(9, number).split()
-        words.insert(chance.randrange(9), chance.choice(INSULTS if number % 3 == 0 else ["wit", "block", "head"]))
+        words.insert(
+            chance.randrange(9),
+            chance.choice(INSULTS if number % 3 == 0 else ["wit", "block", "head"]),
+        )
         yield " ".join(words) + ".", int(number % 3 == 0)
 
 
 @pytest.mark.parametrize(
-    "job, column, least_recall", [(jobs.quality_scores, "quality", 0.9), (jobs.toxicity_scores, "toxic", 0.8)]
+    "job, column, least_recall",
+    [(jobs.quality_scores, "quality", 0.9), (jobs.toxicity_scores, "toxic", 0.8)],
 )
-def test_held_out_documents_of_either_label_are_recognised(spark, sample, job, column, least_recall):
+def test_held_out_documents_of_either_label_are_recognised(
+    spark, sample, job, column, least_recall
+):
     scores = job(spark, sample).cache()
-    assert scores.where("score BETWEEN 0 AND 1").count() == read_table(spark, sample, "documents").count()
+    assert (
+        scores.where("score BETWEEN 0 AND 1").count()
+        == read_table(spark, sample, "documents").count()
+    )
     tested = scores.where("held_out").join(read_table(spark, sample, "labels"), "doc_id")
     right = F.avg((F.col("predicted") == F.col(column)).cast("int"))
     recalls = dict(tested.groupBy(column).agg(right).collect())
@@ -65,28 +74,46 @@ def test_the_sample_keeps_its_bounds_whatever_the_partitioning(spark):
 def test_unseen_junk_is_rejected_and_the_whole_text_counts(spark):
     def junk(seed):
         words = prose(60, seed).split()
-        return [" | ".join(words), " ".join(w + "###" for w in words), " ".join(sorted(words[:8] * 8))][seed % 3]
-
-    model = train_quality(*labelled(spark, [(prose(60, n), 1) for n in range(90)] + [(junk(n), 0) for n in range(90, 150)]))
+        return [
+            " | ".join(words), " ".join(w + "###" for w in words), " ".join(sorted(words[:8] * 8))
+        ][seed % 3]
+
+    model = train_quality(
+        *labelled(
+            spark, [(prose(60, n), 1) for n in range(90)] + [(junk(n), 0) for n in range(90, 150)]
+        )
+    )
     good, bad = [prose(n, n) for n in range(200, 230)], [junk(n) for n in range(300, 330)]
     good.append(f"{junk(1)} {prose(5000, 1)}")
     bad.append(" ".join([prose(60, 1), *map(junk, range(400, 500))]))
-    assert scores_of(spark, score_quality, model, bad).max() < 0.3 < scores_of(spark, score_quality, model, good).min()
+    assert (
+        scores_of(spark, score_quality, model, bad).max()
+        < 0.3
+        < scores_of(spark, score_quality, model, good).min()
+    )
 
 
 def test_insults_are_found_through_gaps_and_inserted_characters(spark):
     model = train_toxicity(*labelled(spark, list(sentences(600))))
-    disguised = ["DIMWIT", "dim*wit", "d.i.m.w.i.t", "n i t w i t", "bloc7khead", "buffooon", "dixmwit"]
+    disguised = [
+        "DIMWIT", "dim*wit", "d.i.m.w.i.t", "n i t w i t", "bloc7khead", "buffooon", "dixmwit"
+    ]
     toxic = [f"{prose(5, 1)} {word} {prose(5, 2)}" for word in disguised]
     toxic.append(f"{prose(20_000, 3)} blockhead")
     clean = [f"{prose(5, 1)} {word} {prose(5, 2)}" for word in ["wit", "block", "dim", "buffet"]]
     clean.append(prose(20_000, 3))
-    assert scores_of(spark, score_toxicity, model, clean).max() < 0.5 < scores_of(spark, score_toxicity, model, toxic).min()
+    assert (
+        scores_of(spark, score_toxicity, model, clean).max()
+        < 0.5
+        < scores_of(spark, score_toxicity, model, toxic).min()
+    )
 
 
 @pytest.mark.parametrize("train, score", CLASSIFIERS)
 def test_odd_rows_are_learned_from_and_each_scored(spark, train, score):
-    docs, labels = labelled(spark, [*sentences(60), (None, 1), ("", 0), ("x" * 9000, 0), ("y", None)])
+    docs, labels = labelled(
+        spark, [*sentences(60), (None, 1), ("", 0), ("x" * 9000, 0), ("y", None)]
+    )
     model, odd = train(docs.union(docs), labels), documents(spark, odd_rows())
     scored = score(odd, model)
     assert unordered(scored.drop("score")) == unordered(odd.drop("score"))
@@ -97,6 +124,8 @@ def test_odd_rows_are_learned_from_and_each_scored(spark, train, score):
 
 @pytest.mark.parametrize("examples", [[], [("only one label", 0)], [("", 0), (" ", 1)]])
 def test_labels_that_tell_nothing_still_give_scores(spark, examples):
-    quality, toxicity = (scores_of(spark, s, t(*labelled(spark, examples)), ["a b", None]) for t, s in CLASSIFIERS)
+    quality, toxicity = (
+        scores_of(spark, s, t(*labelled(spark, examples)), ["a b", None]) for t, s in CLASSIFIERS
+    )
     assert toxicity.max() < 0.5 and np.isfinite(quality).all()
     assert examples or quality.tolist() == [0.5, 0.5]

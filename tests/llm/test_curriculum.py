@@ -22,7 +22,12 @@ def test_the_sample_is_mixed_to_the_targets_that_sql_gives(spark, sample, sql):
     assert_same_rows(usage.drop("taken", "first_position"), sql(jobs_sql.SOURCE_TARGETS))
     assert usage.where("taken NOT IN (0, size, 2 * size)").isEmpty()
     sources = usage.join(read_table(spark, sample, "documents"), "doc_id").groupBy("source")
-    assert all(near for _, near in sources.agg(F.expr("abs(sum(taken) - max(target)) <= max(size) / 2")).collect())
+    assert all(
+        near
+        for _, near in sources.agg(
+            F.expr("abs(sum(taken) - max(target)) <= max(size) / 2")
+        ).collect()
+    )
 
 
 def test_what_small_sources_cannot_supply_is_shared_again_and_again(spark):
@@ -42,13 +47,19 @@ def test_at_every_time_a_source_has_given_the_integral_of_its_weight(spark):
         "rises": lambda t: t**2,
         "peaks": lambda t: 8 * max(t - 0.25, 0) ** 2 if t < 0.5 else 1 - 8 * max(0.75 - t, 0) ** 2,
     }
-    plan = plan_curriculum(docs, spark.createDataFrame(weights, "source string, weights array<double>"))
+    plan = plan_curriculum(
+        docs, spark.createDataFrame(weights, "source string, weights array<double>")
+    )
     visits = sorted(plan.visits.select("position", "document.*").collect())
     for time in (0.1, 0.3, 0.45, 0.6, 0.9, 1.0):
         given = Counter(visit.source for visit in visits if visit.position <= time)
-        assert all(abs(given[name] - 602.5 * share(time)) <= 0.501 for name, share in integrals.items())
+        assert all(
+            abs(given[name] - 602.5 * share(time)) <= 0.501 for name, share in integrals.items()
+        )
         assert "unlisted" not in given
-    assert [row.doc_id for row in plan.arrange(docs).collect()] == [visit.doc_id for visit in visits]
+    assert [row.doc_id for row in plan.arrange(docs).collect()] == [
+        visit.doc_id for visit in visits
+    ]
 
 
 def test_odd_rows_are_all_counted_and_keep_their_columns(spark):
@@ -58,11 +69,15 @@ def test_odd_rows_are_all_counted_and_keep_their_columns(spark):
     sizes = [len(spaced_words(text)) for _, text, _ in rows]
     usage = plan.usage().select("doc_id", "size", "taken")
     assert unordered(usage) == unordered((row[0], size, 2 * size) for row, size in zip(rows, sizes))
-    assert unordered(plan.arrange(docs)) == unordered(2 * [r for r in docs.collect() if spaced_words(r.text)])
+    assert unordered(plan.arrange(docs)) == unordered(
+        2 * [r for r in docs.collect() if spaced_words(r.text)]
+    )
 
 
 def test_the_null_source_takes_the_last_turn(spark):
-    docs = documents(spark, [(n, prose(10, n), source) for n, source in enumerate([None, "é", "Z"])])
+    docs = documents(
+        spark, [(n, prose(10, n), source) for n, source in enumerate([None, "é", "Z"])]
+    )
     sources = plan_curriculum(docs, in_rotation([3], [1], [2]), budget=1).sources
     assert dict(sources.drop("source_size").collect()) == {"Z": 15, "é": 5, None: 10}
 

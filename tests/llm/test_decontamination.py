@@ -15,7 +15,9 @@ def plain_search(text, items):
     for item_id, item in items:
         spelled = plain_words(item)
         width = min(len(spelled), 10)
-        windows = {tuple(spelled[at : at + width]) for at in range(len(spelled) - width + 1) if width}
+        windows = {
+            tuple(spelled[at : at + width]) for at in range(len(spelled) - width + 1) if width
+        }
         for at in range(len(held) - width + 1):
             if tuple(held[at : at + width]) in windows:
                 hit.update(range(at, at + width))
@@ -29,7 +31,9 @@ def test_the_sample_is_searched_as_by_sql(spark, sample, sql):
 
 
 @pytest.mark.parametrize("block_bytes, shard_bytes", [(10**6, 10**6), (170, 300)])
-def test_every_occurrence_is_found_however_the_work_is_cut(spark, monkeypatch, block_bytes, shard_bytes):
+def test_every_occurrence_is_found_however_the_work_is_cut(
+    spark, monkeypatch, block_bytes, shard_bytes
+):
     monkeypatch.setattr(words, "BATCH_BYTES", shard_bytes)
     quote = prose(40, 1).split()
     items = [
@@ -53,18 +57,28 @@ def test_every_occurrence_is_found_however_the_work_is_cut(spark, monkeypatch, b
         f"{prose(30_000, 2)} short item",
     ]
     rows = [*enumerate(texts), *odd_rows()]
-    found = find_contamination(documents(spark, rows), spark.createDataFrame(items, ITEMS), 10, block_bytes)
+    found = find_contamination(
+        documents(spark, rows), spark.createDataFrame(items, ITEMS), 10, block_bytes
+    )
     summary = found.select("doc_id", "n_words", "spans.start_word", "spans.end_word", "item_ids")
     assert unordered(summary) == unordered((row[0], *plain_search(row[1], items)) for row in rows)
 
 
 def test_spans_are_cut_out_and_the_rest_stays_as_it_is(spark):
-    docs = documents(spark, [(1, "Größe: Short,  item! Bleibt é short item"), (2, None), (3, " clean ")])
+    docs = documents(
+        spark, [(1, "Größe: Short,  item! Bleibt é short item"), (2, None), (3, " clean ")]
+    )
     found = find_contamination(docs, spark.createDataFrame([(1, "short item")], ITEMS))
-    assert unordered(remove_spans(found).select("doc_id", "text")) == [(1, "Größe: ! Bleibt é "), (2, None), (3, " clean ")]
+    assert unordered(remove_spans(found).select("doc_id", "text")) == [
+        (1, "Größe: ! Bleibt é "), (2, None), (3, " clean ")
+    ]
 
 
 def test_empty_tables_hold_no_contamination(spark):
     nothing, docs = spark.createDataFrame([], ITEMS), documents(spark, [(1, "a b"), (2, None)])
-    assert unordered(find_contamination(docs, nothing).select("n_words", "spans", "item_ids")) == [(0, [], []), (2, [], [])]
-    assert find_contamination(documents(spark, []), spark.createDataFrame([(1, "a")], ITEMS)).isEmpty()
+    assert unordered(find_contamination(docs, nothing).select("n_words", "spans", "item_ids")) == [
+        (0, [], []), (2, [], [])
+    ]
+    assert find_contamination(
+        documents(spark, []), spark.createDataFrame([(1, "a")], ITEMS)
+    ).isEmpty()

@@ -12,7 +12,9 @@ GRANT = NOTICES[0].text
 
 
 def matches_of(spark, texts, **options):
-    found = dict(scan_licences(documents(spark, list(enumerate(texts))), **options).drop("n_words").collect())
+    found = dict(
+        scan_licences(documents(spark, list(enumerate(texts))), **options).drop("n_words").collect()
+    )
     return [found[number] for number in range(len(texts))]
 
 

@@ -21,7 +21,9 @@ def brute_force(points, queries):
     for query in queries:
         distances = np.sqrt(np.square(points - points[query]).sum(axis=1))
         nearest = [other for other in np.argsort(distances, kind="stable")[:11] if other != query]
-        yield from ((query, rank + 1, other, distances[other]) for rank, other in enumerate(nearest[:10]))
+        yield from (
+            (query, rank + 1, other, distances[other]) for rank, other in enumerate(nearest[:10])
+        )
 
 
 def recall(found, expected):
@@ -38,14 +40,22 @@ def test_the_sample_is_searched_with_a_recall_of_nine_in_ten(spark, sample, sql)
 @pytest.mark.parametrize("spread", [0, 4], ids=["uniform", "clustered"])
 def test_a_search_reads_some_lists_and_finds_most_neighbours(spark, spread):
     random = np.random.default_rng(1)
-    points = random.normal(size=(6000, 24)) + spread * random.normal(size=(30, 24))[np.arange(6000) % 30]
+    points = (
+        random.normal(size=(6000, 24)) + spread * random.normal(size=(30, 24))[np.arange(6000) % 30]
+    )
     vectors = table(spark, list(enumerate(points.tolist())))
     index = build_index(vectors, list_size=32)
-    found, expected = search(index, vectors.where("vec_id % 61 = 0")).collect(), list(brute_force(points, range(0, 6000, 61)))
+    found, expected = search(index, vectors.where("vec_id % 61 = 0")).collect(), list(
+        brute_force(points, range(0, 6000, 61))
+    )
     assert len(found) == len(expected) and recall(found, expected) >= 0.9
-    assert all(row.score == pytest.approx(math.dist(*points[[row.query_id, row.vec_id]])) for row in found)
+    assert all(
+        row.score == pytest.approx(math.dist(*points[[row.query_id, row.vec_id]])) for row in found
+    )
     assert index.postings.count() == 6000 < index.list_sizes.sum()
-    assert index.beam < len(index.list_sizes) / 2 and index.list_sizes.max() < 4 * index.list_sizes.mean()
+    assert index.beam < len(
+        index.list_sizes
+    ) / 2 and index.list_sizes.max() < 4 * index.list_sizes.mean()
 
 
 def test_a_crowd_of_copies_is_tiled_and_ties_go_to_smaller_ids(spark, monkeypatch):
@@ -59,10 +69,19 @@ def test_a_crowd_of_copies_is_tiled_and_ties_go_to_smaller_ids(spark, monkeypatc
 
 
 def test_unusable_rows_take_no_part_and_repeated_ones_count_once(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
+    unusable = [
+        None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]
+    ]
     rows = [(1, [3.0, 0.0]), (2, [0.0, 4.0]), (2, [0.0, 4.0]), (3, [0.0, -4.0]), (None, [1.0, 1.0])]
     vectors = table(spark, [*rows, *enumerate(unusable, 10)])
-    expected = [(1, 1, 2, 5.0), (1, 2, 3, 5.0), (2, 1, 1, 5.0), (2, 2, 3, 8.0), (3, 1, 1, 5.0), (3, 2, 2, 8.0)]
+    expected = [
+        (1, 1, 2, 5.0),
+        (1, 2, 3, 5.0),
+        (2, 1, 1, 5.0),
+        (2, 2, 3, 8.0),
+        (3, 1, 1, 5.0),
+        (3, 2, 2, 8.0),
+    ]
     assert unordered(search(build_index(vectors), vectors)) == expected
 
 
@@ -76,4 +95,6 @@ def test_the_graph_leads_to_the_nearest_centroids():
     points = random.normal(size=(8000, 12))
     graph = CentroidGraph.of(balanced_centroids(points, 700, random))
     found, _ = graph.nearest(points[:600], 12)
-    assert np.mean(found[:, 0] == squared_distances(points[:600], graph.centroids).argmin(axis=1)) > 0.97
+    assert np.mean(
+        found[:, 0] == squared_distances(points[:600], graph.centroids).argmin(axis=1)
+    ) > 0.97

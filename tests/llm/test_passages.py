@@ -23,11 +23,18 @@ def verbatim_repeats(texts):
 
 def assert_complete_and_sound(passages, rows):
     texts = {doc_id: spaced_words(text) for doc_id, text in rows}
-    assert verbatim_repeats(texts) <= {(p.doc_id, w) for p in passages for w in range(p.start_word, p.end_word)}
+    assert verbatim_repeats(texts) <= {
+        (p.doc_id, w) for p in passages for w in range(p.start_word, p.end_word)
+    }
     for p in passages:
         own, source = shingles(texts[p.doc_id][p.start_word :][:50]), texts[p.source_doc_id]
-        others = (shingles(source[at : at + 50]) for at in range(p.source_start_word, p.source_end_word - 49))
-        assert p.source_doc_id < p.doc_id and any(len(own & o) >= 0.8 * len(own | o) for o in others)
+        others = (
+            shingles(source[at : at + 50])
+            for at in range(p.source_start_word, p.source_end_word - 49)
+        )
+        assert p.source_doc_id < p.doc_id and any(
+            len(own & o) >= 0.8 * len(own | o) for o in others
+        )
 
 
 def test_the_sample_has_all_its_verbatim_repeats_found(spark, sample, sql):
@@ -43,7 +50,9 @@ def test_edited_passages_are_found_and_short_or_distant_ones_are_not(spark):
         edited = [*passage[:35], *edits[number % 3], *passage[36:]]
         distant = [word if at % 12 else "other" for at, word in enumerate(passage)]
         for doc_id, part in enumerate([passage, edited, passage[:40], distant], number):
-            rows.append((doc_id, " ".join([prose(30, 1000 + doc_id), *part, prose(30, 2000 + doc_id)])))
+            rows.append(
+                (doc_id, " ".join([prose(30, 1000 + doc_id), *part, prose(30, 2000 + doc_id)]))
+            )
     passages = repeated_passages(documents(spark, rows)).collect()
     assert_complete_and_sound(passages, rows)
     assert all((p.doc_id % 4, p.doc_id - p.source_doc_id) == (1, 1) for p in passages)
@@ -56,16 +65,22 @@ def test_earlier_fragments_do_not_hide_a_verbatim_repeat(spark):
         passage = prose(52, number).split()
         parts = [passage[:30], passage[12:42], passage[24:], passage, passage]
         for doc_id, part in enumerate(parts, number):
-            rows.append((doc_id, " ".join([prose(25, 1000 + doc_id), *part, prose(25, 2000 + doc_id)])))
+            rows.append(
+                (doc_id, " ".join([prose(25, 1000 + doc_id), *part, prose(25, 2000 + doc_id)]))
+            )
     passages = repeated_passages(documents(spark, rows)).collect()
     assert_complete_and_sound(passages, rows)
-    assert {(p.doc_id, p.source_doc_id) for p in passages} == {(n + 4, n + 3) for n in range(0, 200, 5)}
+    assert {(p.doc_id, p.source_doc_id) for p in passages} == {
+        (n + 4, n + 3) for n in range(0, 200, 5)
+    }
 
 
 @pytest.mark.parametrize("batch_bytes", [3000, 10**7])
 def test_a_crowd_of_copies_is_linked_to_its_first(spark, monkeypatch, batch_bytes):
     monkeypatch.setattr(words, "BATCH_BYTES", batch_bytes)
-    passages = repeated_passages(documents(spark, [(n, prose(200, 0)) for n in reversed(range(300))]))
+    passages = repeated_passages(
+        documents(spark, [(n, prose(200, 0)) for n in reversed(range(300))])
+    )
     assert sorted(passages.collect()) == [(n, 0, 200, 0, 0, 200, 1.0) for n in range(1, 300)]
 
 

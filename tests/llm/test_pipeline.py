@@ -29,7 +29,9 @@ def test_the_decisions_of_every_stage_reach_the_token_files(spark, sample, sql,
     written = stage_by_stage(spark, read_table(spark, sample, "documents"), sample, tmp_path)
     good, distinct, clean, mixed, _ = ([row["doc_id"] for row in rows] for rows in written.values())
 
-    kept = Counter((row["quality"], row["doc_id"] in good) for row in sql("FROM labels").to_pylist())
+    kept = Counter(
+        (row["quality"], row["doc_id"] in good) for row in sql("FROM labels").to_pylist()
+    )
     assert kept[1, True] > 50 * kept[1, False] and kept[0, False] > 10 * kept[0, True]
     assert set(clean) < set(distinct) < set(good)
     assert len({row["text"] for row in written["near_duplicates"]}) == len(distinct)

@@ -23,7 +23,9 @@ def files_of(corpus):
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 60), st.sampled_from("abc")), min_size=1))
+@given(
+    st.lists(st.tuples(st.integers(0, 40), st.integers(0, 60), st.sampled_from("abc")), min_size=1)
+)
 def test_transfers_move_only_the_excess_and_keep_it_on_site_if_they_can(shards):
     sizes, capacities, sites = zip(*shards)
     assume(sum(sizes) <= sum(capacities))
@@ -64,12 +66,16 @@ def test_only_the_files_that_a_transfer_touches_are_rewritten(spark, tmp_path):
     reshard(three, [1, 1, 1, 1], str(tmp_path / "four"))
     four = ShardedCorpus.load(spark, str(tmp_path / "four"))
     assert len(files_of(four) & files_of(three)) == 9
-    before, after = (set(corpus.read().select("doc_id", "shard").collect()) for corpus in (three, four))
+    before, after = (
+        set(corpus.read().select("doc_id", "shard").collect()) for corpus in (three, four)
+    )
     assert len(after - before) == 30
     assert_gapless(four.read().collect())
     assert files_of(reshard(four, [1, 1, 1, 1], str(tmp_path / "again"))) == files_of(four)
 
-    uneven = reshard(four, [1, 0, 5], str(tmp_path / "uneven")).read().withColumn("size", row_size())
+    uneven = (
+        reshard(four, [1, 0, 5], str(tmp_path / "uneven")).read().withColumn("size", row_size())
+    )
     assert unordered(uneven.groupBy("shard").sum("size")) == [(0, 2000), (2, 10_000)]
 
 
@@ -77,6 +83,8 @@ def test_only_the_files_that_a_transfer_touches_are_rewritten(spark, tmp_path):
 def test_every_row_and_column_is_kept(spark, tmp_path, rows):
     docs = documents(spark, rows)
     docs.write.parquet(str(tmp_path / "old"))
-    new = reshard(ShardedCorpus.of_files(spark, str(tmp_path / "old")), [1] * 5, str(tmp_path / "new"))
+    new = reshard(
+        ShardedCorpus.of_files(spark, str(tmp_path / "old")), [1] * 5, str(tmp_path / "new")
+    )
     assert unordered(new.read().drop("shard", "slot")) == unordered(docs.drop("shard", "slot"))
     assert_gapless(new.read().collect())

@@ -7,7 +7,12 @@ import pytest
 import xxhash
 
 from foliomill.llm import jobs
-from foliomill.llm.simhash import covering_masks, link_fingerprints, near_duplicate_groups, one_per_group
+from foliomill.llm.simhash import (
+    covering_masks,
+    link_fingerprints,
+    near_duplicate_groups,
+    one_per_group,
+)
 from tests.llm.made_up import documents, odd_rows, prose, spaced_words, unordered
 
 
@@ -31,7 +36,9 @@ def unsigned(groups):
     return unordered((d, value % 2**64, component) for d, value, component in groups.collect())
 
 
-@pytest.mark.parametrize("radius, varying", [(0, -1), (1, -1), (3, -1), (3, 0xF0F0), (4, 0xFFFFF << 44)])
+@pytest.mark.parametrize(
+    "radius, varying", [(0, -1), (1, -1), (3, -1), (3, 0xF0F0), (4, 0xFFFFF << 44)]
+)
 def test_some_mask_hides_any_bits_within_the_radius(radius, varying):
     masks = covering_masks(radius, varying)
     assert len(masks) == 2 ** (radius + 1) - 1
@@ -43,7 +50,9 @@ def test_some_mask_hides_any_bits_within_the_radius(radius, varying):
 def test_the_sample_is_grouped_as_by_all_pairs(spark, sample, sql):
     rows = sql("SELECT doc_id, text FROM documents").to_pylist()
     expected = plain_components([(row["doc_id"], plain_fingerprint(row["text"])) for row in rows])
-    assert unordered(jobs.near_duplicates(spark, sample)) == unordered((d, f"{v:016x}", c) for d, v, c in expected)
+    assert unordered(jobs.near_duplicates(spark, sample)) == unordered(
+        (d, f"{v:016x}", c) for d, v, c in expected
+    )
 
 
 @pytest.mark.parametrize("largest_bucket", [8, 2048])
@@ -51,22 +60,32 @@ def test_crowded_buckets_and_long_chains_lose_no_link(spark, largest_bucket):
     chance = random.Random(1)
     values = [chance.getrandbits(64)]
     for step in range(40):
-        values.append(values[-1] ^ sum(1 << bit for bit in chance.sample(range(64), 3 + (step % 15 == 0))))
-    values += [values[0] ^ sum(1 << 4 * bit + 3 for bit in chance.sample(range(16), 6)) for _ in range(200)]
+        values.append(
+            values[-1] ^ sum(1 << bit for bit in chance.sample(range(64), 3 + (step % 15 == 0)))
+        )
+    values += [
+        values[0] ^ sum(1 << 4 * bit + 3 for bit in chance.sample(range(16), 6)) for _ in range(200)
+    ]
     chance.shuffle(values)
     signed = [(number, value - (value >> 63 << 64)) for number, value in enumerate(values)]
     prints = spark.createDataFrame(signed, "doc_id long, fingerprint long").coalesce(2)
-    assert unsigned(link_fingerprints(prints, 3, largest_bucket)) == unordered(plain_components(list(enumerate(values))))
+    assert unsigned(link_fingerprints(prints, 3, largest_bucket)) == unordered(
+        plain_components(list(enumerate(values)))
+    )
 
 
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     rows = [*odd_rows(), (1, prose(40_000, 910).replace("a", "A") + " more", "a")]
     docs = documents(spark, rows)
     groups = near_duplicate_groups(docs)
-    assert unsigned(groups) == unordered(plain_components([(r[0], plain_fingerprint(r[1])) for r in rows]))
+    assert unsigned(groups) == unordered(
+        plain_components([(r[0], plain_fingerprint(r[1])) for r in rows])
+    )
     kept = one_per_group(docs, groups)
     assert kept.columns == docs.columns
-    assert unordered(kept.select("doc_id")) == unordered(zip([901, 904, 905, 906, 907, None, -5, 911]))
+    assert unordered(kept.select("doc_id")) == unordered(
+        zip([901, 904, 905, 906, 907, None, -5, 911])
+    )
 
 
 def test_no_rows_give_no_groups(spark):

@@ -25,10 +25,14 @@ intervals = st.lists(st.tuples(st.integers(0, 30), st.integers(1, 8)), max_size=
 @given(st.lists(st.text(), max_size=6))
 def test_words_are_those_of_the_regular_expressions(texts):
     encoded = pa.array([text.encode() for text in texts], pa.binary())
-    for separators, expected in ((words.SPACES, spaced_words), (words.SPACES_AND_SIGNS, plain_words)):
+    for separators, expected in (
+        (words.SPACES, spaced_words), (words.SPACES_AND_SIGNS, plain_words)
+    ):
         found = words.split_words(encoded, separators)
         spelled = [word.decode() for word in found.spelled.to_pylist()]
-        assert [spelled[a:b] for a, b in zip(found.bounds, found.bounds[1:])] == [*map(expected, texts)]
+        assert [spelled[a:b] for a, b in zip(found.bounds, found.bounds[1:])] == [
+            *map(expected, texts)
+        ]
 
 
 def test_a_full_memory_of_words_starts_afresh(monkeypatch):
@@ -50,33 +54,52 @@ def test_intervals_are_covered_and_clipped_point_by_point(spans, times):
     assert set(expanded(*shallow)[1]) == {p for p in depth if 0 < depth[p] < times}
 
 
-@pytest.mark.parametrize("length, alphabet", [(0, 5), (1, 1), (256, 2), (700, 300), (70_000, 70_000)])
+@pytest.mark.parametrize(
+    "length, alphabet", [(0, 5), (1, 1), (256, 2), (700, 300), (70_000, 70_000)]
+)
 def test_a_wavelet_matrix_answers_like_its_sequence(length, alphabet):
     random = np.random.default_rng(length)
     symbols = random.integers(alphabet, size=length)
     stored = WaveletMatrix.of(symbols).to_bytes()
     assert len(stored) <= (length / 8 + 32) * max(alphabet - 1, 1).bit_length()
     matrix = WaveletMatrix.from_bytes(stored, length)
-    assert matrix.symbols().tolist() == matrix.access(np.arange(length)).tolist() == symbols.tolist()
+    assert (
+        matrix.symbols().tolist() == matrix.access(np.arange(length)).tolist() == symbols.tolist()
+    )
     asked, places = random.integers(-1, 2 * alphabet, size=50), random.integers(length + 1, size=50)
-    assert matrix.rank(asked, places).tolist() == [(symbols[:p] == s).sum() for s, p in zip(asked, places)]
+    assert matrix.rank(asked, places).tolist() == [
+        (symbols[:p] == s).sum() for s, p in zip(asked, places)
+    ]
     for symbol, count in zip(asked.tolist(), matrix.count(asked)):
-        assert matrix.select(symbol, np.arange(count)).tolist() == np.flatnonzero(symbols == symbol).tolist()
+        assert (
+            matrix.select(symbol, np.arange(count)).tolist()
+            == np.flatnonzero(symbols == symbol).tolist()
+        )
 
 
 @patient
-@given(st.lists(st.integers(1, 3), max_size=40), st.integers(1, 4), st.lists(st.integers(-1, 4), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 3), max_size=40),
+    st.integers(1, 4),
+    st.lists(st.integers(-1, 4), min_size=1, max_size=4),
+)
 def test_an_fm_index_locates_every_occurrence(unit, repeats, phrase):
     text = unit * repeats
     ended = [*text, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda i: ended[i:])
+    assert suffix_array(np.array(ended)).tolist() == sorted(
+        range(len(ended)), key=lambda i: ended[i:]
+    )
     index = FMIndex(np.array(text, int), sample_every=5)
     rows = expanded(*index.search(np.array(phrase), np.array([0]), np.array([len(phrase)])))[1]
-    assert sorted(index.locate(rows)) == [i for i in range(len(text)) if text[i : i + len(phrase)] == phrase]
+    assert sorted(index.locate(rows)) == [
+        i for i in range(len(text)) if text[i : i + len(phrase)] == phrase
+    ]
 
 
 @patient
-@given(st.lists(st.lists(st.integers(0, 12), max_size=40), min_size=1, max_size=3), st.integers(1, 9))
+@given(
+    st.lists(st.lists(st.integers(0, 12), max_size=40), min_size=1, max_size=3), st.integers(1, 9)
+)
 def test_compact_windows_are_the_wide_subtrees_of_the_cartesian_tree(texts, width):
     values = [value for text in texts for value in text]
 
@@ -84,21 +107,34 @@ def test_compact_windows_are_the_wide_subtrees_of_the_cartesian_tree(texts, widt
         if right - left < width:
             return []
         centre = min(range(left, right), key=values.__getitem__)
-        return [*subtrees(text, left, centre), (text, left, centre, right), *subtrees(text, centre + 1, right)]
+        return [
+            *subtrees(text, left, centre),
+            (text, left, centre, right),
+            *subtrees(text, centre + 1, right),
+        ]
 
     bounds = np.cumsum([0, *map(len, texts)])
     found = compact_windows(np.array(values, np.uint64) << 32, (bounds[:-1], bounds[1:]), width)
-    assert list(zip(*found)) == [w for t in range(len(texts)) for w in subtrees(t, *bounds[t : t + 2])]
+    assert list(zip(*found)) == [
+        w for t in range(len(texts)) for w in subtrees(t, *bounds[t : t + 2])
+    ]
 
 
 @patient
-@given(st.lists(st.tuples(*[st.integers(0, 3)] * 2, st.integers(0, 2), st.integers(0, 4)), max_size=7))
+@given(
+    st.lists(st.tuples(*[st.integers(0, 3)] * 2, st.integers(0, 2), st.integers(0, 4)), max_size=7)
+)
 def test_the_flow_is_the_cheapest_of_the_greatest(links):
     arcs = [Arc(*link) for link in links]
 
     def worth(flow):
-        net = [sum(f * ((a.head == node) - (a.tail == node)) for a, f in zip(arcs, flow)) for node in range(4)]
-        return (net[3], -sum(a.cost * f for a, f in zip(arcs, flow))) if net[1] == net[2] == 0 else (-1, 0)
+        net = [
+            sum(f * ((a.head == node) - (a.tail == node)) for a, f in zip(arcs, flow))
+            for node in range(4)
+        ]
+        return (
+            net[3], -sum(a.cost * f for a, f in zip(arcs, flow))
+        ) if net[1] == net[2] == 0 else (-1, 0)
 
     flows = list(product(*(range(arc.capacity + 1) for arc in arcs)))
     found = tuple(cheapest_flow(arcs, 0, 3))

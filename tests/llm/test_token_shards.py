@@ -31,7 +31,9 @@ def encoders(request):
 def stream_of(rows):
     """Per row in stored order: its id, where it starts, and its token ids."""
     tokenizer, start = Tokenizer.from_file(default_tokenizer()), 0
-    for doc_id, text, *_ in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
+    for doc_id, text, *_ in sorted(
+        rows, key=lambda row: (row[0] is not None, row[0], row[1] or "")
+    ):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         yield doc_id, start, ids
         start += len(ids)
@@ -47,13 +49,17 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(encoders, texts):
 
 def test_the_sample_is_read_back_as_it_was_encoded(spark, sample, sql):
     rows = zip(*sql("SELECT doc_id, text FROM documents").to_pydict().values())
-    expected = [(d, at, len(ids), zlib.crc32(np.array(ids, "<u4"))) for d, at, ids in stream_of(rows)]
+    expected = [
+        (d, at, len(ids), zlib.crc32(np.array(ids, "<u4"))) for d, at, ids in stream_of(rows)
+    ]
     assert unordered(jobs.token_files(spark, sample)) == unordered(expected)
 
 
 def test_odd_rows_can_be_read_counted_and_located(spark, tmp_path):
     rows = [*odd_rows(), *((number, prose(90, number)) for number in range(30))]
-    store = write_token_shards(documents(spark, rows), str(tmp_path), default_tokenizer(), 2, shard_tokens=700)
+    store = write_token_shards(
+        documents(spark, rows), str(tmp_path), default_tokenizer(), 2, shard_tokens=700
+    )
     expected = list(stream_of(rows))
     packed = [(d, at, len(ids), np.array(ids, "<u4").tobytes()) for d, at, ids in expected]
     assert unordered(store.documents()) == unordered(packed)
@@ -61,7 +67,9 @@ def test_odd_rows_can_be_read_counted_and_located(spark, tmp_path):
     stream = [token for *_, ids in expected for token in ids]
     asked = {2, stream[5], stream[-9], 49_000, 2**20, -1}
     assert dict(store.counts(list(asked)).collect()) == Counter(t for t in stream if t in asked)
-    places = [(at + i, d) for d, at, ids in expected for i, token in enumerate(ids) if token == stream[5]]
+    places = [
+        (at + i, d) for d, at, ids in expected for i, token in enumerate(ids) if token == stream[5]
+    ]
     assert unordered(store.occurrences(stream[5])) == unordered(places)
     low, high = expected[5][1] + 3, expected[20][1] + 7
     assert sorted(store.tokens(low, high).collect()) == list(enumerate(stream))[low:high]
@@ -74,4 +82,9 @@ def test_odd_rows_can_be_read_counted_and_located(spark, tmp_path):
 
 def test_no_rows_give_an_empty_store(spark, tmp_path):
     store = write_token_shards(documents(spark, []), str(tmp_path), default_tokenizer(), 2)
-    assert store.documents().collect() == store.counts([2]).collect() == store.tokens(0, 9).collect() == []
+    assert (
+        store.documents().collect()
+        == store.counts([2]).collect()
+        == store.tokens(0, 9).collect()
+        == []
+    )
