@@ -1,7 +1,8 @@
 """Merging delivered rows into stored tables.
 
 Stored rows remember which file they came from, and a merge keeps whichever row has the greater
-claim. Deliveries can therefore be applied together or singly, in any order, or twice.
+claim. Deliveries can therefore be applied together or singly, in any order, or twice. What a
+corrected file says about a key outranks what the same file said about it before.
 """
 
 from pyspark.sql import DataFrame
@@ -16,11 +17,14 @@ from foliomill.distributed.joins import (
 )
 from foliomill.operators.advice import ticker_signals
 from foliomill.operators.prices import price_series
-from foliomill.sources.feeds import CANDIDATES, FORECASTS, LINE_KEY, delivery_of
+from foliomill.sources.feeds import CANDIDATES, FORECASTS, delivery_of
 
 FORECAST_VALUES = [field.name for field in FORECASTS.fields if field.name != "ticker"]
 CANDIDATE_COLUMNS = [field.name for field in CANDIDATES.fields]
 
+_PRICE_KEY = ["ticker", "price_date"]
+_LAST_LINE = ["file_name", "is_new", "line_no"]
+
 
 def as_undelivered(rows: DataFrame) -> DataFrame:
     """Rows that came from no file, which any delivered row outranks."""
@@ -43,9 +47,13 @@ def usable_cells(delivered: DataFrame) -> DataFrame:
     return with_price_month(delivered.where(F.col("price") > 0))
 
 
-def winning_prices(prices: DataFrame) -> DataFrame:
+def _rivals(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    return stored.unionByName(delivered.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+
+
+def merge_prices(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Of stored and delivered prices of a ticker and date, that of the last file's last line."""
-    return greatest_per_key(prices, ["ticker", "price_date"], LINE_KEY)
+    return greatest_per_key(_rivals(stored, delivered), _PRICE_KEY, _LAST_LINE).drop("is_new")
 
 
 def stored_predictions(forecast_prices: DataFrame) -> DataFrame:
@@ -53,15 +61,14 @@ def stored_predictions(forecast_prices: DataFrame) -> DataFrame:
     return as_undelivered(_best_prediction(forecast_prices, ["seq"]))
 
 
-def winning_predictions(predictions: DataFrame) -> DataFrame:
-    """``winning_prices`` for rows that may lack a good price, which then erase none."""
-    return _best_prediction(predictions, LINE_KEY)
+def merge_predictions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """``merge_prices`` for rows that may lack a good price, which then erase none."""
+    return _best_prediction(_rivals(stored, delivered), _LAST_LINE).drop("is_new")
 
 
 def _best_prediction(rows: DataFrame, order: list[str]) -> DataFrame:
     marked = rows.withColumn("is_priced", F.col("price") > 0)
-    best = greatest_per_key(marked, ["ticker", "price_date"], ["is_priced", *order])
-    return best.drop("is_priced")
+    return greatest_per_key(marked, _PRICE_KEY, ["is_priced", *order]).drop("is_priced")
 
 
 def stored_per_ticker(rows: DataFrame) -> DataFrame:
@@ -71,9 +78,10 @@ def stored_per_ticker(rows: DataFrame) -> DataFrame:
 
 def merge_per_ticker(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """One whole row per ticker: its first line in the last file that names it."""
-    rows = with_keys(stored.unionByName(delivered), "ticker")
+    rows = with_keys(_rivals(stored, delivered), "ticker")
     ranked = rows.withColumn("earliness", F.bitwise_not("line_no"))
-    return greatest_per_key(ranked, "ticker", ["file_name", "earliness"]).drop("earliness")
+    winners = greatest_per_key(ranked, "ticker", ["file_name", "is_new", "earliness"])
+    return winners.drop("is_new", "earliness")
 
 
 def stored_forecasts(forecasts: DataFrame) -> DataFrame:
@@ -105,9 +113,8 @@ def stored_candidates(candidates: DataFrame) -> DataFrame:
 
 def merge_candidate_lists(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """For each client, all of its rows in the last delivery that has any; else its stored rows."""
-    known_lines = with_keys(stored, "file_name")
-    new_lines = without_matches(with_keys(delivered, "client_id"), known_lines, LINE_KEY)
-    rows = stored.unionByName(new_lines).withColumn(
+    kept = without_matches(stored, delivered, ["client_id", "file_name"])
+    rows = kept.unionByName(with_keys(delivered, "client_id")).withColumn(
         "delivery", F.coalesce(delivery_of("file_name"), F.lit(""))
     )
     lists = rows.select("client_id", "delivery").distinct()

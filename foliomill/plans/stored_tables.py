@@ -13,11 +13,9 @@ from foliomill.sources.tables import Outputs, Table
 
 
 def _merge_prices(table: Table, delivered: DataFrame) -> None:
-    table.merge(merges.usable_cells(delivered), merges.winning_prices)
-
-
-def _merge_forecast_prices(table: Table, delivered: DataFrame) -> None:
-    table.replace(merges.winning_predictions(table.read().unionByName(delivered)))
+    cells = merges.usable_cells(delivered)
+    months = table.partitions_of(cells)
+    table.replace(merges.merge_prices(table.read(months), cells), months)
 
 
 def _rewriting(merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable:
@@ -30,7 +28,7 @@ _UPKEEP = {
     feeds.FORECASTS: (merges.stored_forecasts, _rewriting(merges.merge_forecasts)),
     feeds.SENTIMENT: (merges.stored_per_ticker, _rewriting(merges.merge_per_ticker)),
     feeds.PRICES: (merges.stored_prices, _merge_prices),
-    feeds.FORECAST_PRICES: (merges.stored_predictions, _merge_forecast_prices),
+    feeds.FORECAST_PRICES: (merges.stored_predictions, _rewriting(merges.merge_predictions)),
 }
 
 

@@ -111,3 +111,24 @@ def test_a_merged_forecast_turns_hold_into_sell_for_holdings_in_a_catalog(spark,
     maintenance.upsert_forecasts(spark, inputs, str(tmp_path / "stored"))
     assert advised() == [(6, "Hold")]
     assert advised(stored_dir=str(tmp_path / "stored")) == [(4, "Sell")]
+
+
+def test_a_corrected_file_overrules_what_it_said_before(spark, tmp_path):
+    headers = {
+        "candidates": "Client_ID,Ticker,Trend_180,Day_30,Day_90,Day_180,volatile,Sentiment,Buy/Not",
+        "forecasts": "Ticker,Day_0,Day_30,Day_90,Day_180,Trend_180,Volatile",
+    }
+    for price in (9, 2):
+        inputs = write_tables(
+            tmp_path / f"in{price}",
+            client_profiles=[(1, "C", None, 1)],
+            market_quotes=[(1, "A", at("2024-01-29"), 5, 5)],
+            requests=[(1, "C", None, 100, 1, at("2024-01-30"))],
+            csv_lines=[
+                *file_lines("candidates/1/a", headers["candidates"], f"C,A,Up,{price},1,1,1,,Buy"),
+                *file_lines("forecasts/1/a", headers["forecasts"], f"A,1,{price},1,1,Up,1"),
+                *file_lines("prices/1/a", "Date,A", ",Close", f"2024-01-02,{price}"),
+            ],
+        )
+        advised = maintenance.advise_from_deliveries(spark, inputs, str(tmp_path / "out"))
+    assert advised.select("predicted_price", "target_aum", "last_price").collect() == [(2, 200, 2)]
