@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foliomill.storage.locations import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived", default=None)
 
@@ -68,3 +69,14 @@ def short_lived_tables() -> Iterator[None]:
         _short_lived.reset(token)
         for folder in made:
             folder.remove()
+
+
+@contextmanager
+def early_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Inside this block, Spark frees a write's shuffle files when it ends, not some time later."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
