@@ -15,7 +15,8 @@ from foliomill.llm.words import (
     vocabulary_of,
 )
 
-LONGEST_SENTENCE = 20
+# Longer sentences and words are scored in pieces of this size.
+LONGEST_SENTENCE, LONGEST_WORD_BYTES = 20, 64
 
 _CUE_LENGTHS = (4, 5, 6, 7)
 # A cue must be this many times as common in toxic texts as in clean ones, and occur mostly there.
@@ -43,17 +44,29 @@ def split_sentences(texts: pa.Array) -> Sentences:
     text = owners(parts.bounds)
     opens = run_starts(np.searchsorted(blanks, parts.starts))
     opens[1:] &= (lengths[1:] > 1) | (lengths[:-1] > 1) | (text[1:] != text[:-1])
-    words = cut_at(parts.spelled.buffers()[2], bounds_of(lengths)[np.append(opens, True)])
+    letters = parts.spelled.buffers()[2]
+    word, bounds = _in_pieces(letters, bounds_of(lengths)[np.append(opens, True)])
+    words = cut_at(letters, bounds)
 
     after_stop = np.roll(np.isin(parts.data[parts.ends], list(b".!?\n")), 1)
-    text, places = text[opens], np.arange(len(words))
-    starts = run_starts(text) | after_stop[opens]
+    text, places = text[opens][word], np.arange(len(words))
+    starts = run_starts(text) | (after_stop[opens][word] & run_starts(word))
     starts = (places - np.maximum.accumulate(np.where(starts, places, 0))) % LONGEST_SENTENCE == 0
     vocabulary, codes = vocabulary_of(words)
     lowered = pc.utf8_lower(vocabulary.view(pa.large_string())).view(pa.large_binary())
     return Sentences(lowered, codes, np.cumsum(starts) - 1, text[starts], len(texts))
 
 
+def _in_pieces(letters: pa.Buffer, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut overlong words between characters: the word of each piece, and the pieces' bounds."""
+    n_pieces = -(-np.diff(bounds) // LONGEST_WORD_BYTES)
+    word, piece = expanded(np.zeros_like(n_pieces), n_pieces)
+    cuts, data = bounds[word] + piece * LONGEST_WORD_BYTES, np.frombuffer(letters, np.uint8)
+    while (inside_character := data[cuts] >> 6 == 0b10).any():
+        cuts -= inside_character
+    return word, np.append(cuts, bounds[-1])
+
+
 def telling_words(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     """For each word of the vocabulary, whether it explains why the texts marked ``toxic`` are so.
 

@@ -25,6 +25,8 @@ _PENALTY = 0.02
 _SENTENCES_AT_ONCE = 2500
 _MINING_PASSES = 4
 _LEAST_LIKENESS = 0.02
+# Penalties on the four kinds of evidence. The worst sentence decides unless the labels demand more.
+_EVIDENCE_PENALTIES = np.array([0.02, 0.02, 1, 2])
 _INSERTED = "abcdefghijklmnopqrstuvwxyz0123456789"
 
 
@@ -97,9 +99,8 @@ def _landmarks(
     uses, clean_uses = np.bincount(sentences.code), np.bincount(sentences.code, is_clean)
     insults = np.flatnonzero(telling)[np.argsort(-uses[telling], kind="stable")[: count // 2]]
     likeness = np.zeros(len(uses))
-    for words, values in LandmarkKernel(sentences.vocabulary.take(insults)).blocks(
-        sentences.vocabulary
-    ):
+    to_insults = LandmarkKernel(sentences.vocabulary.take(insults))
+    for words, values in to_insults.blocks(sentences.vocabulary):
         likeness[words] = values.max(axis=1)
     alike = np.flatnonzero(~telling & (likeness > _LEAST_LIKENESS))
     risk = likeness[alike] * np.sqrt(clean_uses[alike])
@@ -121,9 +122,8 @@ def _fit_sentences(
 
     def features(chosen: np.ndarray, disguise: bool = False) -> np.ndarray:
         places = np.flatnonzero(np.isin(sentences.sentence, chosen))
-        codes, row = sentences.code[places], np.searchsorted(
-            np.sort(chosen), sentences.sentence[places]
-        )
+        codes = sentences.code[places]
+        row = np.searchsorted(np.sort(chosen), sentences.sentence[places])
         words = as_list(sentences.vocabulary.take(codes))
         for at in np.flatnonzero(telling[codes] & disguise):
             words[at] = _with_insertion(words[at], random)
@@ -197,8 +197,9 @@ def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     weights = np.zeros(evidence.shape[1])
     for _ in range(20):
         chances = _logistic(evidence @ weights)
-        curvature = (evidence.T * chances * (1 - chances)) @ evidence + np.eye(len(weights))
-        weights -= np.linalg.solve(curvature, evidence.T @ (chances - toxic) + weights)
+        curvature = (evidence.T * chances * (1 - chances)) @ evidence + np.diag(_EVIDENCE_PENALTIES)
+        slope = evidence.T @ (chances - toxic) + _EVIDENCE_PENALTIES * weights
+        weights -= np.linalg.solve(curvature, slope)
     return weights
 
 
