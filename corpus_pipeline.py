@@ -1,7 +1,8 @@
 """From raw documents to token files in training order.
 
 Each stage takes the documents that the one before it kept. All but the last return documents with
-the same columns; the last writes the token files and returns a row per stored document.
+the same columns; the last writes the token files and returns a row per stored document. Extra
+columns pass through untouched, whatever their names, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +65,8 @@ def write_tokens(
         F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()
     ]
     folder = corpus.new_folder(spark, output_dir, "tokens")
-    store = write_token_shards(
-        docs, folder, corpus.default_tokenizer(), corpus.END_ID, stored_order
-    )
+    tokenizer_file = corpus.default_tokenizer()
+    store = write_token_shards(docs, folder, tokenizer_file, corpus.END_ID, stored_order)
     return store.documents(F.crc32("ids").alias("ids_crc32")).withColumn("folder", F.lit(folder))
 
 
@@ -79,12 +79,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each to the Parquet files that the one before it wrote."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each to the Parquet files that the one before it wrote.
+
+    The token files go to ``output_dir``, or without one to the shared folder.
+    """
     docs = corpus.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *preparing, (_, storing) = STAGES
+    for _, stage in preparing:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return materialize(storing(spark, docs, sf_dir, output_dir))
 
 
 def _boxed(docs: DataFrame) -> DataFrame:

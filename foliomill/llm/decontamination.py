@@ -70,6 +70,7 @@ def find_contamination(
     context = docs.sparkSession.sparkContext
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
         found = per_text(partial(_Searcher, context.broadcast(items), window_words), _FOUND)
+        # ``spans`` holds the whole result for a moment, so that no other column name is needed.
         if number == 0:
             fields = {name: F.col(f"spans.{name}") for name in ("spans", "n_words", "item_ids")}
             docs = docs.withColumn("spans", found).withColumns(fields)
@@ -155,12 +156,10 @@ def _items(holders: pa.Table, items: pa.Table, n_docs: int) -> pa.ListArray:
     def distinct(rows: pa.Table, *columns: str) -> pa.Table:
         return rows.group_by(columns, use_threads=False).aggregate([])
 
+    held = distinct(holders, "phrase", "doc")
     named = distinct(items.drop_null(), "phrase", "item_id")
-    pairs = distinct(holders, "phrase", "doc").join(
-        named, "phrase", None, "inner", use_threads=False
-    )
-    listed = distinct(pairs, "doc", "item_id").sort_by(
-        [("doc", "ascending"), ("item_id", "ascending")]
-    )
+    pairs = held.join(named, "phrase", join_type="inner", use_threads=False)
+    order = [("doc", "ascending"), ("item_id", "ascending")]
+    listed = distinct(pairs, "doc", "item_id").sort_by(order)
     offsets = np.searchsorted(listed["doc"].to_numpy(), np.arange(n_docs + 1))
     return pa.ListArray.from_arrays(offsets, listed["item_id"].combine_chunks())

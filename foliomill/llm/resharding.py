@@ -55,8 +55,7 @@ def plan_transfers(
         raise ValueError(f"{total} bytes do not fit into capacities of {sum(capacities)}")
     shards = range(max(len(sizes), len(capacities)))
     hub = [("site", (sites or {}).get(shard)) for shard in shards]
-    # Moves go through a hub per site and a backbone, so there are a few arcs per shard, not per
-    # pair.
+    # Moves go through a hub per site and a backbone, so arcs grow with shards, not with pairs.
     departures = [Arc(("old", shard), hub[shard], total, 2) for shard in shards]
     arrivals = [Arc(hub[shard], ("new", shard), total) for shard in shards]
     others = [
@@ -97,6 +96,8 @@ class ShardedCorpus(NamedTuple):
         """A plain Parquet table as shards: one for each file that has rows, in order of name."""
         rows = spark.read.parquet(Location(spark, table).pattern)
         counts = rows.groupBy(_origin(rows)[0]).count().collect()
+        if counts and spark.read.parquet(_readable(counts[0].file)).columns != rows.columns:
+            raise ValueError(f"{table} keeps columns in folder names, which resharding would lose")
         files = [(shard, file, 0, n_rows) for shard, (file, n_rows) in enumerate(sorted(counts))]
         return cls(_local(spark, files, _LAYOUT), rows.schema)
 
@@ -109,22 +110,19 @@ class ShardedCorpus(NamedTuple):
 
     def read(self) -> DataFrame:
         """All rows with their ``shard`` and gapless ``slot``, which replace columns so named."""
-        rows, layout = self.scan(self.layout), self.layout
-        placed = skew_join(rows, layout, "file")
-        own = [placed["content"][name].alias(name) for name in self.schema.names]
-        kept = [
-            c for c, name in zip(own, self.schema.names) if name.lower() not in ("shard", "slot")
-        ]
+        placed = skew_join(self.scan(self.layout), self.layout, "file")
+        names = [name for name in self.schema.names if name.lower() not in ("shard", "slot")]
+        kept = [placed["content"][name].alias(name) for name in names]
         return placed.select(*kept, "shard", (F.col("first_slot") + F.col("row")).alias("slot"))
 
     def scan(self, files: DataFrame) -> DataFrame:
         """``file``, ``row`` and ``content`` of every row in the listed files."""
         spark = files.sparkSession
-        paths = [unquote(row.file) for row in files.select("file").distinct().collect()]
+        paths = [_readable(row.file) for row in files.select("file").distinct().collect()]
         if not paths:
             located = StructType().add("file", "string").add("row", "long")
             return no_rows(spark, located.add("content", self.schema))
-        rows = spark.read.schema(self.schema).parquet(*map(as_pattern, paths))
+        rows = spark.read.schema(self.schema).parquet(*paths)
         return rows.select(*_origin(rows), F.struct("*").alias("content"))
 
 
@@ -173,13 +171,9 @@ def _pieces(
     blocks = _blocks(sizes, plan_transfers(sizes, capacities, sites))
     blocks = _local(rows.sparkSession, blocks, "shard int, destination int, low long, high long")
 
-    in_line = over_earlier_rows(
-        rows, [], ["shard", "first_slot", "row"], {"at": running_sum("size")}
-    )
-    middle = F.col("at") + F.expr("size div 2")
-    dealt = skew_join(in_line, blocks, "shard").where(
-        middle.between(F.col("low"), F.col("high") - 1)
-    )
+    order = ["shard", "first_slot", "row"]
+    in_line = over_earlier_rows(rows, [], order, {"at": running_sum("size")})
+    dealt = skew_join(in_line, blocks, "shard").where("at + size div 2 BETWEEN low AND high - 1")
     ranges = dealt.groupBy("shard", "first_slot", "destination").agg(
         F.min("at").alias("piece"), F.min("row").alias("first_row"), F.count("*").alias("n_rows")
     )
@@ -204,10 +198,8 @@ def _rewrite(corpus: ShardedCorpus, pieces: DataFrame, target: Location) -> Data
     writer = rows.select("content.*", F.col("piece").alias(_FOLDER)).write.partitionBy(_FOLDER)
     writer.parquet(str(target))
     written = target.spark.read.schema(f"text string, {_FOLDER} long").parquet(target.pattern)
-    counts = written.groupBy(_origin(written)[0], F.col(_FOLDER).alias("piece"))
-    return counts.agg(F.count("*").alias("n_rows")).join(
-        pieces.select("piece", "destination"), "piece"
-    )
+    files = written.groupBy(_origin(written)[0], _FOLDER).count().toDF("file", "piece", "n_rows")
+    return files.join(pieces.select("piece", "destination"), "piece")
 
 
 def _origin(rows: DataFrame) -> tuple[Column, Column]:
@@ -215,6 +207,10 @@ def _origin(rows: DataFrame) -> tuple[Column, Column]:
     return about["file_path"].alias("file"), about["row_index"].alias("row")
 
 
+def _readable(file: str) -> str:
+    return as_pattern(unquote(file))
+
+
 def _local(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
     """A table with a row per file or block, stored so that the planner knows its size."""
     return materialize(spark.createDataFrame(rows, columns).coalesce(1))

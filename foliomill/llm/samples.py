@@ -18,10 +18,8 @@ def labelled_sample(
     Rows are drawn by a hash of ``doc_id``, so the sample does not depend on partitioning. Other
     labels and null ids are ignored; an id with both labels counts as 1; equal texts count once.
     """
-    usable = labels.where(F.col("label").isin(0, 1))
-    known = with_matches(
-        usable.groupBy("doc_id").agg(F.max("label").alias("label")), docs, "doc_id"
-    )
+    usable = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id")
+    known = with_matches(usable.agg(F.max("label").alias("label")), docs, "doc_id")
     drawn = materialize(known.withColumn("draw", F.xxhash64("doc_id")))
     negatives, positives = (
         drawn.where(F.col("label") == label).orderBy("draw").limit(most_rows // 2)

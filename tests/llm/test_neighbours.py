@@ -45,17 +45,15 @@ def test_a_search_reads_some_lists_and_finds_most_neighbours(spark, spread):
     )
     vectors = table(spark, list(enumerate(points.tolist())))
     index = build_index(vectors, list_size=32)
-    found, expected = search(index, vectors.where("vec_id % 61 = 0")).collect(), list(
-        brute_force(points, range(0, 6000, 61))
-    )
+    found = search(index, vectors.where("vec_id % 61 = 0")).collect()
+    expected = list(brute_force(points, range(0, 6000, 61)))
     assert len(found) == len(expected) and recall(found, expected) >= 0.9
     assert all(
         row.score == pytest.approx(math.dist(*points[[row.query_id, row.vec_id]])) for row in found
     )
     assert index.postings.count() == 6000 < index.list_sizes.sum()
-    assert index.beam < len(
-        index.list_sizes
-    ) / 2 and index.list_sizes.max() < 4 * index.list_sizes.mean()
+    assert index.beam < len(index.list_sizes) / 2
+    assert index.list_sizes.max() < 4 * index.list_sizes.mean()
 
 
 def test_a_crowd_of_copies_is_tiled_and_ties_go_to_smaller_ids(spark, monkeypatch):

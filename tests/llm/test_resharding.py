@@ -88,3 +88,11 @@ def test_every_row_and_column_is_kept(spark, tmp_path, rows):
     )
     assert unordered(new.read().drop("shard", "slot")) == unordered(docs.drop("shard", "slot"))
     assert_gapless(new.read().collect())
+
+
+def test_a_table_with_columns_in_its_folder_names_is_refused(spark, tmp_path):
+    documents(spark, [(1, "a")], clashing=False).write.parquet(
+        str(tmp_path / "t"), partitionBy="source"
+    )
+    with pytest.raises(ValueError, match="columns in folder names"):
+        ShardedCorpus.of_files(spark, str(tmp_path / "t"))
