@@ -55,9 +55,8 @@ def segment_centres(shares: DataFrame) -> DataFrame:
 
 def _grid_cells(shares: DataFrame, steps: float) -> DataFrame:
     """Per occupied cell: its clients, their mean shares, and their scatter around that mean."""
-    return shares.groupBy(
-        *(F.rint(F.col(name) * steps).alias(f"{name}_cell") for name in SHARES)
-    ).agg(
+    cell = [F.rint(F.col(name) * steps).alias(f"{name}_cell") for name in SHARES]
+    return shares.groupBy(*cell).agg(
         F.count("*").alias("clients"),
         (F.count("*") * sum(map(F.var_pop, SHARES))).alias("blur"),
         *(F.avg(name).alias(name) for name in SHARES),

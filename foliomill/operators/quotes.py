@@ -68,7 +68,8 @@ def usable_adjusted(quotes: DataFrame) -> DataFrame:
 
 def latest_prices(quotes: DataFrame) -> DataFrame:
     """Each ticker's latest quote, whose adjusted close is its ``market_price``, even if null."""
-    return quotes.withColumn("moment", _moment()).groupBy("ticker").agg(
+    timed = quotes.withColumn("moment", _moment())
+    return timed.groupBy("ticker").agg(
         F.max("ts").alias("quote_ts"),
         F.max_by("seq", "moment").alias("quote_seq"),
         F.max_by("adj_close", "moment").alias("market_price"),
