@@ -9,9 +9,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from foliomill.llm.arrays import bounds_of
-from foliomill.llm.words import SPACES, cut_at, remembering, split_words, vocabulary_of
-
-_IDS = pa.large_list(pa.uint32())
+from foliomill.llm.words import SPACES, as_list, cut_at, remembering, split_words, vocabulary_of
 
 # The steps of lower-casing BPE tokenizers that drop white space, so that no token spans two words.
 _WORD_BY_WORD = {
@@ -55,10 +53,11 @@ def load_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.LargeListArray]
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_padding()
     tokenizer.no_truncation()
+    ids = pa.large_list(pa.uint16() if max(tokenizer.get_vocab().values()) < 2**16 else pa.uint32())
 
     def encode_whole(texts: pa.Array) -> pa.LargeListArray:
-        strings = texts.cast(pa.large_string()).to_pylist()
-        return pa.array([tokenizer.encode(s, add_special_tokens=False).ids for s in strings], _IDS)
+        strings = as_list(texts.cast(pa.large_string()))
+        return pa.array([tokenizer.encode(s, add_special_tokens=False).ids for s in strings], ids)
 
     if not _works_word_by_word(tokenizer):
         return encode_whole
@@ -70,9 +69,9 @@ def load_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.LargeListArray]
     @remembering
     def encode_pieces(pieces: pa.Array) -> pa.LargeListArray:
         plain = _only_letters(pieces.view(pa.large_string()))
-        runs = pieces.filter(plain).view(pa.large_string()).to_pylist()
+        runs = as_list(pieces.filter(plain).view(pa.large_string()))
         merged = [[token.id for token in merge(run.translate(rewritten))] for run in runs]
-        both = pa.concat_arrays([encode_whole(pieces.filter(~plain)), pa.array(merged, _IDS)])
+        both = pa.concat_arrays([encode_whole(pieces.filter(~plain)), pa.array(merged, ids)])
         return both.take(np.argsort(np.argsort(plain, kind="stable")))
 
     def encode_words(texts: pa.Array) -> pa.LargeListArray:

@@ -1,9 +1,9 @@
 """A corpus as token ids, stored as one wavelet matrix per shard.
 
 ``shards/`` holds one Zstandard-compressed Parquet file per shard, with a single row: the bit planes
-of its tokens, and the ids and lengths of its documents. ``starts/`` says how many tokens come before
-each shard, and is written last. The planes are both the data and its index: a token can be read,
-counted or located without decoding its shard.
+of its tokens, and the ids and lengths of its documents. ``starts/`` says how many tokens come
+before each shard, and is written last. The planes are both the data and its index: a token can be
+read, counted or located without decoding its shard.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from foliomill.distributed.ordered import over_earlier_rows, running_sum
 from foliomill.llm.arrays import bounds_of
 from foliomill.llm.encoding import load_encoder
 from foliomill.llm.wavelet import WaveletMatrix
-from foliomill.llm.words import cut_at, slices, text_bytes
+from foliomill.llm.words import bounded, cut_at, slices, text_bytes, tidying
 from foliomill.storage.locations import Location
 
 SHARD_TOKENS = 2**23
@@ -55,11 +56,12 @@ def write_token_shards(
     and ties go by text. No rows give a store without shards. Other columns are ignored.
     """
     spark, root = docs.sparkSession, Location(docs.sparkSession, folder)
-    tokenizer = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = spark.sparkContext.broadcast({"definition": definition})
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = _encoded(batches, tokenizer.value)
-        for number, documents in enumerate(_filled(encoded, shard_tokens)):
+        for number, documents in enumerate(tidying(_filled(encoded, shard_tokens))):
             yield _shard_row(documents, number, end_id)
 
     keyed = docs.select(F.struct(*order).alias("key"), F.col("doc_id").cast("long"), "text")
@@ -75,16 +77,16 @@ def write_token_shards(
     return store
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
-    encode = None
-    for batch in batches:
-        encode = encode or load_encoder(tokenizer_json)
-        for rows in slices(batch["text"]):
-            yield batch[rows].drop_columns("text").append_column("ids", encode(batch["text"][rows]))
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: dict) -> Iterator[pa.RecordBatch]:
+    # A worker keeps a broadcast value between tasks, so they share the words it has encoded.
+    if "encoder" not in tokenizer:
+        tokenizer["encoder"] = load_encoder(tokenizer["definition"])
+    for batch in bounded(batches):
+        yield batch.drop_columns("text").append_column("ids", tokenizer["encoder"](batch["text"]))
 
 
-def _filled(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.RecordBatch]:
-    """The same documents, regrouped into one batch per shard."""
+def _filled(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.Table]:
+    """The same documents, regrouped into one table per shard."""
     waiting, room = [], shard_tokens
     for batch in batches:
         while len(batch):
@@ -93,22 +95,27 @@ def _filled(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa
             waiting.append(batch[:taken])
             batch, room = batch[taken:], room - so_far[taken - 1]
             if room <= 0:
-                yield pa.concat_batches(waiting)
+                yield pa.Table.from_batches(waiting)
                 waiting, room = [], shard_tokens
     if waiting:
-        yield pa.concat_batches(waiting)
+        yield pa.Table.from_batches(waiting)
+
 
+def _shard_row(documents: pa.Table, number: int, end_id: int) -> pa.RecordBatch:
+    def ended(ids: pa.LargeListArray) -> np.ndarray:
+        tokens = ids.flatten().to_numpy()
+        tokens = tokens.astype(np.promote_types(tokens.dtype, np.min_scalar_type(end_id)))
+        return np.insert(tokens, np.cumsum(ids.value_lengths()), end_id)
 
-def _shard_row(documents: pa.RecordBatch, number: int, end_id: int) -> pa.RecordBatch:
-    lengths = documents["ids"].value_lengths().to_numpy()
-    tokens = np.insert(documents["ids"].flatten().to_numpy(), np.cumsum(lengths), end_id)
+    lengths = pc.list_value_length(documents["ids"]).to_numpy()
+    tokens = np.concatenate([ended(ids) for ids in documents["ids"].chunks])
     whole = [0, len(documents)]
     return pa.record_batch(
         {
             "shard": [documents["part"][0].as_py() << 32 | number],
             "n_tokens": [len(tokens)],
             "planes": [WaveletMatrix.of(tokens).to_bytes()],
-            "doc_ids": pa.ListArray.from_arrays(whole, documents["doc_id"]),
+            "doc_ids": pa.ListArray.from_arrays(whole, documents["doc_id"].combine_chunks()),
             "doc_lengths": pa.ListArray.from_arrays(whole, lengths + 1),
         }
     )
@@ -203,7 +210,7 @@ def _per_shard(
     shards: DataFrame, answer: Callable[[Shard], Iterable[dict]], columns: str
 ) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tidying(batches):
             for shard in open_shards(batch):
                 for found in map(pa.record_batch, answer(shard)):
                     yield found.append_column("shard", pa.array(np.full(len(found), shard.number)))

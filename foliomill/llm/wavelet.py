@@ -83,7 +83,7 @@ class WaveletMatrix:
     def of(cls, symbols: np.ndarray) -> WaveletMatrix:
         """Build as many planes as the greatest symbol has bits."""
         greatest = int(symbols.max(initial=1))
-        level, planes = symbols.astype(np.min_scalar_type(greatest)), []
+        level, planes = symbols.astype(np.min_scalar_type(greatest), copy=False), []
         for shift in reversed(range(greatest.bit_length())):
             bits = level & (1 << shift) != 0
             planes.append(BitVector.of(bits))

@@ -1,7 +1,7 @@
 """Texts in bounded batches, and their words as arrays rather than as Python objects."""
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from foliomill.llm.arrays import bounds_of
 
+Batch = TypeVar("Batch")
+
 # A task works on this much text at a time, plus at most one more document.
 BATCH_BYTES = 2 * 2**20
 
@@ -30,18 +32,36 @@ def text_bytes() -> Column:
 
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of whole texts that hold about ``BATCH_BYTES`` each."""
-    batch_of = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // BATCH_BYTES
-    cuts = [*np.unique(batch_of, return_index=True)[1].tolist(), len(texts)]
+    return slices_by_size(pc.binary_length(texts).to_numpy())
+
+
+def slices_by_size(sizes: np.ndarray, limit: int | None = None) -> Iterator[slice]:
+    """Consecutive ranges of rows whose sizes add up to about ``limit``, or ``BATCH_BYTES``."""
+    batch_of = bounds_of(sizes)[:-1] // (limit or BATCH_BYTES)
+    cuts = [*np.unique(batch_of, return_index=True)[1].tolist(), len(sizes)]
     return map(slice, cuts, cuts[1:])
 
 
+def tidying(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """Give freed memory back after each batch. Workers outlive tasks, and would sit on it."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
+def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_BYTES`` of ``text``."""
+    return (batch[rows] for batch in tidying(batches) for rows in slices(batch["text"]))
+
+
 def per_text(start_task: Callable[[], Callable[[pa.Array], pa.Array]], data_type: str) -> Column:
-    """A column computed from ``text``. Each task gets its function of a batch from ``start_task``."""
+    """A column computed from ``text``, batch by batch, by a function that ``start_task`` makes."""
 
     @F.arrow_udf(data_type)
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start_task()
-        for texts in batches:
+        for texts in tidying(batches):
             for rows in slices(texts):
                 yield compute(texts[rows])
 
