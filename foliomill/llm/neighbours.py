@@ -23,7 +23,6 @@ from foliomill.storage.workspace import materialize
 TILE_POSTINGS, TILE_QUERIES = 2048, 1024
 
 _FOUND = "query_id long, vec_id long, score double"
-_PROBES = "vec_id long, vector array<double>, lists array<int>"
 _SAMPLES_PER_LIST = 8
 _ROUNDING = 1e-12
 
@@ -103,12 +102,15 @@ def search(index: PostingIndex, queries: DataFrame) -> DataFrame:
     columns = sizes // TILE_POSTINGS + 1
     tile = ("list", "row", "column")
     asked = _tiled(probes, ("row", rows), ("column", columns)).groupBy(*tile)
-    posted = _tiled(index.postings, ("column", columns), ("row", rows)).groupBy(*tile)
+    contenders = _without_spare_copies(index.postings, columns, count)
+    posted = _tiled(contenders, ("column", columns), ("row", rows)).groupBy(*tile)
     return _ranked(asked.cogroup(posted).applyInArrow(compare, _FOUND), count)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    """Single-precision vectors stay so while they are stored and shuffled."""
+    is_single = dict(vectors.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     finite = F.forall(vector, lambda number: F.abs(number) < math.inf)
     kept = vectors.where(F.isnotnull("vec_id") & finite & F.exists(vector, lambda n: n != 0))
     return kept.select(F.col("vec_id").cast("long"), vector.alias("vector"))
@@ -123,7 +125,7 @@ def _sample(usable: DataFrame, total: int, size: int) -> pa.Table:
 
 def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
     vectors = pa.table(rows)["vector"].combine_chunks()
-    return vectors.flatten().to_numpy().reshape(-1, dimensions)
+    return vectors.flatten().to_numpy().astype(np.float64).reshape(-1, dimensions)
 
 
 def _within(distances: np.ndarray, ratio: float) -> np.ndarray:
@@ -147,11 +149,13 @@ def _with_lists(
             picked = pa.ListArray.from_arrays(offsets, lists[chosen].astype(np.int32))
             yield tile.append_column("lists", picked)
 
-    return rows.mapInArrow(assign, _PROBES)
+    return rows.mapInArrow(assign, f"{rows.schema.toDDL()}, lists array<int>")
 
 
 def _tiles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    return (batch[start : start + size] for batch in batches for start in range(0, len(batch), size))
+    return (
+        batch[start : start + size] for batch in batches for start in range(0, len(batch), size)
+    )
 
 
 def _list_sizes(rows: DataFrame, n_lists: int) -> np.ndarray:
@@ -159,30 +163,37 @@ def _list_sizes(rows: DataFrame, n_lists: int) -> np.ndarray:
     return np.array([sizes.get(number, 0) for number in range(n_lists)])
 
 
-def _tiled(rows: DataFrame, own: tuple[str, np.ndarray], other: tuple[str, np.ndarray]) -> DataFrame:
-    """Deal each list's rows into its ``own`` parts, and copy them to each of the ``other`` side."""
+def _of_list(per_list: np.ndarray, number: Column | str = "list") -> Column:
+    return F.get(F.from_json(F.lit(str(per_list.tolist())), "array<long>"), number)
+
 
-    def parts(per_list: np.ndarray) -> Column:
-        return F.get(F.from_json(F.lit(str(per_list.tolist())), "array<long>"), "list")
+def _without_spare_copies(postings: DataFrame, tiles: np.ndarray, count: int) -> DataFrame:
+    """Thin out long lists: among equal vectors, only the smallest ids can be nearest."""
+    is_long = _of_list(tiles, F.col("lists")[0]) > 1
+    turn = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+    firsts = postings.where(is_long).withColumn("turn", turn).where(F.col("turn") <= count + 1)
+    return postings.where(~is_long).union(firsts.drop("turn"))
 
+
+def _tiled(
+    rows: DataFrame, own: tuple[str, np.ndarray], other: tuple[str, np.ndarray]
+) -> DataFrame:
+    """Deal each list's rows into its ``own`` parts, and copy them to each of the ``other`` side."""
     return rows.select("vec_id", "vector", F.explode("lists").alias("list")).select(
         "*",
-        F.pmod(F.xxhash64("vec_id"), parts(own[1])).alias(own[0]),
-        F.explode(F.sequence(F.lit(0), parts(other[1]) - 1)).alias(other[0]),
+        F.pmod(F.xxhash64("vec_id"), _of_list(own[1])).alias(own[0]),
+        F.explode(F.sequence(F.lit(0), _of_list(other[1]) - 1)).alias(other[0]),
     )
 
 
 def _nearest(asked: pa.Table, posted: pa.Table, dimensions: int, count: int) -> pa.Table:
     """The exact nearest of one tile. A matrix product rules out all that are clearly too far."""
-    queries, vectors = _matrix(asked, dimensions), _matrix(posted, dimensions)
     query_ids, ids = asked["vec_id"].to_numpy(), posted["vec_id"].to_numpy()
-    # Of many rows with one vector, only those with the smallest ids can be among the nearest.
-    holders: dict[bytes, dict[int, int]] = {}
-    for row in np.argsort(ids):
-        holders.setdefault(vectors[row].tobytes(), {}).setdefault(ids[row], row)
-    rows = [row for copies in holders.values() for row in list(copies.values())[: count + 1]]
-    vectors, ids = vectors[rows], ids[rows]
-
+    queries, vectors = _matrix(asked, dimensions), _matrix(posted, dimensions)
+    if len(np.unique(ids)) < len(ids):
+        whole_rows = np.column_stack([ids, vectors.view(np.int64)])
+        _, once = np.unique(whole_rows, axis=0, return_index=True)
+        ids, vectors = ids[once], vectors[once]
     found = [(query_ids[:0], ids[:0], np.zeros(0))]
     longest = np.square(vectors).sum(axis=1).max(initial=0)
     for query_id, query, rough in zip(query_ids, queries, squared_distances(queries, vectors)):
