@@ -6,6 +6,8 @@ is the min-hash of every subsequence of the stretch that includes it. Only subtr
 ``width`` or more matter, and a text of ``n`` values has about ``2n / width`` of those.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -13,6 +15,25 @@ from foliomill.llm.arrays import Intervals, expanded, run_hashes, run_starts
 from foliomill.llm.words import SPACES, split_words, vocabulary_of, word_hashes
 
 
+class Likeness(NamedTuple):
+    """What counts as a repeat, and how many of how many min-hashes must agree to look at one.
+
+    With the defaults, fifty words that differ in one are alike. They are looked at 98 times in 100,
+    longer passages more surely, and verbatim ones always.
+    """
+
+    passage_words: int = 50
+    shingle_words: int = 5
+    similarity: float = 0.8
+    hashes: int = 6
+    agreeing: int = 3
+
+    @property
+    def width(self) -> int:
+        """The shingles in a shortest passage."""
+        return self.passage_words - self.shingle_words + 1
+
+
 def shingles_of(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, Intervals]:
     """The hashes of a batch's word shingles, and the stretch of them that each text has."""
     words = split_words(texts, SPACES)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.llm import neighbours
+from foliomill.llm.compact_windows import Likeness
 from foliomill.llm.corpus import (
     END_ID,
     LEAST_QUALITY,
@@ -24,7 +25,7 @@ from foliomill.llm.curriculum import in_rotation, plan_curriculum
 from foliomill.llm.decontamination import find_contamination
 from foliomill.llm.licence_templates import BASE_PHRASES
 from foliomill.llm.licences import scan_licences
-from foliomill.llm.passages import Likeness, repeated_passages
+from foliomill.llm.passages import repeated_passages
 from foliomill.llm.quality import score_quality, train_quality
 from foliomill.llm.resharding import ShardedCorpus, reshard, row_size
 from foliomill.llm.simhash import near_duplicate_groups
@@ -33,7 +34,11 @@ from foliomill.llm.toxicity import score_toxicity, train_toxicity
 
 
 def licence_scan(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Label every document with the licences whose notices it holds."""
+    """Label every document with the licences whose notices it holds.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` cover only the three commonest
+    short phrases. ``labels`` covers all templates, and ``score`` is that of the best match.
+    """
 
     def labels(matches: str) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(f"{matches}.label")), ",")
@@ -55,7 +60,11 @@ def licence_scan(spark: SparkSession, input_dir: str) -> DataFrame:
 def balanced_shards(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, shards: int = 40
 ) -> DataFrame:
-    """Reshard the documents' files into shards of equal bytes, moving as few as possible."""
+    """Reshard the documents' files into shards of equal bytes, moving as few as possible.
+
+    Each document is reported as read back from its ``shard`` and ``slot``. The ``law`` is 'bytes':
+    shards are even in size, and ids do not decide them, so there is no ``grown_shard``.
+    """
     corpus = ShardedCorpus.of_files(spark, f"{input_dir}/documents.parquet")
     stored = reshard(corpus, [1] * shards, new_folder(spark, output_dir, "shards")).read()
     return stored.select(
@@ -75,10 +84,13 @@ def token_files(
     output_dir: str | None = None,
     tokenizer_file: str | None = None,
 ) -> DataFrame:
-    """Store all documents as token ids in wavelet matrices, and check each by reading it back."""
-    docs, folder = read_table(spark, input_dir, "documents"), new_folder(
-        spark, output_dir, "tokens"
-    )
+    """Store all documents as token ids in wavelet matrices, and check each by reading it back.
+
+    Documents are stored by ascending id. ``start`` counts the tokens before each, and ``ids_crc32``
+    is the checksum of its ids as little-endian 32-bit integers, end id included.
+    """
+    docs = read_table(spark, input_dir, "documents")
+    folder = new_folder(spark, output_dir, "tokens")
     store = write_token_shards(docs, folder, tokenizer_file or default_tokenizer(), END_ID)
     return store.documents(F.crc32("ids").alias("ids_crc32"))
 
@@ -95,7 +107,10 @@ def nearest_neighbours(
 def near_duplicates(
     spark: SparkSession, input_dir: str, shingle_words: int = 3, radius: int = 3
 ) -> DataFrame:
-    """Group the documents whose SimHash fingerprints are a few bits apart."""
+    """Group the documents whose SimHash fingerprints are a few bits apart.
+
+    ``component_id`` is the least id in the group, and ``fingerprint`` is in hexadecimal.
+    """
     groups = near_duplicate_groups(read_table(spark, input_dir, "documents"), shingle_words, radius)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
@@ -108,13 +123,19 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, input_dir: str, seed: int = 0) -> DataFrame:
-    """Plan a curriculum over all sources, and report the words it takes from each document."""
+    """Plan a curriculum over all sources, and report the words it takes from each document.
+
+    The mix is one and a half times all words, and repeats no document more than once.
+    """
     docs = read_table(spark, input_dir, "documents")
     return plan_curriculum(docs, in_rotation(*SCHEDULES), seed=seed).usage()
 
 
 def benchmark_overlap(spark: SparkSession, input_dir: str, window_words: int = 10) -> DataFrame:
-    """Report for every document which benchmark items it quotes, and in how many of its words."""
+    """Report for every document which benchmark items it quotes, and in how many of its words.
+
+    ``items_sha256`` is a digest of the items' ids, sorted as text and joined by commas.
+    """
     docs, benchmark = (read_table(spark, input_dir, name) for name in ("documents", "benchmark"))
     n_hit = F.expr("aggregate(spans, 0L, (words, span) -> words + span.end_word - span.start_word)")
     return find_contamination(docs.select("doc_id", "text"), benchmark, window_words).select(
@@ -135,7 +156,10 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def duplicate_passages(spark: SparkSession, input_dir: str, passage_words: int = 50) -> DataFrame:
-    """List the passages that repeat, or nearly repeat, one in an earlier document."""
+    """List the passages that repeat, or nearly repeat, one in an earlier document.
+
+    Each row gives a span of words and its source. A document without such passages has no rows.
+    """
     return repeated_passages(read_table(spark, input_dir, "documents"), Likeness(passage_words))
 
 

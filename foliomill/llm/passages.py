@@ -1,7 +1,6 @@
 """Finding passages that nearly repeat an earlier document, through compact windows.
 
-1. Every text gives its compact windows for several min-hashes. Only those are shuffled, and only
-   the ones whose hash occurs again are kept.
+1. Every text gives its compact windows for several min-hashes. Only those are shuffled.
 2. Each window points to the earliest window with the same hash, never to all of them. A passage
    that a million documents share thus costs a million comparisons, not their square.
 3. An interval join finds where enough of a document's windows point into one earlier document.
@@ -9,59 +8,30 @@
 5. An earlier text that shares only a part of a passage can draw its windows away from the true
    source. Stretches that share all hashes but stayed unmatched therefore meet by an exact digest,
    so no verbatim repeat is ever missed.
-
-A *start* is the number of the word at which a shortest passage begins; starts come in half-open
-intervals from ``first`` up to ``end``.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
-import xxhash
-import zstandard
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import skew_join
-from foliomill.llm.arrays import clipped, covered, expanded, gaps_between, run_starts, scrambled
-from foliomill.llm.compact_windows import compact_windows, shingles_of
-from foliomill.llm.words import as_list, slices, text_bytes
-from foliomill.storage.workspace import materialize
-
-# A source is fetched in excerpts that cover this many starts, so a long one never travels whole.
-_EXCERPT = 128
-# The lower bits of a coordinate hold a start, and the upper ones say whose it is.
-_START_BITS = 32
-_START_MASK = 2**_START_BITS - 1
-
-_WINDOW = np.dtype(
-    [("key", "i8"), ("doc_id", "i8"), ("centre", "i4"), ("lead", "i2"), ("starts", "i2"), ("sure", "?")]
+from foliomill.llm.compact_windows import Likeness
+from foliomill.llm.passage_claims import (
+    CLAIMS,
+    EXCERPTS,
+    PART_STARTS,
+    VERDICTS,
+    claims_of,
+    excerpts_of,
+    verdicts_of,
 )
-_SHARED = "key long, doc_id long, centre int, lead short, starts short"
-_CLAIMS = "doc_id long, source_id long, shift long, first long, end long"
-_VERDICTS = f"{_CLAIMS}, similarity double, digest binary"
-
-
-class Likeness(NamedTuple):
-    """What counts as a repeat, and how many of how many min-hashes must agree to look at one.
+from foliomill.llm.window_pointers import window_pointers
+from foliomill.llm.words import bounded, text_bytes
+from foliomill.storage.workspace import early_shuffle_cleanup, materialize
 
-    With the defaults, fifty words that differ in one are alike. They are looked at 98 times in 100,
-    longer passages more surely, and verbatim ones always.
-    """
-
-    passage_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 6
-    agreeing: int = 3
-
-    @property
-    def width(self) -> int:
-        """The shingles in a shortest passage."""
-        return self.passage_words - self.shingle_words + 1
+SECTION_STARTS = 2**14
 
 
 def repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -76,8 +46,9 @@ def repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     not reported. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), text_bytes())
-    claims = materialize(_claims(materialize(_shared_windows(texts, likeness)), likeness))
-    verdicts = materialize(_verdicts(texts, claims, likeness))
+    with early_shuffle_cleanup(docs.sparkSession):
+        claims = materialize(_claims(window_pointers(texts, likeness), likeness))
+        verdicts = materialize(_verdicts(texts, claims, likeness))
     verified = verdicts.where(F.isnull("digest")).drop("digest")
     matches = verified.unionByName(_verbatim(verdicts.where(F.isnotnull("digest"))))
     return _merged(matches, likeness.passage_words)
@@ -85,219 +56,56 @@ def repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """All rows and columns of ``docs``, with the words of the passages cut out of ``text``."""
-    cuts = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("cuts"))
-    words = F.regexp_extract_all(docs["text"], F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), 0)
-    kept = F.filter(
-        words,
-        lambda _, at: ~F.exists(cuts["cuts"], lambda cut: at.between(cut.start_word, cut.end_word - 1)),
-    )
-    text = F.when(cuts["cuts"].isNull(), docs["text"]).otherwise(F.array_join(kept, ""))
-    columns = [text.alias("text") if name == "text" else docs[name] for name in docs.columns]
-    return docs.join(cuts, "doc_id", "left").select(*columns)
-
-
-def _windows(batch: pa.RecordBatch, likeness: Likeness) -> np.ndarray:
-    """The compact windows of some texts, each as the ``starts`` from ``centre - lead`` on.
-
-    The ``key`` is the min-hash, rounded so that its remainder tells which hash function gave it.
-    """
-    shingles, stretches = shingles_of(batch["text"], likeness.shingle_words)
-    found = []
-    for number, salt in enumerate(scrambled(np.arange(1, likeness.hashes + 1, dtype=np.uint64))):
-        hashes = shingles * (salt | np.uint64(1))
-        text, left, centre, right = compact_windows(hashes, stretches, likeness.width)
-        first = np.maximum(left, centre - likeness.width + 1)
-        windows = np.zeros(len(text), _WINDOW)
-        windows["key"] = hashes[centre].view(np.int64) // likeness.hashes * likeness.hashes + number
-        windows["doc_id"] = batch["doc_id"].to_numpy()[text]
-        windows["centre"], windows["lead"] = centre - stretches[0][text], centre - first
-        windows["starts"] = np.minimum(centre, right - likeness.width) + 1 - first
-        found.append(windows)
-    return np.concatenate(found)
-
-
-def _shared_windows(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The windows whose hash occurs more than once. They travel packed, by a route of their hash."""
-    routes = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress, frequent = zstandard.ZstdCompressor(level=1).compress, np.zeros(0, np.int64)
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                windows = _windows(batch[rows], likeness)
-                order = np.argsort(windows["key"])
-                keys = windows["key"][order]
-                # Two windows tell a route that a hash is shared. The rest may take any route, which
-                # spreads a frequent hash over all of them.
-                sure = np.append([False, False], keys[2:] == keys[:-2])[: len(keys)]
-                sure[expanded(*(np.searchsorted(keys, frequent, s) for s in ("left", "right")))[1]] = True
-                frequent, windows["sure"][order] = np.union1d(frequent, keys[sure]), sure
-                route = (windows["key"] + windows["sure"] * (windows["doc_id"] + windows["centre"])) % routes
-                order = np.argsort(route, kind="stable")
-                cuts = np.flatnonzero(run_starts(route[order]))
-                packs = [compress(_by_byte(part)) for part in np.split(windows[order], cuts)[1:]]
-                yield pa.record_batch({"route": route[order[cuts]], "pack": pa.array(packs, pa.binary())})
-
-    def keep_shared(packs: pa.Table) -> pa.Table:
-        unpacked = map(zstandard.ZstdDecompressor().decompress, as_list(packs["pack"]))
-        windows = np.concatenate(list(map(_by_window, unpacked))).view(_WINDOW)
-        _, key, counts = np.unique(windows["key"], return_inverse=True, return_counts=True)
-        shared = windows[windows["sure"] | (counts[key] > 1)]
-        return pa.table({name: shared[name].copy() for name in _WINDOW.names[:-1]})
-
-    packed = texts.mapInArrow(send, "route long, pack binary")
-    return packed.groupBy("route").applyInArrow(keep_shared, _SHARED)
-
-
-def _by_byte(windows: np.ndarray) -> bytes:
-    """All first bytes of the records, then all second bytes and so on, which compresses well."""
-    return windows.view(np.uint8).reshape(len(windows), -1).T.tobytes()
 
+    def is_kept(_: Column, at: Column) -> Column:
+        return ~F.exists("cuts", lambda cut: at.between(cut.start_word, cut.end_word - 1))
 
-def _by_window(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(_WINDOW.itemsize, -1).T.ravel()
+    words = F.regexp_extract_all("row.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), 0)
+    rest = F.array_join(F.filter(words, is_kept), "")
+    text = F.when(F.isnull("cuts"), F.col("row.text")).otherwise(rest)
+    spans = F.collect_set(F.struct("start_word", "end_word"))
+    cuts = passages.groupBy("doc_id").agg(spans.alias("cuts"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(cuts, "doc_id", "left")
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _claims(windows: DataFrame, likeness: Likeness) -> DataFrame:
-    """Starts that may repeat those ``shift`` words on in ``source_id``, or if that is null anywhere."""
-    earliest = windows.groupBy("key").agg(
-        F.min(F.struct("doc_id", "centre")).alias("source"), F.max("doc_id").alias("last_id")
-    )
-    across_documents = earliest.where(F.col("source.doc_id") < F.col("last_id")).drop("last_id")
-    pointer = F.struct(
-        F.col("source.doc_id").alias("source_id"),
-        (F.col("source.centre") - F.col("centre")).alias("shift"),
-        (F.col("centre") - F.col("lead")).alias("first"),
-        "starts",
-        F.pmod("key", F.lit(likeness.hashes)).cast("short").alias("function"),
-    )
-    pointing = skew_join(windows, across_documents, "key").select("doc_id", pointer.alias("pointer"))
-    per_document = pointing.repartition("doc_id").groupBy("doc_id")
-    gathered = per_document.agg(F.collect_set("pointer").alias("pointers"))
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _join_intervals(batch, likeness)
-
-    return gathered.where(F.size("pointers") >= likeness.agreeing).mapInArrow(join, _CLAIMS)
-
+def _batch_by_batch(rows: DataFrame, step: Callable, likeness: Likeness, columns: str) -> DataFrame:
+    has_text = "text" in rows.columns
 
-def _join_intervals(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[pa.RecordBatch]:
-    doc_id = batch["doc_id"].take(batch["pointers"].value_parent_indices()).to_numpy()
-    source_id, shift, first, starts, _ = (f.to_numpy() for f in batch["pointers"].flatten().flatten())
-    order = np.lexsort((shift, source_id, doc_id))
-    doc_id, source_id, shift, first, starts = (
-        column[order].astype(np.int64) for column in (doc_id, source_id, shift, first, starts)
-    )
-
-    def leading_row(*columns: np.ndarray) -> np.ndarray:
-        """An origin for each group's starts that keeps groups apart and names their first row."""
-        rows = np.where(run_starts(*columns), np.arange(len(order)), 0)
-        return np.maximum.accumulate(rows) << _START_BITS
-
-    def claims(low: np.ndarray, high: np.ndarray, sourced: bool) -> pa.RecordBatch:
-        row = low >> _START_BITS
-        source = pa.array(source_id[row], mask=np.full(len(row), not sourced))
-        columns = [doc_id[row], source, shift[row], low & _START_MASK, high & _START_MASK]
-        return pa.record_batch(columns, ["doc_id", "source_id", "shift", "first", "end"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches) if has_text else batches:
+            yield from step(batch, likeness)
 
-    at, other = leading_row(doc_id, source_id) + first, source_id != doc_id
-    agreed = covered(at[other], (at + starts)[other], likeness.agreeing)
-    window, low, high = clipped(at, at + starts, agreed)
-    diagonal = leading_row(doc_id, source_id, shift)[window]
-    yield claims(*covered(diagonal + (low & _START_MASK), diagonal + (high & _START_MASK)), True)
+    return rows.mapInArrow(run, columns)
 
-    at, own = leading_row(doc_id) + first, ~other & (shift == 0)
-    # Where enough windows point to themselves, every later copy points here and needs no digest.
-    found_anyway = covered(at[own], (at + starts)[own], likeness.agreeing)
-    _, low, high = clipped(*covered(at, at + starts, likeness.hashes), gaps_between(found_anyway))
-    yield claims(low, high, False)
 
-
-def _with_shingles(
-    batch: pa.RecordBatch, likeness: Likeness
-) -> Iterator[tuple[dict, np.ndarray]]:
-    shingles, stretches = shingles_of(batch["text"], likeness.shingle_words)
-    for row, start, end in zip(batch.drop_columns("text").to_pylist(), *stretches):
-        yield row, shingles[start:end]
+def _claims(pointers: DataFrame, likeness: Likeness) -> DataFrame:
+    """Gather the pointers of each section of a document, and join their intervals."""
+    touched = f"sequence(first div {SECTION_STARTS}, (first + starts - 1) div {SECTION_STARTS})"
+    sectioned = pointers.withColumn("section", F.explode(F.expr(touched)))
+    pointer = F.struct("source_id", "shift", "first", "starts", "function")
+    per_section = sectioned.repartition("doc_id", "section").groupBy("doc_id", "section")
+    gathered = per_section.agg(F.collect_set(pointer).alias("pointers"))
+    enough = gathered.where(F.size("pointers") >= likeness.agreeing)
+    return _batch_by_batch(enough, claims_of, likeness, CLAIMS)
 
 
 def _verdicts(texts: DataFrame, claims: DataFrame, likeness: Likeness) -> DataFrame:
-    """The verified parts of the claims, and a ``digest`` for each sourceless start that none covers."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length = _EXCERPT + likeness.width - 1
-        for batch in (whole[rows] for whole in batches for rows in slices(whole["text"])):
-            excerpts = [
-                (row["doc_id"], part, shingles[part * _EXCERPT :][:length].astype("<u4").tobytes())
-                for row, shingles in _with_shingles(batch, likeness)
-                for part in row["parts"]
-            ]
-            yield pa.record_batch(list(zip(*excerpts)), ["source_id", "part", "excerpt"])
+    """Bring each document the parts of its sources that it claims to repeat, and compare them.
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = dict.fromkeys(["doc_id", "source_id", "shift", "first", "end"], pa.int64())
-        verdict = pa.struct(numbers | {"similarity": pa.float64(), "digest": pa.binary()})
-        for batch in (whole[rows] for whole in batches for rows in slices(whole["text"])):
-            found = [
-                (row["doc_id"], *outcome)
-                for row, shingles in _with_shingles(batch, likeness)
-                for outcome in _verify_document(shingles, row["sources"], likeness)
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(found, verdict))
-
-    parts = F.expr(f"sequence((first + shift) div {_EXCERPT}, (end + shift - 1) div {_EXCERPT})")
-    parted = claims.withColumn("part", F.explode_outer(F.when(F.isnotnull("source_id"), parts)))
-    asked = parted.groupBy("doc_id", "source_id", "part").agg(
-        F.collect_list(F.array("shift", "first", "end")).alias("claims")
-    )
-    wanted = parted.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("part").alias("parts"))
-    excerpts = texts.join(wanted, "doc_id").mapInArrow(cut, "source_id long, part long, excerpt binary")
-    sources = skew_join(asked, excerpts, ["source_id", "part"], "left").groupBy("doc_id").agg(
-        F.collect_list(F.struct("source_id", "part", "excerpt", "claims")).alias("sources")
-    )
-    return texts.join(sources, "doc_id").mapInArrow(verify, _VERDICTS)
-
-
-def _verify_document(shingles: np.ndarray, sources: list[dict], likeness: Likeness) -> Iterator[tuple]:
-    width = likeness.width
-    if len(shingles) < width:
-        return
-    own = sliding_window_view(shingles.astype("<u4"), width)
-    suspect, matched = np.zeros((2, len(own)), bool)
-    for source in sources:
-        if source["source_id"] is None:
-            for _, first, end in source["claims"]:
-                suspect[first:end] = True
-            continue
-        excerpt, origin = np.frombuffer(source["excerpt"], "<u4"), source["part"] * _EXCERPT
-        for shift, first, end in source["claims"]:
-            end = min(end, len(own), origin - shift + len(excerpt) - width + 1)
-            starts = np.arange(max(first, origin - shift), end)
-            theirs = excerpt[(starts + shift - origin)[:, None] + np.arange(width)]
-            similarity = _jaccard(own[starts], theirs)
-            alike = similarity >= likeness.similarity
-            matched[starts[alike]] = True
-            for low, high in np.flatnonzero(np.diff(alike, prepend=False, append=False)).reshape(-1, 2):
-                least = similarity[low:high].min()
-                yield source["source_id"], shift, starts[low], starts[high - 1] + 1, least, None
-    for start in np.flatnonzero(suspect & ~matched).tolist():
-        yield None, 0, start, start + 1, 1.0, xxhash.xxh3_128_digest(shingles[start : start + width])
-
-
-def _jaccard(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Between the set of values in each row of one matrix and that in the same row of another."""
-
-    def distinct(rows: np.ndarray) -> np.ndarray:
-        rows = np.sort(rows, axis=1)
-        return 1 + (rows[:, 1:] != rows[:, :-1]).sum(axis=1)
-
-    similarity, differing = np.ones(len(some)), (some != others).any(axis=1)
-    if differing.any():
-        some, others = some[differing], others[differing]
-        either = distinct(np.hstack([some, others]))
-        similarity[differing] = (distinct(some) + distinct(others) - either) / either
-    return similarity
+    Both joins need the texts by ``doc_id``, so Spark shuffles them once.
+    """
+    parts = f"sequence((first + shift) div {PART_STARTS}, (end + shift - 1) div {PART_STARTS})"
+    parted = claims.selectExpr("*", f"explode_outer(IF(source_id IS NULL, NULL, {parts})) AS part")
+    wanted = parted.groupBy("source_id").agg(F.collect_set("part")).toDF("doc_id", "parts")
+    excerpts = _batch_by_batch(texts.join(wanted, "doc_id"), excerpts_of, likeness, EXCERPTS)
+
+    claimed = F.collect_list(F.struct("shift", "first", "end")).alias("claims")
+    asked = parted.groupBy("doc_id", "source_id", "part").agg(claimed)
+    answered = skew_join(asked, excerpts, ["source_id", "part"], "left")
+    source = F.struct("source_id", "part", "excerpt", "claims")
+    sources = answered.groupBy("doc_id").agg(F.collect_list(source).alias("sources"))
+    return _batch_by_batch(texts.join(sources, "doc_id"), verdicts_of, likeness, VERDICTS)
 
 
 def _verbatim(digested: DataFrame) -> DataFrame:

@@ -78,6 +78,8 @@ def test_earlier_fragments_do_not_hide_a_verbatim_repeat(spark):
 @pytest.mark.parametrize("batch_bytes", [3000, 10**7])
 def test_a_crowd_of_copies_is_linked_to_its_first(spark, monkeypatch, batch_bytes):
     monkeypatch.setattr(words, "BATCH_BYTES", batch_bytes)
+    monkeypatch.setattr("foliomill.llm.window_pointers._WINDOWS_PER_SHIPMENT", batch_bytes)
+    monkeypatch.setattr("foliomill.llm.passages.SECTION_STARTS", batch_bytes // 50)
     passages = repeated_passages(
         documents(spark, [(n, prose(200, 0)) for n in reversed(range(300))])
     )
