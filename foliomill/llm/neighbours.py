@@ -48,14 +48,16 @@ def build_index(
     list_size: int = 128,
     replicas: int = 6,
     boundary_ratio: float = 1.1,
+    sample_rows: int = 2**16,
     sample_numbers: int = 2**22,
     calibration_queries: int = 200,
 ) -> PostingIndex:
     """Index every ``embedding`` so that searches find a share ``recall`` of the ``count`` nearest.
 
-    The centroids are fitted on a sample of at most ``sample_numbers`` components in all, with one
-    per ``list_size`` vectors as far as the sample allows; longer lists are searched in tiles. A
-    vector goes to up to ``replicas`` lists, those within ``boundary_ratio`` of its nearest.
+    The centroids are fitted on a sample of at most ``sample_rows`` vectors and ``sample_numbers``
+    components in all, with one per ``list_size`` vectors as far as the sample allows; longer lists
+    are searched in tiles. A vector goes to up to ``replicas`` lists, those within
+    ``boundary_ratio`` of its nearest.
 
     Rows take no part if ``vec_id`` is null, or the vector is null, all zero, not of the commonest
     length, or holds a null or non-finite number. Other columns are ignored. Without usable rows the
@@ -66,7 +68,7 @@ def build_index(
     dimensions, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("vector") == dimensions)
 
-    sample = _sample(usable, total, max(sample_numbers // dimensions, 1))
+    sample = _sample(usable, total, max(min(sample_rows, sample_numbers // dimensions), 1))
     points = np.unique(_matrix(sample, dimensions), axis=0) if total else np.ones((1, dimensions))
     n_lists = max(min(total // list_size, len(points) // _SAMPLES_PER_LIST), 1)
     fitted = CentroidGraph.of(balanced_centroids(points, n_lists, np.random.default_rng(0)))
