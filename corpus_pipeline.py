@@ -14,6 +14,7 @@ from foliomill.llm.decontamination import find_contamination
 from foliomill.llm.quality import score_quality, train_quality
 from foliomill.llm.simhash import near_duplicate_groups, one_per_group
 from foliomill.llm.token_shards import write_token_shards
+from foliomill.llm.words import use_small_batches
 from foliomill.storage.workspace import materialize
 
 
@@ -22,6 +23,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Each row is judged by its whole text, a null text as an empty one. Without labels all stay.
     """
+    use_small_batches(spark)
     model = train_quality(docs, corpus.training_labels(spark, sf_dir, "quality"))
     scored = score_quality(_boxed(docs), model)
     return scored.where(F.col("score") >= corpus.LEAST_QUALITY).select("document.*")
@@ -32,6 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A repeated row stays once, and all texts without words, null included, are one group.
     """
+    use_small_batches(spark)
     return one_per_group(docs, near_duplicate_groups(docs, shingle_words=3, radius=3))
 
 
@@ -40,6 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Each row is searched whole and by itself. Null and empty texts quote nothing and stay.
     """
+    use_small_batches(spark)
     found = find_contamination(_boxed(docs), corpus.read_table(spark, sf_dir, "benchmark"))
     return found.where(F.size("spans") == 0).select("document.*")
 
@@ -60,6 +64,7 @@ def write_tokens(
     Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` as read back, and the ``folder``
     of the token files. A null or empty text is the end id alone.
     """
+    use_small_batches(spark)
     file = F.input_file_name()
     stored_order = [
         F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.llm.arrays import bounds_of
@@ -21,6 +21,7 @@ BATCH_BYTES = 2 * 2**20
 SPACES = b" \t\n\v\f\r"
 SPACES_AND_SIGNS = bytes(code for code in range(128) if not chr(code).isalnum())
 
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOWER_CASE = bytes(range(256)).lower()
 _MOST_REMEMBERED_WORDS = 1_000_000
 
@@ -30,6 +31,15 @@ def text_bytes() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary").alias("text")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send tasks ``BATCH_BYTES`` at a time, unless it names a size itself.
+
+    The JVM holds each batch in buffers outside its heap, which it frees only much later.
+    """
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, BATCH_BYTES)
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of whole texts that hold about ``BATCH_BYTES`` each."""
     return slices_by_size(pc.binary_length(texts).to_numpy())
