@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # So does formatting the whole plan again each time that adaptive execution changes it.
+    "spark.sql.ui.explainMode": "simple",
+    # One advice run generates more classes than the default cache holds, so a session that keeps
+    # answering requests would compile them all again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 

@@ -26,8 +26,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs finish sooner without the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
