@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from foliomill.distributed.joins import skew_join
 from foliomill.distributed.ordered import over_earlier_rows, running_sum
+from foliomill.distributed.ranges import within_ranges
 from foliomill.llm.flow import Arc, cheapest_flow
 from foliomill.sources.tables import no_rows
 from foliomill.storage.locations import Location, as_pattern
@@ -173,7 +174,8 @@ def _pieces(
 
     order = ["shard", "first_slot", "row"]
     in_line = over_earlier_rows(rows, [], order, {"at": running_sum("size")})
-    dealt = skew_join(in_line, blocks, "shard").where("at + size div 2 BETWEEN low AND high - 1")
+    middles = in_line.withColumn("middle", F.expr("at + size div 2"))
+    dealt = within_ranges(middles, blocks, "middle", ["shard"])
     ranges = dealt.groupBy("shard", "first_slot", "destination").agg(
         F.min("at").alias("piece"), F.min("row").alias("first_row"), F.count("*").alias("n_rows")
     )
@@ -193,8 +195,8 @@ def _blocks(sizes: list[int], transfers: list[Transfer]) -> list[tuple[int, int,
 
 def _rewrite(corpus: ShardedCorpus, pieces: DataFrame, target: Location) -> DataFrame:
     """Write each piece into a folder of its own, and list the files that this makes."""
-    within = (F.col("row") - F.col("first_row")).between(0, F.col("n_rows") - 1)
-    rows = skew_join(corpus.scan(pieces), pieces, "file").where(within)
+    extents = pieces.selectExpr("file", "piece", "first_row AS low", "first_row + n_rows AS high")
+    rows = within_ranges(corpus.scan(pieces), extents, "row", ["file"])
     writer = rows.select("content.*", F.col("piece").alias(_FOLDER)).write.partitionBy(_FOLDER)
     writer.parquet(str(target))
     written = target.spark.read.schema(f"text string, {_FOLDER} long").parquet(target.pattern)
