@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 from foliomill.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
 from foliomill.storage.workspace import materialize
 
-# One task compares at most about this many postings with this many queries at a time.
-TILE_POSTINGS, TILE_QUERIES = 2048, 1024
+# A task holds at most about this many postings and queries, and this many components of either.
+# Each side of a list is shuffled once per tile of the other, so tiles are as large as fits.
+TILE_POSTINGS, TILE_QUERIES, TILE_NUMBERS = 2**17, 2**17, 2**23
+# Lists longer than this are rid of their spare copies before they are searched.
+LONG_LIST = 2048
 
+_VECTORS_AT_ONCE, _DISTANCES_AT_ONCE = 1024, 2**21
 _FOUND = "query_id long, vec_id long, score double"
 _SAMPLES_PER_LIST = 8
 _ROUNDING = 1e-12
@@ -100,11 +104,12 @@ def search(index: PostingIndex, queries: DataFrame) -> DataFrame:
 
     usable = _usable(queries).where(F.size("vector") == dimensions)
     probes = materialize(_with_lists(usable, graph, index.beam, worth_reading))
-    rows = _list_sizes(probes, len(sizes)) // TILE_QUERIES + 1
-    columns = sizes // TILE_POSTINGS + 1
+    fitting = max(TILE_NUMBERS // dimensions, 1)
+    rows = _list_sizes(probes, len(sizes)) // min(TILE_QUERIES, fitting) + 1
+    columns = sizes // min(TILE_POSTINGS, fitting) + 1
     tile = ("list", "row", "column")
     asked = _tiled(probes, ("row", rows), ("column", columns)).groupBy(*tile)
-    contenders = _without_spare_copies(index.postings, columns, count)
+    contenders = _without_spare_copies(index.postings, sizes, count)
     posted = _tiled(contenders, ("column", columns), ("row", rows)).groupBy(*tile)
     return _ranked(asked.cogroup(posted).applyInArrow(compare, _FOUND), count)
 
@@ -144,7 +149,7 @@ def _with_lists(
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centroids = CentroidGraph(*graph.value)
-        for tile in _tiles(batches, TILE_QUERIES):
+        for tile in _tiles(batches, _VECTORS_AT_ONCE):
             lists, distances = centroids.nearest(_matrix(tile, centroids.centroids.shape[1]), beam)
             chosen = choose(lists, distances)
             offsets = np.append(0, np.cumsum(chosen.sum(axis=1)))
@@ -169,9 +174,9 @@ def _of_list(per_list: np.ndarray, number: Column | str = "list") -> Column:
     return F.get(F.from_json(F.lit(str(per_list.tolist())), "array<long>"), number)
 
 
-def _without_spare_copies(postings: DataFrame, tiles: np.ndarray, count: int) -> DataFrame:
+def _without_spare_copies(postings: DataFrame, sizes: np.ndarray, count: int) -> DataFrame:
     """Thin out long lists: among equal vectors, only the smallest ids can be nearest."""
-    is_long = _of_list(tiles, F.col("lists")[0]) > 1
+    is_long = _of_list(sizes, F.col("lists")[0]) > LONG_LIST
     turn = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
     firsts = postings.where(is_long).withColumn("turn", turn).where(F.col("turn") <= count + 1)
     return postings.where(~is_long).union(firsts.drop("turn"))
@@ -189,7 +194,7 @@ def _tiled(
 
 
 def _nearest(asked: pa.Table, posted: pa.Table, dimensions: int, count: int) -> pa.Table:
-    """The exact nearest of one tile. A matrix product rules out all that are clearly too far."""
+    """The exact nearest of one tile, for a block of queries at a time."""
     query_ids, ids = asked["vec_id"].to_numpy(), posted["vec_id"].to_numpy()
     queries, vectors = _matrix(asked, dimensions), _matrix(posted, dimensions)
     if len(np.unique(ids)) < len(ids):
@@ -197,18 +202,40 @@ def _nearest(asked: pa.Table, posted: pa.Table, dimensions: int, count: int) ->
         _, once = np.unique(whole_rows, axis=0, return_index=True)
         ids, vectors = ids[once], vectors[once]
     found = [(query_ids[:0], ids[:0], np.zeros(0))]
-    longest = np.square(vectors).sum(axis=1).max(initial=0)
-    for query_id, query, rough in zip(query_ids, queries, squared_distances(queries, vectors)):
-        close = np.flatnonzero(ids != query_id)
-        if len(close) > count:
-            limit = np.partition(rough[close], count - 1)[count - 1]
-            close = close[~(rough[close] > limit + _ROUNDING * (longest + query @ query))]
-        scores = np.sqrt(np.square(vectors[close] - query).sum(axis=1))
-        best = np.lexsort((ids[close], scores))[:count]
-        found.append((np.full(len(best), query_id), ids[close[best]], scores[best]))
+    squares, step = np.square(vectors).sum(axis=1), _DISTANCES_AT_ONCE // (len(ids) + 1) + 1
+    for start in range(0, len(queries), step):
+        block, block_ids = queries[start : start + step], query_ids[start : start + step]
+        query, other = _close_pairs(block, vectors, squares, block_ids[:, None] != ids, count)
+        scores = _distances(block, query, vectors, other)
+        places = np.arange(len(query)) - np.searchsorted(query, query)
+        best = np.lexsort((ids[other], scores, query))[places < count]
+        found.append((block_ids[query[best]], ids[other[best]], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
+def _close_pairs(
+    queries: np.ndarray, vectors: np.ndarray, squares: np.ndarray, allowed: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``allowed`` pairs by query, without those that a matrix product shows to be too far."""
+    if len(vectors) <= count:
+        return np.nonzero(allowed)
+    # A query's own squared length is in all of its distances, so it can be left out.
+    rough = np.where(allowed, squares - 2 * queries @ vectors.T, np.inf)
+    error = _ROUNDING * (squares.max() + np.square(queries).sum(axis=1))
+    limits = np.partition(rough, count - 1, axis=1)[:, count - 1] + error
+    return np.nonzero(allowed & ~(rough > limits[:, None]))
+
+
+def _distances(
+    queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, other: np.ndarray
+) -> np.ndarray:
+    """The exact distance of each pair. Ties can make them many, so they are taken in parts."""
+    n_parts = len(query) * queries.shape[1] // _DISTANCES_AT_ONCE + 1
+    parts = zip(np.array_split(query, n_parts), np.array_split(other, n_parts))
+    squares = [np.square(vectors[others] - queries[some]).sum(axis=1) for some, others in parts]
+    return np.sqrt(np.concatenate(squares))
+
+
 def _ranked(found: DataFrame, count: int) -> DataFrame:
     """The best of all tiles. A neighbour that was found in several lists has one rank."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
@@ -223,7 +250,7 @@ def _calibrated(index: PostingIndex, asked: pa.Table, recall: float, least: floa
     asked = asked.take(np.unique(asked["vec_id"], return_index=True)[1])
 
     def exhaustive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _tiles(batches, 4 * TILE_POSTINGS):
+        for tile in _tiles(batches, 8 * _VECTORS_AT_ONCE):
             yield from _nearest(asked, pa.table(tile), dimensions, count).to_batches()
 
     truth = _ranked(index.postings.drop("lists").mapInArrow(exhaustive, _FOUND), count)

@@ -59,6 +59,7 @@ def test_a_search_reads_some_lists_and_finds_most_neighbours(spark, spread):
 def test_a_crowd_of_copies_is_tiled_and_ties_go_to_smaller_ids(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_POSTINGS", 40)
     monkeypatch.setattr(neighbours, "TILE_QUERIES", 25)
+    monkeypatch.setattr(neighbours, "LONG_LIST", 40)
     points = np.random.default_rng(2).normal(size=(900, 6))
     points[::3] = points[0]
     vectors = table(spark, list(enumerate(points.tolist())))
@@ -66,6 +67,13 @@ def test_a_crowd_of_copies_is_tiled_and_ties_go_to_smaller_ids(spark, monkeypatc
     assert sorted(found.collect()) == list(brute_force(points, range(0, 900, 9)))
 
 
+def test_a_long_list_is_searched_exactly_in_blocks_of_queries(spark):
+    points = np.random.default_rng(4).integers(1, 6, size=(3000, 5)) + 1e6
+    vectors = table(spark, list(enumerate(points.tolist())))
+    found = search(build_index(vectors, list_size=3000), vectors.where("vec_id % 2 = 0"))
+    assert sorted(found.collect()) == list(brute_force(points, range(0, 3000, 2)))
+
+
 def test_unusable_rows_take_no_part_and_repeated_ones_count_once(spark):
     unusable = [
         None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]
