@@ -1,19 +1,21 @@
 """Finding the passages of benchmark items in training documents.
 
 Each task cuts its documents into shards of a few megabytes, builds an FM-index over the words of
-each, and searches it for every window of the benchmark. The documents are never shuffled.
+each, and searches it for every window of the benchmark. Nothing is shuffled unless the benchmark is
+too large to broadcast at once.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foliomill.distributed.joins import skew_join
 from foliomill.distributed.ordered import over_earlier_rows, running_sum
 from foliomill.llm.arrays import covered, expanded, owners
 from foliomill.llm.fm_index import FMIndex
@@ -33,7 +35,7 @@ _SPANS = "array<struct<start_word: long, end_word: long, start_byte: long, end_b
 _FOUND = f"struct<n_words: long, spans: {_SPANS}, item_ids: array<string>>"
 _MERGED_SPANS = f"""
     aggregate(
-        array_sort(concat(spans.earlier, spans.found.spans)),
+        array_sort(concat(row.spans, spans)),
         CAST(array() AS {_SPANS}),
         (merged, span) -> IF(
             span.start_word <= get(merged, 0).end_word,
@@ -63,23 +65,22 @@ def find_contamination(
     and UTF-8 bytes from 0, ends excluded; windows that overlap or touch share one.
 
     The benchmark is broadcast in blocks of ``block_bytes`` plus at most one item, with a pass over
-    the documents for each. Null and empty texts have no words. An item without an id makes spans
-    but is not listed, and a repeated id is listed once. Every row of ``docs`` is searched by itself
-    and kept, however long; columns named like the results are replaced.
+    the documents for each. Further passes store only their hits, never the documents.
+
+    Null and empty texts have no words. An item without an id makes spans but is not listed, and a
+    repeated id is listed once. Every row of ``docs`` is searched by itself and kept, however long,
+    and no rows give no rows. Columns named like the results are replaced.
     """
-    context = docs.sparkSession.sparkContext
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        found = per_text(partial(_Searcher, context.broadcast(items), window_words), _FOUND)
-        # ``spans`` holds the whole result for a moment, so that no other column name is needed.
-        if number == 0:
-            fields = {name: F.col(f"spans.{name}") for name in ("spans", "n_words", "item_ids")}
-            docs = docs.withColumn("spans", found).withColumns(fields)
-            continue
-        both = F.struct(F.col("spans").alias("earlier"), found.alias("found"))
-        item_ids = F.array_sort(F.array_union("item_ids", "spans.found.item_ids"))
-        merged = {"spans": F.expr(_MERGED_SPANS), "item_ids": item_ids}
-        docs = materialize(docs).withColumn("spans", both).withColumns(merged)
-    return docs
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    searches = (
+        per_text(partial(_Searcher, broadcast(items), window_words), _FOUND)
+        for items in _blocks(benchmark, block_bytes)
+    )
+    # ``spans`` holds the whole result for a moment, so that no other column name is needed.
+    fields = {name: F.col(f"spans.{name}") for name in ("spans", "n_words", "item_ids")}
+    searched = docs.withColumn("spans", next(searches)).withColumns(fields)
+    further = [_stored_hits(docs, search) for search in searches]
+    return _with_hits(searched, reduce(DataFrame.union, further)) if further else searched
 
 
 def remove_spans(found: DataFrame) -> DataFrame:
@@ -87,6 +88,28 @@ def remove_spans(found: DataFrame) -> DataFrame:
     return found.withColumn("text", F.expr(_TEXT_BETWEEN_SPANS))
 
 
+def _digest() -> Column:
+    """What hits are filed under. They depend on the text alone, so its copies share them."""
+    return F.unhex(F.sha2(text_bytes(), 256)).alias("digest")
+
+
+def _stored_hits(docs: DataFrame, search: Column) -> DataFrame:
+    """What a search has ``found`` in each distinct text that it hits."""
+    hit = docs.select("text", search.alias("found")).where(F.size("found.spans") > 0)
+    return materialize(hit.select(_digest(), "found").dropDuplicates(["digest"]))
+
+
+def _with_hits(searched: DataFrame, hits: DataFrame) -> DataFrame:
+    """Merge the hits of further blocks, at most one per text and block, into the searched rows."""
+    lists = (F.flatten(F.collect_list(f"found.{n}")).alias(n) for n in ("spans", "item_ids"))
+    rows = searched.select(_digest(), F.struct("*").alias("row"))
+    both = skew_join(rows, hits.groupBy("digest").agg(*lists), "digest", "left")
+    spans = F.coalesce(F.expr(_MERGED_SPANS), "row.spans")
+    item_ids = F.coalesce(F.array_sort(F.array_union("row.item_ids", "item_ids")), "row.item_ids")
+    merged = F.col("row").withField("spans", spans).withField("item_ids", item_ids)
+    return both.select(merged.alias("row")).select("row.*")
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
     sized = items.withColumn("size", F.length("text") + F.coalesce(F.length("item_id"), F.lit(1)))

@@ -2,8 +2,9 @@
 
 import pytest
 
-from foliomill.llm import jobs, jobs_sql, words
+from foliomill.llm import decontamination, jobs, jobs_sql, words
 from foliomill.llm.decontamination import find_contamination, remove_spans
+from foliomill.storage.workspace import materialize
 from tests.compare import assert_same_rows
 from tests.llm.made_up import documents, odd_rows, plain_words, prose, unordered
 
@@ -64,6 +65,23 @@ def test_every_occurrence_is_found_however_the_work_is_cut(
     assert unordered(summary) == unordered((row[0], *plain_search(row[1], items)) for row in rows)
 
 
+def test_further_blocks_store_one_hit_for_all_copies_and_no_documents(spark, monkeypatch):
+    stored = []
+
+    def noting(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", noting)
+    items = [(1, "first item"), (2, "other item")]
+    rows = [(n, "first item, other item" if n % 2 else prose(20, n)) for n in range(60)]
+    benchmark = spark.createDataFrame(items, ITEMS)
+    found = find_contamination(documents(spark, rows), benchmark, block_bytes=11)
+    summary = found.select("doc_id", "n_words", "spans.start_word", "spans.end_word", "item_ids")
+    assert unordered(summary) == unordered((n, *plain_search(text, items)) for n, text in rows)
+    assert [table.count() for table in stored] == [len(items), 1]
+
+
 def test_spans_are_cut_out_and_the_rest_stays_as_it_is(spark):
     docs = documents(
         spark, [(1, "Größe: Short,  item! Bleibt é short item"), (2, None), (3, " clean ")]
