@@ -3,7 +3,8 @@
 There is about one window per four words, so windows travel packed: a compressed row per shipment
 and route, where the hash decides the route. Of a hash that repeats in a shipment only the
 earliest window goes that way, as a delegate. Its followers are spread over all routes, and learn
-their source afterwards through a join that Spark can split.
+their source afterwards through a join that Spark can split. A task holds one route at a time, and
+the routes multiply with the corpus, so that none outgrows its memory.
 """
 
 from collections.abc import Iterator
@@ -20,8 +21,11 @@ from foliomill.llm.compact_windows import Likeness, compact_windows, shingles_of
 from foliomill.llm.words import as_list, bounded
 from foliomill.storage.workspace import materialize
 
+WINDOWS_PER_ROUTE = 2**20
+
 _WINDOWS_PER_SHIPMENT = 2**19
 _ROUTES_PER_PARTITION = 4
+_BYTES_PER_WORD = 6
 _PLAIN, _DELEGATE, _FOLLOWER = range(3)
 
 # A window stands for the passages with so many ``starts``, from ``centre - lead`` on. Its ``key``
@@ -44,8 +48,7 @@ def window_pointers(texts: DataFrame, likeness: Likeness) -> DataFrame:
     Each has its hash ``function``, its ``first`` start and number of ``starts``, and the ``shift``
     in words that leads to the earliest window with that hash, which is in ``source_id``.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    routes = _ROUTES_PER_PARTITION * partitions
+    routes = count_routes(texts, likeness)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
@@ -70,6 +73,14 @@ def window_pointers(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return sourced.unionByName(informed).drop("key", "source_centre")
 
 
+def count_routes(texts: DataFrame, likeness: Likeness) -> int:
+    """Enough routes to keep all partitions busy, and for each to get ``WINDOWS_PER_ROUTE``."""
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
+    windows = 2 * words * likeness.hashes // likeness.width
+    return max(_ROUTES_PER_PARTITION * partitions, windows // WINDOWS_PER_ROUTE + 1)
+
+
 def _windows(batch: pa.RecordBatch, likeness: Likeness) -> np.ndarray:
     shingles, stretches = shingles_of(batch["text"], likeness.shingle_words)
     found = []

@@ -2,7 +2,8 @@
 
 import pytest
 
-from foliomill.llm import jobs, words
+from foliomill.llm import jobs, window_pointers, words
+from foliomill.llm.compact_windows import Likeness
 from foliomill.llm.passages import remove_passages, repeated_passages
 from tests.llm.made_up import documents, odd_rows, prose, spaced_words, unordered
 
@@ -86,6 +87,17 @@ def test_a_crowd_of_copies_is_linked_to_its_first(spark, monkeypatch, batch_byte
     assert sorted(passages.collect()) == [(n, 0, 200, 0, 0, 200, 1.0) for n in range(1, 300)]
 
 
+def test_routes_multiply_with_the_corpus_and_lose_no_passage(spark, monkeypatch):
+    monkeypatch.setattr(window_pointers, "WINDOWS_PER_ROUTE", 20)
+    docs = documents(spark, [(n, prose(200, n // 2)) for n in range(40)])
+    routes, for_twice = (
+        window_pointers.count_routes(rows, Likeness()) for rows in (docs, docs.union(docs))
+    )
+    assert routes > 80 and for_twice >= 2 * routes - 1
+    expected = [(n, 0, 200, n - 1, 0, 200, 1.0) for n in range(1, 40, 2)]
+    assert sorted(repeated_passages(docs).collect()) == expected
+
+
 def test_odd_rows_are_searched_whole_and_cut(spark):
     ending = " ".join(prose(40_000, 910).split()[-60:])
     docs = documents(spark, [*odd_rows(), (1, ending), (2, "la " * 3000), (3, "LA\n" * 2000)])
