@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
+from copy import copy
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -37,7 +38,11 @@ class Location:
         return hash(self._text)
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self}/{name}")
+        # A child is on the same file system, which takes many calls into the JVM to look up.
+        child = copy(self)
+        child._path = self._as_path(f"{self}/{name}")
+        child._text = child._path.toString()
+        return child
 
     @property
     def name(self) -> str:

@@ -4,6 +4,7 @@ Results are never overwritten in place. A writer fills the next ``version=N`` fo
 creates a commit file in it, so a stop at any point leaves readers with the version before.
 """
 
+from collections.abc import Iterator
 from typing import Any, NamedTuple
 
 from foliomill.storage.locations import Location
@@ -24,6 +25,7 @@ class Versions:
 
     def __init__(self, root: Location):
         self.root = root
+        self._last_begun = 0
 
     def names(self) -> list[str]:
         """The names of all version folders, committed or not, newest first."""
@@ -31,7 +33,7 @@ class Versions:
 
     def current(self) -> Commit | None:
         """The newest committed version, if there is one."""
-        for name in self.root.names_descending(_PREFIX):
+        for name in self._newest_first():
             commit_file = self.root / f"{name}/{_COMMIT_FILE}"
             if commit_file.exists():
                 return Commit(self.root / name, commit_file.read_json())
@@ -46,17 +48,39 @@ class Versions:
 
     def unfinished(self) -> Location | None:
         """The newest folder, if its writer stopped before committing it."""
-        newest = next(self.root.names_descending(_PREFIX), None)
+        newest = next(self._newest_first(), None)
         if newest is None or (self.root / f"{newest}/{_COMMIT_FILE}").exists():
             return None
         return self.root / newest
 
     def next_folder(self) -> Location:
         """Where to write the next version."""
-        newest = next(self.root.names_descending(_PREFIX), f"{_PREFIX}0")
-        return self.root / f"{_PREFIX}{int(newest.removeprefix(_PREFIX)) + 1:09d}"
+        self._last_begun = int(next(self._newest_first(), _name(0)).removeprefix(_PREFIX)) + 1
+        return self.root / _name(self._last_begun)
 
     @staticmethod
     def commit(folder: Location, **details: Any) -> None:
         """Make a fully written folder the current version."""
         (folder / _COMMIT_FILE).create_json(details)
+
+    def _newest_first(self) -> Iterator[str]:
+        """Like ``names``, but a writer counts down from its own last folder while that is newest.
+
+        A stream thus lists its table when it starts, and not again for every batch.
+        """
+        number = self._last_begun
+        if not number or not self._has(number) or self._has(number + 1):
+            yield from self.root.names_descending(_PREFIX)
+            return
+        while self._has(number):
+            yield _name(number)
+            number -= 1
+        if number:
+            yield from (name for name in self.names() if name < _name(number))
+
+    def _has(self, number: int) -> bool:
+        return (self.root / _name(number)).exists()
+
+
+def _name(number: int) -> str:
+    return f"{_PREFIX}{number:09d}"

@@ -13,6 +13,7 @@ from foliomill.sources.inputs import read_inputs
 from foliomill.sources.schemas import SchemaError, conform
 from foliomill.sources.tables import Outputs, Table
 from foliomill.storage.locations import Location
+from foliomill.storage.versions import Versions
 from foliomill.storage.workspace import materialize, shared_folder, short_lived_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import at
@@ -170,3 +171,32 @@ def test_unknown_formats_and_unwritten_tables_are_refused(outputs):
         outputs.table("t", file_format="xlsx")
     with pytest.raises(FileNotFoundError, match="Nothing has been published"):
         outputs.table("t").read()
+
+
+def test_a_writer_lists_its_versions_once_and_still_sees_other_writers(
+    spark, tmp_path, monkeypatch
+):
+    listings, list_names = [], Location.names_descending
+
+    def noting(location, prefix):
+        listings.append(prefix)
+        return list_names(location, prefix)
+
+    monkeypatch.setattr(Location, "names_descending", noting)
+    root = Location(spark, str(tmp_path))
+    writer, other = Versions(root), Versions(root)
+    for batch in range(5):
+        writer.commit(writer.next_folder(), batch=batch)
+        assert writer.current().details == {"batch": batch}
+    assert len(listings) == 1
+    other.commit(other.next_folder(), batch="other")
+    assert writer.current().details == {"batch": "other"}
+
+
+def test_the_current_version_is_found_beyond_unfinished_and_expired_ones(spark, tmp_path):
+    versions = Versions(Location(spark, str(tmp_path)))
+    versions.commit(versions.root / "version=000000001", batch=1)
+    (tmp_path / "version=000000005").mkdir()
+    (tmp_path / versions.next_folder().name).mkdir()
+    assert versions.unfinished().name == "version=000000006"
+    assert versions.current().details == {"batch": 1}
