@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from foliomill.distributed import ordered, vectors
 from foliomill.distributed.components import connected_components
 from foliomill.distributed.joins import skew_join
+from foliomill.distributed.ranges import within_ranges
 from foliomill.distributed.tiles import TILE, tiled_join, with_tiles
 from foliomill.distributed.together import run_together
 from foliomill.operators import co_holding, prices, similarity
@@ -164,3 +165,18 @@ def test_funds_that_hold_the_whole_market_make_a_link_per_ticker(spark):
     assert co_holding.links(held).count() == 3000
     groups = co_holding.co_holding_groups(held).drop("ticker").distinct()
     assert groups.collect() == [("T0", 3000, 6)]
+
+
+def test_points_meet_exactly_the_ranges_that_hold_them(spark):
+    cuts = [-7, -7, 0, 1, 2, 3, 90, 91, 120]
+    extents = [*(("a", *ends) for ends in itertools.pairwise(cuts)), ("b", 5, 9), ("b", None, 3)]
+    points = list(itertools.product("abc", range(-10, 125)))
+    rows = spark.createDataFrame([*points, ("a", None), (None, 1)], "key string, at long")
+    ranges = spark.createDataFrame(extents, "key string, low long, high long")
+    assert sorted(within_ranges(rows, ranges, "at", ["key"]).collect()) == [
+        (key, at, low, high)
+        for key, at in points
+        for owner, low, high in extents[:-1]
+        if key == owner and low <= at < high
+    ]
+    assert within_ranges(rows, ranges.limit(0), "at", ["key"]).isEmpty()
