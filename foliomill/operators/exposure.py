@@ -127,7 +127,7 @@ def aum_breakdown(profiles: DataFrame, holdings: DataFrame, forecasts: DataFrame
     )
     dimensions = ["risk_profile", "risk_class", "trend"]
     return (
-        skew_join(per_client, stored_profiles(profiles), "client_id")
+        per_client.join(stored_profiles(profiles), "client_id")
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("totals_code"),

@@ -216,7 +216,7 @@ def scenario_grid(
     The best has the greatest target AUM; ties go to the safer class, then the shorter horizon.
     """
     shortlists = shortlist_sizes(candidates).where(F.isnotnull("risk_class"))
-    scenarios = skew_join(shortlists, stored_profiles(profiles), "client_id").select(
+    scenarios = shortlists.join(stored_profiles(profiles), "client_id").select(
         *SHORTLIST,
         "profile_rows",
         "buy_rows",

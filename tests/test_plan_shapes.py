@@ -86,3 +86,12 @@ def test_one_clients_quotes_are_picked_in_the_scan(spark, folders, plan_of):
 @pytest.mark.parametrize("reduce", [quotes.latest_prices, quotes.first_closes, quotes.daily_bars])
 def test_the_quote_feed_is_reduced_without_sorting_it(spark, folders, plan_of, reduce):
     assert "Sort" not in plan_of(reduce(read_inputs(spark, folders["odd"]).market_quotes))
+
+
+def test_totals_per_client_meet_the_profiles_where_those_were_reduced(
+    spark, folders, settings, plan_of
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(book.aum_breakdown(spark, folders["odd"]))
+    assert len(re.findall(r"hashpartitioning\(client_id#\d+, \d+\)", plan)) == 2
+    assert not re.search(r"hashpartitioning\(client_id#\d+, spare_join_key", plan)
