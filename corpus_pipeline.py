@@ -15,7 +15,11 @@ from foliomill.llm.quality import score_quality, train_quality
 from foliomill.llm.simhash import near_duplicate_groups, one_per_group
 from foliomill.llm.token_shards import write_token_shards
 from foliomill.llm.words import use_small_batches
-from foliomill.storage.workspace import materialize
+from foliomill.sources.inputs import table_location
+from foliomill.sources.tables import Outputs
+from foliomill.storage.workspace import materialize, short_lived_tables
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,13 +91,36 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, each to the Parquet files that the one before it wrote.
 
-    The token files go to ``output_dir``, or without one to the shared folder.
+    With an ``output_dir``, every stage's result and the token files are kept there. A later run
+    skips the stages that have finished, unless an input table has changed. Without one, only the
+    token files outlast the application, in the shared folder.
     """
     docs = corpus.read_table(spark, sf_dir, "documents")
-    *preparing, (_, storing) = STAGES
-    for _, stage in preparing:
+    if output_dir:
+        return _run_or_resume(spark, docs, sf_dir, Outputs(spark, output_dir))
+    for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
-    return materialize(storing(spark, docs, sf_dir, output_dir))
+    return docs
+
+
+def _run_or_resume(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, outputs: Outputs
+) -> DataFrame:
+    """Commit each stage with the ``source`` it was made from, and redo it only if that differs."""
+    tables = [table_location(spark, sf_dir, name) for name in INPUT_TABLES]
+    source = {str(table): table.fingerprint() for table in tables}
+    for name, stage in STAGES:
+        versions = outputs.versions(name)
+        finished = versions.current()
+        if finished is None or finished.details["source"] != source:
+            folder = versions.next_folder()
+            options = {"output_dir": str(folder)} if stage is write_tokens else {}
+            with short_lived_tables():
+                stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/rows")
+            versions.commit(folder, source=source)
+        written = versions.require_current().folder / "rows"
+        docs, source = spark.read.parquet(written.pattern), {str(written): written.fingerprint()}
+    return docs
 
 
 def _boxed(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -54,3 +55,37 @@ def test_each_stage_takes_odd_and_empty_tables(spark, sample, rows):
     assert all(set(result) <= set(docs.collect()) for result in results.values())
     assert len(results["near_duplicates"]) == (8 if rows else 0)
     assert all(row.text.strip() for row in results["mixing"])
+
+
+def test_a_stopped_run_resumes_and_changed_inputs_are_worked_again(spark, tmp_path, monkeypatch):
+    calls, output_dir = [], str(tmp_path / "out")
+
+    def deliver(*texts):
+        rows = pa.table({"doc_id": range(len(texts)), "text": texts})
+        for name in corpus_pipeline.INPUT_TABLES:
+            pq.write_table(rows, tmp_path / f"{name}.parquet")
+
+    def noting(name):
+        def stage(_spark, docs, _folder):
+            calls.append(name)
+            if len(calls) == 2:
+                raise InterruptedError("stopped by the test")
+            return docs
+
+        return name, stage
+
+    def run():
+        return corpus_pipeline.run(spark, str(tmp_path), output_dir).collect()
+
+    stages = [noting("first"), noting("second"), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    deliver("one text", "another")
+    with pytest.raises(InterruptedError):
+        run()
+    stored = run()
+    assert run() == stored and calls == ["first", "second", "second"]
+
+    deliver("one text", "another", "a third")
+    assert len(run()) == 3 and calls[3:] == ["first", "second"]
+    assert output_dir in stored[0].folder
+    assert TokenStore(spark, stored[0].folder).documents().count() == 2
