@@ -2,7 +2,7 @@
 
 A *start* is the number of the word at which a shortest passage begins. A *claim* says that the
 starts from ``first`` up to ``end`` may repeat those ``shift`` words further on in ``source_id``. A
-claim without a source says that they may be a verbatim repeat of any document.
+claim without a source says that they share enough min-hashes to repeat, or be repeated by, any text.
 """
 
 from collections.abc import Iterator
@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
 from foliomill.llm.arrays import (
@@ -19,7 +18,6 @@ from foliomill.llm.arrays import (
     clipped,
     covered,
     expanded,
-    gaps_between,
     owners,
     run_starts,
 )
@@ -30,7 +28,7 @@ from foliomill.llm.words import as_list, cut_at, slices_by_size
 PART_STARTS = 128
 CLAIMS = "doc_id long, source_id long, shift long, first long, end long"
 EXCERPTS = "source_id long, part long, excerpt binary"
-VERDICTS = f"{CLAIMS}, similarity double, digest binary"
+VERDICTS = f"{CLAIMS}, similarity double, shingles array<long>, unmatched array<boolean>"
 
 _POINTERS_AT_ONCE, _STARTS_AT_ONCE = 2**18, 2**15
 # The lower bits of a coordinate hold a start, and the upper ones say whose it is.
@@ -66,11 +64,8 @@ def _join_intervals(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[pa.Re
     diagonal = origin(doc_id, source_id, shift)[window]
     yield claims(*covered(diagonal + (low & _START_MASK), diagonal + (high & _START_MASK)), True)
 
-    at, own = origin(doc_id) + first, ~other & (shift == 0)
-    # Where enough windows point to themselves, every later copy points here and needs no digest.
-    found_anyway = covered(at[own], (at + starts)[own], likeness.agreeing)
-    _, low, high = clipped(*covered(at, at + starts, likeness.hashes), gaps_between(found_anyway))
-    yield claims(low, high, False)
+    at = origin(doc_id) + first
+    yield claims(*covered(at, at + starts, likeness.agreeing), False)
 
 
 def excerpts_of(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[pa.RecordBatch]:
@@ -121,22 +116,27 @@ class _Claims(NamedTuple):
         return cls(pa.record_batch(about), origin, sourceless, (low, high), across, joined)
 
     def verdicts(
-        self, claim: np.ndarray, starts: Intervals, similarity: np.ndarray, digests: list
+        self, claim: np.ndarray, starts: Intervals, similarity: np.ndarray, *stretches: pa.Array
     ) -> pa.RecordBatch:
         first, end = (edge - self.origin[claim] for edge in starts)
-        found = [first, end, similarity, pa.array(digests, pa.binary())]
-        names = [*self.about.column_names, "first", "end", "similarity", "digest"]
+        nulls = (pa.nulls(len(claim), pa.list_(kind)) for kind in (pa.int64(), pa.bool_()))
+        found = [first, end, similarity, *(stretches or nulls)]
+        names = [*self.about.column_names, "first", "end", "similarity", "shingles", "unmatched"]
         return pa.record_batch([*self.about.take(claim).columns, *found], names)
 
 
 def verdicts_of(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[pa.RecordBatch]:
-    """The verified parts of the claims, and a ``digest`` for each sourceless start left over."""
+    """The verified parts of the claims, and the ``shingles`` of the sourceless stretches.
+
+    A start that equals its source is left out of those, since the source stands for it.
+    """
     width = likeness.width
     shingles, texts = shingles_of(batch["text"], likeness.shingle_words)
     claims, own = _Claims.of(batch, texts, width), shingles.astype("<u4")
     claim, start = expanded(*claims.sourceless)
     open_claim = np.full(len(shingles), -1)
     open_claim[start] = claim
+    unmatched = np.ones(len(shingles), bool)
 
     low, high = claims.comparable
     for some in slices_by_size(high - low + width, _STARTS_AT_ONCE):
@@ -146,15 +146,20 @@ def verdicts_of(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[pa.Record
         similarity = _similarities(claim, (own, start), (claims.excerpts, there), likeness)
         alike = similarity >= likeness.similarity
         claim, start = claim[alike], start[alike]
-        open_claim[start] = -1
+        unmatched[start] = False
+        open_claim[start[similarity[alike] == 1]] = -1
         opens = run_starts(claim, start - np.arange(len(start)))
         runs = start[opens], start[np.roll(opens, -1)] + 1
         least = np.minimum.reduceat(similarity[alike], np.flatnonzero(opens))
-        yield claims.verdicts(claim[opens], runs, least, [None] * len(least))
+        yield claims.verdicts(claim[opens], runs, least)
 
     start = np.flatnonzero(open_claim >= 0)
-    digests = [xxhash.xxh3_128_digest(shingles[at : at + width]) for at in start.tolist()]
-    yield claims.verdicts(open_claim[start], (start, start + 1), np.ones(len(start)), digests)
+    places = np.arange(len(start))
+    opens = run_starts(open_claim[start], start - places)
+    opens = (places - np.maximum.accumulate(places * opens)) % PART_STARTS == 0
+    low, high = start[opens], start[np.roll(opens, -1)] + 1
+    stretches = _lists(shingles.view(np.int64), low, high + width - 1), _lists(unmatched, low, high)
+    yield claims.verdicts(open_claim[low], (low, high), np.zeros(len(low)), *stretches)
 
 
 def _similarities(claim: np.ndarray, own: tuple, theirs: tuple, likeness: Likeness) -> np.ndarray:
@@ -199,6 +204,12 @@ def _jaccard(some: np.ndarray, others: np.ndarray) -> np.ndarray:
     return similarity
 
 
+def _lists(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.ListArray:
+    """The values in each interval, as a list."""
+    bounds = bounds_of(high - low).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, values[expanded(low, high)[1]])
+
+
 def _flat(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     """For the elements of all lists: the number of their list, and themselves."""
     return owners(bounds_of(lists.value_lengths().to_numpy())), lists.flatten()

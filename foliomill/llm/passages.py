@@ -6,8 +6,8 @@
 3. An interval join finds where enough of a document's windows point into one earlier document.
 4. Those stretches are verified by the Jaccard similarity of their shingles.
 5. An earlier text that shares only a part of a passage can draw its windows away from the true
-   source. Stretches that share all hashes but stayed unmatched therefore meet by an exact digest,
-   so no verbatim repeat is ever missed.
+   source. Starts that share enough hashes but stayed unmatched therefore go through an exact
+   search, so no repeat that agrees with its source on enough min-hashes is ever missed.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,6 +27,7 @@ from foliomill.llm.passage_claims import (
     excerpts_of,
     verdicts_of,
 )
+from foliomill.llm.passage_search import further_matches
 from foliomill.llm.window_pointers import window_pointers
 from foliomill.llm.words import bounded, text_bytes
 from foliomill.storage.workspace import early_shuffle_cleanup, materialize
@@ -48,9 +49,13 @@ def repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), text_bytes())
     with early_shuffle_cleanup(docs.sparkSession):
         claims = materialize(_claims(window_pointers(texts, likeness), likeness))
-        verdicts = materialize(_verdicts(texts, claims, likeness))
-    verified = verdicts.where(F.isnull("digest")).drop("digest")
-    matches = verified.unionByName(_verbatim(verdicts.where(F.isnotnull("digest"))))
+        verdicts = _verdicts(texts, claims, likeness)
+        verdicts = materialize(verdicts.withColumn("stretch", F.monotonically_increasing_id()))
+        stretches = verdicts.where(F.isnull("source_id")).select(
+            "stretch", "doc_id", "first", "shingles", "unmatched"
+        )
+        further = further_matches(stretches, likeness)
+    matches = verdicts.where(F.isnotnull("source_id")).select(*further.columns).union(further)
     return _merged(matches, likeness.passage_words)
 
 
@@ -108,14 +113,6 @@ def _verdicts(texts: DataFrame, claims: DataFrame, likeness: Likeness) -> DataFr
     return _batch_by_batch(texts.join(sources, "doc_id"), verdicts_of, likeness, VERDICTS)
 
 
-def _verbatim(digested: DataFrame) -> DataFrame:
-    """Match each start with the earliest one that has its digest."""
-    earliest = digested.groupBy("digest").agg(F.min(F.struct("doc_id", "first")).alias("source"))
-    later = skew_join(digested, earliest, "digest").where(F.col("source.doc_id") < F.col("doc_id"))
-    found = {"source_id": F.col("source.doc_id"), "shift": F.col("source.first") - F.col("first")}
-    return later.withColumns(found).drop("digest", "source")
-
-
 def _merged(matches: DataFrame, passage_words: int) -> DataFrame:
     """Join a document's overlapping matches with one source into passages."""
     spans = matches.withColumn("end", F.col("end") + passage_words - 1)

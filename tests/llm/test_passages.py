@@ -76,6 +76,33 @@ def test_earlier_fragments_do_not_hide_a_verbatim_repeat(spark):
     }
 
 
+def test_earlier_fragments_do_not_hide_an_edited_repeat(spark):
+    rows = []
+    for number in range(0, 500, 5):
+        passage = prose(52, number).split()
+        # The changed word is made up for the test.
+        edited = [*passage[:26], "changed", *passage[27:]]
+        parts = [passage[:30], passage[12:42], passage[24:], passage, edited]
+        for doc_id, part in enumerate(parts, number):
+            rows.append(
+                (doc_id, " ".join([prose(25, 1000 + doc_id), *part, prose(25, 2000 + doc_id)]))
+            )
+    passages = repeated_passages(documents(spark, rows)).collect()
+    assert_complete_and_sound(passages, rows)
+    assert all((p.doc_id % 5, p.doc_id - p.source_doc_id) == (4, 1) for p in passages)
+    assert len({p.doc_id for p in passages}) >= 97
+
+
+def test_a_source_is_found_behind_many_holders_that_are_not_alike(spark):
+    # Made up for the test: every shingle of the last two texts is in many unlike, earlier ones.
+    passage = prose(50, 0).split()
+    turned = [" ".join([*passage[20:], *prose(12, 1).split(), *passage[:30]])] * 3
+    near = [" ".join([*passage[:10], f"edit{n}", *passage[11:]]) for n in range(80)]
+    last = [" ".join(passage), " ".join([*passage[:-1], "changed"])]
+    passages = repeated_passages(documents(spark, list(enumerate([*turned, *near, *last]))))
+    assert passages.where("doc_id = 84").collect() == [(84, 0, 50, 83, 0, 50, 45 / 47)]
+
+
 @pytest.mark.parametrize("batch_bytes", [3000, 10**7])
 def test_a_crowd_of_copies_is_linked_to_its_first(spark, monkeypatch, batch_bytes):
     monkeypatch.setattr(words, "BATCH_BYTES", batch_bytes)
