@@ -24,13 +24,17 @@ _CUE_ODDS = 8
 
 
 class Sentences(NamedTuple):
-    """A batch of texts: the ``code`` in ``vocabulary`` and the ``sentence`` of every word."""
+    """A batch of texts: the ``code`` in ``vocabulary`` and the ``sentence`` of every word.
+
+    A word ``adjoins`` the one before it if they are in one text with no stop between them.
+    """
 
     vocabulary: pa.Array
     code: np.ndarray
     sentence: np.ndarray
     text_of_sentence: np.ndarray
     n_texts: int
+    adjoins: np.ndarray
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
@@ -51,10 +55,20 @@ def split_sentences(texts: pa.Array) -> Sentences:
     after_stop = np.roll(np.isin(parts.data[parts.ends], list(b".!?\n")), 1)
     text, places = text[opens][word], np.arange(len(words))
     starts = run_starts(text) | (after_stop[opens][word] & run_starts(word))
+    adjoins = ~starts
     starts = (places - np.maximum.accumulate(np.where(starts, places, 0))) % LONGEST_SENTENCE == 0
     vocabulary, codes = vocabulary_of(words)
     lowered = pc.utf8_lower(vocabulary.view(pa.large_string())).view(pa.large_binary())
-    return Sentences(lowered, codes, np.cumsum(starts) - 1, text[starts], len(texts))
+    return Sentences(lowered, codes, np.cumsum(starts) - 1, text[starts], len(texts), adjoins)
+
+
+def joined_neighbours(sentences: Sentences) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct pairs of adjoining words as one word, and each pair's code and second place."""
+    second, words = np.flatnonzero(sentences.adjoins), sentences.vocabulary
+    pairs = sentences.code[second - 1].astype(int) << 32 | sentences.code[second]
+    distinct, codes = np.unique(pairs, return_inverse=True)
+    halves = words.take(distinct >> 32), words.take(distinct & 0xFFFFFFFF)
+    return pc.binary_join_element_wise(*halves, pa.scalar(b"", words.type)), codes, second
 
 
 def _in_pieces(letters: pa.Buffer, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,9 @@
 The kernel of two sentences is the sum of the subsequence kernel over all pairs of their words. The
 Nyström method replaces it by a few hundred features, a word's kernel values with landmark words, in
 which a linear machine is trained on labelled sentences. A sentence's margin is then a sum over its
-words, so scoring evaluates the kernel only once per distinct word.
+words. An insult may be split by a space, so every pair of neighbouring words is also read as one
+word, and the sentence counts by its worst reading. Scoring evaluates the kernel once per distinct
+word and pair.
 """
 
 from collections.abc import Callable
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from foliomill.llm.samples import labelled_sample
-from foliomill.llm.sentences import Sentences, split_sentences, telling_words
+from foliomill.llm.sentences import Sentences, joined_neighbours, split_sentences, telling_words
 from foliomill.llm.string_kernel import LandmarkKernel
 from foliomill.llm.words import as_list, per_text, remembering
 
@@ -66,7 +68,7 @@ def train_toxicity(
     chosen = _landmarks(sentences, toxic, telling, landmarks)
     kernel = LandmarkKernel(chosen)
     coefficients = _fit_sentences(kernel, chosen, sentences, toxic, telling, random)
-    evidence = _evidence(sentences, kernel.weighted(sentences.vocabulary, coefficients))
+    evidence = _evidence(sentences, lambda words: kernel.weighted(words, coefficients))
     return ToxicityModel(chosen, coefficients, _fit_logistic(evidence, toxic))
 
 
@@ -83,7 +85,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
 
         def scores(texts: pa.Array) -> pa.Array:
             sentences = split_sentences(texts)
-            evidence = _evidence(sentences, weigh(sentences.vocabulary).to_numpy())
+            evidence = _evidence(sentences, lambda words: weigh(words).to_numpy())
             return pa.array(_logistic(np.einsum("ij,j->i", evidence, model.calibration)))
 
         return scores
@@ -183,10 +185,20 @@ def _margins(sentences: Sentences, word_weights: np.ndarray) -> np.ndarray:
     return np.bincount(sentences.sentence, word_weights[sentences.code]) + _BIAS
 
 
-def _evidence(sentences: Sentences, word_weights: np.ndarray) -> np.ndarray:
+def _worst_margins(sentences: Sentences, weigh: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+    """Each sentence's greatest margin: as it stands, or with any two neighbours read as one."""
+    weights, (joined, pair, second) = weigh(sentences.vocabulary), joined_neighbours(sentences)
+    margins, sentence = _margins(sentences, weights), sentences.sentence[second]
+    apart = weights[sentences.code[second]]
+    apart += weights[sentences.code[second - 1]] * (sentences.sentence[second - 1] == sentence)
+    np.maximum.at(margins, sentence, margins[sentence] - apart + weigh(joined)[pair])
+    return margins
+
+
+def _evidence(sentences: Sentences, weigh: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
     """Per text: 1, and the greatest, the total and the share of its sentences' toxicity."""
     text, n_texts = sentences.text_of_sentence, sentences.n_texts
-    toxicity = np.maximum(_margins(sentences, word_weights), 0)
+    toxicity = np.maximum(_worst_margins(sentences, weigh), 0)
     greatest, total = np.zeros(n_texts), np.bincount(text, toxicity, n_texts)
     np.maximum.at(greatest, text, np.minimum(toxicity, 1))
     share = total / np.maximum(np.bincount(text, minlength=n_texts), 1)

@@ -109,6 +109,20 @@ def test_insults_are_found_through_gaps_and_inserted_characters(spark):
     )
 
 
+def test_insults_split_by_a_space_are_found(spark):
+    model = train_toxicity(*labelled(spark, list(sentences(600))))
+    # These split insults are made up for the test.
+    split = ["block head", "dim wit", "buf foon", "n itwit", "bloc7k head"]
+    toxic = [f"{prose(before, 1)} {pair} {prose(5, 2)}" for pair in split for before in (5, 19)]
+    clean = [f"{prose(5, 1)} {pair} {prose(5, 2)}" for pair in ["block. head", "wit block"]]
+    clean += [f"{prose(5, 1)} block", f"head {prose(5, 2)}"]
+    assert (
+        scores_of(spark, score_toxicity, model, clean).max()
+        < 0.5
+        < scores_of(spark, score_toxicity, model, toxic).min()
+    )
+
+
 @pytest.mark.parametrize("train, score", CLASSIFIERS)
 def test_odd_rows_are_learned_from_and_each_scored(spark, train, score):
     docs, labels = labelled(
