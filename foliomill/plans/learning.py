@@ -119,14 +119,15 @@ def suggest_candidates(
     """Propose five new tickers to each client, learned from what similar clients hold.
 
     The newest ticker of each larger client is hidden from training, to measure how often the model
-    finds it again. More ``peer_groups`` per client cost proportionally more, and suggest better.
+    finds it again. Every ticker that a client holds nominates, but the client is learned from in
+    only so many ``peer_groups``. More of those cost proportionally more, and suggest better.
     """
     holdings, outputs = read_inputs(spark, input_dir).holdings, Outputs(spark, output_dir)
     pairs = materialize(suggestions.with_hidden_pairs(holdings))
     held = pairs.where("NOT hidden").drop("hidden")
     members = outputs.publish("suggestion_peers", suggestions.peer_groups(held, peer_groups))
     popularity = outputs.publish("suggestion_model", suggestions.learn_popularity(held, members))
-    suggested = outputs.publish("suggestions", suggestions.suggest(popularity, held, members))
+    suggested = outputs.publish("suggestions", suggestions.suggest(popularity, held))
     _report(outputs, "suggestion", suggestions.hit_rates(suggested, popularity, pairs))
     return suggested
 

@@ -311,10 +311,12 @@ def test_suggestions_equal_scoring_every_ticker_for_every_client(spark, folders,
     groups = held.sum(axis=1).clip(upper=suggestions.PEER_GROUPS) + 1
     assert members.client_id.value_counts().to_dict() == groups.to_dict()
     votes, share = np.zeros(held.shape), held.mean()
-    for _, peers in members.groupby("peer_group").client_id:
+    for group, peers in members.groupby("peer_group").client_id:
         holders = held.loc[peers].sum().to_numpy()
         order = np.argsort(-holders, kind="stable")[: np.count_nonzero(holders)]
-        for row in held.index.get_indexer(peers):
+        everyone = group == suggestions.EVERYONE
+        advised = held.any(axis=1) if everyone else held[group.removeprefix("holders of ")]
+        for row in np.flatnonzero(advised):
             nominated = order[held.to_numpy()[row, order] == 0][:5]
             votes[row, nominated] += holders[nominated] / (len(peers) + suggestions.PRIOR_PEERS)
     scores = (held * 0 + votes).mask(held > 0)
@@ -338,6 +340,18 @@ def test_suggestions_equal_scoring_every_ticker_for_every_client(spark, folders,
     assert tables == "odd" or hits > 1.5 * baseline
 
 
+def test_every_ticker_of_a_wide_client_nominates(spark):
+    pairs = [("wide", f"T{n}") for n in range(30)]
+    pairs += [(f"C{n}", ticker) for n in range(30) for ticker in (f"T{n}", "WANTED")]
+    held = spark.createDataFrame(pairs, "client_id string, ticker string").coalesce(1)
+    popularity = suggestions.learn_popularity(held, suggestions.peer_groups(held)).localCheckpoint()
+    in_its_groups = popularity.where("ticker = 'WANTED' AND peer_group != 'holders of WANTED'")
+    shares = [row.share for row in in_its_groups.collect()]
+    suggested = suggestions.suggest(popularity, held).where("client_id = 'wide'").collect()
+    assert len(shares) == 31
+    assert suggested == [("wide", 1, "WANTED", pytest.approx(sum(shares)))]
+
+
 def test_suggestions_beat_popularity_in_a_wide_and_thinly_held_market(spark, tmp_path):
     chance = np.random.default_rng(0)
     lots = [
