@@ -79,20 +79,33 @@ def predict(models: DataFrame, origin: Column, days_ahead: int = DAYS_AHEAD) ->
 
     Day 0 has the last known price. The model takes a step on each workday and rests on weekends.
     """
-
-    @F.pandas_udf("array<double>")
-    def surprise_sums(weights: pd.Series, recent: pd.Series) -> pd.Series:
-        matrices = np.stack(weights.to_numpy()), np.stack(recent.to_numpy())
-        return pd.Series(list(autoregression_sums(*matrices, days_ahead)))
-
-    steps = _workdays_up_to(F.col("price_date")) - _workdays_up_to(origin)
-    growth = F.exp(steps * F.col("drift") + F.get("surprise_sums", steps))
     return (
-        spread(models, "ticker")
-        .withColumn("surprise_sums", surprise_sums("weights", "recent"))
+        _with_surprise_sums(spread(models, "ticker"), days_ahead)
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days_ahead))))
         .withColumn("price_date", F.date_add(origin, "day"))
-        .select(*models.columns, "day", "price_date", (F.col("last_price") * growth).alias("price"))
+        .select(*models.columns, "day", "price_date", _price(origin).alias("price"))
+    )
+
+
+def predict_held_out(models: DataFrame, origin: Column, held_out: DataFrame) -> DataFrame:
+    """Each ``actual_price`` that a path covers, with its ``predicted_price`` and ``naive_price``.
+
+    A model meets its ticker's prices before it is rolled forward. Spark would take whole paths to
+    be as small as their models, and collect them on the driver to broadcast them.
+    """
+    covered = held_out.where(F.date_diff("price_date", origin).between(0, DAYS_AHEAD))
+    actuals = F.collect_list(F.struct("price_date", "actual_price")).alias("actuals")
+    tested = covered.groupBy("ticker").agg(actuals).join(models.hint("merge"), "ticker")
+    return (
+        _with_surprise_sums(tested, DAYS_AHEAD)
+        .select("*", F.inline("actuals"))
+        .select(
+            "ticker",
+            "price_date",
+            "actual_price",
+            _price(origin).alias("predicted_price"),
+            F.col("last_price").alias("naive_price"),
+        )
     )
 
 
@@ -103,6 +116,21 @@ def forecast_prices(models: DataFrame, origin: Column) -> DataFrame:
     return paths.select(seq.alias("seq"), "ticker", "price_date", "price")
 
 
+def _with_surprise_sums(models: DataFrame, steps: int) -> DataFrame:
+    @F.pandas_udf("array<double>")
+    def surprise_sums(weights: pd.Series, recent: pd.Series) -> pd.Series:
+        matrices = np.stack(weights.to_numpy()), np.stack(recent.to_numpy())
+        return pd.Series(list(autoregression_sums(*matrices, steps)))
+
+    return models.withColumn("surprise_sums", surprise_sums("weights", "recent"))
+
+
+def _price(origin: Column) -> Column:
+    """A model's price on ``price_date``, from its ``surprise_sums``."""
+    steps = _workdays_up_to(F.col("price_date")) - _workdays_up_to(origin)
+    return F.col("last_price") * F.exp(steps * F.col("drift") + F.get("surprise_sums", steps))
+
+
 def _workdays_up_to(day: Column) -> Column:
     """A count that rises by one on every Monday to Friday."""
     weeks = F.floor((F.unix_date(day) - F.weekday(day)) / 7).cast("int")

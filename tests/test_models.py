@@ -209,6 +209,17 @@ def test_price_paths_cover_180_days_and_rival_the_last_price(spark, folders, fin
     assert held_out.test_rows > 0 and held_out.model_error <= 1.1 * held_out.naive_error
 
 
+def test_testing_price_paths_broadcasts_no_paths(spark, folders, monkeypatch):
+    plans = []
+
+    def keep_plan(outputs, subject, figures):
+        plans.append(figures._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(learning, "_report", keep_plan)
+    learning.forecast_price_paths(spark, folders["odd"])
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
 def test_sequence_models_learn_a_pattern_and_continue_it(spark):
     noise = np.random.default_rng(6).normal(0, 0.01, (40, 301))
     returns = noise.copy()
