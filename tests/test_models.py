@@ -363,6 +363,43 @@ def test_every_ticker_of_a_wide_client_nominates(spark):
     assert suggested == [("wide", 1, "WANTED", pytest.approx(sum(shares)))]
 
 
+def overlapping_portfolios(spark):
+    chance = np.random.default_rng(1)
+    pairs = [
+        (f"C{client}", f"T{ticker}")
+        for client in range(40)
+        for ticker in chance.choice(30, 1 + client % 30, replace=False)
+    ]
+    held = spark.createDataFrame(pairs, "client_id string, ticker string")
+    return held.coalesce(1).localCheckpoint()
+
+
+def test_ordinary_portfolios_store_no_row_per_tally_or_nomination(spark, monkeypatch):
+    held, store, stored = overlapping_portfolios(spark), suggestions.materialize, []
+
+    def keeping(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(suggestions, "materialize", keeping)
+    suggestions.suggest(suggestions.learn_popularity(held, suggestions.peer_groups(held)), held)
+    assert sum(rows.count() for rows in stored) < held.count()
+
+
+def test_splitting_wide_clients_and_large_groups_changes_no_suggestion(spark, monkeypatch):
+    held = overlapping_portfolios(spark)
+    members = suggestions.peer_groups(held).localCheckpoint()
+
+    def outcome():
+        popularity = suggestions.learn_popularity(held, members).localCheckpoint()
+        return sorted(popularity.collect()), sorted(suggestions.suggest(popularity, held).collect())
+
+    in_arrays = outcome()
+    monkeypatch.setattr(suggestions, "_LARGEST_TALLY", 150)
+    monkeypatch.setattr(suggestions, "_WIDEST_TO_CARRY", 8)
+    assert outcome() == in_arrays
+
+
 def test_suggestions_beat_popularity_in_a_wide_and_thinly_held_market(spark, tmp_path):
     chance = np.random.default_rng(0)
     lots = [
