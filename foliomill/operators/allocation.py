@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import skew_join, top_per_key, with_matches, without_matches
 from foliomill.distributed.tiles import spread
-from foliomill.distributed.vectors import dot, join_vectors, squared_length, weighted_sums
+from foliomill.distributed.vectors import dot, squared_length, weighted_sums
 from foliomill.functions.linear_algebra import ABSOLUTE_GAP, RELATIVE_GAP, shortest_mix
 from foliomill.functions.numbers import or_zero
 from foliomill.functions.rules import is_buy
@@ -78,7 +78,7 @@ def _solve(working: DataFrame, vectors: DataFrame, days: int) -> DataFrame:
         return pd.Series([shortest_mix(flat.reshape(-1, days)) for flat in matrices])
 
     members = F.sort_array(F.collect_list(F.struct("ticker", "vector"))).alias("members")
-    points = join_vectors(spread(materialize(working), *SHORTLIST), vectors, "ticker", days)
+    points = spread(skew_join(working, vectors, "ticker"), *SHORTLIST)
     problems = points.groupBy(*SHORTLIST).agg(members)
     weights = solve(F.flatten("members.vector")).alias("weight")
     solved = problems.select(*SHORTLIST, "members.ticker", weights)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from foliomill.operators import quotes
-from foliomill.plans import advice, book, market
+from foliomill.plans import advice, book, market, portfolios
 from foliomill.plans.advice_run import AdviceRun
 from foliomill.sources.inputs import read_inputs
 
@@ -95,3 +95,8 @@ def test_totals_per_client_meet_the_profiles_where_those_were_reduced(
     plan = plan_of(book.aum_breakdown(spark, folders["odd"]))
     assert len(re.findall(r"hashpartitioning\(client_id#\d+, \d+\)", plan)) == 2
     assert not re.search(r"hashpartitioning\(client_id#\d+, spare_join_key", plan)
+
+
+def test_an_allocation_forces_no_broadcast_of_the_returns(spark, folders, settings, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "Broadcast" not in plan_of(portfolios.min_variance_allocation(spark, folders["odd"]))
