@@ -1,15 +1,20 @@
 """Short arrays of doubles, such as one value per trading day, handled with built-in functions."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import skew_join
+from foliomill.storage.workspace import materialize
 
-LARGEST_BROADCAST_BYTES = 256 * 2**20
+# A broadcast passes through the driver, so only a few vectors travel that way.
+LARGEST_BROADCAST_BYTES = 4 * 2**20
 
 # Elements summed side by side in one aggregation. Many more would outgrow Spark's generated code.
 _BLOCK = 32
 _BYTES_PER_ELEMENT, _BYTES_PER_KEY = 8, 64
+_ROWS_PER_TILE, _TILES_PER_CORE = 5_000_000, 2
 
 
 def sparse_vector(position: str, value: Column | str) -> Column:
@@ -35,20 +40,60 @@ def dense_vector(sparse: str, length: Column | int, fill: float | None = None) -
     return F.when(F.size(sparse) == length, F.col(sparse)["value"]).otherwise(padded)
 
 
-def join_vectors(
-    rows: DataFrame, vectors: DataFrame, on: str, elements: int, gather_by: str | None = None
+def joined_block_sums(
+    rows: DataFrame, vectors: DataFrame, on: str, key: str, length: int, **sums: tuple[str, str]
 ) -> DataFrame:
-    """Join stored ``vectors``, of ``elements`` numbers a row, to narrow rows.
+    """Join narrow rows to stored ``vectors``, one per value of ``on``, and sum them per ``key``.
 
-    If their measured size allows it they are broadcast, so that rows stay where they are. With
-    ``gather_by`` the rows are first sorted into ranges of that column: those of one value then lie
-    together, or in a few tasks if they are very many, and can be summed before any shuffle.
+    Each of ``sums`` names a weight of the rows and a vector column. A key gets a row for each block
+    of elements, from ``start`` on; elements past ``length`` are null.
     """
-    size = vectors.count() * (elements * _BYTES_PER_ELEMENT + _BYTES_PER_KEY)
+    names = [vector for _, vector in sums.values()]
+    size = vectors.count() * (len(names) * length * _BYTES_PER_ELEMENT + _BYTES_PER_KEY)
+    vectors, blocks = vectors.select(on, *names), math.ceil(max(length, 1) / _BLOCK)
     if size > LARGEST_BROADCAST_BYTES:
-        return skew_join(rows, vectors, on)
-    placed = rows.repartitionByRange(gather_by, on) if gather_by else rows
-    return placed.join(F.broadcast(vectors), on)
+        grouped = _joined_in_tiles(rows, vectors, on, key, blocks).groupBy("tile", key, "block")
+    else:
+        pieces = F.broadcast(_in_blocks(vectors, blocks, names))
+        grouped = rows.repartitionByRange(key, on).join(pieces, on).groupBy(key, "block")
+    width = min(max(length, 1), _BLOCK)
+    summed = grouped.agg(*(_block_sums(*of, width, "0").alias(name) for name, of in sums.items()))
+    return summed.select(key, (F.col("block") * _BLOCK).alias("start"), *sums)
+
+
+def _joined_in_tiles(
+    rows: DataFrame, vectors: DataFrame, on: str, key: str, blocks: int
+) -> DataFrame:
+    """Join in one task per ``tile``: a share of the keys, and one ``block`` of their vectors.
+
+    A plain join would shuffle a copy of its vector with every row on the way to the sums. Here a
+    vector is shuffled once per share that needs it, and handed to the rows that sort behind it.
+    """
+    rows, names = materialize(rows), vectors.drop(on).columns
+    fewest_tiles = _TILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    shares = math.ceil(max(rows.count() / _ROWS_PER_TILE, fewest_tiles / blocks))
+    dealt = rows.withColumn("share", F.pmod(F.xxhash64(key), F.lit(shares)).cast("int"))
+    needed = dealt.groupBy(on).agg(F.collect_set("share").alias("share"))
+    copies = vectors.join(needed.hint("shuffle_hash"), on).withColumn("share", F.explode("share"))
+    tiles = (
+        _in_blocks(copies, blocks, names)
+        .unionByName(_in_blocks(dealt, blocks, []).withColumn("is_row", F.lit(True)), True)
+        .withColumn("tile", F.col("share") * blocks + F.col("block"))
+        .drop("share", "block")
+        .repartitionById(shares * blocks, "tile")
+    )
+    vector_first = Window.partitionBy("tile", on).orderBy(F.asc_nulls_first("is_row"))
+    so_far = vector_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    handed = tiles.withColumns({name: F.nth_value(name, 1).over(so_far) for name in names})
+    joined = handed.where(F.col("is_row") & F.isnotnull(names[0]))
+    return joined.withColumn("block", F.col("tile") % blocks)
+
+
+def _in_blocks(rows: DataFrame, blocks: int, vectors: list[str]) -> DataFrame:
+    """A copy of each row for every ``block``, with just that block of the named vectors."""
+    pieces = {name: F.slice(name, F.col("block") * _BLOCK + 1, _BLOCK) for name in vectors}
+    numbers = F.sequence(F.lit(0), F.lit(blocks - 1))
+    return rows.withColumn("block", F.explode(numbers)).withColumns(pieces)
 
 
 def weighted_sums(
@@ -72,8 +117,8 @@ def weighted_sums(
     )
 
 
-def _block_sums(weight: str, vector: str, width: int) -> Column:
-    sums = (f"sum(`{weight}` * get(`{vector}`, start + {offset}))" for offset in range(width))
+def _block_sums(weight: str, vector: str, width: int, start: str = "start") -> Column:
+    sums = (f"sum(`{weight}` * get(`{vector}`, {start} + {offset}))" for offset in range(width))
     return F.expr(f"array({', '.join(sums)})")
 
 

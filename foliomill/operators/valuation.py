@@ -2,17 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import Keys, skew_join, with_keys
-from foliomill.distributed.vectors import (
-    dense_vector,
-    join_vectors,
-    sparse_vector,
-    total,
-    weighted_sums,
-)
+from foliomill.distributed.vectors import dense_vector, joined_block_sums, sparse_vector, total
 from foliomill.functions.numbers import finite, sum_where
 from foliomill.operators.exposure import POSITION, position_values
 from foliomill.operators.prices import Calendar, filled_prices, price_series, return_vectors
@@ -96,17 +90,19 @@ def value_history(holdings: DataFrame, prices: DataFrame, days: int) -> DataFram
         .groupBy(*POSITION)
         .agg(F.count("*").alias("lots"), F.sum("units").alias("units"))
     )
-    sums = weighted_sums(
-        join_vectors(positions, vectors, "ticker", 2 * length, gather_by="client_id"),
-        ["client_id"],
+    sums = joined_block_sums(
+        positions,
+        vectors,
+        "ticker",
+        "client_id",
         length,
         priced_lots=("lots", "is_priced"),
         values=("units", "vector"),
     )
-    daily = sums.select("client_id", "values", F.posexplode("priced_lots").alias("offset", "lots"))
+    daily = sums.select("*", F.posexplode("priced_lots").alias("offset", "lots"))
     return daily.where("lots > 0").select(
         "client_id",
-        calendar.date_of(F.col("offset") + first_day).alias("price_date"),
+        calendar.date_of(F.col("start") + F.col("offset") + first_day).alias("price_date"),
         F.col("lots").alias("priced_lots"),
         F.get("values", F.col("offset")).alias("portfolio_value"),
     )
@@ -119,12 +115,24 @@ def value_at_risk(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     # A constant 1 after the returns makes the last sum the client's exposure.
     factors = materialize(vectors.select("ticker", F.array_append("returns", 1.0).alias("factors")))
     positions = position_values(holdings)
-    exposed = join_vectors(positions, factors, "ticker", days + 1, gather_by="client_id")
-    sums = weighted_sums(exposed, ["client_id"], days + 1, sums=("value", "factors"))
-    outcomes = sums.select(
+    blocks = joined_block_sums(
+        positions, factors, "ticker", "client_id", days + 1, sums=("value", "factors")
+    )
+
+    def worst(gains: Column) -> Column:
+        return F.slice(F.sort_array(gains), 1, tail_days).alias("worst_gains")
+
+    # A client's worst days are among the worst of their blocks, so only those are gathered.
+    days_left = days - F.col("start")
+    tails = blocks.select(
         "client_id",
-        F.get("sums", days).alias("exposure"),
-        F.slice(F.sort_array(F.slice("sums", 1, days)), 1, tail_days).alias("worst_gains"),
+        F.get("sums", days_left).alias("exposure"),
+        worst(F.slice("sums", 1, days_left)),
+    )
+    outcomes = (
+        tails.repartition("client_id")
+        .groupBy("client_id")
+        .agg(F.max("exposure").alias("exposure"), worst(F.flatten(F.collect_list("worst_gains"))))
     )
     return outcomes.select(
         "client_id",

@@ -180,3 +180,25 @@ def test_points_meet_exactly_the_ranges_that_hold_them(spark):
         if key == owner and low <= at < high
     ]
     assert within_ranges(rows, ranges.limit(0), "at", ["key"]).isEmpty()
+
+
+def test_many_vectors_are_summed_without_passing_through_the_driver(spark, settings):
+    settings(MANY_SMALL_TASKS)
+    length, tickers = 70, 10_000
+    vector = F.expr(f"transform(sequence(0, {length - 1}), at -> double(id + at)) AS vector")
+    stored = spark.range(tickers).select(F.col("id").alias("ticker"), vector)
+    lots = [(lot % 7, lot % 50 * 230, lot) for lot in range(200)]
+    rows = spark.createDataFrame(lots, "client long, ticker long, units long")
+    blocks = vectors.joined_block_sums(
+        rows, stored, "ticker", "client", length, sums=("units", "vector")
+    )
+    expected = Counter()
+    for (client, ticker, units), at in itertools.product(lots, range(length)):
+        expected[client, at] += units * (ticker + at) * (ticker < tickers)
+    assert dict(expected) == {
+        (block.client, at): value
+        for block in blocks.collect()
+        for at, value in enumerate(block.sums, block.start)
+        if value is not None
+    }
+    assert "Broadcast" not in blocks._jdf.queryExecution().executedPlan().toString()
