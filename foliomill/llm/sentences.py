@@ -62,13 +62,13 @@ def split_sentences(texts: pa.Array) -> Sentences:
     return Sentences(lowered, codes, np.cumsum(starts) - 1, text[starts], len(texts), adjoins)
 
 
-def joined_neighbours(sentences: Sentences) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct pairs of adjoining words as one word, and each pair's code and second place."""
-    second, words = np.flatnonzero(sentences.adjoins), sentences.vocabulary
+def joined_neighbours(sentences: Sentences, second: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words at these places joined to those before them: the distinct ones, and their codes."""
+    words = sentences.vocabulary
     pairs = sentences.code[second - 1].astype(int) << 32 | sentences.code[second]
     distinct, codes = np.unique(pairs, return_inverse=True)
     halves = words.take(distinct >> 32), words.take(distinct & 0xFFFFFFFF)
-    return pc.binary_join_element_wise(*halves, pa.scalar(b"", words.type)), codes, second
+    return pc.binary_join_element_wise(*halves, pa.scalar(b"", words.type)), codes
 
 
 def _in_pieces(letters: pa.Buffer, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ skips. "idiot" and "idxiot" thus stay close, where runs of adjacent characters w
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
 from itertools import product
 
 import numpy as np
@@ -21,6 +21,11 @@ DEGREE = 3
 
 _CODE_POINT_BITS = 21
 _SUBSEQUENCES_AT_ONCE = 2**13
+# A subsequence that crosses the seam of two joined words reaches this far into either.
+_SEAM = MOST_SKIPPED + 2
+_CLASS_BITS = 6
+# Ceilings are raised by this factor, which is far more than single precision can lose.
+_ROUNDING_ALLOWANCE = 1.01
 
 
 class LandmarkKernel:
@@ -29,7 +34,7 @@ class LandmarkKernel:
     def __init__(self, landmarks: pa.Array):
         self.size = len(landmarks)
         empty = (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
-        parts = [(words[row], keys, weights) for words, row, keys, weights in _profiles(landmarks)]
+        parts = [(of[row], keys, weights) for of, row, keys, weights, _ in _profiles(landmarks)]
         landmark, keys, weights = map(np.concatenate, zip(empty, *parts))
         order = np.argsort(keys, kind="stable")
         self._landmark, self._weights = landmark[order], weights[order]
@@ -39,7 +44,10 @@ class LandmarkKernel:
 
     def blocks(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """A few words at a time: their numbers, and their kernel values with every landmark."""
-        for numbers, row, keys, weights in _profiles(words):
+        return ((numbers, values) for numbers, values, _ in self._blocks_and_norms(words))
+
+    def _blocks_and_norms(self, words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        for numbers, row, keys, weights, norms in _profiles(words):
             at = np.searchsorted(self._keys, keys)
             counts = np.where(self._keys[at] == keys, self._counts[at], 0)
             postings = np.repeat(self._first[at] - np.cumsum(counts) + counts, counts)
@@ -48,7 +56,7 @@ class LandmarkKernel:
             products = np.repeat(weights, counts) * self._weights[postings]
             cosines = np.bincount(cells, products, len(numbers) * self.size).astype(np.float32)
             values = reduce(np.multiply, [cosines] * DEGREE)
-            yield numbers, values.reshape(len(numbers), self.size)
+            yield numbers, values.reshape(len(numbers), self.size), norms
 
     def values(self, words: pa.Array) -> np.ndarray:
         """The kernel matrix, with a row per word and a column per landmark."""
@@ -64,11 +72,75 @@ class LandmarkKernel:
             sums[numbers] = np.einsum("ij,j->i", values, coefficients.astype(np.float32))
         return sums
 
+    def weights_and_pulls(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
+        """In two rows, each word's ``weighted`` value and its pull (see ``JoinCeiling``)."""
+        sums, coefficients = np.zeros((2, len(words))), coefficients.astype(np.float32)
+        raising = np.maximum(coefficients, 0)
+        for numbers, values, norms in self._blocks_and_norms(words):
+            sums[0, numbers] = np.einsum("ij,j->i", values, coefficients)
+            sums[1, numbers] = np.einsum("ij,j->i", values, raising) ** (1 / DEGREE) * norms
+        return sums
+
+    def subsequence_pulls(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The code points of the landmarks' subsequences in three rows, and the pull of each."""
+        terms = np.maximum(coefficients, 0)[self._landmark] * self._weights**DEGREE
+        pulls = np.add.reduceat(terms, self._first[:-1]) ** (1 / DEGREE)
+        shifts = _CODE_POINT_BITS * np.array([[2], [1], [0]])
+        return self._keys[:-1] >> shifts & 2**_CODE_POINT_BITS - 1, pulls
+
+
+class JoinCeiling:
+    """An upper bound on the weighted kernel value of two words joined, at a small part of its cost.
+
+    The *pull* of some subsequences is the ``DEGREE``-norm of their inner products with the
+    landmarks, weighted by the positive coefficients. Those of a joined word lie in one of its
+    halves or cross the seam, so by the triangle inequality its pull is at most the sum of theirs.
+    """
+
+    def __init__(self, kernel: LandmarkKernel, coefficients: np.ndarray):
+        letters, pulls = kernel.subsequence_pulls(coefficients)
+        alphabet = np.unique(letters)
+        # Class 0 is in no landmark. Characters that share a class count as the worst of them.
+        self._classes = np.zeros(alphabet.max(initial=0) + 2, np.int32)
+        self._classes[alphabet] = 1 + np.arange(len(alphabet)) % (2**_CLASS_BITS - 1)
+        self._pulls = np.zeros(2 ** (3 * _CLASS_BITS), np.float32)
+        np.maximum.at(self._pulls, _class_key(*self._classes[letters]), pulls)
+
+    def of_pairs(
+        self, words: pa.Array, pulls: np.ndarray, left: np.ndarray, right: np.ndarray
+    ) -> np.ndarray:
+        """The ceiling of each pair, given as numbers among the ``words`` that have these pulls."""
+        codes, spaces = characters(words)
+        classes, lengths = self._classes.take(codes, mode="clip"), np.diff(spaces)
+        depth = np.arange(_SEAM)[:, None]
+        endings = classes.take(spaces[1:] - 1 - depth, mode="clip") * (depth < lengths)
+        openings = classes.take(spaces[:-1] + 1 + depth, mode="clip") * (depth < lengths)
+        seam = [*endings[::-1].take(left, axis=1), *openings.take(right, axis=1)]
+        pull = (pulls[left] + pulls[right]).astype(np.float32)
+        places, decays = _patterns(2 * _SEAM)
+        for shape, decay in zip(places.T, decays.tolist()):
+            if shape[0] < _SEAM <= shape[2]:
+                pull += decay * self._pulls.take(_class_key(*(seam[at] for at in shape)))
+        joined = lengths[left] + lengths[right]
+        least_norms = np.array([_least_norm(n) for n in range(joined.max(initial=0) + 1)])
+        return _ROUNDING_ALLOWANCE * reduce(np.multiply, [pull / least_norms[joined]] * DEGREE)
+
+
+def _class_key(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    return (first << _CLASS_BITS | second) << _CLASS_BITS | third
+
+
+@cache
+def _least_norm(length: int) -> float:
+    """The norm of a word of this length in which no subsequence repeats."""
+    return np.linalg.norm(_patterns(length)[1])
+
 
 def _profiles(words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     """Per block of equally long words: their numbers, and the row, key and weight of subsequences.
 
-    A word has a space at either end, and its weights have length 1.
+    A word has a space at either end, and its weights have length 1. Last come the norms that they
+    were divided by.
     """
     codes, spaces = characters(words)
     lengths = np.diff(spaces) + 1
@@ -85,7 +157,8 @@ def _profiles(words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
             row = np.repeat(np.arange(len(numbers)), len(decays))
             distinct = np.flatnonzero(run_starts(row, keys))
             row, weights = row[distinct], np.add.reduceat(decays[order].ravel(), distinct)
-            yield numbers, row, keys[distinct], weights / np.sqrt(np.bincount(row, weights**2))[row]
+            norms = np.sqrt(np.bincount(row, weights**2))
+            yield numbers, row, keys[distinct], weights / norms[row], norms
 
 
 def _patterns(length: int) -> tuple[np.ndarray, np.ndarray]:

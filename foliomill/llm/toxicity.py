@@ -5,7 +5,7 @@ Nyström method replaces it by a few hundred features, a word's kernel values wi
 which a linear machine is trained on labelled sentences. A sentence's margin is then a sum over its
 words. An insult may be split by a space, so every pair of neighbouring words is also read as one
 word, and the sentence counts by its worst reading. Scoring evaluates the kernel once per distinct
-word and pair.
+word, and for the few pairs that an upper bound cannot prove to leave the score as it is.
 """
 
 from collections.abc import Callable
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from foliomill.llm.samples import labelled_sample
 from foliomill.llm.sentences import Sentences, joined_neighbours, split_sentences, telling_words
-from foliomill.llm.string_kernel import LandmarkKernel
+from foliomill.llm.string_kernel import JoinCeiling, LandmarkKernel
 from foliomill.llm.words import as_list, per_text, remembering
 
 # The margin of a sentence that is like no landmark. Fixing it keeps unfamiliar text from being
@@ -68,7 +68,7 @@ def train_toxicity(
     chosen = _landmarks(sentences, toxic, telling, landmarks)
     kernel = LandmarkKernel(chosen)
     coefficients = _fit_sentences(kernel, chosen, sentences, toxic, telling, random)
-    evidence = _evidence(sentences, lambda words: kernel.weighted(words, coefficients))
+    evidence = _evidence(sentences, _toxicity_meter(kernel, coefficients)(sentences))
     return ToxicityModel(chosen, coefficients, _fit_logistic(evidence, toxic))
 
 
@@ -80,12 +80,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     """
 
     def start_task() -> Callable[[pa.Array], pa.Array]:
-        kernel = LandmarkKernel(model.landmarks)
-        weigh = remembering(lambda words: pa.array(kernel.weighted(words, model.coefficients)))
+        measure = _toxicity_meter(LandmarkKernel(model.landmarks), model.coefficients)
 
         def scores(texts: pa.Array) -> pa.Array:
             sentences = split_sentences(texts)
-            evidence = _evidence(sentences, lambda words: weigh(words).to_numpy())
+            evidence = _evidence(sentences, measure(sentences))
             return pa.array(_logistic(np.einsum("ij,j->i", evidence, model.calibration)))
 
         return scores
@@ -185,20 +184,40 @@ def _margins(sentences: Sentences, word_weights: np.ndarray) -> np.ndarray:
     return np.bincount(sentences.sentence, word_weights[sentences.code]) + _BIAS
 
 
-def _worst_margins(sentences: Sentences, weigh: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
-    """Each sentence's greatest margin: as it stands, or with any two neighbours read as one."""
-    weights, (joined, pair, second) = weigh(sentences.vocabulary), joined_neighbours(sentences)
-    margins, sentence = _margins(sentences, weights), sentences.sentence[second]
-    apart = weights[sentences.code[second]]
-    apart += weights[sentences.code[second - 1]] * (sentences.sentence[second - 1] == sentence)
-    np.maximum.at(margins, sentence, margins[sentence] - apart + weigh(joined)[pair])
-    return margins
+def _toxicity_meter(
+    kernel: LandmarkKernel, coefficients: np.ndarray
+) -> Callable[[Sentences], np.ndarray]:
+    """A function that gives each sentence's greatest margin, or 0 if that is more.
 
-
-def _evidence(sentences: Sentences, weigh: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+    A sentence is read as it stands, and with any two neighbours as one word.
+    """
+    ceiling = JoinCeiling(kernel, coefficients)
+
+    @remembering
+    def describe(words: pa.Array) -> pa.Array:
+        columns = list(kernel.weights_and_pulls(words, coefficients))
+        return pa.StructArray.from_arrays(columns, ["weight", "pull"])
+
+    def measure(sentences: Sentences) -> np.ndarray:
+        weights, pulls = (field.to_numpy() for field in describe(sentences.vocabulary).flatten())
+        margins, second = _margins(sentences, weights), np.flatnonzero(sentences.adjoins)
+        left, right = sentences.code[second - 1], sentences.code[second]
+        sentence, toxicity = sentences.sentence[second], np.maximum(margins, 0)
+        apart = weights[right] + weights[left] * (sentences.sentence[second - 1] == sentence)
+        rest = margins[sentence] - apart
+        at_most = rest + ceiling.of_pairs(sentences.vocabulary, pulls, left, right)
+        may_count = at_most >= toxicity[sentence]
+        joined, pair = joined_neighbours(sentences, second[may_count])
+        readings = rest[may_count] + kernel.weighted(joined, coefficients)[pair]
+        np.maximum.at(toxicity, sentence[may_count], readings)
+        return toxicity
+
+    return measure
+
+
+def _evidence(sentences: Sentences, toxicity: np.ndarray) -> np.ndarray:
     """Per text: 1, and the greatest, the total and the share of its sentences' toxicity."""
     text, n_texts = sentences.text_of_sentence, sentences.n_texts
-    toxicity = np.maximum(_worst_margins(sentences, weigh), 0)
     greatest, total = np.zeros(n_texts), np.bincount(text, toxicity, n_texts)
     np.maximum.at(greatest, text, np.minimum(toxicity, 1))
     share = total / np.maximum(np.bincount(text, minlength=n_texts), 1)

@@ -8,14 +8,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foliomill.llm import words
+from foliomill.llm import toxicity, words
 from foliomill.llm.arrays import clipped, covered, expanded, gaps_between
 from foliomill.llm.compact_windows import compact_windows
 from foliomill.llm.flow import Arc, cheapest_flow
 from foliomill.llm.fm_index import FMIndex, suffix_array
-from foliomill.llm.string_kernel import DEGREE, GAP_DECAY, MOST_SKIPPED, LandmarkKernel
+from foliomill.llm.sentences import split_sentences
+from foliomill.llm.string_kernel import DEGREE, GAP_DECAY, MOST_SKIPPED, JoinCeiling, LandmarkKernel
 from foliomill.llm.wavelet import WaveletMatrix
-from tests.llm.made_up import plain_words, spaced_words
+from tests.llm.made_up import plain_words, prose, spaced_words
 
 patient = settings(deadline=None, max_examples=60)
 intervals = st.lists(st.tuples(st.integers(0, 30), st.integers(1, 8)), max_size=12)
@@ -157,3 +158,37 @@ def test_the_string_kernel_sums_over_all_shared_subsequences(spelled):
     norm = {word: inner(word, word) ** 0.5 for word in spelled}
     expected = [[(inner(a, b) / norm[a] / norm[b]) ** DEGREE for b in spelled[:2]] for a in spelled]
     assert np.allclose(LandmarkKernel(encoded[:2]).values(encoded), expected, atol=1e-6)
+
+
+@patient
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=8), st.integers(-3, 3), max_size=4),
+    st.lists(st.text("abé語", min_size=1, max_size=6), min_size=1, max_size=5),
+)
+def test_no_joined_pair_outweighs_its_ceiling(landmarks, spelled):
+    def encoded(strings):
+        return pa.array([string.encode() for string in strings], pa.large_binary())
+
+    kernel = LandmarkKernel(encoded(landmarks))
+    coefficients = np.fromiter(landmarks.values(), float)
+    left, right = np.indices((len(spelled), len(spelled))).reshape(2, -1)
+    pulls = kernel.weights_and_pulls(encoded(spelled), coefficients)[1]
+    ceilings = JoinCeiling(kernel, coefficients).of_pairs(encoded(spelled), pulls, left, right)
+    joined = encoded(map("".join, product(spelled, repeat=2)))
+    assert (kernel.weighted(joined, coefficients) <= ceilings).all()
+
+
+def test_only_pairs_that_can_raise_a_score_meet_the_kernel(monkeypatch):
+    # The split insult is made up for the test.
+    texts = [prose(500, 0).encode(), b"what a block head"]
+    kernel = LandmarkKernel(pa.array([b"blockhead"], pa.large_binary()))
+    weigh, weighed = kernel.weighted, []
+
+    def recording(joined, coefficients):
+        weighed.extend(joined.to_pylist())
+        return weigh(joined, coefficients)
+
+    monkeypatch.setattr(kernel, "weighted", recording)
+    found = toxicity._toxicity_meter(kernel, np.array([2.0]))(split_sentences(pa.array(texts)))
+    assert not found[:-1].any() and found[-1] == pytest.approx(0.8, abs=1e-5)
+    assert weighed == [b"blockhead"]
