@@ -2,9 +2,11 @@
 
 Shingles are ordered by how rare they are. Two passages that are alike must share one of their few
 rarest shingles, their *prefix* (Xiao et al., "Efficient similarity joins for near duplicate
-detection", 2008). A common sentence amid new text is in no prefix, and so makes no pairs. Each
-unmatched start tries the holders of its prefix from the earliest on, in growing batches, until one
-is alike or none is left.
+detection", 2008). A common sentence amid new text is in no prefix, and so makes no pairs. The
+later that shingle comes in a prefix, the less is left to share, and the smaller the other passage
+must be: that limit is its *room*. Holders are listed by shingle, size and room, so texts that share
+a line just too short to be a passage never meet. Each unmatched start tries the lists that fit it
+from the earliest holder on, in growing batches, until one is alike or none is left.
 """
 
 from collections.abc import Iterator
@@ -14,7 +16,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.distributed.joins import skew_join, with_matches
@@ -28,12 +30,11 @@ _FIRST_HOLDERS, _GROWTH = 8, 8
 _SHINGLES_AT_ONCE, _ROWS_AT_ONCE = 2**14, 2**12
 _SLACK = 1e-9
 
-# Passages in which no shingle repeats are equally large, so they share one from the heads of their
-# prefixes. The lowest bits of a key tell the kind of place that its shingle has.
-_HEAD, _TAIL, _REPETITIVE = range(3)
-_KINDS_MEET = np.array([[1, 0, 1], [0, 0, 1], [1, 1, 1]], bool)
-
-_KEYS = "stretch long, doc_id long, key long, asks boolean, low long, high long"
+_LIST = ["shingle", "size", "room"]
+_KEYS = (
+    "stretch long, doc_id long, shingle long, size long, room long, asks boolean, "
+    "low long, high long"
+)
 _FOUND = "stretch long, doc_id long, source_id long, shift long, first long, end long"
 
 
@@ -44,11 +45,7 @@ def further_matches(stretches: DataFrame, likeness: Likeness) -> DataFrame:
     each of its starts is ``unmatched``.
     """
     keys = materialize(_keys(stretches, likeness))
-    asking = keys.where("asks").drop("asks")
-    held = with_matches(keys.where("NOT asks"), asking, "key")
-    held = materialize(held.selectExpr("key", "doc_id AS source_id", "low", "stretch AS source"))
-    holders = materialize(numbered(held, ["key"], ["source_id", "low", "source"], "place"))
-    holders = holders.drop("low")
+    asking, holders = _fitting_lists(keys.where("asks"), keys.where("NOT asks"))
 
     found = stretches.sparkSession.createDataFrame([], f"{_FOUND}, similarity double").limit(0)
     tried, reach = 0, _FIRST_HOLDERS
@@ -63,8 +60,24 @@ def further_matches(stretches: DataFrame, likeness: Likeness) -> DataFrame:
     return found.drop("stretch")
 
 
+def _fitting_lists(asking: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each asker with every list that may hold a match, and those lists' holders by ``place``."""
+
+    def fits(own: Column) -> Column:
+        return (F.col("size") <= own["room"]) & (own["size"] <= F.col("room"))
+
+    asking = asking.withColumn("own", F.struct("size", "room")).drop("size", "room", "asks")
+    wishes = asking.groupBy("shingle").agg(F.collect_set("own").alias("wishes"))
+    held = skew_join(held, wishes, "shingle").where(F.exists("wishes", fits))
+    held = materialize(held.selectExpr(*_LIST, "doc_id AS source_id", "low", "stretch AS source"))
+    holders = materialize(numbered(held, _LIST, ["source_id", "low", "source"], "place"))
+    lists = holders.where("place = 0").select(*_LIST, "source_id")
+    met = skew_join(asking, lists, "shingle").where(fits(F.col("own"))).where("source_id < doc_id")
+    return materialize(met.drop("own", "source_id")), holders.drop("low")
+
+
 def _with_earlier(asking: DataFrame, holders: DataFrame) -> DataFrame:
-    return skew_join(asking, holders, "key").where("source_id < doc_id")
+    return skew_join(asking, holders, _LIST).where("source_id < doc_id")
 
 
 def _open_starts(stretches: DataFrame, found: DataFrame, *columns: str) -> DataFrame:
@@ -119,26 +132,29 @@ def _prefix_keys(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[pa.Recor
     in_prefix = fresh & (remaining >= np.ceil(least * size).astype(np.int32)[:, None])
     start += (batch["first"].to_numpy() - bounds[:-1])[row]
     unmatched = batch["unmatched"].flatten().to_numpy(zero_copy_only=False)
+    bits, passage_bits = width.bit_length(), len(passages).bit_length()
 
     for asks, shared, wanted in ((False, uses > 0, True), (True, is_old, unmatched)):
         shared = shared[ranked][passages] & fresh
         possible = wanted & (shared.sum(axis=1) >= least * size)
         passage, place = np.nonzero(shared & in_prefix & possible[:, None])
-        kind = np.where(remaining[passage, place] * (1 + least) >= 2 * least * width, _HEAD, _TAIL)
-        kind[size[passage] < width] = _REPETITIVE
-        if asks:
-            entry, kind = np.nonzero(_KINDS_MEET[kind])
-            passage, place = passage[entry], place[entry]
-        entries = np.sort((passages[passage, place].astype(int) << 2 | kind) << 32 | passage)
-        code, passage = entries >> 32, entries & 0xFFFFFFFF
-        opens = run_starts(code)
+        room = remaining[passage, place] * (1 + 1 / max(least, _SLACK)) - size[passage]
+        code = passages[passage, place].astype(int) << bits | size[passage]
+        code = code << bits | np.minimum(room, width).astype(int)
+        entries = np.sort(code << passage_bits | passage)
+        code, passage = entries >> passage_bits, entries & 2**passage_bits - 1
+        # A holder is listed once per size, with its greatest room.
+        opens = run_starts(code if asks else code >> bits)
+        code, opens = code[np.roll(opens, -1)], np.flatnonzero(opens)
         keys = {
             "stretch": batch["stretch"].take(row[passage[opens]]),
             "doc_id": batch["doc_id"].take(row[passage[opens]]),
-            "key": shingles[ranked[code[opens] >> 2]] & ~3 | code[opens] & 3,
-            "asks": np.full(opens.sum(), asks),
-            "low": start[passage[opens]],
-            "high": start[passage[np.roll(opens, -1)]],
+            "shingle": shingles[ranked[code >> 2 * bits]],
+            "size": code >> bits & 2**bits - 1,
+            "room": code & 2**bits - 1,
+            "asks": np.full(len(opens), asks),
+            "low": start[np.minimum.reduceat(passage, opens)],
+            "high": start[np.maximum.reduceat(passage, opens)],
         }
         yield pa.record_batch(keys)
 

@@ -1,8 +1,10 @@
 """Repeated passages against a comparison of all windows."""
 
+import random
+
 import pytest
 
-from foliomill.llm import jobs, window_pointers, words
+from foliomill.llm import jobs, passage_search, window_pointers, words
 from foliomill.llm.compact_windows import Likeness
 from foliomill.llm.passages import remove_passages, repeated_passages
 from tests.llm.made_up import documents, odd_rows, prose, spaced_words, unordered
@@ -103,6 +105,52 @@ def test_a_source_is_found_behind_many_holders_that_are_not_alike(spark):
     assert passages.where("doc_id = 84").collect() == [(84, 0, 50, 83, 0, 50, 45 / 47)]
 
 
+def test_texts_that_share_a_line_just_short_of_a_passage_are_not_paired(spark, monkeypatch):
+    # Made up for the test: a stutter before the line shrinks a passage, until two such are alike.
+    line, rows = prose(44, 0), []
+    for doc_id in range(120):
+        opening = prose(9, 1000 + doc_id) if doc_id % 2 else " ".join([f"um{doc_id}"] * 6)
+        rows.append((doc_id, f"{opening} {f'own{doc_id} ' * (doc_id % 2)}{line}"))
+    compare, compared = passage_search._compared, []
+
+    def counting(pairs, *others):
+        compared.append(pairs.select("stretch", "source").distinct().count())
+        return compare(pairs, *others)
+
+    monkeypatch.setattr(passage_search, "_compared", counting)
+    passages = repeated_passages(documents(spark, rows)).collect()
+    assert {p[1:] for p in passages} == {(0, 50, 0, 0, 50, 0.8)}
+    assert {p.doc_id for p in passages} == set(range(2, 120, 2))
+    assert sum(compared) == 0
+
+
+def test_the_exact_search_matches_brute_force_for_passages_of_every_size(spark):
+    likeness, chance = Likeness(passage_words=20), random.Random(0)
+    width, common = likeness.width, chance.choices(range(40), k=30)
+    texts = [
+        [chance.randrange(60) if chance.random() < 0.15 else shingle for shingle in common]
+        for _ in range(60)
+    ]
+    sets = {
+        (doc_id, start): set(text[start : start + width])
+        for doc_id, text in enumerate(texts)
+        for start in range(len(text) - width + 1)
+    }
+    expected = {
+        place
+        for place, own in sets.items()
+        if any(at[0] < place[0] and len(own & s) / len(own | s) >= 0.8 for at, s in sets.items())
+    }
+    stretches = spark.createDataFrame(
+        [(n, n, 0, text, [True] * (len(text) - width + 1)) for n, text in enumerate(texts)],
+        "stretch long, doc_id long, first long, shingles array<long>, unmatched array<boolean>",
+    )
+    found = passage_search.further_matches(stretches.coalesce(1).localCheckpoint(), likeness)
+    starts = [(m.doc_id, start) for m in found.collect() for start in range(m.first, m.end)]
+    assert 100 < len(expected) < len(sets) - 100
+    assert sorted(starts) == sorted(expected)
+
+
 @pytest.mark.parametrize("batch_bytes", [3000, 10**7])
 def test_a_crowd_of_copies_is_linked_to_its_first(spark, monkeypatch, batch_bytes):
     monkeypatch.setattr(words, "BATCH_BYTES", batch_bytes)
