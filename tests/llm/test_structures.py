@@ -190,5 +190,6 @@ def test_only_pairs_that_can_raise_a_score_meet_the_kernel(monkeypatch):
 
     monkeypatch.setattr(kernel, "weighted", recording)
     found = toxicity._toxicity_meter(kernel, np.array([2.0]))(split_sentences(pa.array(texts)))
-    assert not found[:-1].any() and found[-1] == pytest.approx(0.8, abs=1e-5)
+    others = weigh(pa.array([b"what", b"a"], pa.large_binary()), np.array([2.0])).sum()
+    assert not found[:-1].any() and found[-1] == pytest.approx(0.8 + others, abs=1e-5)
     assert weighed == [b"blockhead"]
