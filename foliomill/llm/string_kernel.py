@@ -11,8 +11,9 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from foliomill.llm.arrays import run_starts
+from foliomill.llm.arrays import owners, run_starts
 from foliomill.llm.words import characters
 
 GAP_DECAY, MOST_SKIPPED = 0.6, 2
@@ -24,6 +25,8 @@ _SUBSEQUENCES_AT_ONCE = 2**13
 # A subsequence that crosses the seam of two joined words reaches this far into either.
 _SEAM = MOST_SKIPPED + 2
 _CLASS_BITS = 6
+# More groups of landmarks make a word's ceiling closer, and costlier in proportion.
+_GROUPS = 32
 # Ceilings are raised by this factor, which is far more than single precision can lose.
 _ROUNDING_ALLOWANCE = 1.01
 
@@ -33,6 +36,7 @@ class LandmarkKernel:
 
     def __init__(self, landmarks: pa.Array):
         self.size = len(landmarks)
+        self._alphabetical = pc.sort_indices(landmarks).to_numpy()
         empty = (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
         parts = [(of[row], keys, weights) for of, row, keys, weights, _ in _profiles(landmarks)]
         landmark, keys, weights = map(np.concatenate, zip(empty, *parts))
@@ -82,11 +86,18 @@ class LandmarkKernel:
         return sums
 
     def subsequence_pulls(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The code points of the landmarks' subsequences in three rows, and the pull of each."""
+        """The code points of the landmarks' subsequences in three rows, and a row of pulls of each.
+
+        There is a pull on each group of landmarks that follow each other in alphabetical order.
+        """
+        raising = self._alphabetical[coefficients[self._alphabetical] > 0]
+        group = np.zeros(self.size, int)
+        group[raising] = np.arange(len(raising)) * _GROUPS // max(len(raising), 1)
         terms = np.maximum(coefficients, 0)[self._landmark] * self._weights**DEGREE
-        pulls = np.add.reduceat(terms, self._first[:-1]) ** (1 / DEGREE)
+        sums = np.zeros((len(self._keys) - 1, _GROUPS), np.float32)
+        np.add.at(sums, (owners(self._first), group[self._landmark]), terms)
         shifts = _CODE_POINT_BITS * np.array([[2], [1], [0]])
-        return self._keys[:-1] >> shifts & 2**_CODE_POINT_BITS - 1, pulls
+        return self._keys[:-1] >> shifts & 2**_CODE_POINT_BITS - 1, sums ** (1 / DEGREE)
 
 
 class JoinCeiling:
@@ -103,8 +114,13 @@ class JoinCeiling:
         # Class 0 is in no landmark. Characters that share a class count as the worst of them.
         self._classes = np.zeros(alphabet.max(initial=0) + 2, np.int32)
         self._classes[alphabet] = 1 + np.arange(len(alphabet)) % (2**_CLASS_BITS - 1)
-        self._pulls = np.zeros(2 ** (3 * _CLASS_BITS), np.float32)
-        np.maximum.at(self._pulls, _class_key(*self._classes[letters]), pulls)
+        keys, row = np.unique(_class_key(*self._classes[letters]), return_inverse=True)
+        # Row 0 is for the subsequences that are in no landmark.
+        self._rows = np.zeros(2 ** (3 * _CLASS_BITS), np.int32)
+        self._rows[keys] = 1 + np.arange(len(keys))
+        self._group_pulls = np.zeros((1 + len(keys), _GROUPS), np.float32)
+        np.maximum.at(self._group_pulls, 1 + row, pulls)
+        self._pulls = np.linalg.norm(self._group_pulls, DEGREE, axis=1)[self._rows]
 
     def of_pairs(
         self, words: pa.Array, pulls: np.ndarray, left: np.ndarray, right: np.ndarray
@@ -125,6 +141,21 @@ class JoinCeiling:
         least_norms = np.array([_least_norm(n) for n in range(joined.max(initial=0) + 1)])
         return _ROUNDING_ALLOWANCE * reduce(np.multiply, [pull / least_norms[joined]] * DEGREE)
 
+    def of_joined(self, words: pa.Array) -> np.ndarray:
+        """A closer and costlier ceiling, for pairs that are spelled out as one word each.
+
+        Pulls are added within each group of landmarks only, so a word gains little from being a bit
+        like several unrelated ones.
+        """
+        codes, spaces = characters(words)
+        classes, ceilings = self._classes.take(codes, mode="clip"), np.zeros(len(words))
+        for numbers, letters, places, decays in _equally_long(classes, spaces):
+            rows = self._rows.take(_class_key(*letters[places]))
+            weights = (decays / _least_norm(len(letters))).astype(np.float32)
+            pulls = np.tensordot(weights, self._group_pulls.take(rows, axis=0), 1)
+            ceilings[numbers] = reduce(np.multiply, [pulls] * DEGREE).sum(axis=1)
+        return _ROUNDING_ALLOWANCE * ceilings
+
 
 def _class_key(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
     return (first << _CLASS_BITS | second) << _CLASS_BITS | third
@@ -142,7 +173,20 @@ def _profiles(words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     A word has a space at either end, and its weights have length 1. Last come the norms that they
     were divided by.
     """
-    codes, spaces = characters(words)
+    for numbers, letters, places, decays in _equally_long(*characters(words)):
+        first, second, third = letters.astype(int)[places]
+        keys = ((first << _CODE_POINT_BITS | second) << _CODE_POINT_BITS | third).T
+        order = np.argsort(keys, axis=1)
+        keys = np.take_along_axis(keys, order, axis=1).ravel()
+        row = np.repeat(np.arange(len(numbers)), len(decays))
+        distinct = np.flatnonzero(run_starts(row, keys))
+        row, weights = row[distinct], np.add.reduceat(decays[order].ravel(), distinct)
+        norms = np.sqrt(np.bincount(row, weights**2))
+        yield numbers, row, keys[distinct], weights / norms[row], norms
+
+
+def _equally_long(codes: np.ndarray, spaces: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per block of such words: their numbers, a column of codes for each, and their patterns."""
     lengths = np.diff(spaces) + 1
     for length in np.unique(lengths):
         places, decays = _patterns(length)
@@ -150,15 +194,7 @@ def _profiles(words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         step = max(_SUBSEQUENCES_AT_ONCE // len(decays), 1)
         for start in range(0, len(alike), step):
             numbers = alike[start : start + step]
-            first, second, third = (codes[spaces[numbers, None] + at].astype(int) for at in places)
-            keys = (first << _CODE_POINT_BITS | second) << _CODE_POINT_BITS | third
-            order = np.argsort(keys, axis=1)
-            keys = np.take_along_axis(keys, order, axis=1).ravel()
-            row = np.repeat(np.arange(len(numbers)), len(decays))
-            distinct = np.flatnonzero(run_starts(row, keys))
-            row, weights = row[distinct], np.add.reduceat(decays[order].ravel(), distinct)
-            norms = np.sqrt(np.bincount(row, weights**2))
-            yield numbers, row, keys[distinct], weights / norms[row], norms
+            yield numbers, codes.take(spaces[numbers] + np.arange(length)[:, None]), places, decays
 
 
 def _patterns(length: int) -> tuple[np.ndarray, np.ndarray]:

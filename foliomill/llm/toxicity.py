@@ -5,7 +5,8 @@ Nyström method replaces it by a few hundred features, a word's kernel values wi
 which a linear machine is trained on labelled sentences. A sentence's margin is then a sum over its
 words. An insult may be split by a space, so every pair of neighbouring words is also read as one
 word, and the sentence counts by its worst reading. Scoring evaluates the kernel once per distinct
-word, and for the few pairs that an upper bound cannot prove to leave the score as it is.
+word, and for the few pairs that neither a rough nor a closer upper bound proves to leave the score
+as it is.
 """
 
 from collections.abc import Callable
@@ -203,12 +204,15 @@ def _toxicity_meter(
         margins, second = _margins(sentences, weights), np.flatnonzero(sentences.adjoins)
         left, right = sentences.code[second - 1], sentences.code[second]
         sentence, toxicity = sentences.sentence[second], np.maximum(margins, 0)
-        apart = weights[right] + weights[left] * (sentences.sentence[second - 1] == sentence)
-        rest = margins[sentence] - apart
+        holds_both = sentences.sentence[second - 1] == sentence
+        rest = margins[sentence] - (weights[right] + weights[left] * holds_both)
         at_most = rest + ceiling.of_pairs(sentences.vocabulary, pulls, left, right)
         may_count = at_most >= toxicity[sentence]
         joined, pair = joined_neighbours(sentences, second[may_count])
-        readings = rest[may_count] + kernel.weighted(joined, coefficients)[pair]
+        sentence, rest = sentence[may_count], rest[may_count]
+        may_count = rest + ceiling.of_joined(joined)[pair] >= toxicity[sentence]
+        undecided, pair = np.unique(pair[may_count], return_inverse=True)
+        readings = rest[may_count] + kernel.weighted(joined.take(undecided), coefficients)[pair]
         np.maximum.at(toxicity, sentence[may_count], readings)
         return toxicity
 

@@ -16,7 +16,7 @@ from foliomill.llm.fm_index import FMIndex, suffix_array
 from foliomill.llm.sentences import split_sentences
 from foliomill.llm.string_kernel import DEGREE, GAP_DECAY, MOST_SKIPPED, JoinCeiling, LandmarkKernel
 from foliomill.llm.wavelet import WaveletMatrix
-from tests.llm.made_up import plain_words, prose, spaced_words
+from tests.llm.made_up import odd_rows, plain_words, prose, spaced_words
 
 patient = settings(deadline=None, max_examples=60)
 intervals = st.lists(st.tuples(st.integers(0, 30), st.integers(1, 8)), max_size=12)
@@ -176,6 +176,8 @@ def test_no_joined_pair_outweighs_its_ceiling(landmarks, spelled):
     ceilings = JoinCeiling(kernel, coefficients).of_pairs(encoded(spelled), pulls, left, right)
     joined = encoded(map("".join, product(spelled, repeat=2)))
     assert (kernel.weighted(joined, coefficients) <= ceilings).all()
+    closer = JoinCeiling(kernel, coefficients).of_joined(joined)
+    assert (kernel.weighted(joined, coefficients) <= closer).all()
 
 
 def test_only_pairs_that_can_raise_a_score_meet_the_kernel(monkeypatch):
@@ -193,3 +195,36 @@ def test_only_pairs_that_can_raise_a_score_meet_the_kernel(monkeypatch):
     others = weigh(pa.array([b"what", b"a"], pa.large_binary()), np.array([2.0])).sum()
     assert not found[:-1].any() and found[-1] == pytest.approx(0.8 + others, abs=1e-5)
     assert weighed == [b"blockhead"]
+
+
+def test_a_pair_that_is_a_bit_like_several_landmarks_does_not_meet_the_kernel(monkeypatch):
+    kernel = LandmarkKernel(pa.array([b"blocks", b"header", b"lockheed"], pa.large_binary()))
+    coefficients, weigh, weighed = np.full(3, 2.0), kernel.weighted, []
+
+    def recording(joined, coefficients):
+        weighed.extend(joined.to_pylist())
+        return weigh(joined, coefficients)
+
+    monkeypatch.setattr(kernel, "weighted", recording)
+    # The split words are made up for the test.
+    sentences = split_sentences(pa.array([b"bloc khead", b"lock heed"]))
+    harmless, toxic = toxicity._toxicity_meter(kernel, coefficients)(sentences)
+    assert harmless == 0 < toxic and weighed == [b"lockheed"]
+
+
+@pytest.mark.parametrize("n_landmarks", [0, 1, 300])
+def test_ceilings_leave_every_score_exactly_as_it_is(monkeypatch, n_landmarks):
+    random = np.random.default_rng(n_landmarks)
+    # Made-up words in more characters than the ceilings tell apart.
+    foreign = ["".join(map(chr, word)) for word in random.integers(0x4E00, 0x4E80, (100, 4))]
+    landmarks = list(dict.fromkeys([*foreign, *prose(500, 1).split()]))[:n_landmarks]
+    kernel = LandmarkKernel(pa.array([word.encode() for word in landmarks], pa.large_binary()))
+    coefficients = random.uniform(-1, 2, n_landmarks)
+    texts = [text or "" for _, text, _ in odd_rows()] + [f"{w[:2]} {w[2:]}" for w in foreign]
+    sentences = split_sentences(pa.array([text.encode() for text in texts]))
+
+    found = toxicity._toxicity_meter(kernel, coefficients)(sentences)
+    for bound in ("of_pairs", "of_joined"):
+        monkeypatch.setattr(JoinCeiling, bound, lambda *given: np.full(len(given[-1]), np.inf))
+    assert np.array_equal(found, toxicity._toxicity_meter(kernel, coefficients)(sentences))
+    assert found.any() == (coefficients > 1.2).any()
