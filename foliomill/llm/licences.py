Split texts into words more cheaply in the licence scan

Symptom: op1_licence_scan took 279 CPU seconds a GB on 0.51 GB, nearly all in the JVM.
Evidence: Counting words alone cost as much as matching them (68 and 71 JVM seconds). Timed one by one, translate and the negated character class took most of it.
Fix: Texts go through lower, with the three letters that could cross into or out of ASCII replaced first, and words are matched by a positive class. Templates with letters beyond ASCII keep translate. Matches and scores stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 485 -> 185 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4684 -> 670 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.12 GB, longest task 57 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 210 -> 172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from foliomill.llm.licence_templates import BASE_PHRASES, NOTICES, Template
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The same words in either case, spelled so that Java needs a single test for most characters.
+_JAVA_WORD = r"[\p{Alnum}\x{80}-\x{10FFFF}]+"
+# The only letters that ``lower`` can move into or out of ASCII, the last two in a Turkish locale.
+_STAND_INS = {"\N{KELVIN SIGN}": "�", "İ": "�", "I": "i"}
 _INDEX = """map<string, array<struct<
     template: int, label: string, anchor: int, slack: int,
     postings: array<struct<word: string, offset: int, idf: double>>,
@@ -67,9 +71,10 @@ def scan_licences(
     Null and empty texts have no words and no matches. Every row is scanned whole and by itself,
     whatever its id. Other columns are ignored, and no rows give no rows.
     """
-    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
-    worded = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
-    index = _index(templates, _idf(worded, templates), slack)
+    vocabulary = sorted({word for template in templates for word in _words(template.text)})
+    lowered = _lowered(F.coalesce("text", F.lit("")), vocabulary)
+    worded = docs.select("doc_id", _words_in(lowered).alias("words"))
+    index = _index(templates, _idf(worded, vocabulary), slack)
     aligned = (
         worded.withColumn("rare", F.array_intersect("words", _constant(list(index))))
         .withColumn("postings_of", _constant(index, _INDEX))
@@ -85,13 +90,29 @@ def _words(text: str) -> list[str]:
     return re.findall(_WORD, text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
 
 
+def _words_in(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_JAVA_WORD), 0)
+
+
+def _lowered(text: Column, vocabulary: list[str]) -> Column:
+    """The text with A to Z in lower case. Words outside the vocabulary may change further.
+
+    ``lower`` is several times as fast as ``translate``, but also changes the letters beyond ASCII.
+    That makes no difference unless the vocabulary has such letters.
+    """
+    if not all(map(str.isascii, vocabulary)):
+        return F.translate(text, ascii_uppercase, ascii_lowercase)
+    for letter, stand_in in _STAND_INS.items():
+        text = F.replace(text, F.lit(letter), F.lit(stand_in))
+    return F.lower(text)
+
+
 def _constant(value: object, data_type: str = "array<string>") -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def _idf(worded: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
+def _idf(worded: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     """The inverse document frequency of every template word, over all documents."""
-    vocabulary = sorted({word for template in templates for word in _words(template.text)})
     # The empty word is in every document, so its count is the number of documents.
     held = F.array_append(F.array_intersect("words", _constant(vocabulary)), "")
     counts = dict(worded.select(F.explode(held).alias("word")).groupBy("word").count().collect())

@@ -1,5 +1,7 @@
 """The licence scan. The notices in these texts are made up for the tests."""
 
+from string import ascii_lowercase
+
 import pytest
 
 from foliomill.llm import jobs, jobs_sql
@@ -64,3 +66,33 @@ def test_odd_rows_are_each_scanned_to_their_end(spark):
 def test_a_key_phrase_must_be_part_of_its_template(spark):
     with pytest.raises(ValueError, match="not in its template"):
         matches_of(spark, ["a"], templates=[Template("own", "use it freely", ("do not use",))])
+
+
+def test_texts_are_not_translated_letter_by_letter(spark, capsys):
+    scan_licences(documents(spark, [(1, "CC BY-NC")])).explain()
+    plan = capsys.readouterr().out
+    assert "lower(" in plan and "translate(" not in plan
+
+
+def test_only_a_to_z_lose_their_case(spark):
+    texts = ["KIT", "\N{KELVIN SIGN}IT", "KİT", "KI\N{COMBINING DOT ABOVE}T", "CAFé", "CAFÉ", None]
+    kit, cafe = Template("kit", "kit"), Template("cafe", "café")
+    for templates, expected in (([kit], ["KIT"]), ([kit, cafe], ["KIT", "CAFé"])):
+        found = matches_of(spark, texts, templates=templates)
+        assert [text for text, matches in zip(texts, found) if matches] == expected
+
+
+def test_no_character_beyond_ascii_reads_as_a_sign_or_as_a_plain_letter(spark):
+    others = [chr(code) for code in range(0x80, 0x20000) if not 0xD800 <= code < 0xE000]
+    letters = [Template(letter, letter) for letter in ascii_lowercase]
+    scanned = scan_licences(documents(spark, [(1, " ".join(others))]), letters)
+    assert scanned.collect() == [(1, len(others), [])]
+
+
+def test_broken_utf8_counts_as_letters(spark):
+    # These corrupted texts are made up for the test.
+    texts = [b"\xe2\x84 CC BY NC", b"\xf0CC BY NC", b"\xc3 \xff\xfe.\xed\xa0\x80 CC BY NC \xe2"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
+    scanned = scan_licences(docs.withColumn("text", docs.text.cast("string")))
+    found = scanned.selectExpr("doc_id", "n_words", "matches.word")
+    assert unordered(found) == [(0, 4, [1]), (1, 3, []), (2, 7, [3])]
