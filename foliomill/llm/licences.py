Read each text once in the licence scan

Symptom: op1_licence_scan still took 173 CPU seconds a GB on 0.51 GB.
Evidence: Two stages each read, lowered and split the whole corpus, one to count words (42 JVM seconds) and one to match them (45).
Fix: One pass stores each text's word count and licence words, with their places only where a template's key words all occur. Counting and matching read that small table, so on a cluster the scan now needs spark.checkpoint.dir like the other jobs. Matches and scores stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 485 -> 185 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4684 -> 670 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.12 GB, longest task 57 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 210 -> 172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,10 +1,10 @@
 """Finding licence notices through a positional index of their rare words, in Spark SQL alone.
 
-One pass counts the documents that hold each licence word. Each template is then filed under the
-rarest word of its key phrases, which every match must contain. The second pass looks up those words
-in each document, aligns the template's other postings by their position relative to it, and checks
-the key phrases. The index has the size of the templates and is a constant of the plan, so no
-document is shuffled.
+The texts are read once, and only their licence words are stored. From those, one pass counts the
+documents that hold each word. Each template is then filed under the rarest word of its key phrases,
+which every match must contain. The second pass looks up those words in each document, aligns the
+template's other postings by their position relative to it, and checks the key phrases. The index
+has the size of the templates and is a constant of the plan, so no document is shuffled.
 """
 
 import json
@@ -17,12 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.llm.licence_templates import BASE_PHRASES, NOTICES, Template
+from foliomill.storage.workspace import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The same words in either case, spelled so that Java needs a single test for most characters.
 _JAVA_WORD = r"[\p{Alnum}\x{80}-\x{10FFFF}]+"
 # The only letters that ``lower`` can move into or out of ASCII, the last two in a Turkish locale.
 _STAND_INS = {"\N{KELVIN SIGN}": "�", "İ": "�", "I": "i"}
+# Holds the place of a word that no template has. Those of the templates are all in lower case.
+_OTHER_WORD = "X"
 _INDEX = """map<string, array<struct<
     template: int, label: string, anchor: int, slack: int,
     postings: array<struct<word: string, offset: int, idf: double>>,
@@ -72,18 +75,43 @@ def scan_licences(
     whatever its id. Other columns are ignored, and no rows give no rows.
     """
     vocabulary = sorted({word for template in templates for word in _words(template.text)})
-    lowered = _lowered(F.coalesce("text", F.lit("")), vocabulary)
-    worded = docs.select("doc_id", _words_in(lowered).alias("words"))
-    index = _index(templates, _idf(worded, vocabulary), slack)
+    outlined = materialize(_outlined(docs, templates, vocabulary))
+    index = _index(templates, _idf(outlined, vocabulary), slack)
     aligned = (
-        worded.withColumn("rare", F.array_intersect("words", _constant(list(index))))
+        outlined.withColumn("words", _words_in("outline"))
+        .withColumn("rare", F.array_intersect("words", _constant(list(index))))
         .withColumn("postings_of", _constant(index, _INDEX))
         .withColumn("alignments", F.expr(_ALIGNMENTS))
         .withColumn("alignments", F.expr(_VERIFIED))
     )
     matches = F.array_sort(F.filter(F.expr(_SCORED), lambda match: match["score"] >= least_score))
-    n_words = F.size("words").cast("long")
-    return aligned.select("doc_id", n_words.alias("n_words"), matches.alias("matches"))
+    return aligned.select("doc_id", "n_words", matches.alias("matches"))
+
+
+def _outlined(docs: DataFrame, templates: Sequence[Template], vocabulary: list[str]) -> DataFrame:
+    """Per row: ``doc_id``, ``n_words``, the template words ``held``, and the text's ``outline``.
+
+    An outline has the template words in their places, and a placeholder for every other word. It is
+    empty unless the text holds all words of some template's key phrases, as every match must.
+    """
+    key_words = [_words(" ".join(_key_phrases(template))) for template in templates]
+    may_match = F.exists(
+        _constant(key_words, "array<array<string>>"),
+        lambda words: F.forall(words, lambda word: F.array_contains("held", word)),
+    )
+    places = F.transform("words", lambda word: F.when(word.isin(vocabulary), word))
+    lowered = _lowered(F.coalesce("text", F.lit("")), vocabulary)
+    worded = docs.select("doc_id", _words_in(lowered).alias("words"))
+    return worded.withColumn("held", F.array_intersect("words", _constant(vocabulary))).select(
+        "doc_id",
+        F.size("words").cast("long").alias("n_words"),
+        "held",
+        F.when(may_match, F.array_join(places, " ", _OTHER_WORD)).otherwise("").alias("outline"),
+    )
+
+
+def _key_phrases(template: Template) -> Sequence[str]:
+    return template.key_phrases or [template.text]
 
 
 def _words(text: str) -> list[str]:
@@ -111,11 +139,11 @@ def _constant(value: object, data_type: str = "array<string>") -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def _idf(worded: DataFrame, vocabulary: list[str]) -> dict[str, float]:
+def _idf(outlined: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     """The inverse document frequency of every template word, over all documents."""
     # The empty word is in every document, so its count is the number of documents.
-    held = F.array_append(F.array_intersect("words", _constant(vocabulary)), "")
-    counts = dict(worded.select(F.explode(held).alias("word")).groupBy("word").count().collect())
+    held = F.array_append("held", "")
+    counts = dict(outlined.select(F.explode(held).alias("word")).groupBy("word").count().collect())
     return {
         word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0)))
         for word in vocabulary
@@ -126,7 +154,7 @@ def _index(templates: Sequence[Template], idf: dict[str, float], slack: int) ->
     index: dict[str, list] = {}
     for number, template in enumerate(templates):
         words = _words(template.text)
-        phrases = [_placed(phrase, words) for phrase in template.key_phrases or [template.text]]
+        phrases = [_placed(phrase, words) for phrase in _key_phrases(template)]
         mandatory = [p["offset"] + step for p in phrases for step in range(len(p["words"]))]
         anchor = max(mandatory, key=[idf[word] for word in words].__getitem__)
         postings = [{"word": word, "offset": at, "idf": idf[word]} for at, word in enumerate(words)]

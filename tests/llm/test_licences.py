@@ -68,10 +68,37 @@ def test_a_key_phrase_must_be_part_of_its_template(spark):
         matches_of(spark, ["a"], templates=[Template("own", "use it freely", ("do not use",))])
 
 
-def test_texts_are_not_translated_letter_by_letter(spark, capsys):
+def test_texts_are_not_translated_letter_by_letter(spark, capsys, monkeypatch):
+    monkeypatch.setattr("foliomill.llm.licences.materialize", lambda rows: rows)
     scan_licences(documents(spark, [(1, "CC BY-NC")])).explain()
     plan = capsys.readouterr().out
-    assert "lower(" in plan and "translate(" not in plan
+    assert plan.count("lower(") == 1 and "translate(" not in plan
+
+
+def test_each_text_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([(1, GRANT), (1, "no notice"), (None, None)], 1)
+    scanned = scan_licences(spark.createDataFrame(rows.map(counted), "doc_id long, text string"))
+    found = scanned.select("doc_id", "matches.label")
+    assert unordered(found) == unordered([(1, ["mit"]), (1, []), (None, [])])
+    assert reads.value == 3
+
+
+def test_only_licence_words_are_stored_and_their_places_only_if_they_may_match(spark):
+    scanned = scan_licences(documents(spark, [(1, "Photo: CC BY-NC, 1999"), (2, "Photo by me")]))
+    stored = spark.read.parquet(*scanned.inputFiles()).select("held", "outline")
+    assert unordered(stored) == [(["by"], ""), (["cc", "by", "nc"], "X cc by nc X")]
+
+
+def test_the_placeholder_of_other_words_matches_no_template(spark):
+    templates = [Template("x", "X licence")]
+    found = matches_of(spark, ["x, any licence", "X licence"], templates=templates)
+    assert [len(matches) for matches in found] == [0, 1]
 
 
 def test_only_a_to_z_lose_their_case(spark):
