@@ -1,6 +1,7 @@
 """Short arrays of doubles, such as one value per trading day, handled with built-in functions."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from foliomill.storage.workspace import materialize
 # A broadcast passes through the driver, so only a few vectors travel that way.
 LARGEST_BROADCAST_BYTES = 4 * 2**20
 
-# Elements summed side by side in one aggregation. Many more would outgrow Spark's generated code.
+# Elements summed side by side in one aggregation, unless wider blocks save shuffling.
 _BLOCK = 32
-_BYTES_PER_ELEMENT, _BYTES_PER_KEY = 8, 64
+# Spark generates no code for a step with over 100 columns, and the keys count too.
+_MOST_SUMS = 96
+_BYTES_PER_ELEMENT, _BYTES_PER_KEY, _BYTES_PER_COMPRESSED_ROW = 8, 64, 32
 _ROWS_PER_TILE, _TILES_PER_CORE = 5_000_000, 2
 
 
@@ -48,36 +51,94 @@ def joined_block_sums(
     Each of ``sums`` names a weight of the rows and a vector column. A key gets a row for each block
     of elements, from ``start`` on; elements past ``length`` are null.
     """
-    names = [vector for _, vector in sums.values()]
-    size = vectors.count() * (len(names) * length * _BYTES_PER_ELEMENT + _BYTES_PER_KEY)
-    vectors, blocks = vectors.select(on, *names), math.ceil(max(length, 1) / _BLOCK)
-    if size > LARGEST_BROADCAST_BYTES:
-        grouped = _joined_in_tiles(rows, vectors, on, key, blocks).groupBy("tile", key, "block")
+    names, length = [vector for _, vector in sums.values()], max(length, 1)
+    vectors, n_vectors = vectors.select(on, *names), vectors.count()
+    if n_vectors * _vector_bytes(len(names) * length) > LARGEST_BROADCAST_BYTES:
+        rows = materialize(rows)
+        n_rows, n_keys = rows.agg(F.count("*"), F.approx_count_distinct(key)).first()
+        sizes = _Sizes(n_rows, n_keys, n_vectors, length, len(names))
+        shares, width = _tiling(sizes, rows.sparkSession.sparkContext.defaultParallelism)
+        joined = _joined_in_tiles(rows, vectors, on, key, sizes, shares, width)
+        grouped = joined.groupBy("tile", key, "block")
     else:
-        pieces = F.broadcast(_in_blocks(vectors, blocks, names))
+        width = min(length, _BLOCK)
+        pieces = F.broadcast(_in_blocks(vectors, length, width, names))
         grouped = rows.repartitionByRange(key, on).join(pieces, on).groupBy(key, "block")
-    width = min(max(length, 1), _BLOCK)
     summed = grouped.agg(*(_block_sums(*of, width, "0").alias(name) for name, of in sums.items()))
-    return summed.select(key, (F.col("block") * _BLOCK).alias("start"), *sums)
+    return summed.select(key, (F.col("block") * width).alias("start"), *sums)
+
+
+class _Sizes(NamedTuple):
+    """The numbers of rows, keys and vectors in a join, and the length and number of its sums."""
+
+    rows: int
+    keys: int
+    vectors: int
+    length: int
+    sums: int
+
+
+def _tiling(sizes: _Sizes, cores: int) -> tuple[int, int]:
+    """The number of shares and the width of the blocks with which the least is shuffled.
+
+    Rows are copied once per block, and vectors once per share. Wider blocks get more shares, until
+    a tile holds no more rows, vectors and sums, in bytes, than one with the narrowest blocks.
+    """
+
+    def blocks(width: int) -> int:
+        return math.ceil(sizes.length / width)
+
+    def fewest_shares(width: int) -> int:
+        return math.ceil(max(sizes.rows / _ROWS_PER_TILE, _TILES_PER_CORE * cores / blocks(width)))
+
+    def copied(shares: int, width: int) -> int:
+        return min(shares * sizes.vectors, sizes.rows) * _vector_bytes(sizes.sums * width)
+
+    def shuffled(shares: int, width: int) -> int:
+        return blocks(width) * (sizes.rows * _BYTES_PER_COMPRESSED_ROW + copied(shares, width))
+
+    def held(shares: int, width: int) -> float:
+        # Spark keeps a partial and a final table of the sums.
+        summed = 2 * sizes.keys * _vector_bytes(sizes.sums * width)
+        return (sizes.rows * _BYTES_PER_KEY + copied(shares, width) + summed) / shares
+
+    narrowest, widest = min(sizes.length, _BLOCK), max(_MOST_SUMS // sizes.sums, _BLOCK)
+    tilings = [(fewest_shares(narrowest), narrowest)]
+    for count in range(blocks(widest), blocks(narrowest)):
+        width = math.ceil(sizes.length / count)
+        shares = fewest_shares(width)
+        while held(shares, width) > held(*tilings[0]):
+            shares += 1
+        tilings.append((shares, width))
+    return min(tilings, key=lambda tiling: shuffled(*tiling))
+
+
+def _vector_bytes(elements: int) -> int:
+    return elements * _BYTES_PER_ELEMENT + _BYTES_PER_KEY
 
 
 def _joined_in_tiles(
-    rows: DataFrame, vectors: DataFrame, on: str, key: str, blocks: int
+    rows: DataFrame, vectors: DataFrame, on: str, key: str, sizes: _Sizes, shares: int, width: int
 ) -> DataFrame:
     """Join in one task per ``tile``: a share of the keys, and one ``block`` of their vectors.
 
     A plain join would shuffle a copy of its vector with every row on the way to the sums. Here a
-    vector is shuffled once per share that needs it, and handed to the rows that sort behind it.
+    vector is shuffled at most once per share, and handed to the rows that sort behind it.
     """
-    rows, names = materialize(rows), vectors.drop(on).columns
-    fewest_tiles = _TILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    shares = math.ceil(max(rows.count() / _ROWS_PER_TILE, fewest_tiles / blocks))
+    names, blocks = vectors.drop(on).columns, math.ceil(sizes.length / width)
     dealt = rows.withColumn("share", F.pmod(F.xxhash64(key), F.lit(shares)).cast("int"))
-    needed = dealt.groupBy(on).agg(F.collect_set("share").alias("share"))
-    copies = vectors.join(needed.hint("shuffle_hash"), on).withColumn("share", F.explode("share"))
+    n_needed = dealt.agg(F.approx_count_distinct(F.xxhash64(on, "share"))).first()[0]
+    # Finding the shares that need each vector shuffles all vectors once, so it must save more.
+    if shares * sizes.vectors - n_needed > sizes.vectors:
+        needed = dealt.groupBy(on).agg(F.collect_set("share").alias("share"))
+        addressed = vectors.join(needed.hint("shuffle_hash"), on)
+    else:
+        addressed = vectors.withColumn("share", F.sequence(F.lit(0), F.lit(shares - 1)))
+    copies = addressed.withColumn("share", F.explode("share"))
+    marked = dealt.withColumn("is_row", F.lit(True))
     tiles = (
-        _in_blocks(copies, blocks, names)
-        .unionByName(_in_blocks(dealt, blocks, []).withColumn("is_row", F.lit(True)), True)
+        _in_blocks(copies, sizes.length, width, names)
+        .unionByName(_in_blocks(marked, sizes.length, width, []), True)
         .withColumn("tile", F.col("share") * blocks + F.col("block"))
         .drop("share", "block")
         .repartitionById(shares * blocks, "tile")
@@ -89,10 +150,10 @@ def _joined_in_tiles(
     return joined.withColumn("block", F.col("tile") % blocks)
 
 
-def _in_blocks(rows: DataFrame, blocks: int, vectors: list[str]) -> DataFrame:
+def _in_blocks(rows: DataFrame, length: int, width: int, vectors: list[str]) -> DataFrame:
     """A copy of each row for every ``block``, with just that block of the named vectors."""
-    pieces = {name: F.slice(name, F.col("block") * _BLOCK + 1, _BLOCK) for name in vectors}
-    numbers = F.sequence(F.lit(0), F.lit(blocks - 1))
+    pieces = {name: F.slice(name, F.col("block") * width + 1, width) for name in vectors}
+    numbers = F.sequence(F.lit(0), F.lit(math.ceil(length / width) - 1))
     return rows.withColumn("block", F.explode(numbers)).withColumns(pieces)
 
 

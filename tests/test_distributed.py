@@ -202,3 +202,43 @@ def test_many_vectors_are_summed_without_passing_through_the_driver(spark, setti
         if value is not None
     }
     assert "Broadcast" not in blocks._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("tickers, joins", [(40, 0), (400, 1)])
+def test_many_rows_are_copied_into_few_blocks(spark, as_if_large, monkeypatch, tickers, joins):
+    monkeypatch.setattr(vectors, "_TILES_PER_CORE", 0)
+    monkeypatch.setattr(vectors, "_ROWS_PER_TILE", 8000)
+    length = 101
+    vector = F.expr(f"transform(sequence(0, {length - 1}), at -> double(id + at)) AS vector")
+    stored = spark.range(tickers).select(F.col("id").alias("ticker"), vector)
+    lots = [(10 + lot % 99, lot % 40, lot) for lot in range(20_000)]
+    lots += [(None, 1, 5), (None, 1, 5), (7, None, 5), (8, -1, 5), (9, 1, None)]
+    rows = spark.createDataFrame(lots, "client long, ticker long, units long")
+    blocks = vectors.joined_block_sums(
+        rows, stored, "ticker", "client", length, sums=("units", "vector")
+    )
+    # Vectors are matched with their shares beforehand only if most of them are not needed.
+    assert blocks._jdf.queryExecution().executedPlan().toString().count("Join") == joins
+    expected, found = Counter(), blocks.collect()
+    for (client, ticker, units), at in itertools.product(lots[:-3], range(length)):
+        expected[client, at] += units * (ticker + at)
+    assert dict(expected) == {
+        (block.client, at): value
+        for block in found
+        for at, value in enumerate(block.sums, block.start)
+        if value is not None
+    }
+    assert Counter(block.client for block in found) == dict.fromkeys([*range(9, 109), None], 2)
+
+
+@pytest.mark.parametrize("rows", [10**6, 10**8, 10**10])
+def test_tiles_multiply_with_the_rows_instead_of_growing(rows):
+    def tile_bytes(keys, tickers, shares, width):
+        pieces = 2 * keys + min(shares * tickers, rows)
+        return (64 * rows + (64 + 8 * width) * pieces) / shares
+
+    for keys, tickers in itertools.product([rows, rows // 10], [5000, rows // 50]):
+        shares, width = vectors._tiling(vectors._Sizes(rows, keys, tickers, 250, 1), cores=4)
+        assert width <= vectors._MOST_SUMS and rows / shares <= vectors._ROWS_PER_TILE
+        narrow = tile_bytes(keys, tickers, max(rows // vectors._ROWS_PER_TILE, 1), vectors._BLOCK)
+        assert tile_bytes(keys, tickers, shares, width) <= narrow
