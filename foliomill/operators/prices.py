@@ -30,6 +30,8 @@ USUAL_MOVES_ON_A_SPLIT, ROUNDING_ON_A_SPLIT = 4, 0.005
 # Entries after which an exponential average restarts its sums. Powers of the decay over this many
 # entries stay within a double, and are so small that only the previous stretch carries over.
 _EMA_STRETCH = 2048
+# Prices have few repeats up to this many rows per ticker and day: overall, and for any one ticker.
+_FEW_ROWS_PER_DAY, _FEW_ROWS_PER_DAY_OF_A_TICKER = 1.2, 10
 
 
 class Calendar:
@@ -72,8 +74,17 @@ def by_date() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("price_date")
 
 
-def price_series(prices: DataFrame) -> DataFrame:
-    """``(ticker, price_date, price)`` with each day's last delivered positive price."""
+def price_series(prices: DataFrame, few_repeats: bool = False) -> DataFrame:
+    """``(ticker, price_date, price)`` with each day's last delivered positive price.
+
+    With ``few_repeats``, rows go straight to their ticker's task without being reduced first. A
+    window by ticker that follows then needs no shuffle of its own.
+    """
+    if few_repeats:
+        next_date = F.lead("price_date").over(by_date().orderBy("price_date", "seq"))
+        is_last = ~next_date.eqNullSafe(F.col("price_date"))
+        last = _usable(prices).withColumn("is_last", is_last).where("is_last")
+        return last.select("ticker", "price_date", F.expr("IF(seq IS NULL, NULL, price) AS price"))
     last_price = F.max_by("price", "seq").alias("price")
     return _usable(prices).groupBy("ticker", "price_date").agg(last_price)
 
@@ -155,9 +166,11 @@ def return_vectors(prices: DataFrame) -> tuple[DataFrame, int]:
     has none.
     """
     usable = _usable(prices)
-    starts = materialize(usable.groupBy("ticker").agg(F.min("price_date").alias("first_date")))
+    first_date = F.min("price_date").alias("first_date")
+    starts = materialize(usable.groupBy("ticker").agg(first_date, F.count("*").alias("n_rows")))
     calendar = Calendar(skew_join(usable, starts, "ticker").where("price_date > first_date"))
-    returns = with_keys(with_returns(price_series(prices)), "daily_return")
+    series = price_series(prices, _has_few_repeats(usable, starts, len(calendar) + 1))
+    returns = with_keys(with_returns(series), "daily_return")
     tickers = (
         calendar.with_day_no(returns)
         .groupBy("ticker")
@@ -170,6 +183,15 @@ def return_vectors(prices: DataFrame) -> tuple[DataFrame, int]:
     return tickers.withColumn("returns", dense_vector("returns", len(calendar), 0.0)), len(calendar)
 
 
+def _has_few_repeats(usable: DataFrame, tickers: DataFrame, days: int) -> bool:
+    """Whether reducing prices per day would drop few rows, given the ``n_rows`` of the tickers."""
+    if not tickers.where(F.col("n_rows") > _FEW_ROWS_PER_DAY_OF_A_TICKER * days).isEmpty():
+        return False
+    distinct = F.approx_count_distinct(F.xxhash64("ticker", "price_date"))
+    n_rows, n_distinct = usable.agg(F.count("*"), distinct).first()
+    return n_rows <= _FEW_ROWS_PER_DAY * n_distinct
+
+
 def indicators(series: DataFrame) -> DataFrame:
     """Each entry's return, its two moving averages, and its exponential moving average."""
     entry_no = F.row_number().over(by_date()) - 1

@@ -4,6 +4,7 @@ import itertools
 import random
 import statistics
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -242,3 +243,33 @@ def test_tiles_multiply_with_the_rows_instead_of_growing(rows):
         assert width <= vectors._MOST_SUMS and rows / shares <= vectors._ROWS_PER_TILE
         narrow = tile_bytes(keys, tickers, max(rows // vectors._ROWS_PER_TILE, 1), vectors._BLOCK)
         assert tile_bytes(keys, tickers, shares, width) <= narrow
+
+
+@pytest.mark.parametrize(
+    "repeats, tickers_repeated, shuffles", [(100, 400, 1), (300, 1, 2), (4000, 400, 2)]
+)
+def test_prices_are_shuffled_once_unless_many_repeat(spark, repeats, tickers_repeated, shuffles):
+    def delivered(first, count, tickers):
+        return spark.range(first, first + count).selectExpr(
+            "id AS seq",
+            f"'T' || id div 10 % {tickers} AS ticker",
+            "date_from_unix_date(int(id % 10)) AS price_date",
+            "id + 1D AS price",
+        )
+
+    rows = delivered(0, 4000, 400).union(delivered(4000, repeats, tickers_repeated))
+    returns, days = prices.return_vectors(rows)
+    plan = returns._jdf.queryExecution().executedPlan().toString()
+    assert (days, plan.count("Exchange hashpartitioning")) == (9, shuffles)
+
+
+@pytest.mark.parametrize("few_repeats", [False, True])
+def test_a_series_has_each_days_last_usable_price(spark, few_repeats):
+    one, two, three = (date(2023, 1, day) for day in (1, 2, 3))
+    cells = [(2, "A", one, 2.0), (1, "A", one, 9.0), (3, "A", one, None), (4, "A", one, -1.0)]
+    cells += [(5, "A", two, 3.0), (5, "A", two, 3.0), (None, "A", two, 8.0), (6, "A", None, 4.0)]
+    cells += [(None, "A", three, 7.0), (7, None, one, 5.0), (8, None, one, 6.0), (9, "B", one, 0.0)]
+    rows = spark.createDataFrame(cells, "seq long, ticker string, price_date date, price double")
+    expected = [("A", one, 2.0), ("A", two, 3.0), ("A", three, None), (None, one, 6.0)]
+    assert Counter(prices.price_series(rows, few_repeats).collect()) == Counter(expected)
+    assert prices.price_series(rows.limit(0), few_repeats).isEmpty()
