@@ -55,8 +55,7 @@ def joined_block_sums(
     vectors, n_vectors = vectors.select(on, *names), vectors.count()
     if n_vectors * _vector_bytes(len(names) * length) > LARGEST_BROADCAST_BYTES:
         rows = materialize(rows)
-        n_rows, n_keys = rows.agg(F.count("*"), F.approx_count_distinct(key)).first()
-        sizes = _Sizes(n_rows, n_keys, n_vectors, length, len(names))
+        sizes = _Sizes(rows.count(), n_vectors, length, len(names))
         shares, width = _tiling(sizes, rows.sparkSession.sparkContext.defaultParallelism)
         joined = _joined_in_tiles(rows, vectors, on, key, sizes, shares, width)
         grouped = joined.groupBy("tile", key, "block")
@@ -69,10 +68,9 @@ def joined_block_sums(
 
 
 class _Sizes(NamedTuple):
-    """The numbers of rows, keys and vectors in a join, and the length and number of its sums."""
+    """The numbers of rows and vectors in a join, and the length and number of its sums."""
 
     rows: int
-    keys: int
     vectors: int
     length: int
     sums: int
@@ -82,7 +80,7 @@ def _tiling(sizes: _Sizes, cores: int) -> tuple[int, int]:
     """The number of shares and the width of the blocks with which the least is shuffled.
 
     Rows are copied once per block, and vectors once per share. Wider blocks get more shares, until
-    a tile holds no more rows, vectors and sums, in bytes, than one with the narrowest blocks.
+    neither a tile's sort nor its table of sums is larger than with the narrowest blocks.
     """
 
     def blocks(width: int) -> int:
@@ -97,17 +95,18 @@ def _tiling(sizes: _Sizes, cores: int) -> tuple[int, int]:
     def shuffled(shares: int, width: int) -> int:
         return blocks(width) * (sizes.rows * _BYTES_PER_COMPRESSED_ROW + copied(shares, width))
 
-    def held(shares: int, width: int) -> float:
-        # Spark keeps a partial and a final table of the sums.
-        summed = 2 * sizes.keys * _vector_bytes(sizes.sums * width)
-        return (sizes.rows * _BYTES_PER_KEY + copied(shares, width) + summed) / shares
+    def in_sort(shares: int, width: int) -> float:
+        return (sizes.rows * _BYTES_PER_KEY + copied(shares, width)) / shares
+
+    def per_key(shares: int, width: int) -> float:
+        return _vector_bytes(sizes.sums * width) / shares
 
     narrowest, widest = min(sizes.length, _BLOCK), max(_MOST_SUMS // sizes.sums, _BLOCK)
     tilings = [(fewest_shares(narrowest), narrowest)]
     for count in range(blocks(widest), blocks(narrowest)):
         width = math.ceil(sizes.length / count)
         shares = fewest_shares(width)
-        while held(shares, width) > held(*tilings[0]):
+        while any(held(shares, width) > held(*tilings[0]) for held in (in_sort, per_key)):
             shares += 1
         tilings.append((shares, width))
     return min(tilings, key=lambda tiling: shuffled(*tiling))

@@ -234,15 +234,15 @@ def test_many_rows_are_copied_into_few_blocks(spark, as_if_large, monkeypatch, t
 
 @pytest.mark.parametrize("rows", [10**6, 10**8, 10**10])
 def test_tiles_multiply_with_the_rows_instead_of_growing(rows):
-    def tile_bytes(keys, tickers, shares, width):
-        pieces = 2 * keys + min(shares * tickers, rows)
-        return (64 * rows + (64 + 8 * width) * pieces) / shares
+    def sorted_bytes(tickers, shares, width):
+        return (64 * rows + (64 + 8 * width) * min(shares * tickers, rows)) / shares
 
-    for keys, tickers in itertools.product([rows, rows // 10], [5000, rows // 50]):
-        shares, width = vectors._tiling(vectors._Sizes(rows, keys, tickers, 250, 1), cores=4)
+    narrow_shares = max(rows // vectors._ROWS_PER_TILE, 2)
+    for tickers in (5000, rows // 80):
+        shares, width = vectors._tiling(vectors._Sizes(rows, tickers, 250, 1), cores=6)
         assert width <= vectors._MOST_SUMS and rows / shares <= vectors._ROWS_PER_TILE
-        narrow = tile_bytes(keys, tickers, max(rows // vectors._ROWS_PER_TILE, 1), vectors._BLOCK)
-        assert tile_bytes(keys, tickers, shares, width) <= narrow
+        assert sorted_bytes(tickers, shares, width) <= sorted_bytes(tickers, narrow_shares, 32)
+        assert (64 + 8 * width) / shares <= (64 + 8 * 32) / narrow_shares
 
 
 @pytest.mark.parametrize(
